@@ -2,17 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable
+import string
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine.operators.frames import literal_rows
 from vitrine.sources.tables import SCHEMAS
+from vitrine.storage.journal import Journal
 
 
 def data_folder(scale: str) -> str:
@@ -30,6 +35,18 @@ def frame(spark: SparkSession, schema: str, records: Iterable[dict]) -> DataFram
     return literal_rows(spark, ([record.get(name) for name in names] for record in records), ddl)
 
 
+def sale(**changes: object) -> dict:
+    """A valid raw sale, but for the changes."""
+    values = {"sales_person": "Ann", "country": "UK", "product": "Gel", "date": "2023-01-01", "amount": 10.0}
+    return {**values, "boxes_shipped": 2, "source_file": "f.csv", "loaded_at": utc("2023-03-01"), **changes}
+
+
+def landing_records(spark: SparkSession, files: dict[tuple[str, str], list[str]]) -> DataFrame:
+    """The records of files that are given by feed and file name."""
+    records = [(*file, number, text) for file, texts in files.items() for number, text in enumerate(texts, 1)]
+    return literal_rows(spark, records, SCHEMAS["landing_records"])
+
+
 def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with timestamps in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -74,6 +91,42 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for i, letter in enumerate(one, 1):
+        above, row = row, [i]
+        for j, other_letter in enumerate(other, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (letter != other_letter)))
+    return row[-1]
+
+
+def items_of(ingredients_list: str) -> set[str]:
+    return {item.strip(string.whitespace).lower() for item in ingredients_list.split(",")} - {""}
+
+
+def formulas_of(products: DataFrame) -> dict[str, set[str]]:
+    """Each named product's ingredients, worked out in plain Python."""
+    formulas = defaultdict(set)
+    for name, ingredients_list in products.select("product_name", "ingredients_list").dropna().collect():
+        formulas[name] |= items_of(ingredients_list)
+    return dict(formulas)
+
+
+@contextmanager
+def crash_before_commit(table: str) -> Iterator[None]:
+    """Fail after the rows of `table` are written and before they are published."""
+    add = Journal.add
+
+    def crash(journal: Journal, entry: dict) -> None:
+        if f"/{table}/" in journal.folder.path:
+            raise OSError("made-up crash")
+        add(journal, entry)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Journal, "add", crash)
+        yield
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-10) or math.isnan(got) and math.isnan(wanted)

@@ -101,9 +101,13 @@ def load_feeds(records: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed])
 
 
 def load_annexes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Ingest each regulatory annex into its own raw table, and return all rows under their `annex` number."""
-    stored = load_feeds(records, warehouse, ANNEXES)
-    return stack(rows.select(F.lit(ANNEX_OF_FEED[name]).alias("annex"), "*") for name, rows in stored.items())
+    """Ingest each regulatory annex into its own raw table, and return all their rows."""
+    return stack_annexes(load_feeds(records, warehouse, ANNEXES))
+
+
+def stack_annexes(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of the annex feeds' tables, each under its `annex` number."""
+    return stack(rows.select(F.lit(ANNEX_OF_FEED[name]).alias("annex"), "*") for name, rows in tables.items())
 
 
 def _no_rows(spark: SparkSession, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.frames import stack
 from vitrine.session import run_together
-from vitrine.sources.tables import SCHEMAS, Sources
+from vitrine.sources.tables import SCHEMAS
 from vitrine.storage.warehouse import Warehouse
 
 LOOKUPS = "lookups"
@@ -25,8 +25,15 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or folder. A header that differs by more than case, or a malformed row, fails the job."""
-    return spark.read.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT)
+    """Read a CSV file or folder. A header that differs by more than case, or a malformed row, fails the job.
+
+    Each file is read by one task, so keep a large data set as a folder of files.
+    """
+    # Unless Spark is told how lines end, it rewrites the line breaks inside quotes.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, schema, multiLine=True, lineSep=line_end, **strict, **CSV_DIALECT)
 
 
 def load_lookups(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -39,12 +46,10 @@ def load_lookups(folder: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(LOOKUP_SCHEMAS, run_together(warehouse.spark, [partial(load, name) for name in LOOKUP_SCHEMAS])))
 
 
-def stored_lookups(warehouse: Warehouse) -> Sources:
-    """The loaded lookups as the models read them, with the two label files as one `label_mapping`."""
-
-    def read(name: str) -> DataFrame:
-        if name != "label_mapping":
-            return warehouse.table(LOOKUPS, name).read()
-        return stack(read(file).withColumn("source", F.lit(source)) for file, source in LABEL_FILES.items())
-
-    return read
+def read_stored_lookup(warehouse: Warehouse, name: str) -> DataFrame:
+    """A loaded lookup as the models read it. The two label files together are `label_mapping`."""
+    if name != "label_mapping":
+        return warehouse.table(LOOKUPS, name).read()
+    return stack(
+        read_stored_lookup(warehouse, file).withColumn("source", F.lit(source)) for file, source in LABEL_FILES.items()
+    )

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.ingest import catalog, monitoring
 from vitrine.ingest.files import infer_schemas
 from vitrine.ingest.loader import ingest, load_annexes, load_feeds
-from vitrine.sources.tables import read_table
+from vitrine.plans.inputs import load
 from vitrine.storage.warehouse import Warehouse
 
 
 def raw_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every catalogued landing file into the raw layer, and return the run's log."""
-    run = ingest(read_table(spark, data_dir, "landing_records"), Warehouse.scratch(spark))
+    run = ingest(load(spark, data_dir, "landing_records"), Warehouse.scratch(spark))
     return run.attempts.select("table_name", "source_file", "rows_loaded", "status", "error_message")
 
 
@@ -37,29 +37,29 @@ def inventory_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annex_exports_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports of the four regulatory annexes, and return their rows."""
-    return load_annexes(read_table(spark, data_dir, "landing_records"), Warehouse.scratch(spark))
+    return load_annexes(load(spark, data_dir, "landing_records"), Warehouse.scratch(spark))
 
 
 def file_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each landing file's columns and types, and show where one feed's files disagree."""
-    return infer_schemas(read_table(spark, data_dir, "landing_records"), catalog.CATALOG)
+    return infer_schemas(load(spark, data_dir, "landing_records"), catalog.CATALOG)
 
 
 def ingestion_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the load log per office and day."""
-    return monitoring.summarize_runs(read_table(spark, data_dir, "ingestion_log"))
+    return monitoring.summarize_runs(load(spark, data_dir, "ingestion_log"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sources that have gone stale because their loads keep being skipped or failing."""
-    return monitoring.freshness(read_table(spark, data_dir, "ingestion_log"))
+    return monitoring.freshness(load(spark, data_dir, "ingestion_log"))
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag loads that replaced a table with far fewer or far more rows than usual."""
-    return monitoring.volume_anomalies(read_table(spark, data_dir, "ingestion_log"))
+    return monitoring.volume_anomalies(load(spark, data_dir, "ingestion_log"))
 
 
 def _load_feed(spark: SparkSession, data_dir: str, feed: catalog.Feed) -> DataFrame:
-    records = read_table(spark, data_dir, "landing_records")
+    records = load(spark, data_dir, "landing_records")
     return load_feeds(records, Warehouse.scratch(spark), [feed])[feed.name]

@@ -22,11 +22,13 @@ def learn_and_score(name: str, learner: Learner, examples: DataFrame, warehouse:
 
     Scoring uses the model as reloaded from the warehouse. Its path is in the quality report under `name`.
     """
-    examples = materialize(examples.where("product_name IS NOT NULL"))
+    # Every row gets the empty token, so that there is a vocabulary even if no list has an item.
+    named = examples.where("product_name IS NOT NULL")
+    examples = materialize(named.withColumn("tokens", F.array_append("tokens", "")))
     trains = F.isnotnull("target") & ~held_out()
     training, others = examples.where(trains), examples.where(~trains)
     path = None
-    if rows := training.where("size(tokens) > 0").count():
+    if rows := training.count():
         path = (warehouse.root / ML / "models" / name / uuid.uuid4().hex).path
         learner.fit(training, rows).save(path)
         scored, outputs = PipelineModel.load(path).transform(others), learner.outputs()

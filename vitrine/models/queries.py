@@ -12,7 +12,6 @@ from vitrine.plans.build import Project
 from vitrine.plans.graph import MODELS, select
 from vitrine.plans.inputs import load
 from vitrine.plans.product_mart import build_product_mart
-from vitrine.sources.tables import parquet_sources
 from vitrine.storage.warehouse import Warehouse
 
 CLEANER_EFFECTS = """
@@ -71,13 +70,13 @@ def skincare_label_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_products_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product mart straight from both raw catalogs, and log how many prices were unreadable."""
-    stored, _ = build_product_mart(parquet_sources(spark, data_dir), Warehouse.scratch(spark))
+    stored, _ = build_product_mart(partial(load, spark, data_dir), Warehouse.scratch(spark))
     return stored
 
 
 def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's sales mart through its staging view."""
-    project = Project(parquet_sources(spark, data_dir), Warehouse.scratch(spark))
+    project = Project(partial(load, spark, data_dir), Warehouse.scratch(spark))
     project.build(select("+mart_sales"))
     return project.read("mart_sales")
 

@@ -1,6 +1,6 @@
 -- reads: cosmetics_enriched, skincare_enriched
 SELECT * REPLACE (
-    regexp_replace(coalesce(TRY_CAST(rank::VARCHAR AS DECIMAL(38, 20))::VARCHAR, rank::VARCHAR), '\.?0+$', '') AS rank,
+    if(isnan(rank), 'NaN', regexp_replace(rank::VARCHAR::DECIMAL(38, 20)::VARCHAR, '\.?0+$', '')) AS rank,
     dry::VARCHAR AS dry, oily::VARCHAR AS oily, sensitive::VARCHAR AS sensitive
 )
 FROM cosmetics_enriched

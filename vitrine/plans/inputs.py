@@ -1,14 +1,43 @@
-"""Lazy inputs for queries that start from a folder of source tables and need no built warehouse."""
+"""The inputs of the named queries, from a built warehouse or straight from a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.ingest.catalog import ANNEXES, CATALOG
+from vitrine.ingest.loader import LOG_TABLE, RAW, read_raw, stack_annexes
+from vitrine.ingest.lookups import read_stored_lookup
 from vitrine.models.sales import valid_sales
+from vitrine.plans.build import Project
 from vitrine.plans.graph import derive
-from vitrine.sources.tables import parquet_sources
+from vitrine.sources.tables import Sources, parquet_sources
+from vitrine.storage.warehouse import Warehouse
+
+
+def warehouse_sources(warehouse: Warehouse) -> Sources:
+    """The source tables as they have been loaded into a warehouse."""
+    feeds = {feed.name: feed for feed in CATALOG}
+
+    def read(name: str) -> DataFrame:
+        if name in feeds:
+            lineage = {"_source_file": "source_file", "_loaded_at": "loaded_at"}
+            return read_raw(warehouse, feeds[name]).drop("_unreadable_numbers").withColumnsRenamed(lineage)
+        if name == "ingredient_annexes":
+            return stack_annexes({feed.name: read(feed.name) for feed in ANNEXES})
+        if name == LOG_TABLE:
+            return warehouse.table(RAW, LOG_TABLE).read()
+        return read_stored_lookup(warehouse, name)
+
+    return read
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table of the folder, or a model derived from the folder's tables."""
+    """A source table or a model.
+
+    If `data_dir` is the root of a warehouse, models are read as they were built. Otherwise it holds the source
+    tables as `<name>.parquet`, and a model is a lazy plan over them.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.table(RAW, LOG_TABLE).exists():
+        return Project(warehouse_sources(warehouse), warehouse).read(name)
     return derive(parquet_sources(spark, data_dir), name)
 
 

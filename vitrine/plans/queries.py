@@ -11,10 +11,10 @@ from vitrine.ingest.catalog import VALIDATED_FEEDS
 from vitrine.operators.frames import stack
 from vitrine.plans.build import Project
 from vitrine.plans.graph import select
+from vitrine.plans.inputs import load
 from vitrine.plans.intake import run_intake
 from vitrine.plans.refresh import DailyRefresh, RefreshStopped
 from vitrine.quality.suites import DEFAULT_RUN_DATE
-from vitrine.sources.tables import parquet_sources, read_table
 from vitrine.storage.warehouse import Warehouse
 
 SELECTIONS = ("+tag:gold", "tag:silver", "int_skincare_enrichment+")
@@ -22,20 +22,20 @@ SELECTIONS = ("+tag:gold", "tag:silver", "int_skincare_enrichment+")
 
 def ingest_and_validate(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load the product and sales files, validate the fresh raw tables, and report the outcome per feed."""
-    records = read_table(spark, data_dir, "landing_records")
+    records = load(spark, data_dir, "landing_records")
     return run_intake(records, Warehouse.scratch(spark), run_date, VALIDATED_FEEDS).summary()
 
 
 def model_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model, and report each one's size."""
-    project = Project(parquet_sources(spark, data_dir), Warehouse.scratch(spark))
+    project = Project(partial(load, spark, data_dir), Warehouse.scratch(spark))
     project.build()
     return project.describe().drop("depth")
 
 
 def model_build_by_tag(spark: SparkSession, data_dir: str, selectors: tuple[str, ...] = SELECTIONS) -> DataFrame:
     """Build one selection after another, and report what each one built."""
-    project = Project(parquet_sources(spark, data_dir), Warehouse.scratch(spark))
+    project = Project(partial(load, spark, data_dir), Warehouse.scratch(spark))
     reports = []
     for selector in selectors:
         built = project.build(select(selector)).built
@@ -45,7 +45,7 @@ def model_build_by_tag(spark: SparkSession, data_dir: str, selectors: tuple[str,
 
 def daily_refresh_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Refresh in two attempts: the first ends once the sales mart is stored, and the second resumes from there."""
-    sources = parquet_sources(spark, data_dir)
+    sources = partial(load, spark, data_dir)
     refresh = partial(DailyRefresh, partial(sources, "landing_records"), sources, Warehouse.scratch(spark), run_date)
     first, second = refresh(), refresh()
     with suppress(RefreshStopped):

@@ -86,7 +86,7 @@ def audit_brand_patterns(listings: DataFrame, brand_mapping: DataFrame) -> DataF
         declared.join(hits, "pattern", "left")
         .fillna(0)
         .withColumn("has_capitals", F.lower(pattern) != pattern)
-        .withColumn("mixed_script", pattern.rlike("[a-z]") & pattern.rlike(r"[Ͱ-ӿ]"))
+        .withColumn("mixed_script", pattern.rlike("[a-z]") & pattern.rlike(r"[\u0370-\u04ff]"))
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType
 
 # The field values that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'

@@ -18,6 +18,7 @@ from vitrine.storage.folder import Folder
 from vitrine.storage.scratch import materialize
 
 FILE = ["feed", "file_name"]
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 
 # A quote opens a field only at the field's start, so a stray one spoils its own record and no other.
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
@@ -50,7 +51,7 @@ def file_name() -> Column:
 
 def _read_lines(feed: str, folder: Folder) -> DataFrame:
     text = F.col("value")
-    return folder.spark.read.text(folder.path, lineSep="\n", pathGlobFilter="*.{csv,csv.*}").select(
+    return folder.spark.read.text(folder.path, lineSep="\n", pathGlobFilter=CSV_FILES).select(
         F.lit(feed).alias("feed"),
         file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),

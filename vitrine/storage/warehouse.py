@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -80,6 +81,22 @@ class Table:
         in_use = {part.partition("/")[0] for part in self._current().parts.values()}
         return [(self.folder / name).path for name in self.folder.names() if name not in in_use]
 
+    def as_sql(self) -> str:
+        """A SELECT over the current folders, which any session can run."""
+        manifest = self._current()
+        schema = StructType.fromJson(manifest.schema)
+
+        def select(constants: dict[str, str], source: str) -> str:
+            values = ((constants.get(column.name, f"`{column.name}`"), column) for column in schema)
+            typed = (f"try_cast({value} AS {column.dataType.simpleString()}) `{column.name}`" for value, column in values)
+            return f"SELECT {', '.join(typed)} {source}"
+
+        selects = [select(dict.fromkeys(schema.names, "NULL"), "WHERE false")]
+        for part in manifest.parts.values():
+            in_path = {column: repr(unquote(value)) for column, value in (level.split("=") for level in part.split("/"))}
+            selects.append(select(in_path, f"FROM parquet.`{(self.folder / part).path}`"))
+        return " UNION ALL ".join(selects)
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         version = f"{_VERSION}=v{uuid.uuid4().hex}"
         rows.write.parquet((self.folder / version).path, partitionBy=partition_by)
@@ -122,3 +139,10 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.root / layer / name)
+
+    def publish(self, layer: str, database: str) -> None:
+        """Point views in a database of Spark's catalog at a layer's current tables, for SQL and BI tools."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in (self.root / layer).names():
+            if (table := self.table(layer, name)).exists():
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {table.as_sql()}")

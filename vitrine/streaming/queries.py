@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.sources.tables import read_table
+from vitrine.plans.inputs import load
 from vitrine.storage.warehouse import Warehouse
 from vitrine.streaming.backfill import backfill
 from vitrine.streaming.job import StreamJob
@@ -35,7 +35,7 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_prohibited_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a cosmetics listing first shows a prohibited substance."""
-    annexes = read_table(spark, data_dir, "ingredient_annexes")
+    annexes = load(spark, data_dir, "ingredient_annexes")
     return _backfilled(spark, data_dir, partial(ProhibitedAlerts, annexes=annexes))
 
 
@@ -46,4 +46,4 @@ def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfilled(spark: SparkSession, data_dir: str, make_job: Callable[[Warehouse], StreamJob]) -> DataFrame:
     job = make_job(Warehouse.scratch(spark))
-    return backfill(job, read_table(spark, data_dir, job.source))
+    return backfill(job, load(spark, data_dir, job.source))
