@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, edit_distance, final_plan, ordered, rows_of
-from vitrine.operators import frames, ranking, sequences
+from vitrine.operators import frames, quantiles, ranking, sequences
 from vitrine.operators.components import connected_components
 from vitrine.operators.edit_distance import edit_distance_join
 from vitrine.operators.frames import literal_rows
@@ -100,14 +100,14 @@ def test_ranks_and_quantiles(spark, rng):
     ranked = ranking.with_rank(rows, ["key"], F.col("x")).select("key", "x", "place", "group_size")
     assert rows_of(ranked) == ordered((k, x, 1 + sum(y > x for y in xs), len(xs)) for k, xs in values.items() for x in xs)
 
-    counts = ranking.histogram(rows, ["key"], "x")
+    counts = quantiles.histogram(rows, ["key"], "x")
     assert_same_rows(
-        rows_of(ranking.discrete_quantile(counts, ["key"], Fraction(9, 10), "q")),
+        rows_of(quantiles.discrete_quantile(counts, ["key"], Fraction(9, 10), "q")),
         [(key, len(xs), int(np.quantile(xs, 0.9, method="inverted_cdf"))) for key, xs in values.items()],
     )
     shares = {"low": Fraction(0), "third": Fraction(1, 3), "high": Fraction(1)}
     assert_same_rows(
-        rows_of(ranking.interpolated_quantiles(counts, ["key"], shares).select("key", *shares)),
+        rows_of(quantiles.interpolated_quantiles(counts, ["key"], shares).select("key", *shares)),
         [(key, *np.quantile(xs, [0, 1 / 3, 1]).tolist()) for key, xs in values.items()],
     )
 

@@ -9,7 +9,8 @@ from vitrine.functions.lists import distinct_items
 from vitrine.functions.numbers import exact_quotient
 from vitrine.models.ingredients import ingredient_rows
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.ranking import discrete_quantile, histogram, interpolated_quantiles, top_per_group, with_rank
+from vitrine.operators.quantiles import discrete_quantile, histogram, interpolated_quantiles
+from vitrine.operators.ranking import top_per_group, with_rank
 
 PRICE_BANDS = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4), "p90": Fraction(9, 10)}
 
@@ -36,20 +37,22 @@ def rank_by_price(products: DataFrame, min_products: int = 10) -> DataFrame:
 
 def price_by_premium_count(products: DataFrame, min_products: int = 10) -> DataFrame:
     """Mean and exact median price by number of premium ingredients, and the correlation of the two per source."""
-    premium = rank_by_price(products, min_products).where("premium").select("source", "ingredient", "premium")
-    # Identical rows are counted once and weighted. The digest then names a row in the same way in any retry.
-    rows = _priced(products).groupBy("source", "price", "ingredients_list").agg(F.count("*").alias("copies"))
-    row = ["source", "price", "copies", "formula"]
-    listed = rows.withColumn("formula", F.md5("ingredients_list")).select(
-        *row, F.explode_outer(distinct_items("ingredients_list")).alias("ingredient")
+    keys = ["source", "ingredient"]
+    premium = rank_by_price(products, min_products).where("premium").select(*keys, "premium")
+    listed = (
+        _priced(products)
+        .withColumn("formula", F.md5("ingredients_list"))
+        .select("*", F.posexplode_outer(distinct_items("ingredients_list")).alias("offset", "ingredient"))
     )
+    # Rows have no id, so identical ones are regrouped together. Each has one first ingredient, which counts them.
     counted = (
-        lookup_join(listed, premium, ["source", "ingredient"], "left")
-        .groupBy(*row)
-        .agg(F.count("premium").cast("int").alias("premium_count"))
+        lookup_join(listed.select(*keys, "price", "formula", "offset"), premium, keys, "left")
+        .groupBy("source", "price", "formula")
+        .agg(F.count("premium").alias("hits"), F.count_if(F.zeroifnull("offset") == 0).alias("copies"))
+        .withColumn("premium_count", F.expr("int(hits div copies)"))
     )
     groups = ["source", "premium_count"]
-    prices = histogram(counted, groups, "price", weight=F.col("copies"))
+    prices = histogram(counted, groups, "price", weight="copies")
     medians = interpolated_quantiles(prices, groups, {"median_price": Fraction(1, 2)})
     return medians.join(_correlation(prices), "source").selectExpr(
         *groups, "n AS products", "double(total) / n AS mean_price", "median_price", "correlation"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.analytics import claims, concentration, pricing, regulation, sales, sketches, skin
 from vitrine.operators.frames import stack
-from vitrine.plans.inputs import load, load_products, load_sales
+from vitrine.plans.inputs import load, load_named_lists, load_products, load_sales
 from vitrine.storage.warehouse import Warehouse
 
 
@@ -61,7 +61,7 @@ def ingredient_mean_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertised_ingredient_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products whose name mentions a registered substance that they do not hold."""
-    return claims.missing_ingredients(load_products(spark, data_dir), load(spark, data_dir, "ingredient_inventory"))
+    return claims.missing_ingredients(load_named_lists(spark, data_dir), load(spark, data_dir, "ingredient_inventory"))
 
 
 def ingredient_concentration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def regulated_ingredient_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 def prohibited_product_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a recall of the products that list a prohibited substance."""
     annexes = load(spark, data_dir, "ingredient_annexes")
-    return regulation.recall_size(load_sales(spark, data_dir), load_products(spark, data_dir), annexes)
+    return regulation.recall_size(load_sales(spark, data_dir), load_named_lists(spark, data_dir), annexes)
 
 
 def unlisted_colorants_preservatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from vitrine.dimensional.star import LAYER
 from vitrine.functions.dates import parse_day_first
 from vitrine.functions.keys import nulls_last, surrogate_key
 from vitrine.models.ingredients import by_substance, ingredient_rows, positioned_ingredients
+from vitrine.operators.joins import lookup_join
 from vitrine.session import run_together
 from vitrine.storage.warehouse import Warehouse
 
@@ -50,13 +51,13 @@ def store_product_dimension(mart: DataFrame, warehouse: Warehouse) -> DataFrame:
 def ingredient_bridge(mart: DataFrame) -> DataFrame:
     """One row per product and ingredient: its best position, and in how many of the product's rows it is listed."""
     keyed = mart.dropna(subset=PRODUCT)
-    listed = (
-        positioned_ingredients(keyed, *PRODUCT)
-        .groupBy(*PRODUCT, "ingredient")
-        .agg(F.min("position").alias("position"), F.count("*").alias("listed_in"))
+    sized = lookup_join(keyed, keyed.groupBy(*PRODUCT).agg(F.count("*").alias("mart_rows")), PRODUCT)
+    listed = positioned_ingredients(sized, *PRODUCT, "mart_rows")
+    return listed.groupBy(*PRODUCT, "ingredient").agg(
+        F.min("position").alias("position"),
+        F.count("*").alias("listed_in"),
+        (F.count("*") == F.max("mart_rows")).alias("in_all_rows"),
     )
-    with_sizes = listed.join(keyed.groupBy(*PRODUCT).count(), PRODUCT)
-    return with_sizes.select(*listed.columns, (F.col("listed_in") == F.col("count")).alias("in_all_rows"))
 
 
 def ingredient_dimension(mart: DataFrame, inventory: DataFrame) -> DataFrame:

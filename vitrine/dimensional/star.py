@@ -6,7 +6,7 @@ a join, and no key changes when rows are added.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.dimensional.integrity import check_keys
@@ -25,22 +25,10 @@ NATURAL_COLUMNS = {"date": "sale_date", "country": "country", "product": "produc
 
 def build_star(sales: DataFrame, warehouse: Warehouse) -> None:
     """Replace `fact_sales` and the `dim_` tables from typed sales, and check the stored keys."""
-    naturals = list(NATURAL_COLUMNS.values())
-    keys = {name: surrogate_key(column).alias(f"{name}_key") for name, column in NATURAL_COLUMNS.items()}
-    members = materialize(
-        sales.groupingSets([[column] for column in naturals], *naturals).agg(
-            *((F.grouping(column) == 0).alias(f"is_{column}") for column in naturals)
-        )
-    )
-    dimensions = {name: members.where(f"is_{column}").select(column) for name, column in NATURAL_COLUMNS.items()}
-    dimensions["date"] = _calendar(dimensions["date"])
-    tables = {
-        FACT: sales.groupBy(*naturals).agg(*sales_totals()).select(*keys.values(), *MEASURES),
-        **{f"dim_{name}": rows.select(keys[name], "*") for name, rows in dimensions.items()},
-    }
-    writes = [partial(warehouse.table(LAYER, name).replace, rows) for name, rows in tables.items()]
-    fact, *stored = run_together(warehouse.spark, writes)
-    check_keys({rows.columns[0]: rows for rows in stored}, fact)
+    keys = map(_key, NATURAL_COLUMNS)
+    fact = sales.groupBy(*NATURAL_COLUMNS.values()).agg(*sales_totals()).select(*keys, *MEASURES)
+    jobs = [partial(_store_dimensions, sales, warehouse), partial(warehouse.table(LAYER, FACT).replace, fact)]
+    check_keys(*run_together(warehouse.spark, jobs))
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
@@ -53,6 +41,27 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     return rows.select(*NATURAL_COLUMNS.values(), *fact_columns)
 
 
+def _store_dimensions(sales: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Find the members of all dimensions in one scan, and return the stored dimensions by key column."""
+    naturals = NATURAL_COLUMNS.values()
+    members = materialize(
+        sales.groupingSets([[column] for column in naturals], *naturals).agg(
+            *((F.grouping(column) == 0).alias(f"is_{column}") for column in naturals)
+        )
+    )
+
+    def store(name: str, column: str) -> tuple[str, DataFrame]:
+        values = members.where(f"is_{column}").select(column)
+        rows = _calendar(values) if name == "date" else values
+        return f"{name}_key", warehouse.table(LAYER, f"dim_{name}").replace(rows.select(_key(name), "*"))
+
+    return dict(run_together(warehouse.spark, [partial(store, *dimension) for dimension in NATURAL_COLUMNS.items()]))
+
+
+def _key(dimension: str) -> Column:
+    return surrogate_key(NATURAL_COLUMNS[dimension]).alias(f"{dimension}_key")
+
+
 def _calendar(days: DataFrame) -> DataFrame:
     """Every day from the first to the last, with Monday as weekday 1."""
     return days.select(F.explode(F.sequence(F.min("sale_date"), F.max("sale_date"))).alias("sale_date")).selectExpr(

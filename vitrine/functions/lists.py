@@ -7,12 +7,12 @@ from vitrine.functions.text import link_name
 
 # Brackets, apostrophes, stars and dots: decoration that is no part of an ingredient's name.
 DECORATION = r"[\[\]'*.]"
-SEPARATOR = r",\s+"
+SEPARATOR = r",[\s\[\]'*.]+"
 
 
 def clean_list(text: Column | str) -> Column:
-    """Delete decoration, then the white space that follows a comma."""
-    return F.regexp_replace(F.regexp_replace(text, DECORATION, ""), SEPARATOR, ",")
+    """Delete all decoration, and the white space that follows a comma once decoration is gone."""
+    return F.regexp_replace(F.regexp_replace(text, SEPARATOR, ","), DECORATION, "")
 
 
 def is_list(text: Column | str) -> Column:
@@ -25,7 +25,7 @@ def is_list(text: Column | str) -> Column:
 
 def list_items(text: Column | str) -> Column:
     """The trimmed, lower-cased, non-empty items of a comma-separated text, in order and with repeats."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[^,\s](?:[^,]*[^,\s])?"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[^,\s][^,]*(?<!\s)"), 0)
 
 
 def distinct_items(text: Column | str) -> Column:

@@ -36,6 +36,11 @@ def number_text(number: Column) -> Column:
     return F.when(text.contains("E"), plain).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
+def magnitude_band(number: Column, width: float) -> Column:
+    """An order-preserving band, about `width` times the number wide. It takes no sample of the data to choose."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) / width)
+
+
 def exact_quotient(numerator: Column, denominator: Column) -> Column:
     """A sort key under which quotients of non-negative whole numbers compare exactly.
 

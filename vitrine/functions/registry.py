@@ -7,7 +7,7 @@ from vitrine.functions.numbers import NOT_PART_OF_PRICE, PRICE
 
 _DEFINITIONS = {
     "clean_price": (PRICE, f'try_cast(regexp_replace(text, r"{NOT_PART_OF_PRICE}", "") AS {PRICE})'),
-    "clean_list": ("string", f'regexp_replace(regexp_replace(text, r"{DECORATION}", ""), r"{SEPARATOR}", ",")'),
+    "clean_list": ("string", f'regexp_replace(regexp_replace(text, r"{SEPARATOR}", ","), r"{DECORATION}", "")'),
     "is_list": ("boolean", 'instr(text, ",") > 1'),
 }
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.models.sales import sale_month, sales_totals, summed_totals, valid_sales
 from vitrine.session import run_together
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import cached
 from vitrine.storage.warehouse import Table, Warehouse
 
 # A catalog row wins by the first of these in which it is greater, after its load time. Null is least.
@@ -29,17 +29,22 @@ def merge_totals(
     """
     if table.has_applied(batch):
         return
-    if table.exists():
+
+    def store(rows: DataFrame) -> None:
+        if partition_by:
+            table.replace_partitions(rows, partition_by, batch)
+        else:
+            table.replace(rows, batch=batch)
+
+    if not table.exists():
+        store(totals)
+        return
+    with cached(totals):
         stored = table.read()
         if partition_by:
-            totals = materialize(totals)
             touched = [row[0] for row in totals.select(partition_by).distinct().collect()]
             stored = stored.where(F.col(partition_by).isin(touched))
-        totals = stored.unionByName(totals).groupBy(*keys).agg(*combine)
-    if partition_by:
-        table.replace_partitions(totals, partition_by, batch)
-    else:
-        table.replace(totals, batch=batch)
+        store(totals.unionByName(stored).groupBy(*keys).agg(*combine))
 
 
 class MonthlySales:

@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from vitrine.functions.text import column_name
 from vitrine.ingest.catalog import Feed
+from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join
 from vitrine.sources.csv_records import field_value, split_record, typed_value, unquote, without_byte_order_mark
 from vitrine.sources.landing import FILE
@@ -131,7 +132,7 @@ def infer_schemas(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
 def _texts(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     """The catalog's records with their `text`, which is null for an empty record."""
     text = F.nullif(without_byte_order_mark("record_text"), F.lit(""))
-    return records.where(_is_of(catalog)).select(*FILE, "record_no", text.alias("text"))
+    return spread(records.where(_is_of(catalog))).select(*FILE, "record_no", text.alias("text"))
 
 
 def _is_of(feeds: Sequence[Feed]) -> Column:

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.matching import formulas, names
-from vitrine.plans.inputs import load, load_products
+from vitrine.plans.inputs import load, load_named_lists, load_products
 
 
 def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the combinations of two to four ingredients that formulators commonly use together."""
-    return formulas.common_combinations(load_products(spark, data_dir))
+    return formulas.common_combinations(load_named_lists(spark, data_dir))
 
 
 def formula_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all pairs of products with nearly the same ingredients."""
-    return formulas.near_copies(load_products(spark, data_dir))
+    return formulas.near_copies(load_named_lists(spark, data_dir))
 
 
 def formula_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products into families that descend from one another through near copies."""
-    return formulas.families(load_products(spark, data_dir))
+    return formulas.families(load_named_lists(spark, data_dir))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each product its five closest alternatives, trading a few misses for speed."""
-    return formulas.alternatives(load_products(spark, data_dir))
+    return formulas.alternatives(load_named_lists(spark, data_dir))
 
 
 def ingredient_spelling_match(spark: SparkSession, data_dir: str) -> DataFrame:

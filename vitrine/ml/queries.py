@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.ml import forecast, market, predictions
-from vitrine.plans.inputs import load, load_products, load_sales
+from vitrine.plans.inputs import load, load_named_lists, load_products, load_sales
 from vitrine.storage.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def ingredient_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the market into twelve groups of similar formulas."""
-    return market.segment_formulas(load_products(spark, data_dir), Warehouse.scratch(spark))
+    return market.segment_formulas(load_named_lists(spark, data_dir), Warehouse.scratch(spark))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

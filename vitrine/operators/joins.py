@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import planned_bytes
@@ -13,7 +13,7 @@ from vitrine.storage.scratch import materialize
 ROWS_PER_TASK = 2_000_000
 # A key outside the thousand most frequent holds under 0.1% of the rows, and joins without salt.
 MOST_HOT_KEYS = 1_000
-MOST_SALTS = 4_096
+MOST_SLICES = 4_096
 
 
 def lookup_join(
@@ -39,23 +39,23 @@ def salted_join(
     how: str = "inner",
     nulls_match: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+    salt: Column | None = None,
 ) -> DataFrame:
-    """Shuffle join that cuts each hot key of `rows` into slices, and copies only those keys' lookup rows."""
-    hot = (
-        rows.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MOST_SALTS)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MOST_HOT_KEYS)
-    )
-    hot = F.broadcast(materialize(hot))
-    salts = F.coalesce("_salts", F.lit(1))
-    # The input partition tells exact copies apart, and unlike a random number it is the same in a retried task.
-    sliced = equi_join(rows, hot, keys, "left", nulls_match=True).withColumn("_salt", F.spark_partition_id() % salts)
-    copied = equi_join(lookup, hot, keys, "left", nulls_match=True).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return equi_join(sliced.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, nulls_match).drop("_salt")
+    """Shuffle join that cuts each hot key of `rows` into slices, and copies only those keys' lookup rows.
+
+    Rows go to slices by the number `salt`, by default their input partition. That tells exact copies apart,
+    and unlike a random number it is the same when a task is retried.
+    """
+    slices = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MOST_SLICES)).alias("_slices")
+    hot = rows.groupBy(*keys).agg(slices).where("_slices > 1").orderBy(F.desc("_slices")).limit(MOST_HOT_KEYS)
+    if not (found := hot.toArrow()).num_rows:
+        return equi_join(rows, lookup.hint("merge"), keys, how, nulls_match)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    rows, lookup = (equi_join(side, hot, keys, "left", nulls_match=True) for side in (rows, lookup))
+    count = F.coalesce("_slices", F.lit(1))
+    sliced = rows.withColumn("_slice", F.pmod(F.spark_partition_id() if salt is None else salt, count)).drop("_slices")
+    copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
+    return equi_join(sliced, copied.hint("merge"), [*keys, "_slice"], how, nulls_match).drop("_slice")
 
 
 def equi_join(

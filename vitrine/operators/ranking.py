@@ -1,24 +1,24 @@
-"""Exact ranks, order statistics and top lists that never sort a whole group in one task."""
+"""Exact ranks and top lists that never sort a whole group in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.numbers import magnitude_band
 from vitrine.operators.sequences import running_sum
 from vitrine.storage.scratch import materialize
 
-# A band spans 0.4% of a value's size, which makes some 14,000 bands for all amounts of up to 24 digits.
-BANDS_PER_LOG_UNIT = 256
+# A band spans 0.4% of a value, which makes some 14,000 bands for all amounts of up to 24 digits.
+BAND_WIDTH = 0.004
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], value: Column, *finer: Column) -> DataFrame:
     """Add `place`, 1 plus the group's rows with a strictly greater number `value`, and `group_size`.
 
-    `finer` keys order rows that are equal in `value`.
+    `finer` keys order rows that are equal in `value`. Each band of similar values is sorted on its own.
     """
-    counted = running_sum(materialize(rows), groups, _band(value), [value, *finer], F.lit(1))
+    counted = running_sum(materialize(rows), groups, magnitude_band(value, BAND_WIDTH), [value, *finer], F.lit(1))
     place = (F.col("overall") - F.col("running") + 1).cast("int")
     return counted.withColumn("place", place).withColumnRenamed("overall", "group_size").drop("running")
 
@@ -27,54 +27,3 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     """Each group's first `count` rows, numbered in `place`. Spark cuts each task's share before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def histogram(rows: DataFrame, groups: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
-    """The stored `frequency` of each non-null `value` in each group: the input of the statistics below."""
-    counts = rows.where(F.isnotnull(value)).groupBy(*groups, F.col(value).alias("value"))
-    return materialize(counts.agg(F.sum(F.lit(1) if weight is None else weight).alias("frequency")))
-
-
-def discrete_quantile(counts: DataFrame, groups: Sequence[str], share: Fraction, name: str) -> DataFrame:
-    """Per group of a histogram with `n` values: `n`, and the ceil(share * n)-th lowest value as `name`."""
-    numerator, denominator = share.as_integer_ratio()
-    places = {name: lambda n: _div(n * numerator + denominator - 1, denominator)}
-    return _values_at(counts, groups, places).select(*groups, "n", name)
-
-
-def interpolated_quantiles(counts: DataFrame, groups: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group of a histogram: the value at each place share * (n - 1), counted from 0 and interpolated.
-
-    The number of values `n`, their `total`, and the `lowest` and `highest` come along.
-    """
-    places = {}
-    quantiles = []
-    for name, share in shares.items():
-        places[f"{name}_below"] = lambda n, share=share: _div((n - 1) * share.numerator, share.denominator) + 1
-        places[f"{name}_above"] = lambda n, below=places[f"{name}_below"]: F.least(below(n) + 1, n)
-        below, above = F.col(f"{name}_below"), F.col(f"{name}_above")
-        steps = (F.col("n") - 1) * share.numerator % share.denominator
-        quantiles.append((below + (above - below) * steps / share.denominator).cast("double").alias(name))
-    return _values_at(counts, groups, places).select(*groups, "n", "total", "lowest", "highest", *quantiles)
-
-
-def _values_at(counts: DataFrame, groups: Sequence[str], places: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    value, size = F.col("value"), F.col("overall")
-    cumulated = running_sum(counts, groups, _band(value), [value], F.col("frequency"))
-    picks = [F.min(F.when(F.col("running") >= place(size), value)).alias(name) for name, place in places.items()]
-    return cumulated.groupBy(*groups).agg(
-        F.max(size).alias("n"),
-        F.sum(value * F.col("frequency")).alias("total"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-        *picks,
-    )
-
-
-def _band(value: Column) -> Column:
-    """A coarse, order-preserving image of a number that takes no sample or extra pass to choose."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-
-
-def _div(number: Column, divisor: int) -> Column:
-    return F.call_function("div", number, F.lit(divisor))

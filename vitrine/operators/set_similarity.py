@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import spread
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import lookup_join, salted_join
+from vitrine.storage.scratch import materialize
 
 MINHASH_SEED = 7
+SETS_PER_TASK = 200
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -38,9 +40,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _signatures(ordered, F.array(_class_bits(size)), _ceiling(size, 2 * threshold / (1 + threshold)))
     needed = _ceiling(F.col("a.size") + F.col("b.size"), threshold / (1 + threshold))
     candidates = (
-        smaller.alias("a")
-        .hint("merge")
-        .join(larger.alias("b"), "signature")
+        _meet(smaller, larger)
         .where("(a.size, a.set_id) < (b.size, b.set_id)")
         .where(F.least("a.most_shared", "b.most_shared") >= needed)
     )
@@ -58,8 +58,14 @@ def likely_similar_pairs(sets: DataFrame, threshold: Fraction, recall: float = 0
     bands = math.ceil(math.log(1 - recall, miss)) if miss else 1
     hashed = spread(sets).select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("tokens"))
     signed = hashed.mapInArrow(partial(_band_keys, bands, band_length), "set_id bigint, signature bigint")
-    candidates = signed.alias("a").hint("merge").join(signed.alias("b"), "signature").where("a.set_id < b.set_id")
-    return _verify(candidates, sets, threshold)
+    signed = materialize(signed)
+    return _verify(_meet(signed, signed).where("a.set_id < b.set_id"), sets, threshold)
+
+
+def _meet(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Join on `signature`. The work on one signature grows with the square of its sets, so a crowded one is split."""
+    a, b = (rows.select("signature", F.struct(*rows.drop("signature").columns).alias(side)) for side, rows in zip("ab", (a, b)))
+    return salted_join(a, b, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a.set_id"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

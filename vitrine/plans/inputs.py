@@ -6,9 +6,10 @@ from vitrine.ingest.catalog import ANNEXES, CATALOG
 from vitrine.ingest.loader import LOG_TABLE, RAW, read_raw, stack_annexes
 from vitrine.ingest.lookups import read_stored_lookup
 from vitrine.models.sales import valid_sales
+from vitrine.operators.frames import literal_rows
 from vitrine.plans.build import Project
 from vitrine.plans.graph import derive
-from vitrine.sources.tables import Sources, parquet_sources
+from vitrine.sources.tables import SCHEMAS, Sources, parquet_sources
 from vitrine.storage.warehouse import Warehouse
 
 
@@ -35,8 +36,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     If `data_dir` is the root of a warehouse, models are read as they were built. Otherwise it holds the source
     tables as `<name>.parquet`, and a model is a lazy plan over them.
     """
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.table(RAW, LOG_TABLE).exists():
+    if warehouse := _warehouse_in(spark, data_dir):
         return Project(warehouse_sources(warehouse), warehouse).read(name)
     return derive(parquet_sources(spark, data_dir), name)
 
@@ -46,6 +46,25 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "mart_unified_products")
 
 
+def load_named_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product mart's names and lists, for work in which repeated rows do not count.
+
+    Brand patterns do nothing to these columns but repeat rows, so a mart that is derived here matches none.
+    """
+    if _warehouse_in(spark, data_dir):
+        mart = load_products(spark, data_dir)
+    else:
+        sources = parquet_sources(spark, data_dir)
+        no_patterns = literal_rows(spark, [], SCHEMAS["brand_mapping"])
+        mart = derive(lambda name: no_patterns if name == "brand_mapping" else sources(name), "mart_unified_products")
+    return mart.select("product_name", "ingredients_list")
+
+
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales, typed."""
     return valid_sales(load(spark, data_dir, "sales_data"))
+
+
+def _warehouse_in(spark: SparkSession, data_dir: str) -> Warehouse | None:
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse if warehouse.table(RAW, LOG_TABLE).exists() else None

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.lists import is_list
 from vitrine.functions.text import contains_phrase
-from vitrine.models.brands import with_every_brand
 from vitrine.operators.frames import stack
 from vitrine.operators.patterns import with_patterns
 from vitrine.sources.tables import Sources
@@ -25,46 +23,6 @@ def duplicate_keys(mart: DataFrame) -> DataFrame:
     return pairs.where("row_count > 1")
 
 
-def reconcile_layers(tables: Sources) -> DataFrame:
-    """Account for each subject's rows from raw to mart. `tables` gives both the sources and the models.
-
-    Every figure is counted where it arises, so `enriched = raw - dropped + brand_extra + added` is a real test.
-    """
-    products = tables("mart_unified_products")
-    staged_skincare = tables("stg_skincare_products")
-    return stack(
-        [
-            _account(
-                "cosmetics",
-                raw=tables("cosmetics_products"),
-                staged=tables("stg_cosmetics_products"),
-                added=tables("cosmetics_enrichment").where(is_list("ingredients")),
-                enriched=tables("int_cosmetics_enrichment"),
-                labelled=tables("int_cosmetics_pre_mart"),
-                mart=products.where("source = 'cosmetics'"),
-            ),
-            _account(
-                "skincare",
-                raw=tables("skincare_products"),
-                staged=staged_skincare,
-                branded=with_every_brand(staged_skincare, tables("brand_mapping")),
-                added=tables("skincare_enrichment").where(is_list("clean_ingreds")),
-                enriched=tables("int_skincare_enrichment"),
-                labelled=tables("int_skincare_pre_mart"),
-                mart=products.where("source = 'skincare'"),
-            ),
-            _account(
-                "sales",
-                raw=tables("sales_data"),
-                staged=tables("stg_sales_data"),
-                added=tables("sales_enrichment"),
-                enriched=tables("int_sales_enrichment"),
-                mart=tables("mart_sales"),
-            ),
-        ]
-    )
-
-
 def audit_brand_patterns(listings: DataFrame, brand_mapping: DataFrame) -> DataFrame:
     """Per pattern: the titles that it hits at all, as whole words, and together with another pattern.
 
@@ -129,20 +87,3 @@ def audit_labels(tables: Sources) -> DataFrame:
         .otherwise("ok")
     )
     return used.join(mapped, ["source", "label"], "full").dropna(subset="label").fillna(0).withColumn("status", status)
-
-
-def _account(subject: str, **steps: DataFrame) -> DataFrame:
-    """One subject's row. A subject that skips the `branded` or `labelled` step gains no rows there."""
-    counts = stack(rows.select(F.lit(step).alias("step")) for step, rows in steps.items()).agg(
-        *(F.count_if(F.col("step") == step).alias(step) for step in steps)
-    )
-    return counts.selectExpr(
-        f"'{subject}' AS subject",
-        "raw AS raw_rows",
-        "raw - staged AS dropped_rows",
-        f"{'branded - staged' if 'branded' in steps else '0L'} AS brand_extra_rows",
-        "added AS added_rows",
-        "enriched AS enriched_rows",
-        f"{'labelled - enriched' if 'labelled' in steps else '0L'} AS label_extra_rows",
-        "mart AS mart_rows",
-    )

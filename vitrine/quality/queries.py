@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.plans.inputs import load, load_products, load_sales
+from vitrine.plans.inputs import load, load_named_lists, load_sales
 from vitrine.quality import product_audits, reports, sales_audits
 from vitrine.quality.profile import profile_columns
+from vitrine.quality.reconciliation import reconcile_layers
 from vitrine.quality.suites import DEFAULT_RUN_DATE
 from vitrine.storage.warehouse import Warehouse
 
@@ -64,7 +65,7 @@ def duplicate_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row from raw to mart: dropped by cleaning, multiplied by lookups or added by hand."""
-    return product_audits.reconcile_layers(partial(load, spark, data_dir))
+    return reconcile_layers(partial(load, spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def label_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the revenue of sold products that the product mart lacks."""
-    return sales_audits.orphan_products(load_sales(spark, data_dir), load_products(spark, data_dir))
+    return sales_audits.orphan_products(load_sales(spark, data_dir), load_named_lists(spark, data_dir))
 
 
 def box_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from vitrine.functions.numbers import AMOUNT
 from vitrine.functions.text import link_name
 from vitrine.models.sales import money_sum
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.ranking import discrete_quantile, histogram
+from vitrine.operators.quantiles import discrete_quantile
 
 
 def orphan_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -32,12 +32,13 @@ def orphan_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 def box_price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -> DataFrame:
     """Sales whose price per box is more than `factor` times above or below their product's exact median."""
     # Half-up rounding in whole cents, since a decimal division would round once before the cents are cut.
-    cents = F.expr("(amount * 200 + boxes_shipped) div (boxes_shipped * 2.0)")
+    cents = F.expr("(bigint(amount * 200) div boxes_shipped + 1) div 2")
     priced = sales.where("boxes_shipped > 0").select(
         *("product", "country", "sale_date", "amount", "boxes_shipped"),
         (cents * F.expr("0.01")).cast(AMOUNT).alias("box_price"),
     )
-    medians = discrete_quantile(histogram(priced, ["product"], "box_price"), ["product"], Fraction(1, 2), "usual_price")
+    values = priced.selectExpr("product", "box_price AS value", "1 AS frequency")
+    medians = discrete_quantile(values, ["product"], Fraction(1, 2), "usual_price")
     price, usual = F.col("box_price"), F.col("usual_price")
     return lookup_join(priced, medians.where(F.col("n") >= min_sales).drop("n"), ["product"]).where(
         (price > usual * factor) | (price * factor < usual)

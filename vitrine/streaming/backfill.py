@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from vitrine.storage.folder import Folder
 from vitrine.streaming.job import StreamJob
 
+# A delivery is cut into a file for each core, as far as the files stay this large.
+FEWEST_ROWS_PER_FILE = 20_000
+
 
 def backfill(job: StreamJob, history: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver `history` to the job's inbox in load order, and return the job's result.
@@ -27,9 +30,10 @@ def backfill(job: StreamJob, history: DataFrame, batches: int = 3) -> DataFrame:
 def _cut(history: DataFrame, batches: int, staged: Folder) -> None:
     """Write a folder per span, named so that they sort in time. An empty history makes one empty delivery."""
     instant = F.unix_millis("loaded_at")
-    first, last = history.agg(F.min(instant), F.max(instant)).first()
-    if first is None:
+    first, last, rows = history.agg(F.min(instant), F.max(instant), F.count("*")).first()
+    if not rows:
         history.write.parquet((staged / "empty").path)
         return
     span = F.lpad(F.floor((instant - first) * batches / (last - first + 1)).cast("string"), 6, "0")
-    history.withColumn("span", span).write.partitionBy("span").parquet(staged.path)
+    per_file = max(FEWEST_ROWS_PER_FILE, rows // (batches * staged.spark.sparkContext.defaultParallelism))
+    history.withColumn("span", span).write.option("maxRecordsPerFile", per_file).parquet(staged.path, partitionBy="span")
