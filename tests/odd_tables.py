@@ -15,17 +15,26 @@ from vitrine.sources.tables import SCHEMAS
 
 NAMES = [
     *("Aloe Vera Gel", "ALOE VERA GEL ", "Rose Oil Serum", "Crème Mica", "Cre\u0300me Mica 50 ML", "Zinc  Oxide Balm"),
-    *("Acme Rose Oil Serum 1.5g", "Dr. Who Talc", "dr who\ttalc", "Combination 100%", "a\\b \U0001f9f4", "\uff21", "", None),
+    *("Acme Rose Oil Serum 1.5g", "Dr. Who Talc", "dr who\ttalc", "Combination 100%"),
+    *("a\\b \N{LOTION BOTTLE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "", None),
 ]
 BRANDS = ["Acme", "ACME", "Dr. Who", "", None]
+PATTERNS = [
+    *("acme", "acme", "acme rose", "natio", "dr%talc", "dr_ who", "Aloe"),
+    *("mic\N{CYRILLIC SMALL LETTER A}", "a\\b", "(", None),
+]
 TYPES = ["Gel", "GEL", "gel ", "Serum", "Balm", "Crème", "", None]
 BASE = ["Water", "Glycerin", "Aloe Vera", "Rose Oil", "Mica", "Urea", "Zinc Oxide", "Methylparaben", "Linalool"]
 EXTRAS = [
-    *("Alcohol Denat.", "Talc*", " WATER", "1,2-Diol", "", " ", "\xa0Mica", "Mica\t", "\nUrea", "\x0bUrea", "Glycerine"),
+    *("Alcohol Denat.", "Talc*", " WATER", "1,2-Diol", "", " "),
+    *("\xa0Mica", "Mica\t", "\nUrea", "\x0bUrea", "Glycerine"),
     *("Fragrance Sulfate", "Formaldehyde", "Éther", "Aloe Vera Juice", 'Say "Clay"', "NA", "Rose\r\nWax"),
 ]
 NOT_LISTS = [None, "", "water", ",water", "*, water", "[]", "water,", " ,", ". , .", "see pack; ask staff"]
-PRICES = [10.0, 10.0, 12.5, 20.0, 35.0, 1.005, 2.675, 0.0, 0.004, -3.0, 9999999.999, 99999999.995, 1e300, nan, inf, None]
+PRICES = [
+    *(10.0, 10.0, 12.5, 20.0, 35.0, 1.005, 2.675, 0.0, 0.004, -3.0),
+    *(9999999.999, 99999999.995, 1e300, nan, inf, None),
+]
 PRICE_TEXTS = [
     *("£10.00", "£11", "£10.99", "£9.00", "£1,234.565", "£4.", "-5", ".5", "£0", "£5\n", "£5 ", "£٣"),
     *("free", "1.2.3", ".", "", "123456789", "99999999.995", None),
@@ -66,7 +75,10 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
 
     def draw(count: int, **choices) -> list[dict]:
-        rows = [{name: pool() if callable(pool) else rng.choice(pool) for name, pool in choices.items()} for _ in range(count)]
+        rows = [
+            {name: pool() if callable(pool) else rng.choice(pool) for name, pool in choices.items()}
+            for _ in range(count)
+        ]
         return rows + rows[: count // 10]
 
     def items() -> list[str]:
@@ -81,8 +93,8 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
     names = [*NAMES, *(f"{word} No {number}" for word in ("Mica", "Plain") for number in range(40))]
     flags = dict.fromkeys(("combination", "dry", "normal", "oily", "sensitive"), [0, 1, 1, 2, None])
     ranks = [0.0, 1.0, 3.95, 4.0, 4.45, 4.5, 4.7, 5.0, 5.1, 1e-4, 1.25e7, nan, None]
-    cosmetics = {"label": TYPES, "brand": BRANDS, "name": names, "price": PRICES, "rank": ranks, "ingredients": pack_text}
-    skincare = {"product_name": names, "product_type": TYPES, "clean_ingreds": shop_list, "product_url": [*"abcdefg", None]}
+    cosmetics = dict(label=TYPES, brand=BRANDS, name=names, price=PRICES, rank=ranks, ingredients=pack_text)
+    skincare = dict(product_name=names, product_type=TYPES, clean_ingreds=shop_list, product_url=[*"abcdefg", None])
     sales = {
         "sales_person": ["Ann", "ann", "Bo", "", None],
         "country": ["UK", "UK", "uk ", "", None],
@@ -112,7 +124,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "sales_enrichment": draw(20, **sales),
         "brand_mapping": [
             {"pattern": pattern, "brand": rng.choice(BRANDS)}
-            for pattern in ("acme", "acme", "acme rose", "natio", "dr%talc", "dr_ who", "Aloe", "mic\u0430", "a\\b", "(", None)
+            for pattern in PATTERNS
         ],
         "label_mapping": draw(10, source=["cosmetics", "skincare", "other"], raw=[*TYPES, "Mask"], standard=TYPES),
         "ingredient_inventory": draw(
@@ -125,7 +137,11 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
             update_date=["01/02/2020", "02/01/2020", "31/02/2021", "1/2/2022", "2023-01-01", None],
         ),
         "ingredient_annexes": draw(
-            24, annex=["II", "III", "IV", "V"], entry_no=["1", "1a", None], inci_name=substances, max_percent=[0.5, 5.0, None]
+            24,
+            annex=["II", "III", "IV", "V"],
+            entry_no=["1", "1a", None],
+            inci_name=substances,
+            max_percent=[0.5, 5.0, None],
         ),
         "landing_records": [
             {"feed": feed, "file_name": name, "record_no": number, "record_text": text}

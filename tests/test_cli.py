@@ -7,8 +7,12 @@ from vitrine.cli import main
 from vitrine.ingest.lookups import LOOKUP_SCHEMAS
 
 FILES = {
-    "landing/cosmetics_products/1.csv": 'Label,Brand,Name,Price,Ingredients\nGel,Acme,Aloe Gel,12.5,"Water,\nLead, Aloe*"\n',
-    "landing/skincare_products/1.csv": "product_name,product_type,clean_ingreds,price\nVela Mist,Mist,\"['a', 'b']\",£4\n",
+    "landing/cosmetics_products/1.csv": (
+        'Label,Brand,Name,Price,Ingredients\nGel,Acme,Aloe Gel,12.5,"Water,\nLead, Aloe*"\n'
+    ),
+    "landing/skincare_products/1.csv": (
+        "product_name,product_type,clean_ingreds,price\nVela Mist,Mist,\"['a', 'b']\",£4\n"
+    ),
     "landing/sales_data/1.csv": "Country,Product,Date,Amount ($),Boxes Shipped\nUK,aloe gel,2023-01-05,30,3\n",
     "landing/annex_ii/1.csv": "Entry No.,INCI name\n1,LEAD\n",
     **{

@@ -28,7 +28,9 @@ def test_star_keys_stay_when_sales_are_added(spark, warehouse):
     assert {"country", "product"}.isdisjoint(warehouse.table("marts", "fact_sales").read().columns)
 
 
-@pytest.mark.parametrize(("members", "facts"), [("aa", "a"), ("a", "ab"), ([None], "")], ids=["twice", "dangling", "null"])
+@pytest.mark.parametrize(
+    ("members", "facts"), [("aa", "a"), ("a", "ab"), ([None], "")], ids=["twice", "dangling", "null"]
+)
 def test_bad_keys_are_found(spark, members, facts):
     with pytest.raises(IntegrityError):
         check_keys({"k": literal_rows(spark, zip(members), "k string")}, literal_rows(spark, zip(facts), "k string"))

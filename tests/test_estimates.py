@@ -7,10 +7,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, items_of
+from tests.support import frame, items_of, rows_of
 from vitrine.analytics import queries
 from vitrine.analytics.concentration import estimate_concentrations
-from vitrine.analytics.sketches import QUANTILES
+from vitrine.analytics.sketches import QUANTILES, assortment_breadth, assortment_summaries
+from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load_products, load_sales
 
 
@@ -29,6 +30,17 @@ def test_assortment_breadth_is_close_to_the_exact_counts(spark, data_dir):
         assert sales == truth[group][0] and distinct == pytest.approx(truth[group][1:], rel=0.05)
 
 
+def test_repeats_and_row_order_change_no_estimate(spark):
+    sales = spark.range(30_000, numPartitions=1).selectExpr(
+        "'UK' AS country", "date '2023-01-01' AS sale_date", "string(id) AS product", "string(NULL) AS sales_person"
+    )
+    once, twice = (
+        rows_of(assortment_breadth(assortment_summaries(rows)).select("products", "sellers").distinct())
+        for rows in (sales, sales.union(sales).repartition(7))
+    )
+    assert once == twice == [(pytest.approx(30_000, rel=0.05), 0)]
+
+
 def test_box_price_quantiles_are_within_half_a_percent_of_their_place(spark, data_dir):
     prices = defaultdict(list)
     for row in load_sales(spark, data_dir).where("boxes_shipped > 0").collect():
@@ -61,7 +73,7 @@ def test_a_limit_caps_the_ingredients_behind_it(spark):
     schema = "source string, brand string, product_name string, ingredients_list string"
     products = frame(spark, schema, [{"product_name": "Aloe Gel", "ingredients_list": "water,oil,keeper,aloe,lead"}])
     rules = [("V", "Keeper", 0.5), ("III", "Aloe", 0.2), ("II", "LEAD", None)]
-    annexes = frame(spark, "ingredient_annexes", [dict(zip(("annex", "inci_name", "max_percent"), rule)) for rule in rules])
+    annexes = literal_rows(spark, rules, "annex string, inci_name string, max_percent double")
     rows = estimate_concentrations(products, annexes, decay=1).orderBy("position").collect()
     assert [row.estimated_percent for row in rows] == pytest.approx([98.3 * 2 / 3, 98.3 / 3, 0.5, 0.2, 1])
     assert [row.ingredient for row in rows if row.token_claim] == ["aloe"]

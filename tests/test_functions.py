@@ -44,7 +44,8 @@ def check(request, spark, configure):
 
 def test_prices(check):
     check(numbers.parse_price, PRICES)
-    check(numbers.to_price, {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 1e8: None, nan: None, inf: None}, "double")
+    rounded = {1.005: Decimal("1.01"), -2.675: Decimal("-2.68"), 1e8: None, nan: None, inf: None}
+    check(numbers.to_price, rounded, "double")
 
 
 def test_list_cleaning_is_idempotent(check):
@@ -53,7 +54,8 @@ def test_list_cleaning_is_idempotent(check):
 
 
 def test_raw_and_cleaned_text_agree_on_being_a_list(check):
-    expected = {"a,": True, " ,a": True, "['a', 'b']": True, "a": False, ",a": False, "*., a": False, "": False, None: None}
+    are, are_not = ["a,", " ,a", "['a', 'b']"], ["a", ",a", "*., a", ""]
+    expected = {**dict.fromkeys(are, True), **dict.fromkeys(are_not, False), None: None}
     check(lists.is_list, expected)
     check(lambda x: lists.is_list(lists.clean_list(x)), expected)
 
@@ -88,15 +90,18 @@ def test_days_are_read_strictly(check):
 
 
 def test_calendar_units_are_utc(check):
-    check(dates.utc_day, {utc("2022-07-01"): date(2022, 7, 1), utc("1969-12-31 23:59:59.5"): date(1969, 12, 31)}, "timestamp")
+    days = {utc("2022-07-01"): date(2022, 7, 1), utc("1969-12-31 23:59:59.5"): date(1969, 12, 31)}
+    check(dates.utc_day, days, "timestamp")
     check(dates.half_year, {utc("2022-07-01"): "2022-H2", utc("2022-06-30 23:59"): "2022-H1"}, "timestamp")
 
 
 def test_column_names(check):
-    check(text.column_name, {" Sales Person": "sales_person", "Amount ($)": "amount", "Preço (£)": "preço", "_a__b": "a_b"})
+    expected = {" Sales Person": "sales_person", "Amount ($)": "amount", "Preço (£)": "preço", "_a__b": "a_b"}
+    check(text.column_name, expected)
 
 
 def test_surrogate_keys_differ_when_texts_run_together(spark):
     pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("-", "-"), ("1:a", ""), ("", "")]
-    keys = {row[0] for row in literal_rows(spark, pairs, "a string, b string").select(surrogate_key("a", "b")).collect()}
+    keyed = literal_rows(spark, pairs, "a string, b string").select(surrogate_key("a", "b"))
+    keys = {row[0] for row in keyed.collect()}
     assert len(keys) == len(pairs) and None not in keys

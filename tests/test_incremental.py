@@ -38,6 +38,9 @@ def test_late_sales_restate_only_their_month_and_count_once(spark, warehouse):
     monthly.merge(frame(spark, "sales_data", []), "empty")
 
     totals = monthly.table.read()
-    assert rows_of(totals.select("month", "sale_count", "batches")) == [(date(2023, 1, 1), 2, 2), (date(2023, 2, 1), 1, 1)]
+    assert rows_of(totals.select("month", "sale_count", "batches")) == [
+        (date(2023, 1, 1), 2, 2),
+        (date(2023, 2, 1), 1, 1),
+    ]
     (untouched,) = files_before & set(totals.inputFiles())
     assert "month=2023-02-01" in untouched

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from tests.support import crash_before_commit, landing_records, rows_of
 from vitrine.ingest.catalog import ANNEXES, INVENTORY, RISK_TABLE, SALES, VALIDATED_FEEDS
-from vitrine.ingest.loader import LOG_TABLE, RAW, ingest, read_raw
+from vitrine.ingest.loader import LOG_TABLE, RAW, ingest, ingest_summaries, read_raw
 from vitrine.ingest.lookups import read_lookup
 from vitrine.ingest.monitoring import freshness, summarize_runs
 from vitrine.plans.intake import run_intake
-from vitrine.quality.reports import raw_reports
+from vitrine.quality.reports import RAW_GATE, json_reports
 
 GOOD = {("sales_data", "a.csv"): ["Country,Amount ($),Boxes Shipped", "UK,1.5,2", "FR,much,some", "DE,NA"]}
 REGISTER = {("ingredient_inventory", "r.csv"): ["Ref. No", "1", "2,3", '"4']}
@@ -71,9 +71,9 @@ def test_a_failed_file_fails_the_intake_before_any_check(spark, warehouse):
     assert rows_of(intake.summary()) == [
         ("cosmetics_products", 0, 0, 1, 0, None, None, None, 1),
         ("sales_data", 1, 0, 0, 3, None, None, None, 1),
-        ("skincare_products", 0, 1, 0, 0, None, None, None, 1),
+        ("skincare_products", 0, 0, 0, 0, None, None, None, 1),
     ]
-    assert raw_reports(warehouse).latest() is None
+    assert ingest_summaries(warehouse).latest()["failed"] and json_reports(warehouse, RAW_GATE).latest() is None
 
 
 def test_lookup_files_lose_no_character(spark, tmp_path):

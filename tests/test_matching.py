@@ -1,6 +1,6 @@
 import re
 import string
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -29,27 +29,19 @@ def test_spelling_suggestions_equal_a_search_of_the_whole_register(spark, data_d
     assert rows_of(queries.ingredient_spelling_match(spark, data_dir)) == ordered(expected)
 
 
-def test_alternatives_hit_nine_in_ten_true_neighbours(spark, data_dir):
+def test_alternatives_equal_a_comparison_of_all_products(spark, data_dir):
     sets = {name: items for name, items in formulas_of(load_products(spark, data_dir)).items() if len(items) >= 5}
-    offered = defaultdict(list)
-    for row in queries.approx_similar_products(spark, data_dir).orderBy("place").collect():
-        offered[row.product_name].append(row)
-    hits = wanted = 0
+    expected = []
     for name, items in sets.items():
-        similarity = {other: len(items & its) / len(items | its) for other, its in sets.items() if other != name}
-        best = sorted((value for value in similarity.values() if value >= 0.6), reverse=True)[:5]
-        rows = offered[name]
-        assert [row.place for row in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 5
-        assert [(-row.similarity, row.neighbour) for row in rows] == sorted({(-row.similarity, row.neighbour) for row in rows})
-        assert all(row.similarity == similarity[row.neighbour] >= 0.6 for row in rows)
-        hits += sum(row.similarity >= best[-1] for row in rows)
-        wanted += len(best)
-    assert hits >= 0.9 * wanted > 0
+        others = sorted((-len(items & its) / len(items | its), other) for other, its in sets.items() if other != name)
+        expected += [(name, other, -key, place) for place, (key, other) in enumerate(others[:5], 1) if -key >= 0.6]
+    assert expected and rows_of(queries.approx_similar_products(spark, data_dir)) == ordered(expected)
 
 
 def test_many_copies_of_one_formula(spark):
     lists = ["a,b,c,d,e"] * 30 + ["E,d,c,b,a,f"] * 9 + ["a,b,c,d,e,f,g", "v,w,x,y,z", "a,b,c,d"]
-    products = literal_rows(spark, ((f"p{n:02}", x) for n, x in enumerate(lists)), "product_name string, ingredients_list string")
+    named = [(f"p{number:02}", items) for number, items in enumerate(lists)]
+    products = literal_rows(spark, named, "product_name string, ingredients_list string")
     pairs = rows_of(formulas.near_copies(products, names_per_block=4))
     assert len(set(pairs)) == len(pairs) == 39 * 38 // 2 + 9
     families = Counter(row[1:] for row in formulas.families(products).collect())

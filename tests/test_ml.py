@@ -36,7 +36,8 @@ def test_price_model_beats_the_mean(spark, medium_dir, warehouse):
     tested = rows.product_name.map(is_held_out)
     result = predictions.predict_prices(cosmetics, warehouse).toPandas()
     truth = np.log(result.price.astype(float))
-    error, baseline = rmse(np.log(result.predicted_price), truth), rmse(np.log(rows.price[~tested].astype(float)).mean(), truth)
+    error = rmse(np.log(result.predicted_price), truth)
+    baseline = rmse(np.log(rows.price[~tested].astype(float)).mean(), truth)
     assert sorted(result.product_name) == sorted(rows.product_name[tested]) and error <= 0.75 * baseline
     report = reports(warehouse, "price").latest()
     assert (report["model"], report["baseline"]) == pytest.approx((error, baseline)) and report["model_path"]
@@ -46,7 +47,8 @@ def test_held_out_prices_and_the_case_of_lists_change_no_prediction(spark, small
     cosmetics = load(spark, small_dir, "int_cosmetics_enrichment")
     changed = cosmetics.withColumn("price", F.when(held_out(), F.col("price") * 50).otherwise(F.col("price")))
     changed = changed.withColumn("ingredients_list", F.lower("ingredients_list"))
-    assert_same_rows(*(rows_of(predictions.predict_prices(rows, warehouse).drop("price")) for rows in (cosmetics, changed)))
+    before, after = (predictions.predict_prices(rows, warehouse).drop("price") for rows in (cosmetics, changed))
+    assert_same_rows(rows_of(after), rows_of(before))
 
 
 def test_rank_model_beats_the_mean(spark, medium_dir):
@@ -84,7 +86,8 @@ def test_type_classifier_gets_most_types_right(spark, medium_dir):
 def test_one_training_row_without_ingredients_is_enough(spark, warehouse, predict, column, expected):
     names = "source brand product_name ingredients_list rank sensitive label_mapped".split()
     known = {"product_name": "b", "ingredients_list": " ,", "rank": "4", "sensitive": "0", "label_mapped": "gel"}
-    rows = frame(spark, ", ".join(f"{name} string" for name in names), [known, {"product_name": "c", "ingredients_list": "x,y"}])
+    unknown = {"product_name": "c", "ingredients_list": "x,y"}
+    rows = frame(spark, ", ".join(f"{name} string" for name in names), [known, unknown])
     assert rows_of(predict(rows, warehouse).select(column)) == [(expected,)]
 
 
@@ -126,7 +129,8 @@ def test_forecast_beats_a_flat_baseline(spark, medium_dir, warehouse):
 def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     start = date(2023, 6, 7)
     days = [start + timedelta(offset) for offset in range(-490, 7)]
-    history = [(country, day, size * day.weekday() if day < start else 10**6) for day in days for country, size in (("UK", 3), ("AT", 1))]
-    predicted = forecast.forecast_boxes(literal_rows(spark, history, "country string, sale_date date, boxes long"), start, 7)
-    expected = [(country, day, float(size * day.weekday())) for day in days[-7:] for country, size in (("UK", 3), ("AT", 1))]
-    assert_same_rows(rows_of(predicted), expected)
+    sizes = {"UK": 3.0, "AT": 1.0}
+    steady = [(country, day, size * day.weekday()) for day in days for country, size in sizes.items()]
+    history = [(country, day, int(boxes) if day < start else 10**6) for country, day, boxes in steady]
+    daily = literal_rows(spark, history, "country string, sale_date date, boxes long")
+    assert_same_rows(rows_of(forecast.forecast_boxes(daily, start, 7)), [row for row in steady if row[1] >= start])

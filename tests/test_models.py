@@ -1,3 +1,4 @@
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ from vitrine.models.brands import best_brand, with_every_brand
 from vitrine.models.intermediate import map_labels
 from vitrine.models.sales import reject_reason, split_sales, valid_sales
 from vitrine.models.staging import stage_skincare
+from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load, load_products, load_sales
 from vitrine.plans.product_mart import build_product_mart
 
@@ -20,10 +22,10 @@ def test_strict_staging_fails_only_for_a_kept_row(spark):
 
 
 def test_patterns_match_inside_words_but_the_best_brand_does_not(spark):
-    titles = frame(spark, "product_name string", [{"product_name": "Acme Combination Cream"}, {"product_name": "Vela Gel"}])
+    titles = literal_rows(spark, [("Acme Combination Cream",), ("Vela Gel",)], "product_name string")
     # The last pattern ends in a Cyrillic letter that looks like a Latin one.
     patterns = {"acme": "Acme", "binat": "Binat", "vel\u0430": "Vela"}
-    mapping = frame(spark, "brand_mapping", [{"pattern": pattern, "brand": brand} for pattern, brand in patterns.items()])
+    mapping = literal_rows(spark, patterns.items(), "pattern string, brand string")
     assert rows_of(with_every_brand(titles, mapping).select("brand")) == [("Acme",), ("Binat",), ("unknown",)]
     assert rows_of(best_brand(titles, mapping).select("brand")) == [("Acme",), ("unknown",)]
 
@@ -39,12 +41,14 @@ def test_repeated_label_rows_multiply_products_unless_told_not_to(spark, one_per
 
 def test_the_mart_reports_unreadable_prices_of_kept_rows(spark, warehouse):
     tables = {
-        "skincare_products": [{"clean_ingreds": items, "price": price} for items in ("a,b", "a") for price in ("free", "£1", None)],
+        "skincare_products": [
+            {"clean_ingreds": items, "price": price} for items in ("a,b", "a") for price in ("free", "£1", None)
+        ],
         "cosmetics_enrichment": [{"ingredients": "a,b", "price": 1e9}] * 2,
     }
     stored, unreadable = build_product_mart(lambda name: frame(spark, name, tables.get(name, [])), warehouse)
     assert stored.count() == 5
-    assert {name: rows for name, rows in unreadable.items() if rows} == {"skincare_products": 1, "cosmetics_enrichment": 2}
+    assert Counter(unreadable) == Counter(skincare_products=1, cosmetics_enrichment=2)
 
 
 def test_the_product_mart_needs_no_shuffle_and_no_nested_loop(spark, small_dir):

@@ -12,14 +12,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, edit_distance, final_plan, ordered, rows_of
-from vitrine.operators import frames, quantiles, ranking, sequences
+from vitrine.operators import frames, quantiles, ranking, sequences, set_similarity
 from vitrine.operators.components import connected_components
 from vitrine.operators.edit_distance import edit_distance_join
 from vitrine.operators.frames import literal_rows
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import equi_join, lookup_join, salted_join
 from vitrine.operators.patterns import with_patterns
-from vitrine.operators.set_similarity import likely_similar_pairs, similar_pairs
 from vitrine.storage.scratch import materialize
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,7 +73,10 @@ def test_patterns(spark, rng, most_compiled):
     patterns = {word(7, letters + "%_") for _ in range(90)} | {"", "%", "a", "ab", "aba", "abab ab", "___"}
     texts = [word(12, letters) for _ in range(300)] + ["abab ab", None]
     as_regex = {pattern: re.escape(pattern).replace("%", ".*").replace("_", ".") for pattern in patterns}
-    expected = [(t, sorted(p for p in patterns if t is not None and re.search(as_regex[p], t, re.DOTALL))) for t in texts]
+    expected = [
+        (text, sorted(p for p in patterns if text is not None and re.search(as_regex[p], text, re.DOTALL)))
+        for text in texts
+    ]
     mapping = literal_rows(spark, zip([*patterns, "a", None]), "pattern string")
     found = with_patterns(literal_rows(spark, zip(texts), "text string"), F.col("text"), mapping, most_compiled)
     assert rows_of(found.select("text", F.sort_array("patterns"))) == ordered(expected)
@@ -95,10 +97,12 @@ def test_sectioned_windows_equal_plain_windows(spark, rng):
 
 
 def test_ranks_and_quantiles(spark, rng):
-    values = {key: [rng.choice([0, 7, rng.randint(-900, 9_000)]) for _ in range(n)] for key, n in (("a", 201), (None, 10), ("b", 1))}
+    sizes = {"a": 201, None: 10, "b": 1}
+    values = {key: [rng.choice([0, 7, rng.randint(-900, 9_000)]) for _ in range(n)] for key, n in sizes.items()}
     rows = literal_rows(spark, [(key, x) for key, xs in values.items() for x in xs], "key string, x long")
     ranked = ranking.with_rank(rows, ["key"], F.col("x")).select("key", "x", "place", "group_size")
-    assert rows_of(ranked) == ordered((k, x, 1 + sum(y > x for y in xs), len(xs)) for k, xs in values.items() for x in xs)
+    places = [(key, x, 1 + sum(y > x for y in xs), len(xs)) for key, xs in values.items() for x in xs]
+    assert rows_of(ranked) == ordered(places)
 
     counts = quantiles.histogram(rows, ["key"], "x")
     assert_same_rows(
@@ -119,7 +123,8 @@ def test_top_lists_are_cut_before_the_shuffle(skewed):
 
 @pytest.mark.parametrize("edges_per_task", [60, 10_000], ids=["contracted", "single"])
 def test_components_of_a_chain_a_star_and_loose_edges(spark, edges_per_task):
-    edges = [(n, n + 1) for n in range(200)] + [(1_000, n) for n in range(1_001, 1_100)] + [(-1, -2), (-2, -1), (-5, -5)]
+    chain, star = [(n, n + 1) for n in range(200)], [(1_000, n) for n in range(1_001, 1_100)]
+    edges = [*chain, *star, (-1, -2), (-2, -1), (-5, -5)]
     labels = connected_components(literal_rows(spark, edges, "a long, b long"), edges_per_task)
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in groups.collect()) == [[-5], [-2, -1], [*range(201)], [*range(1_000, 1_100)]]
@@ -141,23 +146,16 @@ def sets(rng) -> list[frozenset]:
     return sorted(found, key=sorted)
 
 
-def join_sets(spark, join, sets: list[frozenset], threshold: Fraction) -> tuple[list[tuple], list[tuple]]:
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 5), Fraction(4, 5)], ids=str)
+@pytest.mark.parametrize("sets_per_task", [3, 1_000], ids=["split", "whole"])
+def test_similar_pairs_misses_nothing(spark, sets, monkeypatch, threshold, sets_per_task):
+    monkeypatch.setattr(set_similarity, "SETS_PER_TASK", sets_per_task)
     rows = materialize(literal_rows(spark, enumerate(map(sorted, sets)), "set_id long, items array<string>"))
-    pairs = join(rows, threshold).selectExpr("least(a.set_id, b.set_id)", "greatest(a.set_id, b.set_id)", "similarity")
+    pairs = set_similarity.similar_pairs(rows, threshold)
+    found = pairs.selectExpr("least(a.set_id, b.set_id)", "greatest(a.set_id, b.set_id)", "similarity")
     every_pair = combinations(enumerate(sets), 2)
     true = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in every_pair if len(a & b) >= threshold * len(a | b)]
-    return rows_of(pairs), ordered(true)
-
-
-@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 5), Fraction(4, 5)], ids=str)
-def test_similar_pairs_misses_nothing(spark, sets, threshold):
-    found, true = join_sets(spark, similar_pairs, sets, threshold)
-    assert found == true and len(true) > 100
-
-
-def test_likely_similar_pairs_are_true_and_nearly_complete(spark, sets):
-    found, true = join_sets(spark, likely_similar_pairs, sets, Fraction(3, 5))
-    assert set(found) <= set(true) and len(set(found)) == len(found) >= 0.97 * len(true)
+    assert rows_of(found) == ordered(true) and len(true) > 100
 
 
 @pytest.mark.parametrize("most_edits", [1, 2])
@@ -169,11 +167,12 @@ def test_edit_distance_join(spark, rng, most_edits):
     joined = edit_distance_join(
         literal_rows(spark, zip(texts), "text string"), literal_rows(spark, zip(names), "name string"), most_edits
     )
-    assert rows_of(joined) == ordered((t, n, d) for t in texts for n in names if (d := edit_distance(t, n)) <= most_edits)
+    every_pair = [(text, name, edit_distance(text, name)) for text in texts for name in names]
+    assert rows_of(joined) == ordered(pair for pair in every_pair if pair[2] <= most_edits)
 
 
 def test_frequent_itemsets(spark, rng):
     baskets = [sorted(rng.sample("abcdefghij", rng.randint(0, 7))) for _ in range(120)]
     counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(basket, size))
-    found = frequent_itemsets(literal_rows(spark, enumerate(baskets), "basket int, items array<string>"), 6, 4)
+    found = frequent_itemsets(literal_rows(spark, enumerate(baskets), "set_id int, items array<string>"), 6, 4)
     assert rows_of(found.select("members.item", "count")) == ordered(([*s], n) for s, n in counts.items() if n >= 6)

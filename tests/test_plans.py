@@ -75,7 +75,6 @@ def test_a_refresh_survives_crashes_and_repeats_no_finished_stage(spark, small_d
 def test_a_stop_between_the_marts_is_resumed(spark, odd_dir):
     stages = {row.stage: row[1:] for row in queries.daily_refresh_resume(spark, odd_dir).collect()}
     feeds = run_sql(Specs().sql("ingest_and_validate"), odd_dir).to_pandas().sum()
-    # The skincare feed has no files. It is logged as skipped, but no file of it was left unloaded.
-    assert stages["ingest"] == (1, 1, feeds.rows_loaded, feeds.files_skipped - 1)
+    assert stages["ingest"] == (1, 1, feeds.rows_loaded, feeds.files_skipped)
     assert stages["validate"] == (1, 1, 8, feeds.checks_failed)
     assert stages["intermediate"][:2] == (1, 1) and stages["marts"][:2] == (2, 2) and stages["test"][:3] == (2, 1, 15)

@@ -16,7 +16,8 @@ TODAY = date(2024, 2, 1)
 
 
 def test_each_kind_of_check_can_pass_and_fail(spark):
-    rows = literal_rows(spark, [("a", 1, "2024-02-01"), ("a", None, "soon"), ("b\n", 7, None)], "x string, n long, d string")
+    records = [("a", 1, "2024-02-01"), ("a", None, "soon"), ("b\n", 7, None)]
+    rows = literal_rows(spark, records, "x string, n long, d string")
     passing = [
         checks.not_null("filled", "x"),
         checks.accepted_range("wide", "n", 1, 7),
@@ -42,7 +43,8 @@ def test_each_kind_of_check_can_pass_and_fail(spark):
     suite.add(passing[0])
     expected = [(c.name, 0, "pass") for c in passing] + [(c.name, 1, "fail") for c in failing] + [("most", 1, "warn")]
     assert rows_of(evaluate(lambda _: rows, [suite]).select("check_name", "failures", "status")) == sorted(expected)
-    assert rows_of(failing_rows(rows, suite).select("failed_checks")) == [(["gap"],), (["large"],), (["narrow", "whole"],)]
+    failed = [row.failed_checks for row in failing_rows(rows, suite).collect()]
+    assert sorted(failed) == [["gap"], ["large"], ["narrow", "whole"]]
 
 
 def test_the_checks_of_a_table_share_one_scan(spark, small_dir):
@@ -53,11 +55,11 @@ def test_the_checks_of_a_table_share_one_scan(spark, small_dir):
 def test_validation_appends_results_and_replaces_the_report_and_violations(spark, odd_dir, warehouse):
     for _ in range(2):
         run = reports.validate_raw(parquet_sources(spark, odd_dir), warehouse, TODAY)
-    report = reports.raw_reports(warehouse).latest()
-    assert run.failed and not report["success"] and len(report["checks"]) == 8
+    report = reports.json_reports(warehouse, reports.RAW_GATE).latest()
+    assert run.failed and report["failed"] and len(report["checks"]) == 8
     assert warehouse.table("quality", "raw_results").read().count() == 16
     stored = Counter(row.check_name for row in warehouse.table("quality", "raw_violations").read().collect())
-    assert stored == {check["check_name"]: check["unexpected_count"] for check in report["checks"] if check["unexpected_count"]}
+    assert stored == Counter({check["check_name"]: check["unexpected_count"] or 0 for check in report["checks"]})
     assert queries.raw_quality_violations(spark, odd_dir).count() == stored.total()
 
 

@@ -83,7 +83,8 @@ def test_a_price_alert_is_raised_once_if_the_job_dies_before_storing_the_price(w
 
 
 def test_a_prohibited_substance_is_reported_once(spark, warehouse):
-    annexes = frame(spark, "ingredient_annexes", [{"annex": "II", "inci_name": name} for name in ("LEAD", "Lead.", "Tar")])
+    entries = [{"annex": "II", "inci_name": name} for name in ("LEAD", "Lead.", "Tar")]
+    annexes = frame(spark, "ingredient_annexes", entries)
     job = ProhibitedAlerts(warehouse, annexes)
     listings = [
         {"brand": "Acme", "name": "Gel", "ingredients": items, "loaded_at": START + timedelta(day)}

@@ -67,6 +67,8 @@ def missing_ingredients(products: DataFrame, inventory: DataFrame) -> DataFrame:
 def _standings(products: DataFrame, *keep: str) -> DataFrame:
     relative = F.col("position") / F.col("list_length")
     positioned = positioned_ingredients(products.withColumn("title", F.lower("product_name")), *keep, "title")
-    return positioned.withColumns(
-        {"relative_position": relative, "low_concentration": relative > LOW_POSITION, "advertised": is_advertised("title")}
-    ).drop("title")
+    return (
+        positioned.withColumns({"relative_position": relative, "low_concentration": relative > LOW_POSITION})
+        .withColumn("advertised", is_advertised("title"))
+        .drop("title")
+    )

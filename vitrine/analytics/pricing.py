@@ -86,6 +86,21 @@ def price_bands(products: DataFrame) -> DataFrame:
     return bands.selectExpr(*groups, "n AS products", "lowest AS min_price", *PRICE_BANDS, "highest AS max_price")
 
 
+def brand_price_index(products: DataFrame) -> DataFrame:
+    """Per source and brand, the geometric mean of its prices over the exact median of each product's type.
+
+    An index of 1.2 means a fifth dearer than like products, whatever mix of types the brand sells.
+    """
+    groups = ["source", "label_mapped"]
+    typed = _priced(products).where("label_mapped IS NOT NULL")
+    medians = discrete_quantile(histogram(typed, groups, "price"), groups, Fraction(1, 2), "usual_price")
+    return (
+        lookup_join(typed.where("brand IS NOT NULL"), medians, groups)
+        .groupBy("source", "brand")
+        .agg(F.count("*").alias("products"), F.expr("exp(avg(ln(price) - ln(usual_price))) AS price_index"))
+    )
+
+
 def launch_candidates(products: DataFrame, top: int = 10, prior_weight: int = 20, min_products: int = 3) -> DataFrame:
     """Per product type, the best-ranked ingredients that are priced above the type and in at most a fifth of it.
 

@@ -25,8 +25,12 @@ def dearest_products_ingredients(spark: SparkSession, data_dir: str) -> DataFram
 
 def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what shoppers are asked to pay in each harmonised category."""
-    catalogs = (load(spark, data_dir, model) for model in ("int_cosmetics_pre_mart", "int_skincare_pre_mart"))
-    return pricing.price_bands(stack(rows.select("source", "label_mapped", "price") for rows in catalogs))
+    return pricing.price_bands(_labelled_prices(spark, data_dir))
+
+
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each brand prices above or below like products."""
+    return pricing.brand_price_index(_labelled_prices(spark, data_dir))
 
 
 def launch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,11 @@ def product_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return regulation.risk_flags(load_products(spark, data_dir))
 
 
+def sales_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each country's revenue rests on ingredients of concern."""
+    return regulation.revenue_at_risk(load_sales(spark, data_dir), load_named_lists(spark, data_dir))
+
+
 def regulated_ingredient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every product's ingredients in the four regulatory annexes."""
     return regulation.regulated_ingredients(load_products(spark, data_dir), load(spark, data_dir, "ingredient_annexes"))
@@ -107,6 +116,11 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products(load_sales(spark, data_dir))
 
 
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort products into the few that carry the revenue, the middle and the long tail."""
+    return sales.revenue_classes(load_sales(spark, data_dir))
+
+
 def sales_person_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sellers in each quarter."""
     return sales.leaderboard(load_sales(spark, data_dir))
@@ -126,3 +140,8 @@ def approx_assortment_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_box_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of prices paid per box in each country and overall."""
     return sketches.box_price_quantiles(load_sales(spark, data_dir))
+
+
+def _labelled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalogs = (load(spark, data_dir, model) for model in ("int_cosmetics_pre_mart", "int_skincare_pre_mart"))
+    return stack(rows.select("source", "brand", "label_mapped", "price") for rows in catalogs)

@@ -3,14 +3,14 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.lists import list_items
 from vitrine.functions.text import link_name
 from vitrine.ingest.catalog import RISK_LEVELS, RISKS
 from vitrine.models.ingredients import PROHIBITED_ANNEX, by_substance, ingredient_rows, prohibited_substances
-from vitrine.models.sales import sales_totals
+from vitrine.models.sales import sales_totals, summed_totals
 from vitrine.operators.joins import lookup_join
 
 PRODUCT = ("source", "brand", "product_name")
@@ -37,6 +37,19 @@ def risk_flags(products: DataFrame) -> DataFrame:
     )
 
 
+def revenue_at_risk(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales of catalog products per country and worst risk level; the level is null for products without a term."""
+    text = F.lower("ingredients_list")
+    levels = (F.when(text.contains(risk.term), RISK_LEVELS.index(risk.level)) for risk in RISKS)
+    worst = products.groupBy(link_name("product_name").alias("product")).agg(
+        F.get(F.lit(list(RISK_LEVELS)), F.max(F.greatest(*levels))).alias("highest_risk")
+    )
+    sold = sales.groupBy(link_name("product").alias("product"), "country").agg(*sales_totals())
+    in_country = F.sum("revenue").over(Window.partitionBy("country"))
+    totals = sold.join(worst, "product").groupBy("country", "highest_risk").agg(*summed_totals())
+    return totals.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), in_country))
+
+
 def regulated_ingredients(products: DataFrame, annexes: DataFrame) -> DataFrame:
     """One row per product, ingredient and annex that lists it, with the annex's strictest limit."""
     rules = (
@@ -67,11 +80,12 @@ def recall_size(sales: DataFrame, products: DataFrame, annexes: DataFrame) -> Da
 
 def unlisted_additives(products: DataFrame, inventory: DataFrame, annexes: DataFrame) -> DataFrame:
     """Colorants and preservatives in use that the annex of permitted ones for that role does not list."""
+    permitting = F.coalesce(*(F.when(F.col("role") == role, annex) for role, annex in PERMITTING_ANNEX.items()))
     roles = (
         by_substance(inventory)
         .select("ingredient", F.explode(list_items("functions")).alias("role"))
         .where(F.col("role").isin(*PERMITTING_ANNEX))
-        .withColumn("annex", F.coalesce(*(F.when(F.col("role") == role, annex) for role, annex in PERMITTING_ANNEX.items())))
+        .withColumn("annex", permitting)
     )
     unlisted = roles.join(by_substance(annexes), ["ingredient", "annex"], "left_anti").distinct()
     return (

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.numbers import REVENUE
+from vitrine.functions.numbers import REVENUE, magnitude_band
 from vitrine.models.sales import money_sum, sale_month, sales_totals, summed_totals
-from vitrine.operators.ranking import top_per_group, with_rank
+from vitrine.operators.ranking import BAND_WIDTH, top_per_group, with_rank
+from vitrine.operators.sequences import running_sum
 from vitrine.storage.scratch import materialize
 
 
@@ -52,6 +53,19 @@ def top_products(sales: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def revenue_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Class each product A, B or C per year, by the share of revenue that better-selling products make up."""
+    year, revenue = F.year("sale_date").alias("year"), F.col("revenue")
+    products = materialize(sales.groupBy(year, "product").agg(money_sum("amount").alias("revenue")))
+    cumulated = running_sum(products, ["year"], magnitude_band(revenue, BAND_WIDTH), [revenue], revenue)
+    return cumulated.withColumn("ahead", F.expr(f"cast(overall - running AS {REVENUE})")).selectExpr(
+        *products.columns,
+        "try_divide(double(ahead), overall) AS share_ahead",
+        f"""CASE WHEN ahead * 100 < overall * {a_percent} THEN 'A'
+                 WHEN ahead * 100 < overall * {b_percent} THEN 'B' ELSE 'C' END AS revenue_class""",
+    )
+
+
 def leaderboard(sales: DataFrame) -> DataFrame:
     """All sellers ranked by revenue in each quarter, with their range and their place the quarter before."""
     sellers = (

@@ -26,7 +26,7 @@ def assortment_breadth(summaries: DataFrame) -> DataFrame:
         .agg(
             F.expr("decode(grouping_id(), 0, 'month', 1, 'country', 'total') AS level"),
             F.sum("sale_count").alias("sale_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(column)).alias(column) for column in ("products", "sellers")),
+            *(_estimate(F.hll_union_agg(column)).alias(column) for column in ("products", "sellers")),
         )
         .select("level", *summaries.columns)
     )
@@ -46,3 +46,8 @@ def box_price_quantiles(sales: DataFrame) -> DataFrame:
 def _sketch(column: str) -> Column:
     # The sketch passes over empty text, so each value gets a character in front. Null stays null.
     return F.hll_sketch_agg(F.concat(F.lit("="), column), SKETCH_PRECISION)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from its insertion order. A union with itself makes it forget that.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

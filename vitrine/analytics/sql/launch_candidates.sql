@@ -6,7 +6,8 @@ WITH rated AS (
     FROM cosmetics_label_mapped
     WHERE rank BETWEEN 1 AND 5 AND price > 0
 ), types AS (
-    SELECT label_mapped, count(*) AS n, sum(price) AS all_price, sum(tenths) AS all_tenths FROM rated GROUP BY label_mapped
+    SELECT label_mapped, count(*) AS n, sum(price) AS all_price, sum(tenths) AS all_tenths
+    FROM rated GROUP BY label_mapped
 ), held AS (
     SELECT label_mapped, ingredient, count(*) AS products, sum(price) AS price, sum(tenths) AS tenths
     FROM (SELECT *, unnest(items) AS ingredient FROM rated)

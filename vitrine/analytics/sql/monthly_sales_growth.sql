@@ -1,6 +1,7 @@
 -- reads: valid_sales
 WITH calendar AS (
-    SELECT country, unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM valid_sales))::DATE AS month
+    SELECT country,
+           unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM valid_sales))::DATE AS month
     FROM (SELECT DISTINCT country FROM valid_sales)
 ), months AS (
     SELECT country, month, coalesce(sum(amount), 0)::DECIMAL(24, 2) AS revenue

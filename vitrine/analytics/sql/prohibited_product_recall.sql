@@ -6,7 +6,8 @@ WITH recalled AS (
     WHERE annex = 'II'
     GROUP BY name
 )
-SELECT name AS product, country, substances, sum(boxes_shipped)::BIGINT AS boxes, sum(amount)::DECIMAL(24, 2) AS revenue,
+SELECT name AS product, country, substances, sum(boxes_shipped)::BIGINT AS boxes,
+       sum(amount)::DECIMAL(24, 2) AS revenue,
        max(sale_date) AS last_sale
 FROM valid_sales s JOIN recalled ON name = lower(trim(s.product, E' \t\n\x0b\f\r'))
 GROUP BY name, country, substances

@@ -9,7 +9,8 @@ WITH counts AS (
 )
 SELECT *, sensitive_count / (SELECT nullif(count(*), 0) FROM best WHERE sensitive = 1) AS sensitive_share,
        oily_count / (SELECT nullif(count(*), 0) FROM best WHERE oily = 1) AS oily_share,
-       if(sensitive_count > 0, row_number() OVER (ORDER BY sensitive_count DESC, ingredient), NULL)::INT AS sensitive_place,
+       if(sensitive_count > 0, row_number() OVER (ORDER BY sensitive_count DESC, ingredient), NULL)::INT
+           AS sensitive_place,
        if(oily_count > 0, row_number() OVER (ORDER BY oily_count DESC, ingredient), NULL)::INT AS oily_place
 FROM counts
 QUALIFY sensitive_place <= 20 OR oily_place <= 20

@@ -11,6 +11,7 @@ from vitrine.functions.dates import utc_day
 from vitrine.functions.lists import raw_ingredients
 from vitrine.functions.numbers import AMOUNT, to_price
 from vitrine.models.sales import money_sum, sale_month, sales_totals
+from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize
 
@@ -42,8 +43,8 @@ def price_history(listings: DataFrame) -> DataFrame:
 def reformulations(listings: DataFrame) -> DataFrame:
     """The ingredients that a product gained or lost from one delivery to its next."""
     version = [*PRODUCT, "loaded_at"]
-    parsed = materialize(listings.dropna(subset=PRODUCT).select(*version, raw_ingredients("ingredients").alias("items")))
-    lists = parsed.where(F.size("items") >= 2)
+    parsed = spread(listings.dropna(subset=PRODUCT)).select(*version, raw_ingredients("ingredients").alias("items"))
+    lists = materialize(parsed).where(F.size("items") >= 2)
     timeline = Window.partitionBy(*PRODUCT).orderBy("loaded_at")
     neighbours = (
         lists.select(*version)
@@ -54,7 +55,7 @@ def reformulations(listings: DataFrame) -> DataFrame:
     # A version takes part in two comparisons: as the newer side of one, and the older side of the next.
     sides = (
         lookup_join(lists, neighbours, version)
-        .selectExpr(*PRODUCT, "items", "stack(2, before, loaded_at, true, loaded_at, after, false) AS (old, new, is_new)")
+        .selectExpr("*", "stack(2, before, loaded_at, true, loaded_at, after, false) AS (old, new, is_new)")
         .dropna(subset=["old", "new"])
         .withColumn("ingredient", F.explode("items"))
     )

@@ -1,6 +1,7 @@
 -- reads: delivered_formulas
 WITH versions AS (
-    SELECT brand, name, loaded_at, flatten(list(items)) AS items FROM delivered_formulas WHERE len(items) >= 2 GROUP BY ALL
+    SELECT brand, name, loaded_at, flatten(list(items)) AS items
+    FROM delivered_formulas WHERE len(items) >= 2 GROUP BY ALL
 ), steps AS (
     SELECT *, lag(items) OVER timeline AS earlier, lag(loaded_at) OVER timeline AS previous_loaded_at
     FROM versions

@@ -1,6 +1,7 @@
 -- reads: valid_sales
 WITH listings AS (
-    SELECT name, brand, make_timestamp(epoch_us(loaded_at))::DATE AS listed_on, price::VARCHAR::DECIMAL(20, 2) AS list_price
+    SELECT name, brand, make_timestamp(epoch_us(loaded_at))::DATE AS listed_on,
+           price::VARCHAR::DECIMAL(20, 2) AS list_price
     FROM cosmetics_products
     WHERE brand IS NOT NULL AND price > 0 AND price < 1e7
     QUALIFY row_number() OVER (PARTITION BY name, listed_on ORDER BY loaded_at DESC, list_price DESC, brand) = 1

@@ -46,7 +46,7 @@ def inspect_files(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     colliding = F.size(F.array_distinct("columns")) < F.size("columns")
     status = F.when(unreadable | spoiled, SKIPPED).when(colliding, FAILED).otherwise(SUCCESS)
     error = (
-        F.when(unreadable, "no readable header")
+        F.when(unreadable, F.concat_ws(": ", F.lit("no readable header"), "header.text"))
         .when(spoiled, F.format_string("%d record(s) with broken quoting or too many fields", "bad"))
         .when(colliding, F.concat(F.lit("column names collide: "), F.array_join("columns", ", ")))
     )

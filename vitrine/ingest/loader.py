@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from vitrine.ingest.catalog import ANNEX_OF_FEED, ANNEXES, CATALOG, RISK_SCHEMA,
 from vitrine.ingest.files import FAILED, SKIPPED, SUCCESS, inspect_files, typed_rows
 from vitrine.operators.frames import literal_rows, stack
 from vitrine.session import run_together
+from vitrine.storage.journal import Journal
 from vitrine.storage.scratch import materialize
 from vitrine.storage.warehouse import Warehouse
 
@@ -36,6 +38,17 @@ class IngestRun:
     rows_loaded: int
     files_not_loaded: int
 
+    @classmethod
+    def of(cls, attempts: DataFrame, tables: dict[str, DataFrame]) -> Self:
+        totals = attempts.groupBy("status").agg(F.count("*"), F.count_if("is_file"), F.sum("rows_loaded")).collect()
+        return cls(
+            attempts,
+            tables,
+            status_counts=Counter({status: entries for status, entries, _, _ in totals}),
+            rows_loaded=sum(rows for _, _, _, rows in totals),
+            files_not_loaded=sum(files for status, _, files, _ in totals if status != SUCCESS),
+        )
+
     @property
     def failed(self) -> bool:
         """A failed file fails the run; a skipped one does not."""
@@ -74,19 +87,24 @@ def ingest(
         fileless.append((RISK_TABLE, RISK_SOURCE, len(RISKS), SUCCESS, None))
     tables, errors = _replace_tables(warehouse, contents, loaded_at)
 
-    attempts = files.withColumnsRenamed({"feed": "table_name", "file_name": "source_file"}).unionByName(
-        literal_rows(spark, fileless, _ATTEMPT), allowMissingColumns=True
+    attempts = files.selectExpr("*", "feed AS table_name", "file_name AS source_file", "true AS is_file").unionByName(
+        literal_rows(spark, fileless, _ATTEMPT).withColumn("is_file", F.lit(False)), allowMissingColumns=True
     )
     entries = _log_entries(attempts, tables, errors, run_id).withColumn("loaded_at", F.lit(loaded_at))
-    logged = warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id)
-    totals = logged.groupBy("status").agg(F.count("*"), F.sum("rows_loaded")).collect()
-    counts = Counter({status: entries for status, entries, _ in totals})
-    not_loaded = counts[SKIPPED] + counts[FAILED] - (len(catalog) - len(loads))
-    run = IngestRun(logged, tables, counts, sum(rows for _, _, rows in totals), not_loaded)
-    log.info("ingest run %s took %s: %s", run_id, datetime.now(timezone.utc) - loaded_at, dict(run.status_counts))
+    run = IngestRun.of(warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id), tables)
+
+    seconds = (datetime.now(timezone.utc) - loaded_at).total_seconds()
+    summary = {"run_id": run_id, "failed": run.failed, "attempts": dict(run.status_counts), "seconds": seconds}
+    ingest_summaries(warehouse).add(summary)
+    log.info("ingest finished: %s", summary)
     return run
 
 
+def ingest_summaries(warehouse: Warehouse) -> Journal:
+    """One entry per run, with its attempts by status and whether it failed."""
+    return Journal(warehouse.root / "runs" / "ingest")
+
+
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A feed's current raw table, which is empty until one of its files has loaded."""
     table = warehouse.table(RAW, feed.name)
@@ -153,6 +171,7 @@ def _log_entries(attempts: DataFrame, tables: dict[str, DataFrame], errors: dict
             F.lit(run_id).alias("run_id"),
             "table_name",
             "source_file",
+            "is_file",
             F.when(lost, 0).otherwise(F.col("rows_loaded")).alias("rows_loaded"),
             F.when(lost, FAILED).otherwise(F.col("status")).alias("status"),
             F.coalesce("error_message", "store_error").alias("error_message"),

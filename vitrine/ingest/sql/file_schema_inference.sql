@@ -5,7 +5,8 @@ WITH header_fields AS (
     WHERE status = 'SUCCESS'
 ), inferred AS (
     SELECT feed, source_file AS file_name, position, column_name,
-           CASE WHEN count(padded) = 0 OR NOT bool_and(regexp_full_match(padded[position], '-?\d+(\.\d+)?')) THEN 'string'
+           CASE WHEN count(padded) = 0 OR NOT bool_and(regexp_full_match(padded[position], '-?\d+(\.\d+)?'))
+               THEN 'string'
                 WHEN count(*) FILTER (regexp_full_match(padded[position], '-?\d+')) = count(*) THEN 'bigint'
                 ELSE 'double' END AS inferred_type,
            count(padded) - count(padded[position]) AS null_count

@@ -4,12 +4,14 @@ WITH files AS (
     WHERE feed IN ('cosmetics_products', 'skincare_products', 'sales_data', 'ingredient_inventory',
                    'annex_ii', 'annex_iii', 'annex_iv', 'annex_v')
 ), headers AS (
-    SELECT feed, file_name,
-           list_transform(fields, lambda field: trim(regexp_replace(lower(field), '[^\pL\p{Nd}]+', '_', 'g'), '_')) AS names
+    SELECT feed, file_name, text AS header, list_transform(
+        fields, lambda field: trim(regexp_replace(lower(field), '[^\pL\p{Nd}]+', '_', 'g'), '_')
+    ) AS names
     FROM parsed_records
     WHERE is_header
 ), counted AS (
-    SELECT feed, file_name, names, count(is_header) AS records, count(*) FILTER (len(fields) <= len(names)) AS good
+    SELECT feed, file_name, header, names,
+           count(is_header) AS records, count(*) FILTER (len(fields) <= len(names)) AS good
     FROM files
     LEFT JOIN headers USING (feed, file_name)
     LEFT JOIN (FROM parsed_records WHERE NOT is_header) USING (feed, file_name)

@@ -1,7 +1,7 @@
 WITH texts AS (
     SELECT feed, file_name, record_no, ltrim(record_text, chr(65279)) AS text FROM landing_records WHERE text <> ''
 )
-SELECT feed, file_name, record_no = min(record_no) OVER (PARTITION BY feed, file_name) AS is_header,
+SELECT feed, file_name, text, record_no = min(record_no) OVER (PARTITION BY feed, file_name) AS is_header,
        CASE WHEN regexp_full_match(text || ',', '(("([^"]|"")*"|[^",]*),)*') THEN list_transform(
            regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
            lambda field: if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)

@@ -2,7 +2,7 @@
 SELECT feed AS table_name, coalesce(file_name, feed) AS source_file, if(f.status = 'SUCCESS', good, 0) AS rows_loaded,
        coalesce(f.status, 'SKIPPED') AS status,
        CASE WHEN file_name IS NULL THEN 'no files'
-            WHEN names IS NULL THEN 'no readable header'
+            WHEN names IS NULL THEN concat_ws(': ', 'no readable header', header)
             WHEN f.status = 'SKIPPED' THEN (records - good) || ' record(s) with broken quoting or too many fields'
             WHEN f.status = 'FAILED' THEN 'column names collide: ' || array_to_string(names, ', ')
        END AS error_message

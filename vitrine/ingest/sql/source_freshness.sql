@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY table_name, source_file ORDER BY loaded_at, id) AS n FROM ingestion_log
 ), streaks AS (
-    SELECT *, n - coalesce(max(n) FILTER (status = 'SUCCESS') OVER (PARTITION BY table_name, source_file ORDER BY n), 0) AS misses
+    SELECT *, n - coalesce(max(n) FILTER (status = 'SUCCESS')
+        OVER (PARTITION BY table_name, source_file ORDER BY n), 0) AS misses
     FROM numbered
 )
 SELECT table_name, source_file, arg_max(status, n) AS last_status,

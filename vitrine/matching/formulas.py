@@ -16,7 +16,7 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.set_similarity import likely_similar_pairs, similar_pairs
+from vitrine.operators.set_similarity import similar_pairs
 from vitrine.storage.scratch import materialize
 
 NEAR_COPY = Fraction(4, 5)
@@ -39,7 +39,8 @@ class _Formulas:
         distinct = keyed.groupBy("formula", F.col("ingredients").alias("items")).agg(
             F.count("*").alias("copies"), F.min("product_name").alias("first_name")
         )
-        return cls(keyed.drop("ingredients"), materialize(distinct.withColumn("set_id", F.monotonically_increasing_id())))
+        numbered = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+        return cls(keyed.drop("ingredients"), numbered)
 
     def with_own_pairs(self, pairs: DataFrame) -> DataFrame:
         """`pairs`, and each formula that several products share paired with itself."""
@@ -47,7 +48,9 @@ class _Formulas:
         return pairs.union(self.distinct.where("copies > 1").select(own, own, F.size("items"), F.lit(1.0)))
 
 
-def near_copies(products: DataFrame, threshold: Fraction = NEAR_COPY, names_per_block: int = NAMES_PER_BLOCK) -> DataFrame:
+def near_copies(
+    products: DataFrame, threshold: Fraction = NEAR_COPY, names_per_block: int = NAMES_PER_BLOCK
+) -> DataFrame:
     """Every pair of products whose ingredient sets have a Jaccard similarity of at least `threshold`.
 
     The answer itself lists all pairs among copies, so those are spelled out last, block by block over many
@@ -56,14 +59,16 @@ def near_copies(products: DataFrame, threshold: Fraction = NEAR_COPY, names_per_
     formulas = _Formulas.of(products)
     pairs = formulas.with_own_pairs(similar_pairs(formulas.distinct, threshold))
     crowded = formulas.distinct.where(F.col("copies") >= names_per_block).select("formula", "copies")
+    last_block = f"zeroifnull(copies) div {names_per_block}"
     blocks = lookup_join(formulas.names, crowded, ["formula"], "left").selectExpr(
-        "formula", f"pmod(xxhash64(product_name), zeroifnull(copies) div {names_per_block} + 1) AS block", "product_name"
+        "formula", f"pmod(xxhash64(product_name), {last_block} + 1) AS block", "product_name"
     )
     for side in "ab":
         pairs = (
-            pairs.selectExpr("*", f"{side}.formula", f"explode(sequence(0, {side}.copies div {names_per_block})) AS block")
+            pairs.select("*", f"{side}.formula", f"{side}.copies")
+            .withColumn("block", F.expr(f"explode(sequence(0, {last_block}))"))
             .join(blocks.withColumnRenamed("product_name", f"{side}_name"), ["formula", "block"])
-            .drop("formula", "block")
+            .drop("formula", "copies", "block")
         )
     return pairs.where("a.formula <> b.formula OR a_name < b_name").selectExpr(
         "least(a_name, b_name) AS product_a", "greatest(a_name, b_name) AS product_b", "shared", "similarity"
@@ -89,16 +94,21 @@ def families(products: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFrame:
 
 
 def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERNATIVE) -> DataFrame:
-    """Up to `top` most similar other products for each product. Similarities are exact, but a few may be missed."""
+    """Each product's `top` most similar other products, as far as they reach `threshold`.
+
+    The search is exact. MinHash would be allowed to miss a few, yet it is far slower once many products share a
+    base formula, since it cannot tell common ingredients from telling ones.
+    """
     formulas = _Formulas.of(products)
-    pairs = formulas.with_own_pairs(_both_ways(likely_similar_pairs(formulas.distinct, threshold)))
+    pairs = formulas.with_own_pairs(_both_ways(similar_pairs(formulas.distinct, threshold)))
     # Ties go to the least name, so only a formula's first names can be chosen; one more makes up for oneself.
     first_names = top_per_group(formulas.names, ["formula"], ["product_name"], top + 1)
     offered = pairs.selectExpr("a.formula", "b.formula AS other", "similarity").join(
         first_names.selectExpr("formula AS other", "product_name AS neighbour"), "other"
     )
     closest_first = [F.desc("similarity"), "neighbour"]
-    shortlists = top_per_group(offered, ["formula"], closest_first, top + 1).select("formula", "neighbour", "similarity")
+    shortlists = top_per_group(offered, ["formula"], closest_first, top + 1)
+    shortlists = shortlists.select("formula", "neighbour", "similarity")
     others = lookup_join(formulas.names, shortlists, ["formula"]).where("product_name <> neighbour").drop("formula")
     return top_per_group(others, ["product_name"], closest_first, top)
 
@@ -107,7 +117,7 @@ def common_combinations(
     products: DataFrame, min_products: int = 20, min_share: Fraction = Fraction(1, 100), max_size: int = 4
 ) -> DataFrame:
     """The combinations of two or more ingredients that enough products hold, with their support and lift."""
-    baskets = materialize(product_formulas(products).toDF("basket", "items"))
+    baskets = materialize(product_formulas(products).toDF("set_id", "items"))
     total = baskets.count()
     support = F.col("count") / total
     by_chance = F.aggregate("members", F.lit(1.0), lambda share, member: share * member["count"] / total)

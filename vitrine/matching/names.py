@@ -16,7 +16,9 @@ from vitrine.storage.scratch import materialize
 PACK_SIZE = r" [0-9]+(\.[0-9]+)? ?(?i:ml|g)\z"
 
 
-def spelling_suggestions(products: DataFrame, inventory: DataFrame, most_edits: int = 2, shortest: int = 5) -> DataFrame:
+def spelling_suggestions(
+    products: DataFrame, inventory: DataFrame, most_edits: int = 2, shortest: int = 5
+) -> DataFrame:
     """For each unregistered ingredient: the nearest registered name within `most_edits`, and how many tie with it."""
     registered = by_substance(inventory).select("ingredient").distinct()
     unknown = materialize(

@@ -22,7 +22,7 @@ def formula_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each product its five closest alternatives, trading a few misses for speed."""
+    """Offer each product its five closest alternatives by ingredients."""
     return formulas.alternatives(load_named_lists(spark, data_dir))
 
 
@@ -39,4 +39,5 @@ def ingredient_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link shop titles to the same product in the cosmetics catalog."""
-    return names.catalog_matches(load(spark, data_dir, "cosmetics_products"), load(spark, data_dir, "skincare_products"))
+    cosmetics, skincare = load(spark, data_dir, "cosmetics_products"), load(spark, data_dir, "skincare_products")
+    return names.catalog_matches(cosmetics, skincare)

@@ -3,7 +3,8 @@ WITH RECURSIVE numbers AS (
     SELECT DISTINCT ingredient, trim(unnest(string_split(registry_no, '/')), E' \t\n\x0b\f\r') AS number
     FROM inventory_substances
 ), links AS (
-    SELECT a.ingredient, b.ingredient AS other FROM numbers a JOIN numbers b USING (number) WHERE number NOT IN ('', '-')
+    SELECT a.ingredient, b.ingredient AS other
+    FROM numbers a JOIN numbers b USING (number) WHERE number NOT IN ('', '-')
 ), reach(name, ingredient) AS (
     SELECT ingredient, ingredient FROM inventory_substances
     UNION

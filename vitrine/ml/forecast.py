@@ -44,7 +44,8 @@ def forecast_boxes(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> D
                 "pooled": F.expr("try_divide(volume * market.by_weekday[weekday(sale_date)], pow(market.volume, 2))"),
             }
         )
-        .selectExpr("country", "sale_date", "zeroifnull(market.weekly * (trust * own + (1 - trust) * pooled)) AS forecast_boxes")
+        .withColumn("share", F.expr("trust * own + (1 - trust) * pooled"))
+        .selectExpr("country", "sale_date", "zeroifnull(market.weekly * share) AS forecast_boxes")
     )
 
 
@@ -60,14 +61,16 @@ def backtest(sales: DataFrame, warehouse: Warehouse, days: int = HORIZON_DAYS) -
         .fillna(0)
     )
     stored = warehouse.table(ML, "demand").replace(compared)
-    report(warehouse, "demand", squared_error(stored.selectExpr("boxes AS target", "forecast_boxes AS prediction", "baseline")))
+    tested = stored.selectExpr("boxes AS target", "forecast_boxes AS prediction", "baseline")
+    report(warehouse, "demand", squared_error(tested))
     return stored.selectExpr("country", "sale_date", "boxes AS actual_boxes", "forecast_boxes")
 
 
 def _weekly_level(days: int) -> Column:
     def per_day(youngest: int, length: int) -> Column:
         covered = F.least(F.max("age") - youngest + 1, F.lit(length))
-        return F.try_divide(F.sum(F.when(F.col("age").between(youngest, youngest + length - 1), F.col("boxes"))), covered)
+        in_span = F.col("age").between(youngest, youngest + length - 1)
+        return F.try_divide(F.sum(F.when(in_span, F.col("boxes"))), covered)
 
     year, level = 7 * WEEKS_PER_YEAR, 7 * LEVEL_WEEKS
     season = F.when(F.max("age") >= year + level - 1, F.try_divide(per_day(year - days, days), per_day(year, level)))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -80,8 +80,7 @@ class LabelClassifier(Learner):
     """Multinomial logistic regression that predicts a text label, with its probability as `confidence`."""
 
     def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        commonest = training.groupBy("target").count().orderBy(F.desc("count"), "target")
-        labels = [row.target for row in commonest.take(MOST_CLASSES)]
+        labels = _commonest(training.select("target"), MOST_CLASSES)
         numbered = training.withColumn("target", F.array_position(F.lit(labels), F.col("target")) - 1)
         return _fit(
             numbered.where("target >= 0"),
@@ -96,8 +95,8 @@ class LabelClassifier(Learner):
         return {"prediction": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
 
     def quality(self, training: DataFrame, tested: DataFrame) -> metrics.Quality:
-        commonest = training.groupBy("target").count().select(F.max_by("target", F.struct("count", "target")))
-        return metrics.accuracy(tested.withColumn("baseline", commonest.scalar()))
+        commonest = next(iter(_commonest(training.select("target"), 1)), None)
+        return metrics.accuracy(tested.withColumn("baseline", F.lit(commonest)))
 
 
 def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
@@ -108,9 +107,18 @@ def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
 
 
 def _logistic(family: str, penalty: float) -> LogisticRegression:
-    return LogisticRegression(labelCol="target", family=family, regParam=penalty, standardization=False, maxIter=ITERATIONS)
+    return LogisticRegression(
+        labelCol="target", family=family, regParam=penalty, standardization=False, maxIter=ITERATIONS
+    )
 
 
 def _fit(training: DataFrame, *stages: Estimator | Transformer) -> PipelineModel:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    vocabulary = _commonest(training.select(F.explode("tokens")), VOCABULARY_SIZE)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
     return Pipeline(stages=[vectorizer, *stages]).fit(training)
+
+
+def _commonest(values: DataFrame, count: int) -> list[str]:
+    """The most frequent values of a single column. Ties go by value, so the choice is the same in every run."""
+    counted = values.toDF("value").groupBy("value").count()
+    return [row.value for row in counted.orderBy(F.desc("count"), "value").take(count)]

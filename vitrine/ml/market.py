@@ -24,15 +24,15 @@ from vitrine.storage.warehouse import Warehouse
 
 COMMON = Fraction(1, 100)
 MOST_FEATURES = 1 << 18
-SEGMENT_SEED = 7
+CLUSTERING_STARTS = 3
+CLUSTERING_STEPS = 10
 
 
 def price_effects(cosmetics: DataFrame, min_products: int = 10, penalty: float = 0.001) -> DataFrame:
     """Each common ingredient's `price_factor` with the others held fixed, by ridge regression of ln(price)."""
-    priced = materialize(
-        cosmetics.where("price > 0").select(distinct_items("ingredients_list").alias("ingredients"), F.log("price").alias("target"))
-    )
-    common = _common_ingredients(priced, min_products)
+    ingredients = distinct_items("ingredients_list").alias("ingredients")
+    priced = materialize(cosmetics.where("price > 0").select(ingredients, F.log("price").alias("target")))
+    common = _common_ingredients(priced, max(min_products, priced.count() * COMMON))
     effects = []
     if common:
         model = ridge_regression(priced, penalty).setTol(1e-12).setMaxIter(1_000).fit(_with_features(priced, common))
@@ -46,27 +46,51 @@ def segment_formulas(products: DataFrame, warehouse: Warehouse, segments: int =
     A product's `squared_distance` is to the exact mean of its segment as returned, not to the fitted centre.
     """
     formulas = materialize(product_formulas(products))
-    common = _common_ingredients(formulas, min_products=1)
-    if common:
-        vectors = _with_features(formulas, common)
-        clustered = KMeans(k=segments, seed=SEGMENT_SEED, maxIter=10, predictionCol="segment").fit(vectors).transform(vectors)
-    else:
-        clustered = formulas.withColumn("segment", F.lit(0))
-    assigned = materialize(clustered.select("product_name", "segment", "ingredients"))
+    total = formulas.count()
+    common = _common_ingredients(formulas, total * COMMON)
+    assigned = materialize(_cluster(formulas, common, segments).select("product_name", "segment", "ingredients"))
     members = assigned.select("product_name", "segment", F.explode_outer("ingredients").alias("ingredient"))
 
-    overall = literal_rows(products.sparkSession, common.items(), "ingredient string, overall bigint")
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("products"))
+    shares = ((ingredient, count / total) for ingredient, count in common.items())
+    market = literal_rows(products.sparkSession, shares, "ingredient string, market_share double")
     means = materialize(
-        lookup_join(members, overall, ["ingredient"])
-        .groupBy("segment", "ingredient", "overall")
+        lookup_join(members, market, ["ingredient"])
+        .groupBy("segment", "ingredient", "market_share")
         .count()
-        .join(sizes, "segment", "right")
+        .join(assigned.groupBy("segment").agg(F.count("*").alias("products")), "segment", "right")
         .withColumn("mean", F.zeroifnull("count") / F.col("products"))
     )
-    warehouse.table(ML, "formula_segments").replace(_profiles(means, formulas.count(), typical))
+    warehouse.table(ML, "formula_segments").replace(_profiles(means, typical))
+    return _distances(members, means)
+
+
+def _common_ingredients(formulas: DataFrame, at_least: Fraction | int) -> dict[str, int]:
+    """The number of products that hold each common ingredient."""
+    counts = formulas.select(F.explode("ingredients").alias("ingredient")).groupBy("ingredient").count()
+    common = counts.where(F.col("count") >= math.ceil(at_least)).take(MOST_FEATURES + 1)
+    if len(common) > MOST_FEATURES:
+        raise ValueError(f"over {MOST_FEATURES} ingredients are common, so these cannot be ingredient lists")
+    return dict(sorted(common))
+
+
+def _with_features(formulas: DataFrame, common: dict[str, int]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(list(common), "ingredients", "features").transform(formulas)
+
 
-    # For a 0/1 vector x and a mean m, |x - m|^2 is |m|^2 plus the sum of 1 - 2m over the ones of x.
+def _cluster(formulas: DataFrame, common: dict[str, int], segments: int) -> DataFrame:
+    """Add `segment` by k-means, starting afresh if a segment comes out empty."""
+    if not common:
+        return formulas.withColumn("segment", F.lit(0))
+    vectors = _with_features(formulas, common)
+    for seed in range(CLUSTERING_STARTS):
+        model = KMeans(k=segments, seed=seed, maxIter=CLUSTERING_STEPS, predictionCol="segment").fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
+    return model.transform(vectors)
+
+
+def _distances(members: DataFrame, means: DataFrame) -> DataFrame:
+    """For a 0/1 vector x and a mean m, |x - m|^2 is |m|^2 plus the sum of 1 - 2m over the ones of x."""
     norms = means.groupBy("segment").agg(F.sum(F.col("mean") ** 2).alias("norm"))
     ones = (
         lookup_join(members, means, ["segment", "ingredient"], "left")
@@ -81,24 +105,9 @@ def segment_formulas(products: DataFrame, warehouse: Warehouse, segments: int =
     )
 
 
-def _common_ingredients(formulas: DataFrame, min_products: int) -> dict[str, int]:
-    """The number of products that hold each common ingredient."""
-    counts = formulas.select(F.explode("ingredients").alias("ingredient")).groupBy("ingredient").count()
-    common = counts.where(F.col("count") >= max(min_products, math.ceil(formulas.count() * COMMON))).take(MOST_FEATURES + 1)
-    if len(common) > MOST_FEATURES:
-        raise ValueError(f"over {MOST_FEATURES} ingredients are common, so these cannot be ingredient lists")
-    return dict(sorted(common))
-
-
-def _with_features(formulas: DataFrame, common: dict[str, int]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(list(common), "ingredients", "features").transform(formulas)
-
-
-def _profiles(means: DataFrame, all_products: int, typical: int) -> DataFrame:
+def _profiles(means: DataFrame, typical: int) -> DataFrame:
     """Per segment, the ingredients whose share in it most exceeds their share in the market."""
-    excess = F.col("mean") - F.col("overall") / all_products
-    return (
-        top_per_group(means, ["segment"], [excess.desc(), "ingredient"], typical)
-        .groupBy("segment", "products")
-        .agg(F.array_compact(F.sort_array(F.collect_list(F.struct("place", "ingredient")))["ingredient"]).alias("typical"))
-    )
+    excess = F.col("mean") - F.col("market_share")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "ingredient")))["ingredient"]
+    best = top_per_group(means, ["segment"], [excess.desc(), "ingredient"], typical)
+    return best.groupBy("segment", "products").agg(F.array_compact(in_order).alias("typical_ingredients"))

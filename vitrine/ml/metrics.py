@@ -3,8 +3,8 @@
 import logging
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vitrine.storage.journal import Journal
 from vitrine.storage.warehouse import Warehouse
@@ -12,7 +12,6 @@ from vitrine.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ML = "ml"
-PROBABILITY_STEPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,13 +37,10 @@ def accuracy(tested: DataFrame) -> Quality:
 
 
 def area_under_curve(tested: DataFrame) -> Quality:
-    """The area under the ROC curve, from a histogram of the probabilities in a fixed number of steps."""
-    steps = tested.groupBy(F.floor(F.col("prediction") * PROBABILITY_STEPS).alias("step"))
-    ones = zeros = wins = 0
-    for _, step_ones, step_zeros in sorted(steps.agg(F.expr("count_if(target = 1)"), F.expr("count_if(target = 0)")).collect()):
-        wins += step_ones * (zeros + step_zeros / 2)
-        ones, zeros = ones + step_ones, zeros + step_zeros
-    return Quality("auc", wins / (ones * zeros) if ones and zeros else None, 0.5, ones + zeros)
+    """The area under the ROC curve, which is a half for any constant guess."""
+    rows, both_flags = tested.selectExpr("count(*)", "min(target) < max(target)").first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="target")
+    return Quality("auc", evaluator.evaluate(tested) if both_flags else None, 0.5, rows)
 
 
 def reports(warehouse: Warehouse, name: str) -> Journal:

@@ -17,7 +17,7 @@ PRODUCT = ("source", "brand", "product_name")
 def predict_prices(cosmetics: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn ln(price) from ingredients, brand and type, and price the held-out products."""
     # No ingredient holds a comma, so these tokens cannot be mistaken for one.
-    context = F.array(*(F.concat_ws(",", F.lit(f",{column}"), link_name(column)) for column in ("brand", "product_type")))
+    context = F.array(*(F.concat_ws(",", F.lit(f",{name}"), link_name(name)) for name in ("brand", "product_type")))
     examples = cosmetics.where("price > 0").select(
         "product_name", "brand", "price", F.concat(_formula(), context).alias("tokens"), F.log("price").alias("target")
     )
@@ -43,9 +43,11 @@ def predict_sensitive_skin(products: DataFrame, warehouse: Warehouse) -> DataFra
 
 def predict_types(labelled: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn the harmonised product type from the formula alone, for held-out products and those without a type."""
-    examples = labelled.select("product_name", "brand", _formula().alias("tokens"), F.col("label_mapped").alias("target"))
+    examples = labelled.select(*PRODUCT, _formula().alias("tokens"), F.col("label_mapped").alias("target"))
     scored = learn_and_score("product_type", LabelClassifier(), examples, warehouse)
-    return scored.selectExpr("product_name", "brand", "target AS label_mapped", "prediction AS predicted_label", "confidence")
+    return scored.selectExpr(
+        "product_name", "brand", "target AS label_mapped", "prediction AS predicted_label", "confidence"
+    )
 
 
 def _formula() -> Column:

@@ -49,12 +49,20 @@ def money_sum(amount: Column | str) -> Column:
 
 def sales_totals() -> list[Column]:
     """The three additive measures of typed sales."""
-    return [F.count("*").alias("sale_count"), F.sum("boxes_shipped").alias("boxes"), money_sum("amount").alias("revenue")]
+    return [
+        F.count("*").alias("sale_count"),
+        F.sum("boxes_shipped").alias("boxes"),
+        money_sum("amount").alias("revenue"),
+    ]
 
 
 def summed_totals() -> list[Column]:
     """The same measures, added up from partial `sales_totals`."""
-    return [F.sum("sale_count").alias("sale_count"), F.sum("boxes").alias("boxes"), money_sum("revenue").alias("revenue")]
+    return [
+        F.sum("sale_count").alias("sale_count"),
+        F.sum("boxes").alias("boxes"),
+        money_sum("revenue").alias("revenue"),
+    ]
 
 
 def split_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:

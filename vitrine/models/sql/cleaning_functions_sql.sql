@@ -5,6 +5,7 @@ FROM skincare_products
 WHERE price IS NOT NULL
 UNION ALL
 SELECT 'list', ingredients, NULL,
-       regexp_replace(translate(ingredients, '[]''*.', ''), ',[[:space:]]+', ',', 'g') AS cleaned, strpos(cleaned, ',') > 1
+       regexp_replace(translate(ingredients, '[]''*.', ''), ',[[:space:]]+', ',', 'g') AS cleaned,
+       strpos(cleaned, ',') > 1
 FROM (SELECT ingredients FROM cosmetics_products UNION SELECT clean_ingreds FROM skincare_products)
 WHERE ingredients IS NOT NULL

@@ -1,5 +1,6 @@
 WITH titles AS (
-    SELECT DISTINCT product_name, regexp_replace(' ' || lower(product_name) || ' ', '[^\pL\pM\p{Nd}]+', ' ', 'g') AS title
+    SELECT DISTINCT product_name,
+           regexp_replace(' ' || lower(product_name) || ' ', '[^\pL\pM\p{Nd}]+', ' ', 'g') AS title
     FROM skincare_products
     WHERE product_name IS NOT NULL
 ), phrases AS (

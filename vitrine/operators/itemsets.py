@@ -8,31 +8,31 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.frames import spread, stack
 from vitrine.operators.joins import lookup_join
+from vitrine.operators.vocabulary import encode_by_rarity
 from vitrine.storage.scratch import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """Each set of 2 to `max_size` items that at least `min_count` baskets hold.
 
-    `baskets` has a unique `basket` and its distinct `items`. The result has the set's `count` and its
+    `baskets` has a unique `set_id` and its distinct `items`. The result has the set's `count` and its
     `members`, each an `item` with its own `count`, sorted by item.
 
-    Sets grow by one item per pass, rarest item first, and a basket extends only sets that proved frequent.
-    So a long basket costs in proportion to the frequent sets that it holds, not to all its subsets.
+    Sets grow by one item per pass, rarest item first, and a basket extends only sets that proved frequent. So a
+    long basket costs in proportion to the frequent sets that it holds, and equal baskets are worked through once.
     """
-    members = spread(baskets).select("basket", F.explode("items").alias("item"))
-    counted = members.groupBy("item").count().where(F.col("count") >= min_count)
-    items = materialize(counted.orderBy("count", "item").withColumn("code", F.monotonically_increasing_id()))
-    coded = lookup_join(members, items, ["item"]).groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    held = spread(materialize(coded.select("codes"))).selectExpr("codes", "posexplode(codes) AS (last, code_1)")
+    items, coded = encode_by_rarity(baskets, min_count)
+    distinct = materialize(coded.groupBy("codes").agg(F.count("*").alias("copies")))
+    held = spread(distinct).selectExpr("*", "posexplode(codes) AS (last, code_1)")
 
     found = []
     for size in range(2, max_size + 1):
         codes = [f"code_{n}" for n in range(1, size + 1)]
         extended = held.selectExpr("*", f"posexplode(slice(codes, last + 2, size(codes))) AS (step, {codes[-1]})")
-        extended = extended.selectExpr("codes", "last + step + 1 AS last", *codes)
-        frequent = materialize(extended.groupBy(*codes).count().where(F.col("count") >= min_count))
-        found.append(frequent.select(F.array(*codes).alias("itemset"), F.col("count").alias("together")))
+        extended = extended.selectExpr("codes", "copies", "last + step + 1 AS last", *codes)
+        counted = extended.groupBy(*codes).agg(F.sum("copies").alias("together"))
+        frequent = materialize(counted.where(F.col("together") >= min_count))
+        found.append(frequent.select(F.array(*codes).alias("itemset"), "together"))
         held = lookup_join(extended, frequent, codes, "left_semi")
 
     return (

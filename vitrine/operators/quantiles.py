@@ -46,7 +46,8 @@ def interpolated_quantiles(values: DataFrame, groups: Sequence[str], shares: Map
         below, above = f"{name}_below", f"{name}_above"
         places[below] = F.expr(f"{steps} div {per_place} + 1")
         places[above] = F.least(places[below] + 1, "n")
-        quantiles.append(F.expr(f"double({below} + ({above} - {below}) * ({steps} % {per_place}) / {per_place}) {name}"))
+        between = f"{below} + ({above} - {below}) * ({steps} % {per_place}) / {per_place}"
+        quantiles.append(F.expr(between).cast("double").alias(name))
     return _values_at(values, groups, places).select(*groups, *_SUMMARY, *quantiles)
 
 

@@ -1,124 +1,86 @@
-"""Self-joins of sets by Jaccard similarity, in which sets meet only on equal signatures.
+"""An exact self-join of sets by Jaccard similarity, in which sets meet only on equal signatures.
 
-Both joins take materialized rows with a unique bigint `set_id` and non-empty, distinct `items`. They return
-each pair once, with `shared`, the exact `similarity`, and the two rows' other columns as structs `a` and `b`.
-Merge identical sets first: they share every signature.
+With items sorted rarest first, two similar sets must have two items in common among their first few, so the
+signatures are pairs of rare items (Wang, Li and Feng, 2012). Items that very many sets share come last and
+bring no sets together. A long set splits its items into m classes and pairs them only within a class, since two
+of the first m + 1 common items share one. That keeps its signatures in proportion to its length.
 """
 
-import math
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import spread
-from vitrine.operators.joins import lookup_join, salted_join
+from vitrine.operators.joins import salted_join
+from vitrine.operators.vocabulary import encode_by_rarity
 from vitrine.storage.scratch import materialize
 
-MINHASH_SEED = 7
+# The work on one signature grows with the square of its sets, so even a modest crowd is split over tasks.
 SETS_PER_TASK = 200
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs with a similarity of at least `threshold`, none missed.
+    """Each pair of sets with a `similarity` of at least `threshold`, once, with its number of `shared` items.
 
-    With items sorted rarest first, two similar sets must have two items in common among their first few, so
-    the signatures are pairs of rare items (Wang, Li and Feng, 2012). A long set splits its items into m
-    classes and pairs them only within a class, since two of the first m + 1 common items share one. That keeps
-    its number of signatures in proportion to its length.
+    `sets` is materialized, and has a unique `set_id` and distinct `items`; its other columns come back in the
+    structs `a` and `b`. Merge identical sets first, since they share every signature.
     """
     if not Fraction(1, 32) <= threshold <= 1:
         raise ValueError(f"the threshold must be from 1/32 to 1, not {threshold}")
-    ordered, size = _rarest_first(sets), F.col("size")
-    smallest_partner = _ceiling(size, threshold)
-    # The smaller set of a pair decides the number of classes, so the larger one tries each that it may meet.
-    larger = _signatures(ordered, F.sequence(_class_bits(smallest_partner), _class_bits(size)), smallest_partner)
-    smaller = _signatures(ordered, F.array(_class_bits(size)), _ceiling(size, 2 * threshold / (1 + threshold)))
-    needed = _ceiling(F.col("a.size") + F.col("b.size"), threshold / (1 + threshold))
-    candidates = (
-        _meet(smaller, larger)
-        .where("(a.size, a.set_id) < (b.size, b.set_id)")
-        .where(F.least("a.most_shared", "b.most_shared") >= needed)
-    )
-    return _verify(candidates, sets, threshold)
-
-
-def likely_similar_pairs(sets: DataFrame, threshold: Fraction, recall: float = 0.98) -> DataFrame:
-    """Most pairs with a similarity of at least `threshold`, by banded MinHash, and no others.
-
-    A pair right at the threshold is found with probability `recall`, and closer pairs more surely. Bands get
-    longer with the number of sets, which keeps the chance meetings per set about level.
-    """
-    band_length = max(3, math.ceil(math.log10(sets.count() + 1)))
-    miss = 1 - float(threshold) ** band_length
-    bands = math.ceil(math.log(1 - recall, miss)) if miss else 1
-    hashed = spread(sets).select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("tokens"))
-    signed = hashed.mapInArrow(partial(_band_keys, bands, band_length), "set_id bigint, signature bigint")
-    signed = materialize(signed)
-    return _verify(_meet(signed, signed).where("a.set_id < b.set_id"), sets, threshold)
-
-
-def _meet(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Join on `signature`. The work on one signature grows with the square of its sets, so a crowded one is split."""
-    a, b = (rows.select("signature", F.struct(*rows.drop("signature").columns).alias(side)) for side, rows in zip("ab", (a, b)))
-    return salted_join(a, b, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a.set_id"))
+    coded = materialize(encode_by_rarity(sets)[1])
+    pairs = _candidates(coded, threshold)
+    for side in "ab":
+        pairs = pairs.join(coded.toDF(f"{side}_id", f"{side}_codes"), f"{side}_id")
+    shared = F.size(F.array_intersect("a_codes", "b_codes"))
+    both_sizes = F.size("a_codes") + F.size("b_codes")
+    pairs = pairs.where(shared >= _least_shared(both_sizes, threshold))
+    pairs = pairs.select("a_id", "b_id", shared.alias("shared"), both_sizes.alias("both_sizes"))
+    described = sets.select("set_id", F.struct(*sets.drop("items").columns))
+    for side in "ab":
+        pairs = pairs.join(described.toDF(f"{side}_id", side), f"{side}_id")
+    return pairs.selectExpr("a", "b", "shared", "shared / (both_sizes - shared) AS similarity")
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's items as hashed `tokens`. All end in the same filler, so that one common item makes a pair too."""
-    members = spread(sets).select("set_id", F.explode("items").alias("item")).select("set_id", F.xxhash64("item").alias("token"))
+def _candidates(coded: DataFrame, threshold: Fraction) -> DataFrame:
+    size = F.size("codes")
+    smallest_partner = _ceiling(size, threshold)
+    # The smaller set of a pair decides the number of classes, so the larger one tries each that it may meet.
+    smaller = _signatures(coded, "a", F.array(_class_bits(size)), _least_shared(2 * size, threshold))
+    larger = _signatures(coded, "b", F.sequence(_class_bits(smallest_partner), _class_bits(size)), smallest_partner)
     return (
-        lookup_join(members, members.groupBy("token").count(), ["token"])
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
-        .select("set_id", F.size("tokens").alias("size"), F.expr("array_append(tokens, 0L) AS tokens"))
+        salted_join(smaller, larger, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a_id"))
+        .where("a_size < b_size OR a_size = b_size AND a_id < b_id")
+        .where(F.least("a_reach", "b_reach") >= _least_shared(F.col("a_size") + F.col("b_size"), threshold))
+        .select("a_id", "b_id")
+        .distinct()
     )
 
 
-def _class_bits(size: Column) -> Column:
-    """One class below 64 items, and twice as many for each doubling from there."""
-    return F.greatest(F.length(F.bin(size)) - 6, F.lit(0))
-
-
-def _signatures(ordered: DataFrame, class_bits: Column, least_shared: Column) -> DataFrame:
+def _signatures(coded: DataFrame, side: str, class_bits: Column, least_shared: Column) -> DataFrame:
+    """A signature's `reach` is the most items that its set can share with a set that it first meets there."""
+    # All sets end in the same filler, so that a single common item makes a pair too.
+    padded = F.expr("array_append(codes, -1L)")
     return (
-        ordered.withColumn("bits", F.explode(class_bits))
+        spread(coded)
+        .withColumn("bits", F.explode(class_bits))
         .withColumn("classes", F.expr("shiftleft(1, bits)"))
-        .withColumn("prefix", F.slice("tokens", 1, F.col("size") - least_shared + F.col("classes") + 1))
-        .selectExpr("set_id", "size", "classes", "prefix", "posexplode(prefix) AS (offset, later)")
+        .withColumn("prefix", F.slice(padded, 1, F.size("codes") - least_shared + F.col("classes") + 1))
+        .selectExpr("set_id", "size(codes) AS size", "classes", "prefix", "posexplode(prefix) AS (offset, later)")
         .selectExpr("*", "explode(slice(prefix, 1, offset)) AS earlier")
         .where("pmod(earlier, classes) = pmod(later, classes)")
-        .selectExpr("set_id", "size", "xxhash64(earlier, later) AS signature", "size - offset + classes AS most_shared")
+        .selectExpr("xxhash64(earlier, later)", "set_id", "size", "size - offset + classes")
+        .toDF("signature", f"{side}_id", f"{side}_size", f"{side}_reach")
     )
 
 
-def _band_keys(bands: int, band_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    multipliers = np.random.default_rng(MINHASH_SEED).integers(2**64, size=(bands, band_length), dtype=np.uint64) | 1
-    for batch in batches:
-        tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
-        sizes = batch["tokens"].value_lengths().to_numpy()
-        starts = sizes.cumsum() - sizes
-        for band in multipliers:
-            key = sum(np.minimum.reduceat(tokens * multiplier, starts) * multiplier for multiplier in band)
-            yield pa.record_batch({"set_id": batch["set_id"], "signature": key.view(np.int64)})
+def _class_bits(size: Column) -> Column:
+    """One class below 64 items, and twice as many for each doubling from there."""
+    return F.greatest(F.length(F.bin(size)) - 6, F.lit(0))
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    pairs = candidates.selectExpr("a.set_id AS a_id", "b.set_id AS b_id").distinct()
-    others = F.struct(*sets.drop("items").columns)
-    for side in "ab":
-        pairs = pairs.join(sets.select("set_id", "items", others).toDF(f"{side}_id", f"{side}_items", side), f"{side}_id")
-    shared = F.col("shared")
-    either = F.size("a_items") + F.size("b_items") - shared
-    return (
-        pairs.withColumn("shared", F.size(F.array_intersect("a_items", "b_items")))
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("a", "b", "shared", (shared / either).alias("similarity"))
-    )
+def _least_shared(both_sizes: Column, threshold: Fraction) -> Column:
+    return _ceiling(both_sizes, threshold / (1 + threshold))
 
 
 def _ceiling(number: Column, factor: Fraction) -> Column:

@@ -30,7 +30,7 @@ class Intake:
 
     def summary(self) -> DataFrame:
         """Per feed: its files by status, its rows, and its checks, which are null if none ran."""
-        status, failures = F.col("status"), F.col("failures")
+        status, failures = F.when(F.col("is_file"), F.col("status")), F.col("failures")
         files = (
             self.load.attempts.where(F.col("table_name").isin([feed.name for feed in self.catalog]))
             .groupBy("table_name")

@@ -38,8 +38,8 @@ def model_build_by_tag(spark: SparkSession, data_dir: str, selectors: tuple[str,
     project = Project(partial(load, spark, data_dir), Warehouse.scratch(spark))
     reports = []
     for selector in selectors:
-        built = project.build(select(selector)).built
-        reports.append(project.describe(built).select(F.lit(selector).alias("selection"), "model", "depth", "row_count"))
+        built = project.describe(project.build(select(selector)).built)
+        reports.append(built.select(F.lit(selector).alias("selection"), "model", "depth", "row_count"))
     return stack(reports)
 
 

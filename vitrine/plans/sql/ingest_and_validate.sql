@@ -1,17 +1,19 @@
--- reads: raw_catalog_ingest, cosmetics_files_load, skincare_files_load, sales_files_load
+-- reads: judged_files, cosmetics_files_load, skincare_files_load, sales_files_load
 WITH feeds AS (
     SELECT table_name, count(*) FILTER (status = 'SUCCESS') AS files_loaded,
            count(*) FILTER (status = 'SKIPPED') AS files_skipped, count(*) FILTER (status = 'FAILED') AS files_failed,
-           sum(rows_loaded)::BIGINT AS rows_loaded
-    FROM raw_catalog_ingest
-    WHERE table_name IN ('cosmetics_products', 'skincare_products', 'sales_data')
+           sum(if(status = 'SUCCESS', good, 0))::BIGINT AS rows_loaded
+    FROM unnest(['cosmetics_products', 'skincare_products', 'sales_data']) validated(table_name)
+    LEFT JOIN judged_files ON feed = table_name
     GROUP BY table_name
 ), outcome AS (
     SELECT if(sum(files_failed) > 0, 1, 0) AS exit_code FROM feeds
 ), checks(table_name, declared, unexpected, other_failures) AS (
-    SELECT 'cosmetics_products', 4, [count(*) FILTER (name IS NULL), count(*) FILTER (price < 0)], 0 FROM cosmetics_files_load
+    SELECT 'cosmetics_products', 4, [count(*) FILTER (name IS NULL), count(*) FILTER (price < 0)], 0
+    FROM cosmetics_files_load
     UNION ALL
-    SELECT 'skincare_products', 2, [count(*) FILTER (NOT regexp_full_match(price, '£\d+(\.\d\d?)?'))], 0 FROM skincare_files_load
+    SELECT 'skincare_products', 2, [count(*) FILTER (NOT regexp_full_match(price, '£\d+(\.\d\d?)?'))], 0
+    FROM skincare_files_load
     UNION ALL
     SELECT 'sales_data', 2, [0], least(count(*), 1)
     FROM sales_files_load

@@ -1,5 +1,7 @@
--- reads: cosmetics_staged, cosmetics_label_mapped, skincare_label_mapped, sales_enriched, unified_products_mart, sales_mart
-SELECT 'stg_cosmetics_products' AS model, 'staging' AS layer, 'view' AS materialized, count(*) AS row_count, 11 AS column_count
+-- reads: cosmetics_staged, cosmetics_label_mapped, skincare_label_mapped, sales_enriched
+-- reads: unified_products_mart, sales_mart
+SELECT 'stg_cosmetics_products' AS model, 'staging' AS layer, 'view' AS materialized, count(*) AS row_count,
+       11 AS column_count
 FROM cosmetics_staged
 UNION ALL SELECT 'stg_skincare_products', 'staging', 'view', count(*), 5 FROM skincare_staged
 UNION ALL SELECT 'stg_sales_data', 'staging', 'view', count(*), 6 FROM sales_staged

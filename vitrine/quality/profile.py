@@ -40,7 +40,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     declared = literal_rows(
         cells.sparkSession,
-        [(no, name, field.name, not isinstance(field.dataType, NumericType)) for no, (name, field) in enumerate(fields)],
+        [
+            (column_no, name, field.name, not isinstance(field.dataType, NumericType))
+            for column_no, (name, field) in enumerate(fields)
+        ],
         "column_no int, table_name string, column_name string, is_text boolean",
     )
     return declared.join(measured, "column_no", "left").selectExpr(

@@ -100,3 +100,13 @@ def sales_orphan_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch mistyped amounts: sales far from their product's usual price per box."""
     return sales_audits.box_price_outliers(load_sales(spark, data_dir))
+
+
+def sales_double_counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find hand-kept sales that were also delivered."""
+    return sales_audits.double_counted(load(spark, data_dir, "sales_data"), load(spark, data_dir, "sales_enrichment"))
+
+
+def sales_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each country's sales arrive."""
+    return sales_audits.arrival_delays(load_sales(spark, data_dir))

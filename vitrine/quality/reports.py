@@ -20,6 +20,7 @@ from vitrine.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 QUALITY = "quality"
+RAW_GATE, MODEL_GATE = "raw", "model"
 
 
 @dataclass(frozen=True)
@@ -42,15 +43,14 @@ class QualityRun:
 
 def validate_raw(tables: Sources, warehouse: Warehouse, run_date: date, run_id: str | None = None) -> QualityRun:
     """Check the raw tables: append the results, store every unexpected row, and publish a new JSON report."""
-    record = partial(_record, tables, raw_suites(run_date), warehouse, "raw_results", run_date, run_id)
+    record = partial(_record, tables, raw_suites(run_date), warehouse, RAW_GATE, run_date, run_id)
     run, _ = run_together(warehouse.spark, [record, partial(store_raw_violations, tables, warehouse, run_date)])
-    raw_reports(warehouse).add({"run_date": run_date.isoformat(), "success": not run.problems, "checks": run.outcomes})
     return run
 
 
-def raw_reports(warehouse: Warehouse) -> Journal:
-    """The JSON reports of `validate_raw`. The latest takes the place of the earlier ones."""
-    return Journal(warehouse.root / QUALITY / "raw_report")
+def json_reports(warehouse: Warehouse, gate: str) -> Journal:
+    """A gate's JSON reports. The latest takes the place of the earlier ones."""
+    return Journal(warehouse.root / QUALITY / f"{gate}_report")
 
 
 def store_raw_violations(tables: Sources, warehouse: Warehouse, run_date: date) -> DataFrame:
@@ -60,8 +60,8 @@ def store_raw_violations(tables: Sources, warehouse: Warehouse, run_date: date)
 
 
 def run_model_tests(tables: Sources, warehouse: Warehouse, run_date: date, run_id: str | None = None) -> QualityRun:
-    """Run every test on the sources and marts, and append the results."""
-    return _record(tables, MODEL_TESTS, warehouse, "model_results", run_date, run_id)
+    """Run every test on the sources and marts, append the results, and publish a new JSON report."""
+    return _record(tables, MODEL_TESTS, warehouse, MODEL_GATE, run_date, run_id)
 
 
 def store_mart_failures(tables: Sources, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -76,11 +76,12 @@ def store_mart_failures(tables: Sources, warehouse: Warehouse) -> dict[str, Data
 
 
 def _record(
-    tables: Sources, suites: tuple[Suite, ...], warehouse: Warehouse, name: str, run_date: date, run_id: str | None
+    tables: Sources, suites: tuple[Suite, ...], warehouse: Warehouse, gate: str, run_date: date, run_id: str | None
 ) -> QualityRun:
     run_id = run_id or uuid.uuid4().hex
     results = evaluate(tables, suites).withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
-    stored = warehouse.table(QUALITY, name).append(results, batch=run_id)
+    stored = warehouse.table(QUALITY, f"{gate}_results").append(results, batch=run_id)
     run = QualityRun(stored, [row.asDict() for row in stored.drop("run_id", "run_date").collect()])
-    log.info("%s: %d of %d checks did not pass", name, run.problems, len(run.outcomes))
+    json_reports(warehouse, gate).add({"run_date": str(run_date), "failed": run.failed, "checks": run.outcomes})
+    log.info("%d of %d %s checks did not pass", run.problems, len(run.outcomes), gate)
     return run

@@ -5,11 +5,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.dates import utc_day
 from vitrine.functions.numbers import AMOUNT
 from vitrine.functions.text import link_name
 from vitrine.models.sales import money_sum
 from vitrine.operators.joins import lookup_join
-from vitrine.operators.quantiles import discrete_quantile
+from vitrine.operators.quantiles import discrete_quantile, histogram, interpolated_quantiles
+
+DELAY_QUANTILES = {"p50_days": Fraction(1, 2), "p95_days": Fraction(19, 20), "p99_days": Fraction(99, 100)}
 
 
 def orphan_products(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,3 +46,18 @@ def box_price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -
     return lookup_join(priced, medians.where(F.col("n") >= min_sales).drop("n"), ["product"]).where(
         (price > usual * factor) | (price * factor < usual)
     )
+
+
+def double_counted(delivered: DataFrame, by_hand: DataFrame) -> DataFrame:
+    """Hand-kept sales that were also delivered, so that the enriched sales hold them twice, with both counts."""
+    sale = by_hand.columns
+    added = by_hand.groupBy(*sale).agg(F.count("*").alias("hand_kept_rows"))
+    matches = lookup_join(delivered.select(*sale), added, sale, nulls_match=True)
+    return matches.groupBy(*added.columns).agg(F.count("*").alias("delivered_rows"))
+
+
+def arrival_delays(sales: DataFrame) -> DataFrame:
+    """Per country, how many days after its date a sale is loaded: the basis for deciding when a day may close."""
+    delays = sales.withColumn("days", F.datediff(utc_day("loaded_at"), "sale_date"))
+    quantiles = interpolated_quantiles(histogram(delays, ["country"], "days"), ["country"], DELAY_QUANTILES)
+    return quantiles.selectExpr("country", "n AS sale_count", *DELAY_QUANTILES, "highest AS max_days")

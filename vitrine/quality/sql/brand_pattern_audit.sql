@@ -2,7 +2,8 @@ WITH patterns AS (
     SELECT pattern, count(*) AS mapping_rows FROM brand_mapping WHERE pattern IS NOT NULL GROUP BY pattern
 ), hits AS (
     SELECT pattern, product_name, count(*) OVER (PARTITION BY product_name) AS rivals
-    FROM (SELECT DISTINCT product_name FROM skincare_products) JOIN patterns ON lower(product_name) LIKE '%' || pattern || '%'
+    FROM (SELECT DISTINCT product_name FROM skincare_products)
+    JOIN patterns ON lower(product_name) LIKE '%' || pattern || '%'
 )
 SELECT pattern, mapping_rows, count(product_name) AS titles_hit,
        count(*) FILTER (contains(' ' || lower(product_name) || ' ', ' ' || pattern || ' ')) AS whole_word_hits,

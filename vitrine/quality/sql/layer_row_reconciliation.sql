@@ -8,7 +8,8 @@ WITH sizes(subject, raw, staged, branded, enriched, labelled) AS (
            (SELECT count(*) FROM skincare_enriched), (SELECT count(*) FROM skincare_label_mapped)
     FROM skincare_staged LEFT JOIN brand_mapping ON lower(product_name) LIKE '%' || pattern || '%'
     UNION ALL
-    SELECT 'sales', count(*), count(*), count(*), (SELECT count(*) FROM sales_enriched), (SELECT count(*) FROM sales_enriched)
+    SELECT 'sales', count(*), count(*), count(*), (SELECT count(*) FROM sales_enriched),
+           (SELECT count(*) FROM sales_enriched)
     FROM sales_data
 )
 SELECT subject, raw AS raw_rows, raw - staged AS dropped_rows, branded - staged AS brand_extra_rows,

@@ -16,7 +16,8 @@ WITH tests(model, test_name, column_name, failures) AS (
            unnest([count(*) FILTER (price < 0), count(*) FILTER (boxes_shipped < 0)])
     FROM sales_mart
     UNION ALL
-    SELECT 'mart_unified_products', 'expression_is_true', 'price', count(*) FILTER (price < 0) FROM unified_products_mart
+    SELECT 'mart_unified_products', 'expression_is_true', 'price', count(*) FILTER (price < 0)
+    FROM unified_products_mart
     UNION ALL
     SELECT 'mart_unified_products', 'not_null_proportion', 'brand', if(count(brand) * 100 < count(*) * 95, 1, 0)
     FROM unified_products_mart

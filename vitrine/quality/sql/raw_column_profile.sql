@@ -5,9 +5,11 @@ WITH cells AS (
     SELECT 'skincare_products', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM skincare_products) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
     UNION ALL
-    SELECT 'sales_data', * FROM (SELECT COLUMNS(*)::VARCHAR FROM sales_data) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
+    SELECT 'sales_data', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM sales_data) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))
 ), declared AS (
-    SELECT 'cosmetics_products' AS table_name, column_name, column_type = 'VARCHAR' AS is_text FROM (DESCRIBE cosmetics_products)
+    SELECT 'cosmetics_products' AS table_name, column_name, column_type = 'VARCHAR' AS is_text
+    FROM (DESCRIBE cosmetics_products)
     UNION ALL SELECT 'skincare_products', column_name, column_type = 'VARCHAR' FROM (DESCRIBE skincare_products)
     UNION ALL SELECT 'sales_data', column_name, column_type = 'VARCHAR' FROM (DESCRIBE sales_data)
 )

@@ -4,7 +4,8 @@ WITH row_checks(table_name, check_name, element_count, unexpected_count) AS (
     UNION ALL
     SELECT 'cosmetics_products', 'price_min_0', count(*), count(*) FILTER (price < 0) FROM cosmetics_products
     UNION ALL
-    SELECT 'skincare_products', 'price_format', count(*), count(*) FILTER (NOT regexp_full_match(price, '£\d+(\.\d\d?)?'))
+    SELECT 'skincare_products', 'price_format', count(*),
+           count(*) FILTER (NOT regexp_full_match(price, '£\d+(\.\d\d?)?'))
     FROM skincare_products
 ), checks AS (
     SELECT table_name, check_name, unexpected_count = 0 AS success, element_count, unexpected_count FROM row_checks

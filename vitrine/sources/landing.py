@@ -32,11 +32,19 @@ def read_landing_folder(spark: SparkSession, root: str, feeds: Iterable[str]) ->
     folders = feed_folders(spark, root, feeds)
     if not folders:
         return literal_rows(spark, [], SCHEMAS["landing_records"])
-    lines = _numbered(materialize(stack(_read_lines(feed, folder) for feed, folder in folders.items())))
-    whole = lines.where("NOT has_line_breaks").select(*FILE, F.col("line_no").alias("record_no"), "text")
-    records = whole.unionByName(_join_lines(lines.where("has_line_breaks")))
-    texts = records.select(*FILE, "record_no", F.regexp_replace("text", r"\r\z", "").alias("record_text"))
-    return stack([texts, *(_empty_files(feed, folder) for feed, folder in folders.items())])
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=CSV_FILES)
+    scans = {feed: reader.text(folder.path) for feed, folder in folders.items()}
+    lines = materialize(stack(_read_lines(feed, scan) for feed, scan in scans.items()))
+    blocks = materialize(_describe_blocks(lines))
+    # A block has at most one line more than it has bytes, so twice its offset leaves room for all earlier lines.
+    line_no = 2 * F.col("block") + F.col("row_id") - F.col("first_id") + 1
+    records = lookup_join(lines, blocks, [*FILE, "block"]).withColumn("line_no", line_no)
+    if not blocks.where("has_line_breaks").isEmpty():
+        records = _join_lines(records)
+    # A scan passes over files of no bytes, which the ingestion log should still mention.
+    empty = stack(_listed_files(feed, scan) for feed, scan in scans.items()).join(blocks, FILE, "left_anti")
+    filled = records.select(*FILE, "line_no", F.regexp_replace("text", r"\r\z", ""))
+    return filled.union(empty.select(*FILE, F.lit(1), F.lit(""))).toDF(*FILE, "record_no", "record_text")
 
 
 def feed_folders(spark: SparkSession, root: str, feeds: Iterable[str]) -> dict[str, Folder]:
@@ -44,16 +52,16 @@ def feed_folders(spark: SparkSession, root: str, feeds: Iterable[str]) -> dict[s
     return {feed: folder for feed in feeds if (folder := Folder(spark, root) / feed).exists()}
 
 
-def file_name() -> Column:
-    """The name of the file that a row is read from, without the URL escapes that Spark reports it in."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def file_name(url: str = "_metadata.file_path") -> Column:
+    """The name in a file's URL, without escapes. By default it is the file that a row is read from."""
+    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _read_lines(feed: str, folder: Folder) -> DataFrame:
+def _read_lines(feed: str, scan: DataFrame) -> DataFrame:
     text = F.col("value")
-    return folder.spark.read.text(folder.path, lineSep="\n", pathGlobFilter=CSV_FILES).select(
+    return scan.select(
         F.lit(feed).alias("feed"),
-        file_name().alias("file_name"),
+        file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         text.alias("text"),
@@ -62,35 +70,31 @@ def _read_lines(feed: str, folder: Folder) -> DataFrame:
     )
 
 
-def _empty_files(feed: str, folder: Folder) -> DataFrame:
-    """Spark's scans pass over files of no bytes, which the ingestion log should still mention."""
-    names = F.lit([name for name in folder.empty_files() if name.endswith(".csv")]).cast("array<string>")
-    return folder.spark.range(1).select(
-        F.lit(feed).alias("feed"),
-        F.explode(names).alias("file_name"),
-        F.col("id").alias("record_no"),
-        F.lit("").alias("record_text"),
-    )
+def _listed_files(feed: str, scan: DataFrame) -> DataFrame:
+    urls = literal_rows(scan.sparkSession, zip(scan.inputFiles()), "url string")
+    return urls.select(F.lit(feed).alias("feed"), file_name("url"))
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, and whether the line's file `has_line_breaks` inside quotes."""
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's first row, and whether its file `has_line_breaks` inside quotes."""
     blocks = lines.groupBy(*FILE, "block").agg(
         F.min("row_id").alias("first_id"), F.bool_or("open_from_outside").alias("opens")
     )
-    blocks = blocks.withColumn("has_line_breaks", F.bool_or("opens").over(Window.partitionBy(*FILE)))
-    # A block has at most one line more than it has bytes, so twice its offset leaves room for all earlier lines.
-    line_no = 2 * F.col("block") + F.col("row_id") - F.col("first_id") + 1
-    return lookup_join(lines, blocks, [*FILE, "block"]).withColumn("line_no", line_no)
+    return blocks.withColumn("has_line_breaks", F.bool_or("opens").over(Window.partitionBy(*FILE)))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    owned = lookup_join(lines, _owners(lines), [*FILE, "line_no"], "left")
-    alone = owned.where("record_no IS NULL").select(*FILE, F.col("line_no").alias("record_no"), "text")
-    # A quote that never closes runs to the end of the file. Its first line is enough to show that it is broken.
-    pieces = owned.where("closed OR line_no = record_no").groupBy(*FILE, "record_no")
+    """Put the lines of each record together under its first `line_no`. Records of one line are left alone."""
+    line = [*FILE, "line_no"]
+    owners = materialize(_owners(lines.where("has_line_breaks")))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    return alone.unionByName(pieces.agg(F.array_join(in_order, "\n").alias("text")))
+    # A quote that never closes runs to the end of the file. Its first line is enough to show that it is broken.
+    joined = (
+        lookup_join(lines, owners.where("closed OR line_no = record_no"), line)
+        .groupBy(*FILE, "record_no")
+        .agg(F.array_join(in_order, "\n").alias("text"))
+    )
+    return lookup_join(lines.select(*line, "text"), owners, line, "left_anti").union(materialize(joined))
 
 
 def _owners(lines: DataFrame) -> DataFrame:

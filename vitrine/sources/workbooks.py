@@ -27,9 +27,9 @@ RECORDS_PER_BATCH = 10_000
 
 def read_workbook_folder(spark: SparkSession, root: str, feeds: Iterable[str]) -> DataFrame:
     """The rows of the first sheet of all `<root>/<feed>/*.xlsx` and `*.xls` files, as CSV records."""
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{xlsx,xls}")
     workbooks = [
-        spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.{xlsx,xls}")
-        .select(F.lit(feed).alias("feed"), file_name().alias("file_name"), "content")
+        reader.load(folder.path).select(F.lit(feed).alias("feed"), file_name(), "content")
         for feed, folder in feed_folders(spark, root, feeds).items()
     ]
     return workbook_records(stack(workbooks)) if workbooks else literal_rows(spark, [], SCHEMAS["landing_records"])

@@ -1,6 +1,6 @@
 """Plain SQL statements of what the queries return, which the tests run in DuckDB and compare with Spark.
 
-A query's statement is `sql/<query>.sql` in its package. A first line such as `-- reads: valid_sales` names the
+A query's statement is `sql/<query>.sql` in its package. A line such as `-- reads: valid_sales` names the
 other statements that it builds on. The SQL aims to be obviously right, not fast.
 """
 
@@ -26,8 +26,8 @@ class Specs:
         return f"WITH {definitions}\nSELECT * FROM {name}"
 
     def _needs(self, name: str) -> dict[str, list[str]]:
-        header = re.match(r"-- reads: (.+)", self._texts[name])
-        graph = {name: header[1].split(", ") if header else []}
+        headers = re.findall(r"^-- reads: (.+)", self._texts[name], re.MULTILINE)
+        graph = {name: [other for header in headers for other in header.split(", ")]}
         for other in graph[name]:
             graph |= self._needs(other)
         return graph

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,48 +23,41 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._handle
         return file_system.exists(path)
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._handle
         file_system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The sorted names of the entries, leaving out those that Spark treats as hidden."""
-        return self._visible(self._entries())
-
-    def empty_files(self) -> list[str]:
-        return self._visible(entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
+        file_system, path = self._handle
+        if not file_system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def move_to(self, target: Folder) -> None:
         """Rename in one step, refusing to replace anything."""
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self._handle
+        if target.exists() or not file_system.rename(path, target._handle[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def read_json(self, name: str) -> Any:
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name)._handle
         with closing(file_system.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: Any) -> None:
         """Add a JSON file that appears whole or not at all."""
         draft = self / f".{uuid.uuid4().hex}"
-        file_system, path = draft._resolve()
+        file_system, path = draft._handle
         with closing(file_system.create(path, False)) as stream:
             stream.write(json.dumps(value).encode())
         draft.move_to(self / name)
 
-    def _entries(self) -> Iterable[Any]:
-        file_system, path = self._resolve()
-        return file_system.listStatus(path) if file_system.exists(path) else []
-
-    @staticmethod
-    def _visible(entries: Iterable[Any]) -> list[str]:
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
-    def _resolve(self) -> tuple[Any, Any]:
+    @cached_property
+    def _handle(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -87,13 +87,16 @@ class Table:
         schema = StructType.fromJson(manifest.schema)
 
         def select(constants: dict[str, str], source: str) -> str:
-            values = ((constants.get(column.name, f"`{column.name}`"), column) for column in schema)
-            typed = (f"try_cast({value} AS {column.dataType.simpleString()}) `{column.name}`" for value, column in values)
-            return f"SELECT {', '.join(typed)} {source}"
+            columns = (
+                f"try_cast({constants.get(name, f'`{name}`')} AS {schema[name].dataType.simpleString()}) AS `{name}`"
+                for name in schema.names
+            )
+            return f"SELECT {', '.join(columns)} {source}"
 
         selects = [select(dict.fromkeys(schema.names, "NULL"), "WHERE false")]
         for part in manifest.parts.values():
-            in_path = {column: repr(unquote(value)) for column, value in (level.split("=") for level in part.split("/"))}
+            levels = (level.split("=") for level in part.split("/"))
+            in_path = {column: repr(unquote(value)) for column, value in levels}
             selects.append(select(in_path, f"FROM parquet.`{(self.folder / part).path}`"))
         return " UNION ALL ".join(selects)
 

@@ -36,4 +36,5 @@ def _cut(history: DataFrame, batches: int, staged: Folder) -> None:
         return
     span = F.lpad(F.floor((instant - first) * batches / (last - first + 1)).cast("string"), 6, "0")
     per_file = max(FEWEST_ROWS_PER_FILE, rows // (batches * staged.spark.sparkContext.defaultParallelism))
-    history.withColumn("span", span).write.option("maxRecordsPerFile", per_file).parquet(staged.path, partitionBy="span")
+    writer = history.withColumn("span", span).write.option("maxRecordsPerFile", per_file)
+    writer.parquet(staged.path, partitionBy="span")

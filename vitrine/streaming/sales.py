@@ -46,7 +46,8 @@ class DailySales(StreamJob):
 
     def _apply(self, sales: DataFrame, batch_no: int) -> None:
         keys = ["sale_date", "country", "month"]
-        sums = [*summed_totals(), F.sum("late_count").alias("late_count"), money_sum("late_revenue").alias("late_revenue")]
+        late_sums = [F.sum("late_count").alias("late_count"), money_sum("late_revenue").alias("late_revenue")]
+        sums = [*summed_totals(), *late_sums]
         shares = sales.withColumn("month", sale_month()).selectExpr(
             *keys,
             "if(late, 0, 1) AS sale_count",
