@@ -14,47 +14,47 @@ from tests.support import utc
 from vitrine.sources.tables import SCHEMAS
 
 NAMES = [
-    *("Aloe Vera Gel", "ALOE VERA GEL ", "Rose Oil Serum", "Crème Mica", "Cre\u0300me Mica 50 ML", "Zinc  Oxide Balm"),
-    *("Acme Rose Oil Serum 1.5g", "Dr. Who Talc", "dr who\ttalc", "Combination 100%"),
-    *("a\\b \N{LOTION BOTTLE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "", None),
+    "Aloe Vera Gel", "ALOE VERA GEL ", "Rose Oil Serum", "Crème Mica", "Cre\u0300me Mica 50 ML", "Zinc  Oxide Balm",
+    "Acme Rose Oil Serum 1.5g", "Dr. Who Talc", "dr who\ttalc", "Combination 100%",
+    "a\\b \N{LOTION BOTTLE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "", None,
 ]
 BRANDS = ["Acme", "ACME", "Dr. Who", "", None]
 PATTERNS = [
-    *("acme", "acme", "acme rose", "natio", "dr%talc", "dr_ who", "Aloe"),
-    *("mic\N{CYRILLIC SMALL LETTER A}", "a\\b", "(", None),
+    "acme", "acme", "acme rose", "natio", "dr%talc", "dr_ who", "Aloe",
+    "mic\N{CYRILLIC SMALL LETTER A}", "a\\b", "(", None,
 ]
 TYPES = ["Gel", "GEL", "gel ", "Serum", "Balm", "Crème", "", None]
 BASE = ["Water", "Glycerin", "Aloe Vera", "Rose Oil", "Mica", "Urea", "Zinc Oxide", "Methylparaben", "Linalool"]
 EXTRAS = [
-    *("Alcohol Denat.", "Talc*", " WATER", "1,2-Diol", "", " "),
-    *("\xa0Mica", "Mica\t", "\nUrea", "\x0bUrea", "Glycerine"),
-    *("Fragrance Sulfate", "Formaldehyde", "Éther", "Aloe Vera Juice", 'Say "Clay"', "NA", "Rose\r\nWax"),
+    "Alcohol Denat.", "Talc*", " WATER", "1,2-Diol", "", " ",
+    "\xa0Mica", "Mica\t", "\nUrea", "\x0bUrea", "Glycerine",
+    "Fragrance Sulfate", "Formaldehyde", "Éther", "Aloe Vera Juice", 'Say "Clay"', "NA", "Rose\r\nWax",
 ]
 NOT_LISTS = [None, "", "water", ",water", "*, water", "[]", "water,", " ,", ". , .", "see pack; ask staff"]
 PRICES = [
-    *(10.0, 10.0, 12.5, 20.0, 35.0, 1.005, 2.675, 0.0, 0.004, -3.0),
-    *(9999999.999, 99999999.995, 1e300, nan, inf, None),
+    10.0, 10.0, 12.5, 20.0, 35.0, 1.005, 2.675, 0.0, 0.004, -3.0,
+    9999999.999, 99999999.995, 1e300, nan, inf, None,
 ]
 PRICE_TEXTS = [
-    *("£10.00", "£11", "£10.99", "£9.00", "£1,234.565", "£4.", "-5", ".5", "£0", "£5\n", "£5 ", "£٣"),
-    *("free", "1.2.3", ".", "", "123456789", "99999999.995", None),
+    "£10.00", "£11", "£10.99", "£9.00", "£1,234.565", "£4.", "-5", ".5", "£0", "£5\n", "£5 ", "£٣",
+    "free", "1.2.3", ".", "", "123456789", "99999999.995", None,
 ]
 DAYS = [
-    *("2022-01-31", "2022-02-28", "2022-06-23", "2022-06-30", "2022-07-01", "2022-12-31", "2023-01-01", "2023-02-01"),
+    "2022-01-31", "2022-02-28", "2022-06-23", "2022-06-30", "2022-07-01", "2022-12-31", "2023-01-01", "2023-02-01",
 ]
 BAD_DAYS = ["2022-02-30", "2022-1-5", "2022-01-05 ", "2022-01-05\n", "05/01/2022", "0000-01-01", "2099-01-01", "", None]
 MONTH = timedelta(hours=720)
 FIRST_LOAD = utc("2022-06-30 23:59:59.999999")
 LOADS = [
-    *(FIRST_LOAD, utc("2022-07-01"), FIRST_LOAD + MONTH, utc("2022-07-01") + 2 * MONTH),
-    *(utc("2023-01-01 00:30"), utc("2023-02-08 23:00"), utc("2023-02-09 01:00"), utc("2022-01-31 12:00")),
+    FIRST_LOAD, utc("2022-07-01"), FIRST_LOAD + MONTH, utc("2022-07-01") + 2 * MONTH,
+    utc("2023-01-01 00:30"), utc("2023-02-08 23:00"), utc("2023-02-09 01:00"), utc("2022-01-31 12:00"),
 ]
 
 LANDING = {
     ("sales_data", "plain.csv"): [
         "Sales Person,Country,Product,Date,Amount ($),Boxes Shipped",
-        *('Ann,UK,"Gel, ""new""",2022-01-01,1.50,3', 'Ann,UK,"Gel, ""new""",2022-01-01,1.50,3', "", " ", "Bo,NA"),
-        *('"NA", NA,"",2099-01-01,twelve,1.0', "a,b,c,d,1e3,+1", "a,b,c,d,-0.5,1234567890123456789", ",,,,,"),
+        'Ann,UK,"Gel, ""new""",2022-01-01,1.50,3', 'Ann,UK,"Gel, ""new""",2022-01-01,1.50,3', "", " ", "Bo,NA",
+        '"NA", NA,"",2099-01-01,twelve,1.0', "a,b,c,d,1e3,+1", "a,b,c,d,-0.5,1234567890123456789", ",,,,,",
     ],
     ("sales_data", "turned.csv"): ["\ufeff", '\ufeff"BOXES - shipped", Preço (£) ,Country', "7,1,UK", '"8",2.5'],
     ("sales_data", "wide.csv"): ["Country,Product", "UK,Gel", "UK,Gel,"],

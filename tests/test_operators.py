@@ -158,6 +158,12 @@ def test_similar_pairs_misses_nothing(spark, sets, monkeypatch, threshold, sets_
     assert rows_of(found) == ordered(true) and len(true) > 100
 
 
+def test_two_very_long_sets_are_matched_in_full(spark):
+    sets = spark.range(2).selectExpr("id AS set_id", "sequence(id * 10000, 99999 + id * 10000) AS items")
+    pairs = set_similarity.similar_pairs(materialize(sets), Fraction(4, 5))
+    assert rows_of(pairs.select("shared")) == [(90_000,)]
+
+
 @pytest.mark.parametrize("most_edits", [1, 2])
 def test_edit_distance_join(spark, rng, most_edits):
     def words() -> set[str]:

@@ -8,24 +8,16 @@ from vitrine.specs import Specs
 
 QUERIES = named_queries()
 SPECS = Specs()
-STATED = [name for name in QUERIES if name in SPECS]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_delivered_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), SPECS.sql(name), small_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_another_time_zone(spark, odd_dir, configure, name):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in SPECS])
+def test_query_equals_its_sql_far_from_utc(spark, request, configure, name, folder):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), SPECS.sql(name), odd_dir)
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(QUERIES[name](spark, data_dir), SPECS.sql(name), data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in SPECS:
-        assert_matches_sql(result, SPECS.sql(name), empty_dir)
-    else:
-        assert result.count() == (5 if name == "daily_refresh_resume" else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECS])
+def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).count() == (5 if name == "daily_refresh_resume" else 0)

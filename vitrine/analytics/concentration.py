@@ -47,7 +47,7 @@ def estimate_concentrations(products: DataFrame, annexes: DataFrame, decay: floa
     estimated = _fill_to_hundred(_with_ceilings(lookup_join(listed, rules, ["ingredient"], "left")))
     return estimated.withColumn("advertised", is_advertised(F.lower("product_name"))).selectExpr(
         *PRODUCT,
-        *("formula_key", "ingredient", "position", "order_percent", "limit_percent", "estimated_percent", "advertised"),
+        "formula_key", "ingredient", "position", "order_percent", "limit_percent", "estimated_percent", "advertised",
         f"advertised AND estimated_percent < {FREE_ORDER_PERCENT} AS token_claim",
         "coalesce(prohibited OR order_percent > limit_percent, false) AS likely_breach",
     )

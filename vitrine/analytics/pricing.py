@@ -126,7 +126,7 @@ def launch_candidates(products: DataFrame, top: int = 10, prior_weight: int = 20
         .withColumn("exact_score", exact_quotient(numerator, denominator))
     )
     return top_per_group(candidates, ["label_mapped"], [F.desc("exact_score"), "ingredient"], top).select(
-        *("label_mapped", "place", "ingredient", "products"),
+        "label_mapped", "place", "ingredient", "products",
         F.expr("tenths / (10 * products) AS mean_rank"),
         F.expr("(double(price) / products) / (double(all_price) / all_products) AS price_ratio"),
         (numerator.cast("double") / F.col("all_products") / denominator / 10).alias("score"),

@@ -18,7 +18,7 @@ def rollup(sales: DataFrame) -> DataFrame:
         months.rollup("country", "product", "month")
         .agg(level, *summed_totals())
         .selectExpr(
-            *("level", "country", "product", "month", "sale_count", "boxes", "revenue"),
+            "level", "country", "product", "month", "sale_count", "boxes", "revenue",
             "try_divide(double(revenue), boxes) AS price_per_box",
         )
     )

@@ -29,7 +29,7 @@ def product_dimension(mart: DataFrame) -> DataFrame:
     return products.agg(F.min(preference).alias("best"), F.count("*").alias("mart_rows")).select(
         surrogate_key(*PRODUCT).alias("product_key"),
         *PRODUCT,
-        *("best.source", "best.product_type", "best.price", "best.ingredients_list"),
+        "best.source", "best.product_type", "best.price", "best.ingredients_list",
         "mart_rows",
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
+LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
 
 def trim(text: Column | str) -> Column:
@@ -18,12 +19,12 @@ def link_name(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased runs of Unicode letters, marks and digits."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[{LETTER_OR_DIGIT}\pM]+"), 0)
 
 
 def column_name(header_field: Column | str) -> Column:
     """Turn a human header such as `Amount ($)` into a column name such as `amount`."""
-    return F.array_join(F.regexp_extract_all(F.lower(header_field), F.lit(r"[\p{L}\p{Nd}]+"), 0), "_")
+    return F.array_join(F.regexp_extract_all(F.lower(header_field), F.lit(f"[{LETTER_OR_DIGIT}]+"), 0), "_")
 
 
 def contains_phrase(text: Column | str, phrase: Column | str) -> Column:

@@ -90,8 +90,8 @@ class CurrentCatalog:
                 F.min("first_loaded_at").alias("first_loaded_at"),
             )
             .select(
-                *("brand", "name", "latest.label", "latest.price", "latest.rank", "latest.ingredients"),
-                *("first_loaded_at", "latest.last_loaded_at"),
+                "brand", "name", "latest.label", "latest.price", "latest.rank", "latest.ingredients",
+                "first_loaded_at", "latest.last_loaded_at",
             )
         )
         keyless = listings.where("brand IS NULL OR name IS NULL")

@@ -62,19 +62,6 @@ def inspect_files(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     )
 
 
-def loaded_fields(records: DataFrame, files: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
-    """The `fields` of every data record that loads, beside the other columns of its row in `files`."""
-    loading = files.where((F.col("status") == SUCCESS) & _is_of(catalog))
-    split = (
-        lookup_join(_texts(records, catalog), loading, FILE)
-        .where("record_no > header_no AND text IS NOT NULL")
-        .withColumn("fields", split_record(F.col("text")))
-    )
-    if any(feed.drops_bad_records for feed in catalog):
-        return split.where(F.array_size("fields") <= F.array_size("columns"))
-    return split
-
-
 def typed_rows(records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     """The feed's loading records in its declared schema, with `_source_file` and a count of `_unreadable_numbers`.
 
@@ -82,7 +69,8 @@ def typed_rows(records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     """
     schema = StructType.fromDDL(feed.schema)
     places = F.transform(F.lit(schema.names), lambda name: (F.array_position("columns", name) - 1).cast("int"))
-    picked = loaded_fields(records, files.withColumn("places", places), [feed]).selectExpr(
+    data = _data_records(records, files.withColumn("places", places), [feed])
+    picked = (data.where("good") if feed.drops_bad_records else data).selectExpr(
         *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(schema.names)),
         "file_name AS _source_file",
     )
@@ -101,8 +89,8 @@ def infer_schemas(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     files = materialize(inspect_files(records, catalog).where(F.col("status") == SUCCESS))
     value = F.col("value")
     counts = (
-        loaded_fields(records, files, catalog)
-        .select(*FILE, F.posexplode("fields").alias("offset", "field"))
+        _data_records(records, files, catalog)
+        .select(*FILE, F.posexplode(F.when(F.col("good"), F.col("fields"))).alias("offset", "field"))
         .withColumn("value", field_value(F.col("field")))
         .groupBy(*FILE, "offset")
         .agg(
@@ -129,6 +117,17 @@ def infer_schemas(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     return lookup_join(columns, drift, ["feed", "column_name"])
 
 
+def _data_records(records: DataFrame, files: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
+    """The `fields` of each data record of the loading files and whether it is `good`, beside its row of `files`."""
+    loading = files.where((F.col("status") == SUCCESS) & _is_of(catalog))
+    return (
+        lookup_join(_texts(records, catalog), loading, FILE)
+        .where("record_no > header_no AND text IS NOT NULL")
+        .withColumn("fields", split_record(F.col("text")))
+        .withColumn("good", F.array_size("fields") <= F.array_size("columns"))
+    )
+
+
 def _texts(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     """The catalog's records with their `text`, which is null for an empty record."""
     text = F.nullif(without_byte_order_mark("record_text"), F.lit(""))

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from vitrine.functions.text import trim
+from vitrine.functions.text import LETTER_OR_DIGIT, trim
 from vitrine.models.ingredients import by_substance, ingredient_usage, prohibited_substances
 from vitrine.operators.components import connected_components
 from vitrine.operators.edit_distance import edit_distance_join
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import equi_join, lookup_join
 from vitrine.storage.scratch import materialize
 
 PACK_SIZE = r" [0-9]+(\.[0-9]+)? ?(?i:ml|g)\z"
@@ -69,18 +69,20 @@ def with_usage(names: DataFrame, products: DataFrame) -> DataFrame:
 
 def catalog_matches(cosmetics: DataFrame, skincare: DataFrame) -> DataFrame:
     """Pairs of a cosmetics product and a shop title that agree but for case, accents, punctuation and pack size."""
-    products = cosmetics.select("brand", "name").dropna().distinct()
-    titles = skincare.select("product_name").dropna().distinct()
-    matches = products.withColumn("match_key", _fold(F.concat("brand", "name"))).join(
-        titles.withColumn("match_key", _fold(F.regexp_replace("product_name", PACK_SIZE, ""))), "match_key"
-    )
-    return matches.where("match_key <> ''").select("brand", "name", "product_name", "match_key")
+    products = _with_match_key(cosmetics.select("brand", "name"), F.concat("brand", "name"))
+    titles = _with_match_key(skincare.select("product_name"), F.regexp_replace("product_name", PACK_SIZE, ""))
+    # No key is null. Saying that nulls match keeps Spark from folding every text a second time to test for them.
+    matches = equi_join(products, titles, ["match_key"], nulls_match=True)
+    return matches.select("brand", "name", "product_name", "match_key")
 
 
-def _fold(text: Column) -> Column:
-    """Only the lower-case letters and digits. Spark has no Unicode normalisation, so Arrow splits off the accents."""
-    return F.regexp_replace(F.lower(F.arrow_udf(_decompose, StringType())(text)), r"[^\p{L}\p{Nd}]+", "")
+def _with_match_key(rows: DataFrame, text: Column) -> DataFrame:
+    """The distinct rows whose `text` has letters or digits, with just those, in lower case and without accents."""
+    decomposed = F.arrow_udf(_decompose, StringType())(text)
+    match_key = F.regexp_replace(F.lower(decomposed), f"[^{LETTER_OR_DIGIT}]+", "")
+    return rows.where(text.rlike(f"[{LETTER_OR_DIGIT}]")).distinct().withColumn("match_key", match_key)
 
 
 def _decompose(texts: pa.Array) -> pa.Array:
+    """Split accents off their letters, for which Spark has no function."""
     return pc.utf8_normalize(texts, "NFD")

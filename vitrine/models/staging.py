@@ -11,9 +11,9 @@ from vitrine.operators.frames import spread
 def stage_cosmetics(raw: DataFrame) -> DataFrame:
     """Cosmetics listings with a cleaned ingredient list."""
     return spread(raw.where(is_list("ingredients"))).select(
-        *("label", "brand", "name", "price", "rank"),
+        "label", "brand", "name", "price", "rank",
         clean_list("ingredients").alias("ingredients_list"),
-        *("combination", "dry", "normal", "oily", "sensitive"),
+        "combination", "dry", "normal", "oily", "sensitive",
     )
 
 

@@ -49,7 +49,7 @@ def phrase_join(rows: DataFrame, phrases: DataFrame) -> DataFrame:
 
     `start` is the place of the phrase's first word, from 1. Rows meet phrases on that word.
     """
-    openings = rows.select("*", F.posexplode("words").alias("_offset", "_word"))
+    openings = rows.select("*", F.posexplode_outer("words").alias("_offset", "_word"))
     indexed = phrases.withColumn("_word", F.get("phrase", 0))
     return (
         lookup_join(openings, indexed, ["_word"])

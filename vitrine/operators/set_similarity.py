@@ -61,19 +61,35 @@ def _signatures(coded: DataFrame, side: str, class_bits: Column, least_shared: C
     """A signature's `reach` is the most items that its set can share with a set that it first meets there."""
     # All sets end in the same filler, so that a single common item makes a pair too.
     padded = F.expr("array_append(codes, -1L)")
-    return (
+    prefixes = (
         spread(coded)
         .withColumn("bits", F.explode(class_bits))
         .withColumn("classes", F.expr("shiftleft(1, bits)"))
         .withColumn("prefix", F.slice(padded, 1, F.size("codes") - least_shared + F.col("classes") + 1))
-        .selectExpr("set_id", "size(codes) AS size", "classes", "prefix", "posexplode(prefix) AS (offset, later)")
-        .selectExpr("*", "explode(slice(prefix, 1, offset)) AS earlier")
-        .where("pmod(earlier, classes) = pmod(later, classes)")
-        .selectExpr("xxhash64(earlier, later)", "set_id", "size", "size - offset + classes")
+        .selectExpr("set_id", "size(codes) AS size", "classes", "prefix")
+    )
+    return (
+        _by_class(prefixes)
+        .selectExpr("*", "posexplode(places) AS (preceding, later)")
+        .selectExpr("*", "explode(slice(places, 1, preceding)) AS earlier")
+        .selectExpr("xxhash64(prefix[earlier], prefix[later])", "set_id", "size", "size - later + classes")
         .toDF("signature", f"{side}_id", f"{side}_size", f"{side}_reach")
     )
 
 
+def _by_class(prefixes: DataFrame) -> DataFrame:
+    """One row per class in a prefix, with the rising `places` of its items, found by sorting within the row."""
+    by_class = "sort_array(transform(prefix, (code, place) -> struct(pmod(code, classes) AS class, place)))"
+    run_ends = "filter(sequence(1, array_size(sorted)), n -> sorted[n - 1].class IS DISTINCT FROM get(sorted, n).class)"
+    one_run = "transform(sequence(coalesce(get(ends, run - 1), 0), last - 1), n -> sorted[n].place)"
+    return (
+        prefixes.withColumn("sorted", F.when(F.col("classes") > 1, F.expr(by_class)))
+        .withColumn("ends", F.expr(run_ends))
+        .withColumn("runs", F.expr(f"transform(ends, (last, run) -> {one_run})"))
+        .selectExpr(*prefixes.columns, "explode(coalesce(runs, array(sequence(0, size(prefix) - 1)))) AS places")
+    )
+
+
 def _class_bits(size: Column) -> Column:
     """One class below 64 items, and twice as many for each doubling from there."""
     return F.greatest(F.length(F.bin(size)) - 6, F.lit(0))

@@ -11,6 +11,7 @@ from vitrine.functions.text import link_name
 from vitrine.models.sales import money_sum
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.quantiles import discrete_quantile, histogram, interpolated_quantiles
+from vitrine.storage.scratch import materialize
 
 DELAY_QUANTILES = {"p50_days": Fraction(1, 2), "p95_days": Fraction(19, 20), "p99_days": Fraction(99, 100)}
 
@@ -23,7 +24,7 @@ def orphan_products(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    names = products.select(F.col("product_name").alias("product")).dropna().distinct()
+    names = materialize(products.select(F.col("product_name").alias("product")).dropna().distinct())
     links = names.select(link_name("product").alias("link")).distinct()
     return (
         sold.join(names, "product", "left_anti")
@@ -37,7 +38,7 @@ def box_price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -
     # Half-up rounding in whole cents, since a decimal division would round once before the cents are cut.
     cents = F.expr("(bigint(amount * 200) div boxes_shipped + 1) div 2")
     priced = sales.where("boxes_shipped > 0").select(
-        *("product", "country", "sale_date", "amount", "boxes_shipped"),
+        "product", "country", "sale_date", "amount", "boxes_shipped",
         (cents * F.expr("0.01")).cast(AMOUNT).alias("box_price"),
     )
     values = priced.selectExpr("product", "box_price AS value", "1 AS frequency")

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = (
-    *("ingest", "quality", "models", "plans", "dimensional"),
-    *("incremental", "analytics", "matching", "streaming", "ml"),
+    "ingest", "quality", "models", "plans", "dimensional",
+    "incremental", "analytics", "matching", "streaming", "ml",
 )
 
 
