@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import crash_before_commit, final_plan, rows_of
 from vitrine.operators.frames import literal_rows
+from vitrine.storage.journal import Journal
 from vitrine.storage.scratch import materialize, shared_folder
 from vitrine.storage.warehouse import MissingTableError
 
@@ -40,7 +41,25 @@ def test_a_batch_appended_again_replaces_itself(spark, warehouse):
     for batch, first in (("a", 0), ("b", 10), ("a", 20)):
         table.append(spark.range(first, first + 1), batch)
     assert rows_of(table.read()) == [(10,), (20,)]
-    assert rows_of(table.read("b")) == [(10,)]
+
+
+def test_a_stream_batch_repeated_after_compaction_is_not_doubled(spark, warehouse):
+    table = warehouse.table("live", "alerts")
+    for batch in range(2):
+        table.append(spark.range(batch, batch + 1), batch)
+    table.compact()
+    for batch in range(1, 3):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_a_journal_finds_its_latest_entry(warehouse):
+    journal = Journal(warehouse.root / "journal")
+    assert journal.latest() is None
+    for number in range(18):
+        journal.add({"number": number})
+        assert journal.latest() == {"number": number}
+    assert [entry["number"] for entry in journal.entries()] == list(range(18))
 
 
 def test_partitions_are_replaced_and_pruned_one_by_one(spark, warehouse):

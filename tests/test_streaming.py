@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import assert_matches_sql, crash_before_commit, frame, rows_of, sale, utc
 from vitrine.sources.tables import read_table
@@ -14,7 +13,7 @@ from vitrine.specs import Specs
 from vitrine.streaming.backfill import backfill
 from vitrine.streaming.job import StreamJob
 from vitrine.streaming.listings import PriceAlerts, ProhibitedAlerts
-from vitrine.streaming.sales import DailySales, DeliveryScorecard, UniqueSales
+from vitrine.streaming.sales import DailySales, DeliveryScorecard, SalesMart, UniqueSales
 
 START = utc("2023-01-02")
 
@@ -23,19 +22,13 @@ def deliver(job: StreamJob, records: list[dict]) -> None:
     frame(job.warehouse.spark, job.source, records).write.parquet((job.inbox / uuid.uuid4().hex).path)
 
 
-def drain(job: StreamJob) -> StreamingQuery:
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    return query
-
-
 def crash_in_second_batch(job: StreamJob, table: str, first: list[dict], second: list[dict]) -> None:
     deliver(job, first)
-    drain(job)
+    job.catch_up()
     deliver(job, second)
     with crash_before_commit(table), pytest.raises(StreamingQueryException):
-        drain(job)
-    drain(job)
+        job.catch_up()
+    job.catch_up()
 
 
 def test_deduplication_does_not_depend_on_batch_boundaries(spark, odd_dir, warehouse):
@@ -43,6 +36,21 @@ def test_deduplication_does_not_depend_on_batch_boundaries(spark, odd_dir, wareh
     assert_matches_sql(result, Specs().sql("stream_sales_dedup"), odd_dir)
 
 
+def test_jobs_on_one_source_share_one_backfill(spark, warehouse):
+    history = frame(spark, "sales_data", [sale(loaded_at=START), sale()])
+    mart, scorecard = SalesMart(warehouse), DeliveryScorecard(warehouse)
+    for job in (mart, scorecard, mart):
+        backfill(job, history)
+    assert mart.result().count() == scorecard.result().first().row_count == 2
+
+
+def test_a_backfill_is_refused_once_live_deliveries_have_arrived(spark, warehouse):
+    job = SalesMart(warehouse)
+    deliver(job, [sale()])
+    with pytest.raises(ValueError, match="out of order"):
+        backfill(job, frame(spark, "sales_data", [sale(loaded_at=START)]))
+
+
 def test_a_suppressed_arrival_still_suppresses_and_old_sales_are_forgotten(warehouse):
     def arrivals(*hours: float, **changes: str) -> list[dict]:
         return [sale(loaded_at=START + timedelta(hours=hour), **changes) for hour in hours]
@@ -55,7 +63,7 @@ def test_a_suppressed_arrival_still_suppresses_and_old_sales_are_forgotten(wareh
         (START + timedelta(hours=2160.001),),
     ]
     deliver(job, arrivals(2200))
-    assert drain(job).lastProgress.stateOperators[0].numRowsTotal <= 4
+    assert job.catch_up().lastProgress.stateOperators[0].numRowsTotal <= 4
 
 
 def test_daily_totals_and_late_sales_survive_a_crash_between_their_commits(warehouse):

@@ -75,9 +75,11 @@ def publish(warehouse: str, prefix: str) -> int:
     return 0
 
 
-def query(name: str, data: str, output: str | None) -> int:
+def query(name: str, data: str, output: str | None, run_date: date) -> int:
     """Run a named query. Write its rows as Parquet, or show the first few."""
-    result = named_queries()[name](get_session(), data)
+    function = named_queries()[name]
+    dated = {"run_date": run_date} if "run_date" in inspect.signature(function).parameters else {}
+    result = function(get_session(), data, **dated)
     if output:
         result.write.parquet(output)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.models.sales import sale_month, sales_totals, summed_totals, valid_sales
 from vitrine.session import run_together
 from vitrine.storage.scratch import cached
-from vitrine.storage.warehouse import Table, Warehouse
+from vitrine.storage.warehouse import Batch, Table, Warehouse
 
 # A catalog row wins by the first of these in which it is greater, after its load time. Null is least.
 CATALOG_PRECEDENCE = ("price", "rank", "label", "ingredients")
@@ -19,7 +19,7 @@ def merge_totals(
     totals: DataFrame,
     keys: Sequence[str],
     combine: Sequence[Column],
-    batch: str,
+    batch: Batch,
     partition_by: str | None = None,
 ) -> None:
     """Fold a batch's totals into the stored ones, exactly once however often the batch is offered.

@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> Folder:
+        """The same folder under its full URL, which means the same to any other process."""
+        file_system, path = self._handle
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._handle
         return file_system.exists(path)

@@ -1,5 +1,6 @@
 """A durable sequence of small JSON entries."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from vitrine.storage.folder import Folder
@@ -7,17 +8,31 @@ from vitrine.storage.folder import Folder
 
 @dataclass(frozen=True)
 class Journal:
-    """Numbered JSON files in a folder. An entry appears whole or not at all, and is never changed."""
+    """JSON files in a folder, numbered without gaps. An entry appears whole or not at all, and never changes."""
 
     folder: Folder
 
     def add(self, entry: dict) -> None:
-        last = max((int(name.removesuffix(".json")) for name in self.folder.names()), default=0)
-        self.folder.write_json(f"{last + 1:010d}.json", entry)
+        self.folder.write_json(_file(self._length()), entry)
 
     def latest(self) -> dict | None:
-        names = self.folder.names()
-        return self.folder.read_json(names[-1]) if names else None
+        length = self._length()
+        return self.folder.read_json(_file(length - 1)) if length else None
 
     def entries(self) -> list[dict]:
-        return [self.folder.read_json(name) for name in self.folder.names()]
+        return [self.folder.read_json(_file(number)) for number in range(self._length())]
+
+    def _length(self) -> int:
+        """The first free number, found by bisection so that a long journal is never listed."""
+
+        def is_free(number: int) -> bool:
+            return not (self.folder / _file(number)).exists()
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
+
+
+def _file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,14 +1,13 @@
 """Parquet tables that readers never see half written.
 
-Spark writes every change into a new `table_version=...` folder. A small numbered manifest, added last, then
-lists the folders that make up the table and the batches applied so far. A job that dies before that
-leaves the table as it was. Nothing is overwritten or deleted; one job at a time may write a table.
+Spark writes every change into a new `table_version=...` folder. A small manifest, added last, then lists the
+folders that make up the table and the batches applied so far. A job that dies before that leaves the table as
+it was. Nothing is overwritten or deleted; one job at a time may write a table.
 """
 
-from __future__ import annotations
-
 import uuid
 from dataclasses import asdict, dataclass, field
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,8 @@ from vitrine.storage.folder import Folder
 from vitrine.storage.journal import Journal
 from vitrine.storage.scratch import scratch_folder
 
-_VERSION = "table_version"
+Batch = str | int
+"""A batch's name, or its number in a stream. Numbers only rise, so a table remembers just the last one."""
 
 
 class MissingTableError(LookupError):
@@ -29,7 +29,17 @@ class MissingTableError(LookupError):
 class _Manifest:
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    batch_names: list[str] = field(default_factory=list)
+    last_batch_number: int = -1
+
+    def has_applied(self, batch: Batch) -> bool:
+        return batch <= self.last_batch_number if isinstance(batch, int) else batch in self.batch_names
+
+    def record(self, batch: Batch) -> None:
+        if isinstance(batch, int):
+            self.last_batch_number = batch
+        elif batch not in self.batch_names:
+            self.batch_names.append(batch)
 
 
 class Table:
@@ -42,42 +52,49 @@ class Table:
     def exists(self) -> bool:
         return self._manifests.latest() is not None
 
-    def has_applied(self, batch: str) -> bool:
-        return batch in self._current().batches
+    def has_applied(self, batch: Batch) -> bool:
+        return self._current().has_applied(batch)
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """The current rows, or only those that were appended as `batch`."""
+    def read(self) -> DataFrame:
         manifest = self._current()
         if manifest.schema is None:
             raise MissingTableError(f"no table is stored in {self.folder.path}")
-        return self._scan(manifest, list(manifest.parts) if batch is None else [batch])
+        return self._scan(StructType.fromJson(manifest.schema), *manifest.parts.values())
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         manifest = self._current()
         manifest.parts = self._write_partitions(rows, partition_by) if partition_by else {"": self._write(rows)}
         self._commit(manifest, rows.schema, batch)
-        return self._scan(manifest, list(manifest.parts))
+        return self._scan(rows.schema, *manifest.parts.values())
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, batch: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, partition_by: str, batch: Batch | None = None) -> None:
         """Replace the partitions that occur in `rows` and leave the others untouched."""
         manifest = self._current()
         manifest.parts.update(self._write_partitions(rows, partition_by))
         self._commit(manifest, rows.schema, batch)
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add `rows` and return them as stored. A batch that comes again takes the place of its earlier rows."""
-        manifest = self._current()
-        manifest.parts[batch] = self._write(rows)
-        self._commit(manifest, rows.schema, batch)
-        return self._scan(manifest, [batch])
+    def append(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        """Add `rows` and return them as written. A batch that comes again takes the place of its earlier rows.
+
+        Once those have been compacted with others, they stay and the repeat is left out.
+        """
+        manifest, part = self._current(), self._write(rows)
+        if str(batch) in manifest.parts or not manifest.has_applied(batch):
+            manifest.parts[str(batch)] = part
+            self._commit(manifest, rows.schema, batch)
+        return self._scan(rows.schema, part)
+
+    def compact(self) -> None:
+        """Rewrite the many small folders of a table that is appended to as one, in files of a good size."""
+        self.replace(self.read().hint("rebalance"))
 
     def declare(self, schema: StructType) -> None:
         """Record the columns without storing any rows."""
         self._commit(_Manifest(), schema, None)
 
     def superseded(self) -> list[str]:
-        """The data folders that the current table no longer uses, for a retention job to expire."""
+        """The data folders that the table does not use, for a retention job to expire while nothing writes it."""
         in_use = {part.partition("/")[0] for part in self._current().parts.values()}
         return [(self.folder / name).path for name in self.folder.names() if name not in in_use]
 
@@ -85,23 +102,15 @@ class Table:
         """A SELECT over the current folders, which any session can run."""
         manifest = self._current()
         schema = StructType.fromJson(manifest.schema)
-
-        def select(constants: dict[str, str], source: str) -> str:
-            columns = (
-                f"try_cast({constants.get(name, f'`{name}`')} AS {schema[name].dataType.simpleString()}) AS `{name}`"
-                for name in schema.names
-            )
-            return f"SELECT {', '.join(columns)} {source}"
-
-        selects = [select(dict.fromkeys(schema.names, "NULL"), "WHERE false")]
+        selects = [f"{_select(schema, dict.fromkeys(schema.names, 'NULL'))} WHERE false"]
         for part in manifest.parts.values():
             levels = (level.split("=") for level in part.split("/"))
             in_path = {column: repr(unquote(value)) for column, value in levels}
-            selects.append(select(in_path, f"FROM parquet.`{(self.folder / part).path}`"))
+            selects.append(f"{_select(schema, in_path)} FROM parquet.`{(self.folder / part).path}`")
         return " UNION ALL ".join(selects)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        version = f"{_VERSION}=v{uuid.uuid4().hex}"
+        version = f"table_version=v{uuid.uuid4().hex}"
         rows.write.parquet((self.folder / version).path, partitionBy=partition_by)
         return version
 
@@ -110,21 +119,19 @@ class Table:
         version = self._write(rows.hint("rebalance", column), column)
         return {name: f"{version}/{name}" for name in (self.folder / version).names()}
 
-    def _scan(self, manifest: _Manifest, parts: list[str]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema)
-        paths = [(self.folder / manifest.parts[part]).path for part in parts]
-        if not paths:
+    def _scan(self, schema: StructType, *parts: str) -> DataFrame:
+        if not parts:
             return self.folder.spark.createDataFrame([], schema)
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*((self.folder / part).path for part in parts)).select(*schema.names)
 
     def _current(self) -> _Manifest:
         return _Manifest(**(self._manifests.latest() or {}))
 
-    def _commit(self, manifest: _Manifest, schema: StructType, batch: str | None) -> None:
+    def _commit(self, manifest: _Manifest, schema: StructType, batch: Batch | None) -> None:
         manifest.schema = schema.jsonValue()
-        if batch is not None and batch not in manifest.batches:
-            manifest.batches.append(batch)
+        if batch is not None:
+            manifest.record(batch)
         self._manifests.add(asdict(manifest))
 
 
@@ -133,10 +140,10 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root).absolute()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
@@ -149,3 +156,9 @@ class Warehouse:
         for name in (self.root / layer).names():
             if (table := self.table(layer, name)).exists():
                 self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {table.as_sql()}")
+
+
+def _select(schema: StructType, constants: dict[str, str]) -> str:
+    values = {name: f"`{name}`" for name in schema.names} | constants
+    columns = (f"try_cast({values[one.name]} AS {one.dataType.simpleString()}) AS `{one.name}`" for one in schema)
+    return f"SELECT {', '.join(columns)}"

@@ -17,13 +17,23 @@ def backfill(job: StreamJob, history: DataFrame, batches: int = 3) -> DataFrame:
 
     The history is cut into equal spans of load time, so one load time is never split. After each span the job
     stops, and it goes on from its checkpoint for the next, just as it will between scheduled runs.
+
+    The history is delivered once per warehouse. Calling again resumes an interrupted backfill, or lets another
+    job on the same source catch up.
     """
-    staged = job.warehouse.root / "backfill" / f"{job.name}-{uuid.uuid4().hex}"
-    _cut(history, batches, staged)
+    staged = job.warehouse.root / "backfill" / job.source
+    if not staged.exists():
+        if job.inbox.names():
+            raise ValueError(f"{job.inbox.path} already has deliveries, so the history would arrive out of order")
+        draft = job.warehouse.root / "backfill" / uuid.uuid4().hex
+        _cut(history, batches, draft)
+        draft.move_to(staged)
+    elif job.inbox.names():
+        job.catch_up()
     job.inbox.create()
     for delivery in staged.names():
         (staged / delivery).move_to(job.inbox / f"backfill-{uuid.uuid4().hex}")
-        job.start(availableNow=True).awaitTermination()
+        job.catch_up()
     return job.result()
 
 

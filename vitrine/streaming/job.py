@@ -39,12 +39,18 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", (self.warehouse.root / "streams" / self.name).path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def catch_up(self) -> StreamingQuery:
+        """Process everything that has arrived, and stop."""
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        return query
+
     def result(self) -> DataFrame:
         return self.table.read()
 
     def _append_updates(self, updates: DataFrame) -> DataStreamWriter:
         """Append each batch under its number, so that a batch repeated after a crash replaces itself."""
-        return updates.writeStream.outputMode("update").foreachBatch(lambda rows, no: self.table.append(rows, str(no)))
+        return updates.writeStream.outputMode("update").foreachBatch(self.table.append)
 
 
 def when_first_seen(rows: DataFrame, keys: Sequence[Column | str], seen: Column, *aggregates: Column) -> DataFrame:

@@ -50,8 +50,7 @@ class PriceAlerts(StreamJob):
         prices = arrivals.select("product_url", "loaded_at", parse_price(F.col("price")).alias("price"))
         return prices.where("product_url IS NOT NULL AND price > 0").writeStream.foreachBatch(self._apply)
 
-    def _apply(self, prices: DataFrame, batch_no: int) -> None:
-        batch = str(batch_no)
+    def _apply(self, prices: DataFrame, batch: int) -> None:
         if self.last_prices.has_applied(batch):
             return
         if self.last_prices.exists():

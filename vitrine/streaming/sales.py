@@ -44,7 +44,7 @@ class DailySales(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read().drop("month")
 
-    def _apply(self, sales: DataFrame, batch_no: int) -> None:
+    def _apply(self, sales: DataFrame, batch: int) -> None:
         keys = ["sale_date", "country", "month"]
         late_sums = [F.sum("late_count").alias("late_count"), money_sum("late_revenue").alias("late_revenue")]
         sums = [*summed_totals(), *late_sums]
@@ -56,7 +56,7 @@ class DailySales(StreamJob):
             "if(late, 1, 0) AS late_count",
             "if(late, amount, 0) AS late_revenue",
         )
-        totals, late, batch = shares.groupBy(*keys).agg(*sums), sales.where("late").drop("late"), str(batch_no)
+        totals, late = shares.groupBy(*keys).agg(*sums), sales.where("late").drop("late")
         run_together(
             self.warehouse.spark,
             [
@@ -119,7 +119,7 @@ class DeliveryScorecard(StreamJob):
             F.expr("sum(failing_rows) * 20 <= sum(row_count) AS passed"),
         ]
 
-        def apply(rows: DataFrame, batch_no: int) -> None:
-            merge_totals(self.table, rows.groupBy("source_file").agg(*sums), ["source_file"], sums, str(batch_no))
+        def apply(rows: DataFrame, batch: int) -> None:
+            merge_totals(self.table, rows.groupBy("source_file").agg(*sums), ["source_file"], sums, batch)
 
         return marks.writeStream.foreachBatch(apply)
