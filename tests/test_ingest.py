@@ -59,6 +59,8 @@ def test_a_table_that_cannot_be_stored_fails_its_files_and_no_others(spark, ware
     with crash_before_commit("sales_data"):
         run = ingest(landing_records(spark, GOOD | REGISTER), warehouse, [SALES, INVENTORY], with_risk_table=False)
     assert run.failed
+    with pytest.raises(OSError, match="sales_data"):
+        run.require_stored()
     assert log_of(run.attempts, "rows_loaded", "error_message") == [
         ("a.csv", "FAILED", 0, "made-up crash"),
         ("r.csv", "SUCCESS", 1, None),

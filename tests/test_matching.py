@@ -3,6 +3,7 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import edit_distance, formulas_of, items_of, ordered, rows_of
 from vitrine.matching import formulas, queries
@@ -42,8 +43,9 @@ def test_many_copies_of_one_formula(spark):
     lists = ["a,b,c,d,e"] * 30 + ["E,d,c,b,a,f"] * 9 + ["a,b,c,d,e,f,g", "v,w,x,y,z", "a,b,c,d"]
     named = [(f"p{number:02}", items) for number, items in enumerate(lists)]
     products = literal_rows(spark, named, "product_name string, ingredients_list string")
-    pairs = rows_of(formulas.near_copies(products, names_per_block=4))
-    assert len(set(pairs)) == len(pairs) == 39 * 38 // 2 + 9
+    pairs = formulas.near_copies(products, names_per_block=2).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row[:2] for row in pairs}) == len(pairs) == 39 * 38 // 2 + 9
+    assert max(Counter(row.task for row in pairs).values()) < len(pairs) / 2
     families = Counter(row[1:] for row in formulas.families(products).collect())
     assert families == {("p00", 40, 38): 30, ("p00", 40, 39): 9, ("p00", 40, 9): 1, ("p40", 1, 0): 1}
     offered = formulas.alternatives(products).where("product_name = 'p02'").orderBy("place")

@@ -134,3 +134,12 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):
     history = [(country, day, int(boxes) if day < start else 10**6) for country, day, boxes in steady]
     daily = literal_rows(spark, history, "country string, sale_date date, boxes long")
     assert_same_rows(rows_of(forecast.forecast_boxes(daily, start, 7)), [row for row in steady if row[1] >= start])
+
+
+def test_one_bulk_order_barely_moves_the_forecast(spark):
+    start = date(2023, 6, 7)
+    history = [("UK", start - timedelta(age), 10**9 if age == 40 else 100) for age in range(1, 365)]
+    daily = literal_rows(spark, history, "country string, sale_date date, boxes long")
+    assert [row.forecast_boxes for row in forecast.forecast_boxes(daily, start, 7).collect()] == pytest.approx(
+        [100] * 7, rel=0.15
+    )

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from vitrine.functions.text import column_name
 from vitrine.ingest.catalog import Feed
 from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join
-from vitrine.sources.csv_records import field_value, split_record, typed_value, unquote, without_byte_order_mark
+from vitrine.sources.csv_records import field_value, split_record, typed_values, unquote, without_byte_order_mark
 from vitrine.sources.landing import FILE
 from vitrine.storage.scratch import materialize
 
@@ -70,15 +70,25 @@ def typed_rows(records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     schema = StructType.fromDDL(feed.schema)
     places = F.transform(F.lit(schema.names), lambda name: (F.array_position("columns", name) - 1).cast("int"))
     data = _data_records(records, files.withColumn("places", places), [feed])
-    picked = (data.where("good") if feed.drops_bad_records else data).selectExpr(
-        *(f"get(fields, places[{index}]) AS `{name}`" for index, name in enumerate(schema.names)),
-        "file_name AS _source_file",
+    if feed.drops_bad_records:
+        data = data.where("good")
+    # Fields are worked on in loops over arrays. Spelled out per column, the generated code outgrows the JVM's
+    # limit for compiling a method, and runs several times slower.
+    rows = data.withColumn("texts", F.transform("fields", field_value))
+
+    values = {name: f"get(texts, places[{index}])" for index, name in enumerate(schema.names)}
+    unreadable = F.lit(0)
+    for data_type in dict.fromkeys(column.dataType for column in schema if column.dataType != StringType()):
+        names = [column.name for column in schema if column.dataType == data_type]
+        texts, typed = F.array(*(F.expr(values[name]) for name in names)), f"typed_{len(rows.columns)}"
+        rows = rows.withColumn(typed, typed_values(texts, data_type))
+        values |= {name: f"{typed}[{index}]" for index, name in enumerate(names)}
+        unreadable += F.size(F.array_compact(texts)) - F.size(F.array_compact(typed))
+    return rows.select(
+        *(F.expr(value).alias(name) for name, value in values.items()),
+        F.col("file_name").alias("_source_file"),
+        unreadable.alias("_unreadable_numbers"),
     )
-    texts = picked.withColumns({name: field_value(F.col(name)) for name in schema.names})
-    values = {column.name: typed_value(F.col(column.name), column.dataType) for column in schema}
-    numbers = [column.name for column in schema if isinstance(column.dataType, NumericType)]
-    unreadable = sum(((F.isnotnull(name) & values[name].isNull()).cast("int") for name in numbers), F.lit(0))
-    return texts.withColumns({**values, "_unreadable_numbers": unreadable})
 
 
 def infer_schemas(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:

@@ -30,20 +30,22 @@ _ATTEMPT = "table_name string, source_file string, rows_loaded bigint, status st
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What a run did: its rows of the ingestion log, and the raw tables that it replaced, as stored."""
+    """What a run did: its rows of the ingestion log, the raw tables as stored, and why others could not be."""
 
     attempts: DataFrame
     tables: dict[str, DataFrame]
+    store_errors: dict[str, str]
     status_counts: Counter
     rows_loaded: int
     files_not_loaded: int
 
     @classmethod
-    def of(cls, attempts: DataFrame, tables: dict[str, DataFrame]) -> Self:
+    def of(cls, attempts: DataFrame, tables: dict[str, DataFrame], store_errors: dict[str, str]) -> Self:
         totals = attempts.groupBy("status").agg(F.count("*"), F.count_if("is_file"), F.sum("rows_loaded")).collect()
         return cls(
             attempts,
             tables,
+            store_errors,
             status_counts=Counter({status: entries for status, entries, _, _ in totals}),
             rows_loaded=sum(rows for _, _, _, rows in totals),
             files_not_loaded=sum(files for status, _, files, _ in totals if status != SUCCESS),
@@ -54,6 +56,12 @@ class IngestRun:
         """A failed file fails the run; a skipped one does not."""
         return self.status_counts[FAILED] > 0
 
+    def require_stored(self) -> Self:
+        """Raise if a table could not be written. Unlike a faulty file, that is worth another try."""
+        if self.store_errors:
+            raise OSError(f"raw tables were not stored: {self.store_errors}")
+        return self
+
     def rows(self, feed: Feed) -> DataFrame:
         """The rows that this run loaded for a feed, possibly none."""
         if feed.name in self.tables:
@@ -91,7 +99,7 @@ def ingest(
         literal_rows(spark, fileless, _ATTEMPT).withColumn("is_file", F.lit(False)), allowMissingColumns=True
     )
     entries = _log_entries(attempts, tables, errors, run_id).withColumn("loaded_at", F.lit(loaded_at))
-    run = IngestRun.of(warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id), tables)
+    run = IngestRun.of(warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id), tables, errors)
 
     seconds = (datetime.now(timezone.utc) - loaded_at).total_seconds()
     summary = {"run_id": run_id, "failed": run.failed, "attempts": dict(run.status_counts), "seconds": seconds}
@@ -113,7 +121,7 @@ def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 def load_feeds(records: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     """Ingest just these feeds, and return each one's stored rows with their `source_file`."""
-    run = ingest(records, warehouse, feeds, with_risk_table=False)
+    run = ingest(records, warehouse, feeds, with_risk_table=False).require_stored()
     stored = {feed.name: run.rows(feed).drop("_unreadable_numbers", "_loaded_at") for feed in feeds}
     return {name: rows.withColumnRenamed("_source_file", "source_file") for name, rows in stored.items()}
 

@@ -63,10 +63,13 @@ def near_copies(
     blocks = lookup_join(formulas.names, crowded, ["formula"], "left").selectExpr(
         "formula", f"pmod(xxhash64(product_name), {last_block} + 1) AS block", "product_name"
     )
+    # Few bytes go in and many come out, so the task count is fixed here and not left to adaptive planning.
+    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for side in "ab":
         pairs = (
             pairs.select("*", f"{side}.formula", f"{side}.copies")
             .withColumn("block", F.expr(f"explode(sequence(0, {last_block}))"))
+            .repartition(tasks, "formula", "block")
             .join(blocks.withColumnRenamed("product_name", f"{side}_name"), ["formula", "block"])
             .drop("formula", "copies", "block")
         )
@@ -78,7 +81,7 @@ def near_copies(
 def families(products: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFrame:
     """Group products that are linked through chains of near copies. A family is named after its least product."""
     formulas = _Formulas.of(products)
-    links = materialize(similar_pairs(formulas.distinct, threshold))
+    links = materialize(similar_pairs(formulas.distinct.select("set_id", "items", "copies"), threshold))
     components = connected_components(links.selectExpr("a.set_id AS a", "b.set_id AS b")).toDF("set_id", "component")
     linked = _both_ways(links).groupBy("a.set_id").agg(F.sum("b.copies").alias("linked"))
     members = (

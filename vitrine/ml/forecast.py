@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.ml.metrics import ML, report, squared_error
@@ -17,6 +17,8 @@ HALF_LIFE_WEEKS = 13
 PATTERN_PRIOR_DAYS = 200
 # How far last year's change of season is trusted, as an exponent.
 SEASON_TRUST = 0.5
+# A day counts as at most this many times the country's 90th percentile, so that one bulk order sets no level.
+SPIKE_FACTOR = 3
 
 
 def forecast_boxes(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
@@ -25,8 +27,10 @@ def forecast_boxes(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> D
     A single country's days are noisy, so level and season come from the whole market: its recent weekly volume,
     moved as it moved at this time last year. That is divided among countries and weekdays by their recent shares.
     """
+    busy_day = F.percentile("boxes", 0.9).over(Window.partitionBy("country"))
     history = (
         daily.where(F.col("sale_date") < start)
+        .withColumn("boxes", F.least("boxes", busy_day * SPIKE_FACTOR))
         .withColumn("age", F.datediff(F.lit(start), "sale_date") - 1)
         .withColumn("weight", F.expr(f"pow(0.5, (age div 7) / {HALF_LIFE_WEEKS})"))
     )
@@ -67,6 +71,8 @@ def backtest(sales: DataFrame, warehouse: Warehouse, days: int = HORIZON_DAYS) -
 
 
 def _weekly_level(days: int) -> Column:
+    """The market's expected boxes per week over the coming `days`."""
+
     def per_day(youngest: int, length: int) -> Column:
         covered = F.least(F.max("age") - youngest + 1, F.lit(length))
         in_span = F.col("age").between(youngest, youngest + length - 1)

@@ -5,10 +5,11 @@ those as a list has items on average, so the models do not grow with the number
 """
 
 import math
+from collections.abc import Iterable
 from fractions import Fraction
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +48,11 @@ def segment_formulas(products: DataFrame, warehouse: Warehouse, segments: int =
     """
     formulas = materialize(product_formulas(products))
     total = formulas.count()
-    common = _common_ingredients(formulas, total * COMMON)
-    assigned = materialize(_cluster(formulas, common, segments).select("product_name", "segment", "ingredients"))
+    shares = {name: count / total for name, count in _common_ingredients(formulas, total * COMMON).items()}
+    assigned = materialize(_cluster(formulas, shares, segments).select("product_name", "segment", "ingredients"))
     members = assigned.select("product_name", "segment", F.explode_outer("ingredients").alias("ingredient"))
 
-    shares = ((ingredient, count / total) for ingredient, count in common.items())
-    market = literal_rows(products.sparkSession, shares, "ingredient string, market_share double")
+    market = literal_rows(products.sparkSession, shares.items(), "ingredient string, market_share double")
     means = materialize(
         lookup_join(members, market, ["ingredient"])
         .groupBy("segment", "ingredient", "market_share")
@@ -73,17 +73,24 @@ def _common_ingredients(formulas: DataFrame, at_least: Fraction | int) -> dict[s
     return dict(sorted(common))
 
 
-def _with_features(formulas: DataFrame, common: dict[str, int]) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(list(common), "ingredients", "features").transform(formulas)
+def _with_features(formulas: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), "ingredients", "features").transform(formulas)
 
 
-def _cluster(formulas: DataFrame, common: dict[str, int], segments: int) -> DataFrame:
-    """Add `segment` by k-means, starting afresh if a segment comes out empty."""
-    if not common:
+def _cluster(formulas: DataFrame, shares: dict[str, float], segments: int) -> DataFrame:
+    """Add `segment` by k-means, starting afresh if a segment comes out empty.
+
+    Rarer ingredients weigh more and vectors have unit length. Otherwise a few very long lists take a segment each.
+    """
+    if not shares:
         return formulas.withColumn("segment", F.lit(0))
-    vectors = _with_features(formulas, common)
+    weights = [math.log1p(1 / share) for share in shares.values()]
+    vectors = _with_features(formulas, shares)
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted").transform(vectors)
+    vectors = Normalizer(inputCol="weighted", outputCol="unit").transform(vectors)
+    k_means = KMeans(k=segments, maxIter=CLUSTERING_STEPS, featuresCol="unit", predictionCol="segment")
     for seed in range(CLUSTERING_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=CLUSTERING_STEPS, predictionCol="segment").fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         if all(model.summary.clusterSizes):
             break
     return model.transform(vectors)

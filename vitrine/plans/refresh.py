@@ -75,6 +75,7 @@ class DailyRefresh:
 
     def _ingest(self) -> tuple[int, int]:
         run = ingest(self._records(), self._warehouse, VALIDATED_FEEDS, self._run_id, with_risk_table=False)
+        run.require_stored()
         return run.rows_loaded, run.files_not_loaded
 
     def _validate(self) -> tuple[int, int]:

@@ -4,8 +4,6 @@ Spark's CSV reader takes one header for all files of a folder, one null marker,
 quotes. Deliveries drift from file to file, so their records are read as text and taken apart here.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
@@ -16,7 +14,6 @@ BYTE_ORDER_MARK = "\ufeff"
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
-_NULL_FIELD = r'\A("?)(?:' + "|".join(map(re.escape, NULL_MARKERS)) + r")\1\z"
 _NUMBER_FORMATS = {LongType(): r"\A-?[0-9]{1,18}\z", DoubleType(): r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"}
 
 
@@ -39,10 +36,11 @@ def unquote(field: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a field, untrimmed; null for a null marker, whether quoted or not."""
-    return F.when(~field.rlike(_NULL_FIELD), unquote(field))
+    markers = [*NULL_MARKERS, *(f'"{marker}"' for marker in NULL_MARKERS)]
+    return F.when(~field.isin(markers), unquote(field))
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The text as `data_type`, or null. Numbers must be plain digits: no blanks, plus signs or exponents."""
-    value = text.try_cast(data_type)
-    return F.when(text.rlike(_NUMBER_FORMATS[data_type]), value) if data_type in _NUMBER_FORMATS else value
+def typed_values(texts: Column, data_type: DataType) -> Column:
+    """An array of texts as `data_type`, or null. Numbers must be plain digits: no blanks, plus signs or exponents."""
+    accepted = _NUMBER_FORMATS.get(data_type, "")
+    return F.transform(texts, lambda text: F.when(text.rlike(accepted), text.try_cast(data_type)))

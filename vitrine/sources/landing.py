@@ -43,7 +43,8 @@ def read_landing_folder(spark: SparkSession, root: str, feeds: Iterable[str]) ->
         records = _join_lines(records)
     # A scan passes over files of no bytes, which the ingestion log should still mention.
     empty = stack(_listed_files(feed, scan) for feed, scan in scans.items()).join(blocks, FILE, "left_anti")
-    filled = records.select(*FILE, "line_no", F.regexp_replace("text", r"\r\z", ""))
+    without_line_end = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+    filled = records.selectExpr(*FILE, "line_no", without_line_end)
     return filled.union(empty.select(*FILE, F.lit(1), F.lit(""))).toDF(*FILE, "record_no", "record_text")
 
 
@@ -59,14 +60,15 @@ def file_name(url: str = "_metadata.file_path") -> Column:
 
 def _read_lines(feed: str, scan: DataFrame) -> DataFrame:
     text = F.col("value")
+    has_quote = text.contains('"')
     return scan.select(
         F.lit(feed).alias("feed"),
         file_name(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         text.alias("text"),
-        without_byte_order_mark(text).rlike(_ENDS_IN_QUOTES).alias("open_from_outside"),
-        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).alias("open_from_inside"),
+        (has_quote & without_byte_order_mark(text).rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
+        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
     )
 
 
