@@ -82,3 +82,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_local_session_without_a_shared_folder_sets_one_once():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(local).path, shared_folder(local).path] == [folders[1]] * 2

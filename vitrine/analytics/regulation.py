@@ -70,12 +70,10 @@ def recall_size(sales: DataFrame, products: DataFrame, annexes: DataFrame) -> Da
         .groupBy("product")
         .agg(F.array_join(F.sort_array(F.collect_set("ingredient")), ",").alias("substances"))
     )
-    return (
-        lookup_join(sales.withColumn("product", link_name("product")), recalled, ["product"])
-        .groupBy("product", "country", "substances")
-        .agg(*sales_totals(), F.max("sale_date").alias("last_sale"))
-        .drop("sale_count")
+    sold = sales.groupBy(link_name("product").alias("product"), "country").agg(
+        *sales_totals(), F.max("sale_date").alias("last_sale")
     )
+    return sold.join(recalled, "product").select("product", "country", "substances", "boxes", "revenue", "last_sale")
 
 
 def unlisted_additives(products: DataFrame, inventory: DataFrame, annexes: DataFrame) -> DataFrame:

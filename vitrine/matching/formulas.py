@@ -110,10 +110,9 @@ def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERN
         first_names.selectExpr("formula AS other", "product_name AS neighbour"), "other"
     )
     closest_first = [F.desc("similarity"), "neighbour"]
-    shortlists = top_per_group(offered, ["formula"], closest_first, top + 1)
-    shortlists = shortlists.select("formula", "neighbour", "similarity")
-    others = lookup_join(formulas.names, shortlists, ["formula"]).where("product_name <> neighbour").drop("formula")
-    return top_per_group(others, ["product_name"], closest_first, top)
+    shortlists = top_per_group(offered, ["formula"], closest_first, top + 1).drop("other", "place")
+    others = lookup_join(formulas.names, shortlists, ["formula"]).where("product_name <> neighbour")
+    return top_per_group(others.select("product_name", "neighbour", "similarity"), ["product_name"], closest_first, top)
 
 
 def common_combinations(

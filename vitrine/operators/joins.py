@@ -11,8 +11,8 @@ from vitrine.operators.frames import planned_bytes
 from vitrine.storage.scratch import materialize
 
 ROWS_PER_TASK = 2_000_000
-# A key outside the thousand most frequent holds under 0.1% of the rows, and joins without salt.
-MOST_HOT_KEYS = 1_000
+# A key outside the ten thousand most frequent holds under 0.01% of the rows, and joins without salt.
+MOST_HOT_KEYS = 10_000
 MOST_SLICES = 4_096
 
 

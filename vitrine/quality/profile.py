@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from vitrine.operators.frames import literal_rows, stack
 
-_SLOTS = ("string", "bigint", "double")
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts, lengths and extremes for every column, from one scan of each table.
@@ -17,18 +15,47 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Equal cells are counted before the shuffle, so a frequent value costs no more than a rare one. Lengths
     apply to text columns, and extremes to the finite values of number columns.
     """
-    fields = [(name, field) for name, rows in tables.items() for field in rows.schema]
-    cells = stack(
-        rows.selectExpr(f"inline(array({_cells(name, fields)}))").toDF("column_no", "text", "whole", "real")
-        for name, rows in tables.items()
+    columns, unpivoted = [], []
+    for table, rows in tables.items():
+        numbered = list(enumerate(rows.schema, len(columns)))
+        columns += [(no, table, field.name, not isinstance(field.dataType, NumericType)) for no, field in numbered]
+        unpivoted.append(rows.select(F.inline(F.array(*(_cell(no, field) for no, field in numbered)))))
+    cells = stack(unpivoted)
+    schema = "column_no int, table_name string, column_name string, is_text boolean"
+    profiles = literal_rows(cells.sparkSession, columns, schema).join(_measure(cells), "column_no", "left")
+    return profiles.selectExpr(
+        "table_name",
+        "column_name",
+        "zeroifnull(rows) AS row_count",
+        "zeroifnull(nulls) AS null_count",
+        "zeroifnull(different) AS distinct_count",
+        "if(is_text, zeroifnull(blanks), NULL) AS blank_count",
+        "if(is_text, zeroifnull(chars), NULL) AS total_chars",
+        "max_length",
+        "min_value",
+        "max_value",
     )
+
+
+def _cell(column_no: int, field: StructField) -> Column:
+    """A value in whichever of three slots keeps it exactly, so that all columns fit one layout."""
+    slots = dict.fromkeys(("text", "whole", "real"), F.lit(None))
+    if isinstance(field.dataType, NumericType):
+        slots["whole" if isinstance(field.dataType, IntegralType) else "real"] = F.col(field.name)
+    else:
+        slots["text"] = F.col(field.name)
+    layout = "struct<column_no int, text string, whole bigint, real double>"
+    return F.struct(F.lit(column_no), *slots.values()).cast(layout)
+
+
+def _measure(cells: DataFrame) -> DataFrame:
     values = cells.groupBy(*cells.columns).count()
     values = values.selectExpr(
         "*",
         "text IS NULL AND whole IS NULL AND real IS NULL AS missing",
         "coalesce(double(whole), if(abs(real) < double('infinity'), real, NULL)) AS finite",
     )
-    measured = values.groupBy("column_no").agg(
+    return values.groupBy("column_no").agg(
         F.expr("sum(count) AS rows"),
         F.expr("sum(count) FILTER (WHERE missing) AS nulls"),
         F.expr("count_if(NOT missing) AS different"),
@@ -38,35 +65,3 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("min(finite) AS min_value"),
         F.expr("max(finite) AS max_value"),
     )
-    declared = literal_rows(
-        cells.sparkSession,
-        [
-            (column_no, name, field.name, not isinstance(field.dataType, NumericType))
-            for column_no, (name, field) in enumerate(fields)
-        ],
-        "column_no int, table_name string, column_name string, is_text boolean",
-    )
-    return declared.join(measured, "column_no", "left").selectExpr(
-        "table_name",
-        "column_name",
-        "zeroifnull(rows) AS row_count",
-        "zeroifnull(nulls) AS null_count",
-        "zeroifnull(different) AS distinct_count",
-        "if(is_text, zeroifnull(blanks), NULL) AS blank_count",
-        "if(is_text, zeroifnull(chars), NULL) AS total_chars",
-        "max_length",
-        "min_value",
-        "max_value",
-    )
-
-
-def _cells(table: str, fields: list[tuple[str, StructField]]) -> str:
-    """One struct per column of the table, holding the value in the slot that keeps it exactly."""
-    cells = []
-    for column_no, (name, field) in enumerate(fields):
-        if name == table:
-            numeric = "bigint" if isinstance(field.dataType, IntegralType) else "double"
-            own = numeric if isinstance(field.dataType, NumericType) else "string"
-            slots = (f"{slot}(`{field.name}`)" if slot == own else f"{slot}(NULL)" for slot in _SLOTS)
-            cells.append(f"struct({column_no}, {', '.join(slots)})")
-    return ", ".join(cells)

@@ -11,11 +11,16 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 4
 
-# Results do not depend on these settings, so the library also runs in a session made elsewhere.
-SETTINGS = {
+# Results depend on none of these settings, so the library also runs in a session made elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A run is many short jobs in one session, so planning and compiling them is worth keeping cheap.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state lives off the heap, and expires with the next batch that brings data.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,17 +28,16 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A run is many short jobs in one session, so planning and compiling them is worth keeping cheap.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings; without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("vitrine").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session; without `master`, spark-submit decides where it runs. The defaults yield to its settings."""
+    builder = SparkSession.builder.appName("vitrine").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
