@@ -5,6 +5,7 @@ from pathlib import Path
 from tests.support import rows_of
 from vitrine.cli import main
 from vitrine.ingest.lookups import LOOKUP_SCHEMAS
+from vitrine.ingest.queries import file_schema_inference
 
 FILES = {
     "landing/cosmetics_products/1.csv": (
@@ -27,7 +28,7 @@ def test_from_files_to_answers(spark, tmp_path: Path):
     for name, text in FILES.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text, "utf-8")
-    root, recall = str(tmp_path / "warehouse"), str(tmp_path / "recall")
+    root, recall = str(tmp_path), str(tmp_path / "recall")
     warehouse, landing = ["--warehouse", root], ["--landing", str(tmp_path / "landing")]
 
     assert main(["lookups", *warehouse, "--files", str(tmp_path / "lookups")]) == 0
@@ -41,6 +42,7 @@ def test_from_files_to_answers(spark, tmp_path: Path):
         ("Vela", "a,b"),
     ]
     assert rows_of(spark.read.parquet(recall).select("product", "substances", "boxes")) == [("aloe gel", "lead", 3)]
+    assert file_schema_inference(spark, root).where("feed = 'sales_data'").count() == 5
 
     (tmp_path / "landing/sales_data/2.csv").write_text("Country,Amount ($)\nUK,-1\n")
     assert main(["refresh", *warehouse, *landing, "--run-date", "2023-01-07"]) == 0

@@ -1,5 +1,6 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, crash_before_commit, rows_of, run_sql
@@ -9,7 +10,7 @@ from vitrine.plans import queries
 from vitrine.plans.build import BuildError, Project
 from vitrine.plans.graph import MODELS, derive, select
 from vitrine.plans.refresh import DailyRefresh
-from vitrine.sources.tables import parquet_sources
+from vitrine.sources.tables import SCHEMAS, parquet_sources
 from vitrine.specs import Specs
 from vitrine.storage.journal import Journal
 from vitrine.storage.warehouse import MissingTableError, Warehouse
@@ -72,9 +73,21 @@ def test_a_refresh_survives_crashes_and_repeats_no_finished_stage(spark, small_d
         assert_same_rows(rows_of(refresh().project.read(name)), rows_of(uninterrupted))
 
 
-def test_a_stop_between_the_marts_is_resumed(spark, odd_dir):
-    stages = {row.stage: row[1:] for row in queries.daily_refresh_resume(spark, odd_dir).collect()}
-    feeds = run_sql(Specs().sql("ingest_and_validate"), odd_dir).to_pandas().sum()
-    assert stages["ingest"] == (1, 1, feeds.rows_loaded, feeds.files_skipped)
-    assert stages["validate"] == (1, 1, 8, feeds.checks_failed)
-    assert stages["intermediate"][:2] == (1, 1) and stages["marts"][:2] == (2, 2) and stages["test"][:3] == (2, 1, 15)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_a_refresh_stopped_between_the_marts_reports_what_sql_expects(spark, request, tmp_path, folder):
+    data_dir, specs = request.getfixturevalue(folder), Specs()
+    loads = {feed.name: f"{feed.name.partition('_')[0]}_files_load" for feed in VALIDATED_FEEDS}
+    for name in SCHEMAS:
+        sql = f"SELECT *, now() AS loaded_at FROM ({specs.sql(loads[name])})" if name in loads else f"FROM {name}"
+        pq.write_table(run_sql(sql, data_dir), tmp_path / f"{name}.parquet")
+    feeds = run_sql(specs.sql("ingest_and_validate"), data_dir).to_pandas().sum()
+    layers = run_sql(specs.sql("model_build_all"), str(tmp_path)).to_pandas().groupby("layer").row_count.sum()
+    tests = run_sql(specs.sql("model_test_suite"), str(tmp_path)).to_pandas()
+
+    assert queries.daily_refresh_resume(spark, data_dir).collect() == [
+        ("ingest", 1, 1, feeds.rows_loaded, feeds.files_skipped + feeds.files_failed),
+        ("validate", 1, 1, 8, feeds.checks_failed),
+        ("intermediate", 1, 1, layers["intermediate"], 0),
+        ("marts", 2, 2, layers["marts"], 0),
+        ("test", 2, 1, 15, (tests.status != "pass").sum()),
+    ]

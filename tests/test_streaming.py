@@ -36,6 +36,14 @@ def test_deduplication_does_not_depend_on_batch_boundaries(spark, odd_dir, wareh
     assert_matches_sql(result, Specs().sql("stream_sales_dedup"), odd_dir)
 
 
+def test_a_job_may_start_before_its_first_delivery(warehouse):
+    job = SalesMart(warehouse)
+    job.catch_up()
+    deliver(job, [sale()])
+    job.catch_up()
+    assert job.result().count() == 1
+
+
 def test_jobs_on_one_source_share_one_backfill(spark, warehouse):
     history = frame(spark, "sales_data", [sale(loaded_at=START), sale()])
     mart, scorecard = SalesMart(warehouse), DeliveryScorecard(warehouse)

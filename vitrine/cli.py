@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
-from vitrine.ingest.catalog import CATALOG, VALIDATED_FEEDS, Feed
+from vitrine.ingest.catalog import CATALOG, VALIDATED_FEEDS
+from vitrine.ingest.files import read_landing
 from vitrine.ingest.lookups import load_lookups
 from vitrine.plans.build import Project
 from vitrine.plans.graph import MODELS, select
@@ -19,8 +18,6 @@ from vitrine.plans.refresh import DailyRefresh
 from vitrine.quality.reports import run_model_tests, store_mart_failures
 from vitrine.queries import named_queries
 from vitrine.session import get_session
-from vitrine.sources.landing import read_landing_folder
-from vitrine.sources.workbooks import read_workbook_folder
 from vitrine.storage.warehouse import Warehouse
 
 ROWS_SHOWN = 50
@@ -30,7 +27,7 @@ PUBLISHED_LAYERS = ("raw", "lookups", "intermediate", "marts", "quality")
 def ingest(warehouse: str, landing: str, run_date: date) -> int:
     """Load the landing files and validate the fresh raw tables. Fails only if a load fails."""
     target = _open(warehouse)
-    intake = run_intake(_landing_records(target.spark, landing, CATALOG), target, run_date)
+    intake = run_intake(read_landing(target.spark, landing, CATALOG), target, run_date)
     intake.summary().orderBy("table_name").show(ROWS_SHOWN, truncate=False)
     return intake.exit_code
 
@@ -61,7 +58,7 @@ def test(warehouse: str, run_date: date) -> int:
 def refresh(warehouse: str, landing: str, run_date: date) -> int:
     """Run a date's refresh from product and sales files to tested marts, or resume it after a stop."""
     target = _open(warehouse)
-    records = partial(_landing_records, target.spark, landing, VALIDATED_FEEDS)
+    records = partial(read_landing, target.spark, landing, VALIDATED_FEEDS)
     daily = DailyRefresh(records, warehouse_sources(target), target, run_date)
     daily.run()
     daily.report().show()
@@ -131,8 +128,3 @@ def _open(root: str) -> Warehouse:
 def _project(root: str) -> Project:
     warehouse = _open(root)
     return Project(warehouse_sources(warehouse), warehouse)
-
-
-def _landing_records(spark: SparkSession, root: str, catalog: Sequence[Feed]) -> DataFrame:
-    feeds = [feed.name for feed in catalog]
-    return read_landing_folder(spark, root, feeds).unionByName(read_workbook_folder(spark, root, feeds))

@@ -6,7 +6,7 @@ and only the resulting row per file is joined back to the records.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -15,12 +15,19 @@ from vitrine.ingest.catalog import Feed
 from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join
 from vitrine.sources.csv_records import field_value, split_record, typed_values, unquote, without_byte_order_mark
-from vitrine.sources.landing import FILE
+from vitrine.sources.landing import FILE, read_landing_folder
+from vitrine.sources.workbooks import read_workbook_folder
 from vitrine.storage.scratch import materialize
 
 SUCCESS, SKIPPED, FAILED = "SUCCESS", "SKIPPED", "FAILED"
 
 
+def read_landing(spark: SparkSession, root: str, catalog: Sequence[Feed]) -> DataFrame:
+    """The records of the CSV files and workbooks that lie under `root`, in a folder per feed."""
+    feeds = [feed.name for feed in catalog]
+    return read_landing_folder(spark, root, feeds).unionByName(read_workbook_folder(spark, root, feeds))
+
+
 def inspect_files(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     """One row per file of the catalog's feeds, with its normalised `columns`, its `status` and its counts.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.ingest.catalog import ANNEXES, CATALOG
+from vitrine.ingest.files import read_landing
 from vitrine.ingest.loader import LOG_TABLE, RAW, read_raw, stack_annexes
 from vitrine.ingest.lookups import read_stored_lookup
 from vitrine.models.sales import valid_sales
@@ -14,7 +15,7 @@ from vitrine.storage.warehouse import Warehouse
 
 
 def warehouse_sources(warehouse: Warehouse) -> Sources:
-    """The source tables as they have been loaded into a warehouse."""
+    """The source tables as they have been loaded into a warehouse, and the files in its `landing` folder."""
     feeds = {feed.name: feed for feed in CATALOG}
 
     def read(name: str) -> DataFrame:
@@ -25,6 +26,8 @@ def warehouse_sources(warehouse: Warehouse) -> Sources:
             return stack_annexes({feed.name: read(feed.name) for feed in ANNEXES})
         if name == LOG_TABLE:
             return warehouse.table(RAW, LOG_TABLE).read()
+        if name == "landing_records":
+            return read_landing(warehouse.spark, (warehouse.root / "landing").path, CATALOG)
         return read_stored_lookup(warehouse, name)
 
     return read

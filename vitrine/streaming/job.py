@@ -35,6 +35,7 @@ class StreamJob(ABC):
         Deliveries should arrive in load order. Move all files of one load time in together, as one folder.
         """
         spark = self.warehouse.spark
+        self.inbox.create()
         arrivals = spark.readStream.schema(SCHEMAS[self.source]).parquet(self.inbox.path, recursiveFileLookup=True)
         writer = self.writer(arrivals).option("checkpointLocation", (self.warehouse.root / "streams" / self.name).path)
         return (writer.trigger(**trigger) if trigger else writer).start()
