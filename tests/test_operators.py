@@ -50,6 +50,25 @@ def test_salted_join_spreads_exact_copies(spark, skewed, configure):
     assert len(tasks) >= 4
 
 
+def test_salted_join_splits_a_key_that_lies_in_one_partition(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+    clustered = spark.range(10_000, numPartitions=1).selectExpr("id DIV 10000 AS key")
+    joined = salted_join(clustered, spark.range(5).toDF("key"), ["key"], rows_per_task=500)
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 10_000 and max(loads) <= 3_500
+
+
+def test_salted_join_deals_rows_alike_in_whatever_order_they_arrive(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
+
+    def tasks(value: str) -> list[tuple]:
+        rows = spark.range(1_000, numPartitions=1).selectExpr("id DIV 1000 AS key", f"{value} AS value")
+        joined = salted_join(rows, spark.range(5).toDF("key"), ["key"], rows_per_task=100)
+        return rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    assert tasks("id") == tasks("999 - id")
+
+
 def test_lookup_join_broadcasts_only_within_the_limit(spark, skewed, configure):
     lookup = spark.range(1_000).selectExpr("id AS key", "md5(string(id)) AS value")
     assert "SortMergeJoin" not in final_plan(lookup_join(skewed, lookup, ["key"]))

@@ -17,19 +17,30 @@ MOST_SLICES = 4_096
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join (inner, left, semi or anti) without sending all rows of a frequent key to one task.
 
     The lookup is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. If its plan does not
     show that, it is stored and measured; if it is still too large, the join is shuffled with salted hot keys.
+
+    Finding those keys takes a pass over `rows`. A caller that has stored the lookup and counted the keys already
+    saves that pass by giving `counts`: the key columns, then each key's number of rows.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if planned_bytes(lookup) > limit:
+    if not fits_broadcast(lookup) and counts is None:
         lookup = materialize(lookup)
-        if planned_bytes(lookup) > limit:
-            return salted_join(rows, lookup, keys, how, nulls_match)
-    return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    if fits_broadcast(lookup):
+        return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
+    return salted_join(rows, lookup, keys, how, nulls_match, counts=counts)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return planned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def salted_join(
@@ -40,20 +51,23 @@ def salted_join(
     nulls_match: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
     salt: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle join that cuts each hot key of `rows` into slices, and copies only those keys' lookup rows.
 
-    Rows go to slices by the number `salt`, by default their input partition. That tells exact copies apart,
-    and unlike a random number it is the same when a task is retried.
+    Rows go to slices by the number `salt`, or else in turn, which also parts exact copies that lie side by side.
     """
-    slices = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(MOST_SLICES)).alias("_slices")
-    hot = rows.groupBy(*keys).agg(slices).where("_slices > 1").orderBy(F.desc("_slices")).limit(MOST_HOT_KEYS)
+    counts = (rows.groupBy(*keys).agg(F.count("*")) if counts is None else counts).toDF(*keys, "_rows")
+    slices = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MOST_SLICES)).alias("_slices")
+    hot = counts.where(F.col("_rows") > rows_per_task).orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS)
+    hot = hot.select(*keys, slices)
     if not (found := hot.toArrow()).num_rows:
         return equi_join(rows, lookup.hint("merge"), keys, how, nulls_match)
     hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    rows = _take_turns(rows, keys) if salt is None else rows.withColumn("_slice", salt)
     rows, lookup = (equi_join(side, hot, keys, "left", nulls_match=True) for side in (rows, lookup))
     count = F.coalesce("_slices", F.lit(1))
-    sliced = rows.withColumn("_slice", F.pmod(F.spark_partition_id() if salt is None else salt, count)).drop("_slices")
+    sliced = rows.withColumn("_slice", F.pmod("_slice", count)).drop("_slices")
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), count - 1))).drop("_slices")
     return equi_join(sliced, copied.hint("merge"), [*keys, "_slice"], how, nulls_match).drop("_slice")
 
@@ -66,3 +80,10 @@ def equi_join(
     equal = F.equal_null if nulls_match else operator.eq
     condition = reduce(operator.and_, (equal(F.col(key), F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _take_turns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number each partition's rows in an order fixed by their content, so that a retried task deals them alike."""
+    content = F.xxhash64(F.struct("*").cast("string"))
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.sortWithinPartitions(*keys, content).withColumn("_slice", turn)
