@@ -34,6 +34,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the least node that each node is connected to, return the same after adding the edges (`a`, `b`)."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     node = edges.schema["a"].dataType.simpleString()
     return (
@@ -53,12 +64,7 @@ def _local_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     ends, priorities = pd.concat([edges["a"], edges["b"]]), pd.concat([edges["a_priority"], edges["b_priority"]])
     nodes = pd.Index(ends.iloc[priorities.to_numpy().argsort()].unique())
     a, b = nodes.get_indexer(edges["a"]), nodes.get_indexer(edges["b"])
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+    yield pd.DataFrame({"node": nodes, "root": nodes[merge_roots(np.arange(len(nodes)), a, b)]})
 
 
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.storage.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -39,6 +40,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a statement's shuffle files when it ends.
+
+    A job that stores each step's result then needs disk for its largest shuffle, not for the sum of them.
+    """
+    before = spark.conf.get(SHUFFLE_RELEASE_SETTING)
+    spark.conf.set(SHUFFLE_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_RELEASE_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch Parquet and read them back.
 
