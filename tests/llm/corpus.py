@@ -35,7 +35,7 @@ ODD_ROWS = [
     (5, "the same id with another text"),
     (None, "a text without an id"),
     (None, None),
-    (-6, "no break   İstanbul ǅ 数据 🧴\x00 \x1c  a▁b <s> <|endoftext|>  it's\r\n\r\n end "),
+    (-6, "no\u00a0break\u00a0  İstanbul ǅ 数据 🧴\x00 \x1c\u2028 a▁b <s> <|endoftext|>  it's\r\n\r\n end "),
     (7, "x" * 20_000),
     (8, "la " * 30_000),
     (2**62, prose(0, 40_000)),

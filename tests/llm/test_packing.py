@@ -48,13 +48,15 @@ def test_odd_rows_are_packed_whole(spark):
         for piece in pieces.collect()
         for place, token in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
     )
-    assert placed == Counter((row[0], len(ids), *each) for row, ids in zip(ODD_ROWS, expected) for each in enumerate(ids))
+    wanted = ((key, len(ids), *each) for (key, _), ids in zip(ODD_ROWS, expected) for each in enumerate(ids))
+    assert placed == Counter(wanted)
     assert all(len(row.token_ids) // 4 == sum(row.lengths) <= row.tier for row in assemble_sequences(pieces).collect())
     assert pack_documents(corpus(spark, []), vocabulary, end_id=0).isEmpty()
 
 
 def test_pieces_cover_every_document_and_sequence_without_gaps(spark, medium_dir):
-    pieces, docs = queries.packed_pieces(spark, medium_dir).toPandas(), read_table(spark, medium_dir, "documents").collect()
+    pieces = queries.packed_pieces(spark, medium_dir).toPandas()
+    docs = read_table(spark, medium_dir, "documents").collect()
     encoded = library_ids(queries.PACKING_VOCABULARY, [row.text for row in docs])
     ids = {row.doc_id: np.array([*each, 0], "<u4") for row, each in zip(docs, encoded)}
     for piece in pieces.itertuples():

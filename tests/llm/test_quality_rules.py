@@ -26,7 +26,8 @@ def basic_signals(text: str | None) -> tuple[int, ...]:
 def test_signals_of_odd_rows_equal_brute_force(spark):
     rows = [*ODD_ROWS, (20, "a b c a b c a"), (21, "b c a"), (22, "x\n \n \nx\nx\r\n<#é>|\nx"), (23, "a a a a")]
     judged = judge_quality(corpus(spark, rows))
-    assert rows_of(judged.select("doc_id", *BASIC_SIGNALS)) == ordered((key, *basic_signals(text)) for key, text in rows)
+    expected = ordered((key, *basic_signals(text)) for key, text in rows)
+    assert rows_of(judged.select("doc_id", *BASIC_SIGNALS)) == expected
     assert judged.where("n_words = 0 AND kept OR probability NOT BETWEEN 0 AND 1 OR kept IS NULL").isEmpty()
 
 
@@ -57,7 +58,8 @@ def test_one_weak_objection_does_not_drop_a_good_text(spark):
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_dir):
     verdicts = queries.quality_verdicts(spark, medium_dir)
     docs = read_table(spark, medium_dir, "documents").collect()
-    assert rows_of(verdicts.select("doc_id", *BASIC_SIGNALS)) == [(d.doc_id, *basic_signals(d.text)) for d in sorted(docs)]
+    expected = ordered((row.doc_id, *basic_signals(row.text)) for row in docs)
+    assert rows_of(verdicts.select("doc_id", *BASIC_SIGNALS)) == expected
     judged = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id").toPandas()
     assert not judged.kept[judged.base_failed].any()
     assert (judged.kept == judged.quality)[~judged.base_failed].mean() > 0.98

@@ -86,8 +86,8 @@ def test_archives_are_bounded_and_plain_zstandard_can_read_them(spark, tmp_path)
     for archive in archives:
         magic, size = struct.unpack_from("<II", archive)
         assert magic == DICTIONARY_MAGIC and len(archive) < 55_000
-        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(archive[8:][:size])))
-        text += decompressor.decompressobj(read_across_frames=True).decompress(archive)
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
+        text += zstandard.ZstdDecompressor(dictionary).decompressobj(read_across_frames=True).decompress(archive)
     assert len(archives) > 2 and text.count(b"WARC-Type: response") == 200
 
 

@@ -6,7 +6,6 @@ item's question and of its answer does the passage hold in runs of consecutive w
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 

@@ -163,8 +163,8 @@ def _calibrate(features: np.ndarray, labels: np.ndarray, tolerance: float = 1e-9
     weights = prior = np.array(PRIOR_CALIBRATION)
 
     def loss(candidate: np.ndarray) -> float:
-        margins = features @ candidate
-        return (np.logaddexp(0, margins) - labels * margins).sum() + PRIOR_STRENGTH * math.dist(candidate, prior) ** 2 / 2
+        margins, penalty = features @ candidate, PRIOR_STRENGTH * math.dist(candidate, prior) ** 2 / 2
+        return (np.logaddexp(0, margins) - labels * margins).sum() + penalty
 
     while True:
         chances = _sigmoid(features @ weights)

@@ -77,8 +77,8 @@ class ByteLevelBpe:
         joinable = _IS_ASCII_SPACE[data[inner]] & (data[inner - 1] > 32) & (data[inner - 1] < 128)
         joinable[::256] = False
         joined = python_strings(as_strings(data, np.concatenate([[0], inner[~joinable], offsets[-1:]])))
-        encode = self._tokenizer.encode_batch_fast
-        ids = np.fromiter(chain.from_iterable(encode([text], add_special_tokens=False)[0].ids for text in joined), "<u4")
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         return ids, np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), offsets)
 
 
@@ -89,7 +89,7 @@ class SentencePieceBpe:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
 
     def check_cuts(self) -> None:
-        probe = " Ａ  ﬁ\t\n é "
+        probe = " Ａ  ﬁ\t\n\u00a0é "
         is_verbatim = self._processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
         has_bytes = any(map(self._processor.is_byte, range(self._processor.vocab_size())))
         if not is_verbatim or not has_bytes or any(" " in piece.lstrip(" ") for piece in self.strings()):

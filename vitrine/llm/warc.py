@@ -44,7 +44,7 @@ def write_archives(
     captured_at: datetime | None = None,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record per row (`page_id`, `url`, `html`) into archives of about `archive_bytes` in the new folder `path`.
+    """Write a record per row (`page_id`, `url`, `html`) to archives of about `archive_bytes` in a new folder.
 
     Of equal payloads with at least `min_revisit_bytes`, that with the greatest page id is a response, and the others
     are revisits of it. Null html is an empty payload, and a null URL is `about:blank`. A null page id is below all
@@ -85,7 +85,7 @@ def read_archives(
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the `payload*` columns of the response that it refers to, and that one's page id as `refers_to`.
+    """Give each revisit the `payload*` columns of its response, and that one's page id as `refers_to`.
 
     They are null if the response is not among `records`. This stores `records`, so drop unneeded columns first.
     """
@@ -94,8 +94,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop(*inherited)
     counts = materialize(revisits.groupBy("refers_to_record").count())
-    originals = records.where(~is_revisit).selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
-    originals = originals.join(counts, "refers_to_record", "left_semi").dropDuplicates(["refers_to_record"])
+    originals = (
+        records.where(~is_revisit)
+        .selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *inherited)
+        .join(counts, "refers_to_record", "left_semi")
+        .dropDuplicates(["refers_to_record"])
+    )
     resolved = lookup_join(revisits, materialize(originals), ["refers_to_record"], "left", counts=counts)
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
@@ -130,9 +134,7 @@ def _pack_archives(date: str, archive_bytes: int, batches: Iterator[pa.RecordBat
     records = (_format_page(date, **row) for row in rows)
     first = list(islice(records, DICTIONARY_RECORDS))
     dictionary = _train_dictionary(first)
-    opening = warc_format.skippable_frame(
-        zstandard.compress(dictionary.as_bytes()), warc_format.DICTIONARY_MAGIC
-    ) if dictionary else b""
+    opening = warc_format.dictionary_frame(dictionary) if dictionary else b""
     frames = map(zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress, chain(first, records))
     for frame in frames:
         archive = bytearray(opening + frame)

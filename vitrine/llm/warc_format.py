@@ -50,6 +50,10 @@ def skippable_frame(content: bytes, magic: int = SKIPPABLE_MAGIC) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
+def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
+    return skippable_frame(zstandard.compress(dictionary.as_bytes()), DICTIONARY_MAGIC)
+
+
 def digest_label(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
