@@ -43,6 +43,12 @@ def test_salted_join_equals_a_plain_join(spark, skewed, how, nulls_match):
     assert rows_of(salted) == rows_of(equi_join(skewed, lookup, ["key"], how, nulls_match))
 
 
+def test_hot_keys_too_many_to_broadcast_are_split_too(spark, skewed, monkeypatch):
+    monkeypatch.setattr("vitrine.operators.joins.MOST_BROADCAST_KEYS", 2)
+    lookup = spark.range(50).toDF("key")
+    assert rows_of(salted_join(skewed, lookup, ["key"], rows_per_task=10)) == rows_of(skewed.join(lookup, "key"))
+
+
 def test_salted_join_spreads_exact_copies(spark, skewed, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
     joined = salted_join(skewed, spark.range(50).toDF("key"), ["key"], rows_per_task=100)

@@ -11,8 +11,7 @@ from vitrine.operators.frames import planned_bytes
 from vitrine.storage.scratch import materialize
 
 ROWS_PER_TASK = 2_000_000
-# A key outside the ten thousand most frequent holds under 0.01% of the rows, and joins without salt.
-MOST_HOT_KEYS = 10_000
+MOST_BROADCAST_KEYS = 10_000
 MOST_SLICES = 4_096
 
 
@@ -59,12 +58,15 @@ def salted_join(
     """
     counts = (rows.groupBy(*keys).agg(F.count("*")) if counts is None else counts).toDF(*keys, "_rows")
     slices = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MOST_SLICES)).alias("_slices")
-    hot = counts.where(F.col("_rows") > rows_per_task).orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS)
-    hot = hot.select(*keys, slices)
-    if not (found := hot.toArrow()).num_rows:
+    hot = counts.where(F.col("_rows") > rows_per_task).select(*keys, slices)
+    if not (found := hot.orderBy(F.desc("_slices")).limit(MOST_BROADCAST_KEYS + 1).toArrow()).num_rows:
         return equi_join(rows, lookup.hint("merge"), keys, how, nulls_match)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
     rows = _take_turns(rows, keys) if salt is None else rows.withColumn("_slice", salt)
+    if found.num_rows <= MOST_BROADCAST_KEYS:
+        hot = F.broadcast(rows.sparkSession.createDataFrame(found, hot.schema))
+    else:
+        # This join only marks rows, and adaptive execution splits its large partitions.
+        hot = materialize(hot)
     rows, lookup = (equi_join(side, hot, keys, "left", nulls_match=True) for side in (rows, lookup))
     count = F.coalesce("_slices", F.lit(1))
     sliced = rows.withColumn("_slice", F.pmod("_slice", count)).drop("_slices")
@@ -84,6 +86,6 @@ def equi_join(
 
 def _take_turns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each partition's rows in an order fixed by their content, so that a retried task deals them alike."""
-    content = F.xxhash64(F.struct("*").cast("string"))
+    hashed = rows.withColumn("_slice", F.xxhash64(F.struct("*").cast("string")))
     turn = F.monotonically_increasing_id() + F.spark_partition_id()
-    return rows.sortWithinPartitions(*keys, content).withColumn("_slice", turn)
+    return hashed.sortWithinPartitions(*keys, "_slice").withColumn("_slice", turn)
