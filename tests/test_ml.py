@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, formulas_of, frame, items_of, rows_of
 from vitrine.ml import forecast, market, predictions, queries
+from vitrine.ml.learners import Regression
 from vitrine.ml.metrics import reports
-from vitrine.ml.training import held_out
+from vitrine.ml.training import held_out, learn_and_score
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load, load_products, load_sales
 
@@ -75,6 +76,35 @@ def test_type_classifier_gets_most_types_right(spark, medium_dir):
     assert (labelled.predicted_label == labelled.label_mapped).mean() >= 0.6 and len(labelled) < len(result)
 
 
+def test_three_hundred_types_are_all_learned(spark, warehouse):
+    rows = spark.range(6_000).selectExpr(
+        "'cosmetics' AS source",
+        "'Acme' AS brand",
+        "string(id) AS product_name",
+        "concat('water,item', id % 300) AS ingredients_list",
+        "concat('type', id % 300) AS label_mapped",
+    )
+    predictions.predict_types(rows, warehouse)
+    assert reports(warehouse, "product_type").latest()["model"] == 1
+
+
+def test_a_signal_in_the_rarest_of_ten_thousand_tokens_is_learned(spark, warehouse):
+    common = "transform(sequence(0, 499), n -> string(id % 20 * 500 + n))"
+    examples = spark.range(2_000).selectExpr(
+        "string(id) AS product_name",
+        f"if(id < 60, array_append({common}, 'rare'), {common}) AS tokens",
+        "if(id < 60, 5d, 1d) AS target",
+    )
+    scored = learn_and_score("rare", Regression(1.0, 5.0), examples, warehouse).toPandas()
+    assert scored.prediction[scored.target == 5].min() > 3 > 1.2 > scored.prediction[scored.target == 1].max()
+    assert reports(warehouse, "rare").latest()["converged"]
+
+
+def test_empty_segments_are_refilled_without_emptying_others(spark):
+    assigned = literal_rows(spark, [(1, 0), (2, 0), (2, 0), (3, 0), (4, 2)], "vector long, segment int")
+    assert rows_of(market.fill_empty_segments(assigned, 5)) == [(1, 0), (2, 1), (2, 1), (3, 3), (4, 2)]
+
+
 @pytest.mark.parametrize(
     ("predict", "column", "expected"),
     [
@@ -124,6 +154,7 @@ def test_forecast_beats_a_flat_baseline(spark, medium_dir, warehouse):
     assert (result.groupby("country").size() == 28).all() and (result.forecast_boxes >= 0).all()
     assert report["model"] == pytest.approx(rmse(result.forecast_boxes, result.actual_boxes))
     assert report["model"] <= 0.95 * report["baseline"]
+    assert report["clipped_days"] == warehouse.table("ml", "demand_clipped_days").read().count()
 
 
 def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark):

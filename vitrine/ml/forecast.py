@@ -1,5 +1,6 @@
 """Forecasting daily boxes per country."""
 
+from dataclasses import asdict
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,20 +18,23 @@ HALF_LIFE_WEEKS = 13
 PATTERN_PRIOR_DAYS = 200
 # How far last year's change of season is trusted, as an exponent.
 SEASON_TRUST = 0.5
-# A day counts as at most this many times the country's 90th percentile, so that one bulk order sets no level.
-SPIKE_FACTOR = 3
+SPIKE_FACTOR = 3.0
 
 
-def forecast_boxes(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_boxes(
+    daily: DataFrame, start: date, days: int = HORIZON_DAYS, spike_factor: float | None = SPIKE_FACTOR
+) -> DataFrame:
     """`forecast_boxes` per country and day from `start` on, from the `boxes` per `country` and `sale_date` before it.
 
     A single country's days are noisy, so level and season come from the whole market: its recent weekly volume,
     moved as it moved at this time last year. That is divided among countries and weekdays by their recent shares.
+
+    A day counts as at most `spike_factor` times its country's 90th percentile, so that one bulk order sets no
+    level. With None, every day counts in full.
     """
-    busy_day = F.percentile("boxes", 0.9).over(Window.partitionBy("country"))
     history = (
-        daily.where(F.col("sale_date") < start)
-        .withColumn("boxes", F.least("boxes", busy_day * SPIKE_FACTOR))
+        _with_ceiling(daily, start, spike_factor)
+        .withColumn("boxes", F.least("boxes", "ceiling"))
         .withColumn("age", F.datediff(F.lit(start), "sale_date") - 1)
         .withColumn("weight", F.expr(f"pow(0.5, (age div 7) / {HALF_LIFE_WEEKS})"))
     )
@@ -53,23 +57,35 @@ def forecast_boxes(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> D
     )
 
 
-def backtest(sales: DataFrame, warehouse: Warehouse, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the latest `days` of typed sales from those before, and report the error beside a flat baseline's."""
+def backtest(
+    sales: DataFrame, warehouse: Warehouse, days: int = HORIZON_DAYS, spike_factor: float | None = SPIKE_FACTOR
+) -> DataFrame:
+    """Forecast the latest `days` of typed sales from those before, and report the error beside a flat baseline's.
+
+    The days that counted as less than they sold are stored as `ml.demand_clipped_days`.
+    """
     daily = materialize(sales.groupBy("country", "sale_date").agg(F.sum("boxes_shipped").alias("boxes")))
     start = (daily.select(F.max("sale_date")).first()[0] or date.today()) - timedelta(days - 1)
     just_before = daily.where(F.datediff(F.lit(start), "sale_date").between(1, days))
     compared = (
-        forecast_boxes(daily, start, days)
+        forecast_boxes(daily, start, days, spike_factor)
         .join(daily.where(F.col("sale_date") >= start), ["country", "sale_date"], "left")
         .join(just_before.groupBy("country").agg((F.sum("boxes") / days).alias("baseline")), "country", "left")
         .fillna(0)
     )
     stored = warehouse.table(ML, "demand").replace(compared)
     tested = stored.selectExpr("boxes AS target", "forecast_boxes AS prediction", "baseline")
-    report(warehouse, "demand", squared_error(tested))
+    spikes = _with_ceiling(daily, start, spike_factor).where("boxes > ceiling")
+    clipped = warehouse.table(ML, "demand_clipped_days").replace(spikes)
+    report(warehouse, "demand", **asdict(squared_error(tested)), clipped_days=clipped.count())
     return stored.selectExpr("country", "sale_date", "boxes AS actual_boxes", "forecast_boxes")
 
 
+def _with_ceiling(daily: DataFrame, start: date, spike_factor: float | None) -> DataFrame:
+    busy_day = F.percentile("boxes", 0.9).over(Window.partitionBy("country"))
+    return daily.where(F.col("sale_date") < start).withColumn("ceiling", busy_day * F.lit(spike_factor))
+
+
 def _weekly_level(days: int) -> Column:
     """The market's expected boxes per week over the coming `days`."""
 

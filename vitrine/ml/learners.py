@@ -1,34 +1,38 @@
-"""Linear learners of the column `target` from the array `tokens`."""
+"""Linear learners of the column `target` from the array `tokens`. Every token and every label takes part."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.ml import metrics
+from vitrine.operators.joins import lookup_join
+from vitrine.storage.scratch import materialize
 
-# These two bound a model's size, whatever the size of the data: it knows the commonest tokens and classes.
-VOCABULARY_SIZE = 4_096
-MOST_CLASSES = 256
+# Tokens are hashed into this many buckets each. Beyond MOST_BUCKETS, more tokens share a bucket.
+BUCKETS_PER_TOKEN = 8
+MOST_BUCKETS = 1 << 22
 # Coefficients are pulled towards zero as if each token had been seen in about this many unremarkable rows more.
 PRIOR_ROWS = 20
-ITERATIONS = 20
+# Fitting stops when the loss has settled to this share. A fit that runs out of steps says so in its report.
+TOLERANCE = 1e-4
+MOST_STEPS = 1_000
 
 
 class Learner(ABC):
     @abstractmethod
-    def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        """Fit a pipeline to this number of training rows, at least one."""
+    def fit(self, training: DataFrame, rows: int, path: str) -> dict:
+        """Fit a model to this number of training rows, at least one, and store it. Return facts for the report."""
 
     @abstractmethod
-    def outputs(self) -> dict[str, Column]:
-        """`prediction` and any other results, from the fitted pipeline's columns."""
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add `prediction` and any other results, from the stored model."""
 
     @abstractmethod
     def uninformed(self) -> dict[str, Column]:
@@ -46,12 +50,12 @@ class Regression(Learner):
     lowest: float
     highest: float
 
-    def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        ridge = ridge_regression(training, PRIOR_ROWS / rows)
-        return _fit(training, ridge.setSolver("l-bfgs").setMaxIter(ITERATIONS))
+    def fit(self, training: DataFrame, rows: int, path: str) -> dict:
+        return _fit_hashed(training, ridge_regression(training, PRIOR_ROWS / rows).setSolver("l-bfgs"), path)
 
-    def outputs(self) -> dict[str, Column]:
-        return {"prediction": F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))}
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        bounded = F.least(F.greatest("prediction", F.lit(self.lowest)), F.lit(self.highest))
+        return PipelineModel.load(path).transform(rows).withColumn("prediction", bounded)
 
     def uninformed(self) -> dict[str, Column]:
         return {"prediction": F.lit((self.lowest + self.highest) / 2)}
@@ -63,11 +67,13 @@ class Regression(Learner):
 class FlagClassifier(Learner):
     """Logistic regression that predicts the probability of a 1."""
 
-    def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        return _fit(training, _logistic("binomial", PRIOR_ROWS / rows))
+    def fit(self, training: DataFrame, rows: int, path: str) -> dict:
+        logistic = LogisticRegression(labelCol="target", family="binomial", standardization=False)
+        return _fit_hashed(training, logistic.setRegParam(PRIOR_ROWS / rows), path)
 
-    def outputs(self) -> dict[str, Column]:
-        return {"prediction": vector_to_array(F.col("probability"))[1]}
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        scored = PipelineModel.load(path).transform(rows)
+        return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
 
     def uninformed(self) -> dict[str, Column]:
         return {"prediction": F.lit(0.5)}
@@ -76,27 +82,47 @@ class FlagClassifier(Learner):
         return metrics.area_under_curve(tested)
 
 
+@dataclass(frozen=True)
 class LabelClassifier(Learner):
-    """Multinomial logistic regression that predicts a text label, with its probability as `confidence`."""
-
-    def fit(self, training: DataFrame, rows: int) -> PipelineModel:
-        labels = _commonest(training.select("target"), MOST_CLASSES)
-        numbered = training.withColumn("target", F.array_position(F.lit(labels), F.col("target")) - 1)
-        return _fit(
-            numbered.where("target >= 0"),
-            _logistic("multinomial", PRIOR_ROWS / rows / len(labels)).setPredictionCol("class"),
-            IndexToString(inputCol="class", outputCol="prediction", labels=labels),
-        )
-
-    def outputs(self) -> dict[str, Column]:
-        return {"prediction": F.col("prediction"), "confidence": F.array_max(vector_to_array(F.col("probability")))}
+    """Naive Bayes that predicts a text label, with its posterior probability as `confidence`.
+
+    The model is a table with a weight for each token and label seen together, and scoring is a join. So it takes
+    any number of both. A label's token frequencies are blended with the overall ones, which get the share `blend`.
+    Every row must hold the empty token, whose weights are the labels' prior.
+    """
+
+    blend: float = 0.7
+
+    def fit(self, training: DataFrame, rows: int, path: str) -> dict:
+        pairs = training.select(F.col("target").alias("label"), F.explode("tokens").alias("token"))
+        counts = materialize(pairs.groupBy("label", "token").count())
+        total = counts.select(F.sum("count")).first()[0]
+        weights = counts
+        for key in ("label", "token"):
+            sizes = materialize(counts.groupBy(key).agg(F.sum("count").alias(f"of_{key}")))
+            weights = lookup_join(weights, sizes, [key], counts=sizes)
+        lift = F.col("count") / F.col("of_label") / (F.col("of_token") / total)
+        weight = F.when(F.col("token") == "", F.log("count")).otherwise(F.log1p(lift * (1 - self.blend) / self.blend))
+        # Decimals add up alike in any order, so equal lists get equal predictions.
+        weights.select("token", "label", weight.cast("decimal(12,6)").alias("weight")).write.parquet(path)
+        return {"weights": counts.count()}
+
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        tokens = rows.select("_row", F.explode("tokens").alias("token"))
+        weights = lookup_join(tokens, rows.sparkSession.read.parquet(path), ["token"])
+        scores = materialize(weights.groupBy("_row", "label").agg((-F.sum("weight")).alias("cost")))
+        best = scores.groupBy("_row").agg(F.min(F.struct("cost", "label")).alias("best"))
+        odds = F.exp(F.col("best.cost") - F.col("cost")).cast("decimal(13,12)")
+        judged = scores.join(best, "_row").groupBy("_row", F.col("best.label").alias("prediction"))
+        return rows.join(judged.agg((1 / F.sum(odds).cast("double")).alias("confidence")), "_row")
 
     def uninformed(self) -> dict[str, Column]:
         return {"prediction": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
 
     def quality(self, training: DataFrame, tested: DataFrame) -> metrics.Quality:
-        commonest = next(iter(_commonest(training.select("target"), 1)), None)
-        return metrics.accuracy(tested.withColumn("baseline", F.lit(commonest)))
+        commonest = training.groupBy("target").count().select(F.min(F.struct(-F.col("count"), "target"))["target"])
+        return metrics.accuracy(tested.withColumn("baseline", commonest.scalar()))
 
 
 def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
@@ -106,19 +132,11 @@ def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
     return LinearRegression(labelCol="target", regParam=penalty * deviation, standardization=False)
 
 
-def _logistic(family: str, penalty: float) -> LogisticRegression:
-    return LogisticRegression(
-        labelCol="target", family=family, regParam=penalty, standardization=False, maxIter=ITERATIONS
-    )
-
-
-def _fit(training: DataFrame, *stages: Estimator | Transformer) -> PipelineModel:
-    vocabulary = _commonest(training.select(F.explode("tokens")), VOCABULARY_SIZE)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
-    return Pipeline(stages=[vectorizer, *stages]).fit(training)
-
-
-def _commonest(values: DataFrame, count: int) -> list[str]:
-    """The most frequent values of a single column. Ties go by value, so the choice is the same in every run."""
-    counted = values.toDF("value").groupBy("value").count()
-    return [row.value for row in counted.orderBy(F.desc("count"), "value").take(count)]
+def _fit_hashed(training: DataFrame, estimator: LinearRegression | LogisticRegression, path: str) -> dict:
+    tokens = training.select(F.explode("tokens").alias("token")).select(F.approx_count_distinct("token")).first()[0]
+    buckets = min(1 << (BUCKETS_PER_TOKEN * tokens).bit_length(), MOST_BUCKETS)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
+    model = Pipeline(stages=[hashing, estimator.setTol(TOLERANCE).setMaxIter(MOST_STEPS)]).fit(training)
+    model.save(path)
+    steps = model.stages[-1].summary.totalIterations
+    return {"buckets": buckets, "steps": steps, "converged": steps < MOST_STEPS}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.lists import distinct_items
 from vitrine.ml.learners import ridge_regression
-from vitrine.ml.metrics import ML
+from vitrine.ml.metrics import ML, report
 from vitrine.models.ingredients import product_formulas
 from vitrine.operators.frames import literal_rows
 from vitrine.operators.joins import lookup_join
@@ -25,8 +25,9 @@ from vitrine.storage.warehouse import Warehouse
 
 COMMON = Fraction(1, 100)
 MOST_FEATURES = 1 << 18
-CLUSTERING_STARTS = 3
-CLUSTERING_STEPS = 10
+# Clustering stops when no centre moves further than this. A run that reaches the step limit says so in its report.
+CLUSTERING_TOLERANCE = 0.01
+MOST_CLUSTERING_STEPS = 300
 
 
 def price_effects(cosmetics: DataFrame, min_products: int = 10, penalty: float = 0.001) -> DataFrame:
@@ -49,7 +50,8 @@ def segment_formulas(products: DataFrame, warehouse: Warehouse, segments: int =
     formulas = materialize(product_formulas(products))
     total = formulas.count()
     shares = {name: count / total for name, count in _common_ingredients(formulas, total * COMMON).items()}
-    assigned = materialize(_cluster(formulas, shares, segments).select("product_name", "segment", "ingredients"))
+    assigned, steps = _cluster(formulas, shares, segments)
+    report(warehouse, "formula_segments", steps=steps, converged=steps < MOST_CLUSTERING_STEPS)
     members = assigned.select("product_name", "segment", F.explode_outer("ingredients").alias("ingredient"))
 
     market = literal_rows(products.sparkSession, shares.items(), "ingredient string, market_share double")
@@ -77,23 +79,32 @@ def _with_features(formulas: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
     return CountVectorizerModel.from_vocabulary(list(vocabulary), "ingredients", "features").transform(formulas)
 
 
-def _cluster(formulas: DataFrame, shares: dict[str, float], segments: int) -> DataFrame:
-    """Add `segment` by k-means, starting afresh if a segment comes out empty.
+def _cluster(formulas: DataFrame, shares: dict[str, float], segments: int) -> tuple[DataFrame, int]:
+    """Add `segment` by k-means, and also return the number of steps taken.
 
     Rarer ingredients weigh more and vectors have unit length. Otherwise a few very long lists take a segment each.
     """
     if not shares:
-        return formulas.withColumn("segment", F.lit(0))
+        return formulas.withColumn("segment", F.lit(0)), 0
     weights = [math.log1p(1 / share) for share in shares.values()]
     vectors = _with_features(formulas, shares)
     vectors = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted").transform(vectors)
     vectors = Normalizer(inputCol="weighted", outputCol="unit").transform(vectors)
-    k_means = KMeans(k=segments, maxIter=CLUSTERING_STEPS, featuresCol="unit", predictionCol="segment")
-    for seed in range(CLUSTERING_STARTS):
-        model = k_means.setSeed(seed).fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(vectors)
+    k_means = KMeans(k=segments, featuresCol="unit", predictionCol="segment", seed=0)
+    model = k_means.setTol(CLUSTERING_TOLERANCE).setMaxIter(MOST_CLUSTERING_STEPS).fit(vectors)
+    vector = F.xxhash64("features").alias("vector")
+    assigned = materialize(model.transform(vectors).select("product_name", "ingredients", "segment", vector))
+    return fill_empty_segments(assigned, segments), model.summary.numIter
+
+
+def fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
+    """Move a `vector` into each unused `segment`, as long as another segment can spare one."""
+    anchors = dict(assigned.groupBy("segment").agg(F.min("vector")).collect())
+    if not (empty := sorted(set(range(segments)) - anchors.keys())):
+        return assigned
+    spare = assigned.select("vector").where(~F.col("vector").isin(list(anchors.values()))).distinct()
+    moves = (F.when(F.col("vector") == row.vector, to) for row, to in zip(spare.sort("vector").take(len(empty)), empty))
+    return assigned.withColumn("segment", F.coalesce(*moves, "segment"))
 
 
 def _distances(members: DataFrame, means: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How well `prediction` matches `target`, beside a baseline."""
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
@@ -48,6 +48,6 @@ def reports(warehouse: Warehouse, name: str) -> Journal:
     return Journal(warehouse.root / ML / "reports" / name)
 
 
-def report(warehouse: Warehouse, name: str, quality: Quality, model_path: str | None = None) -> None:
-    log.info("%s: %s", name, quality)
-    reports(warehouse, name).add({**asdict(quality), "model_path": model_path})
+def report(warehouse: Warehouse, name: str, **facts: object) -> None:
+    log.log(logging.INFO if facts.get("converged", True) else logging.WARNING, "%s: %s", name, facts)
+    reports(warehouse, name).add(facts)

@@ -1,8 +1,8 @@
 """The life cycle that the formula models share: split, fit, store, reload, score and report."""
 
 import uuid
+from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +22,19 @@ def learn_and_score(name: str, learner: Learner, examples: DataFrame, warehouse:
 
     Scoring uses the model as reloaded from the warehouse. Its path is in the quality report under `name`.
     """
-    # Every row gets the empty token, so that there is a vocabulary even if no list has an item.
+    # Every row gets the empty token, so that even a list without items has one.
     named = examples.where("product_name IS NOT NULL")
     examples = materialize(named.withColumn("tokens", F.array_append("tokens", "")))
     trains = F.isnotnull("target") & ~held_out()
     training, others = examples.where(trains), examples.where(~trains)
-    path = None
+    path, facts = None, {}
     if rows := training.count():
         path = (warehouse.root / ML / "models" / name / uuid.uuid4().hex).path
-        learner.fit(training, rows).save(path)
-        scored, outputs = PipelineModel.load(path).transform(others), learner.outputs()
+        facts = learner.fit(training, rows, path)
+        scored = learner.score(others, path)
     else:
-        scored, outputs = others, learner.uninformed()
-    kept = others.drop("tokens").columns
-    stored = warehouse.table(ML, name).replace(scored.withColumns(outputs).select(*kept, *outputs))
-    report(warehouse, name, learner.quality(training, stored.where("target IS NOT NULL")), path)
+        scored = others.withColumns(learner.uninformed())
+    stored = warehouse.table(ML, name).replace(scored.select(*others.drop("tokens").columns, *learner.uninformed()))
+    quality = learner.quality(training, stored.where("target IS NOT NULL"))
+    report(warehouse, name, **asdict(quality), model_path=path, **facts)
     return stored
