@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from tests.support import crash_before_commit, landing_records, rows_of
 from vitrine.ingest.catalog import ANNEXES, INVENTORY, RISK_TABLE, SALES, VALIDATED_FEEDS
+from vitrine.ingest.drift import column_drift
+from vitrine.ingest.files import read_landing
 from vitrine.ingest.loader import LOG_TABLE, RAW, ingest, ingest_summaries, read_raw
 from vitrine.ingest.lookups import read_lookup
 from vitrine.ingest.monitoring import freshness, summarize_runs
@@ -45,6 +47,51 @@ def test_unreadable_numbers_and_dropped_records_are_logged_per_file(spark, wareh
     ]
 
 
+def test_real_files_are_loaded_whole_or_logged_with_a_reason(spark, warehouse, tmp_path):
+    register = ["Ref. No,Description", "0,x", '1,"never closed', *(f"{number},x" for number in range(1_000))]
+    files = {
+        "ingredient_inventory/open.csv": "\n".join(register).encode(),
+        "sales_data/UP.CSV": b'Country,Product\rUK,5" jar\rFR,"a ""b"""\r',
+        "sales_data/latin.csv": "Product\nCrème\n".encode("latin-1"),
+        "sales_data/semicolons.csv": b"Country;Product\nUK;Gel\n",
+        "annex_ii/latin.csv": "Entry No.;INCI name\n1;Crème, thick\n".encode("latin-1"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    feeds = [INVENTORY, SALES, ANNEXES[0]]
+    run = ingest(read_landing(spark, str(tmp_path), feeds), warehouse, feeds, with_risk_table=False)
+    assert log_of(run.attempts, "rows_loaded", "dropped_records", "text_bytes", "error_message") == [
+        ("UP.CSV", "SUCCESS", 2, 0, 15, None),
+        ("latin.csv", "SKIPPED", 0, 0, 0, "not valid utf-8"),
+        ("latin.csv", "SUCCESS", 1, 0, 14, None),
+        ("open.csv", "SUCCESS", 1_001, 1, 3_892, None),
+        ("semicolons.csv", "SKIPPED", 0, 0, 0, "no declared column among: country_product"),
+    ]
+    assert rows_of(run.rows(SALES).select("product")) == [('5" jar',), ('a "b"',)]
+    assert run.rows(ANNEXES[0]).first().inci_name == "Crème, thick"
+
+
+def test_undeclared_columns_are_kept_and_logged(spark, warehouse):
+    files = {
+        ("sales_data", "a.csv"): ["Amount ($),Source File,?,Table Version", "0, x ,NA,v", "-0.0,y,,v"],
+        ("sales_data", "b.csv"): ["Country,Product,Date,Sales Person,Boxes Shipped", "UK"],
+    }
+    run = ingest(landing_records(spark, files), warehouse, [SALES], with_risk_table=False)
+    assert rows_of(run.rows(SALES).select("source_file")) == [(None,), (" x ",), ("y",)]
+    assert rows_of(run.attempts.selectExpr("unknown_columns", "size(absent_columns)")) == [
+        ([], 1),
+        (["source_file", "", "table_version"], 5),
+    ]
+    delivered = column_drift(run, [SALES]).where("source_file = 'a.csv' AND drift <> 'absent'")
+    assert rows_of(delivered.drop("table_name", "source_file")) == [
+        ("", "unknown", 0, 0),
+        ("amount", "none", 2, 1),
+        ("source_file", "unknown", 2, 2),
+        ("table_version", "unknown", 2, 1),
+    ]
+
+
 def test_a_feed_with_nothing_to_load_keeps_its_old_table(spark, warehouse):
     first = {("annex_ii", "old.csv"): ["Entry No.", "1"], ("annex_iii", "old.csv"): ["Entry No.", "2"]}
     ingest(landing_records(spark, first), warehouse, ANNEXES[:2], with_risk_table=False)

@@ -2,15 +2,22 @@
 
 import gzip
 import random
+import sys
 import zipfile
 from collections import defaultdict
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 
+from tests.csv_by_hand import read_csv
+from vitrine.sources import workbooks
+from vitrine.sources.csv_chunks import Dialect
 from vitrine.sources.landing import read_landing_folder
 from vitrine.sources.workbooks import read_workbook_folder
 
+FEED = {"feed": Dialect(), "absent": Dialect()}
+
 
 def records_by_file(records: DataFrame) -> dict[str, list[str]]:
     files = defaultdict(list)
@@ -36,7 +43,22 @@ def test_records_with_line_breaks_survive_splitting_into_blocks(spark, tmp_path,
 
     records = [f"{field()},{field()},{field()}" for _ in range(400)] + ['long,"' + "line\n" * 300 + '"', "last"]
     root = land(tmp_path, {"unix.csv": "\n".join(records).encode(), "dos.csv": "\r\n".join([*records, ""]).encode()})
-    assert records_by_file(read_landing_folder(spark, root, ["feed"])) == {"unix.csv": records, "dos.csv": records}
+    assert records_by_file(read_landing_folder(spark, root, FEED)) == {"unix.csv": records, "dos.csv": records}
+
+
+@pytest.mark.parametrize("dialect", [Dialect(), Dialect("latin-1", ";")], ids=["commas", "semicolons"])
+def test_random_bytes_read_as_they_do_one_character_at_a_time(spark, tmp_path, configure, dialect):
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rng = random.Random(6)
+    texts = {
+        f"{quotes}.csv": "".join(rng.choices(['"', ",", ";", "é", "\n", "\r"], [quotes, 4, 4, 2, 6, 2], k=2_000))
+        for quotes in (0.1, 0.5, 2, 8)
+    }
+    root = land(tmp_path, {name: text.encode(dialect.encoding) for name, text in texts.items()})
+    found = records_by_file(read_landing_folder(spark, root, {"feed": dialect}))
+    for name, text in texts.items():
+        assert [fields for record in found[name] for fields in read_csv(record)] == read_csv(text, dialect.separator)
 
 
 def test_odd_files(spark, tmp_path):
@@ -45,14 +67,18 @@ def test_odd_files(spark, tmp_path):
         "marked.csv": '\ufeff"a\nb",c\n1,2\n'.encode(),
         "cut.csv": b'name\n"fine\nhere"\n"never\nclosed\nat all\n',
         "packed.csv.gz": gzip.compress(b"name\nx\n"),
+        "UP.CSV": b'name\rx\r"y\rz"\r',
+        "latin.csv": "name\nCrème\n".encode("latin-1"),
         "empty.csv": b"",
         "notes.txt": b"not a delivery",
         "upload.csv.part": b"not complete yet",
     }
-    assert records_by_file(read_landing_folder(spark, land(tmp_path, files), ["feed", "absent"])) == {
-        "a b+é%.csv": ["name", '5" jar', '"two\nlines"'],
+    assert records_by_file(read_landing_folder(spark, land(tmp_path, files), FEED)) == {
+        "a b+é%.csv": ["name", '"5"" jar"', '"two\nlines"'],
         "marked.csv": ['"a\nb",c', "1,2"],
-        "cut.csv": ["name", '"fine\nhere"', '"never'],
+        "cut.csv": ["name", '"fine\nhere"', '"never', "closed", "at all"],
+        "UP.CSV": ["name", "x", '"y\rz"'],
+        "latin.csv": [""],
         "packed.csv.gz": ["name", "x"],
         "empty.csv": [""],
     }
@@ -60,10 +86,10 @@ def test_odd_files(spark, tmp_path):
 
 def test_no_folders_or_no_files_give_no_records(spark, tmp_path):
     for read in (read_landing_folder, read_workbook_folder):
-        assert read(spark, str(tmp_path), ["absent"]).count() == 0
+        assert read(spark, str(tmp_path), FEED).count() == 0
     root = land(tmp_path, {})
     for read in (read_landing_folder, read_workbook_folder):
-        assert read(spark, root, ["feed"]).count() == 0
+        assert read(spark, root, FEED).count() == 0
 
 
 def test_workbooks(spark, tmp_path):
@@ -86,3 +112,9 @@ def test_workbooks(spark, tmp_path):
         "annex.xlsx": ['"Name",,"x\ry"', "", '"a, ""é""","1200","0.00001"'],
         "damaged.xlsx": ['"unreadable workbook: BadZipFile'],
     }
+
+
+def test_a_missing_package_is_not_blamed_on_the_workbook(monkeypatch):
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    with pytest.raises(ImportError):
+        list(workbooks._csv_records(b"an old workbook"))

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from vitrine.sources import tables
+from vitrine.sources.csv_chunks import Dialect
+from vitrine.sources.descriptions import Description
 
 
 @dataclass(frozen=True)
@@ -15,16 +17,40 @@ class Feed:
 
     name: str
     schema: str
+    description: Description
+    dialect: Dialect = Dialect()
     drops_bad_records: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        return [column.split()[0] for column in self.schema.split(", ")]
+
 
 ANNEX_OF_FEED = {"annex_ii": "II", "annex_iii": "III", "annex_iv": "IV", "annex_v": "V"}
+ANNEX_TITLES = {
+    "II": "prohibited substances",
+    "III": "restricted substances",
+    "IV": "permitted colorants",
+    "V": "permitted preservatives",
+}
 
-COSMETICS = Feed("cosmetics_products", tables.COSMETICS)
-SKINCARE = Feed("skincare_products", tables.SKINCARE)
-SALES = Feed("sales_data", tables.SALES)
-INVENTORY = Feed("ingredient_inventory", tables.INVENTORY, drops_bad_records=True)
-ANNEXES = tuple(Feed(name, tables.ANNEX) for name in ANNEX_OF_FEED)
+COSMETICS = Feed("cosmetics_products", tables.COSMETICS, Description("The cosmetics catalog's listings, as delivered."))
+SKINCARE = Feed(
+    "skincare_products",
+    tables.SKINCARE,
+    Description("Listings of the skincare shop, as delivered.", {"price": "List price as text, such as £12.50."}),
+)
+SALES = Feed("sales_data", tables.SALES, Description("Wholesale shipments, as delivered."))
+INVENTORY = Feed(
+    "ingredient_inventory",
+    tables.INVENTORY,
+    Description("The regulator's register of substances."),
+    drops_bad_records=True,
+)
+ANNEXES = tuple(
+    Feed(name, tables.ANNEX, Description(f"Annex {annex}: {ANNEX_TITLES[annex]}."), Dialect("latin-1", ";"))
+    for name, annex in ANNEX_OF_FEED.items()
+)
 
 VALIDATED_FEEDS = (COSMETICS, SKINCARE, SALES)
 CATALOG = (*VALIDATED_FEEDS, INVENTORY, *ANNEXES)

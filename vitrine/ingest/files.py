@@ -14,67 +14,115 @@ from vitrine.functions.text import column_name
 from vitrine.ingest.catalog import Feed
 from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join
-from vitrine.sources.csv_records import field_value, split_record, typed_values, unquote, without_byte_order_mark
+from vitrine.sources.csv_records import (
+    field_bytes,
+    field_count,
+    field_value,
+    outline,
+    split_record,
+    typed_values,
+    unquote,
+    without_byte_order_mark,
+)
 from vitrine.sources.landing import FILE, read_landing_folder
 from vitrine.sources.workbooks import read_workbook_folder
 from vitrine.storage.scratch import materialize
 
 SUCCESS, SKIPPED, FAILED = "SUCCESS", "SKIPPED", "FAILED"
 
+# The column names that a stored table cannot have.
+_RESERVED_NAMES = {"": "_unnamed", "table_version": "_table_version"}
+
 
 def read_landing(spark: SparkSession, root: str, catalog: Sequence[Feed]) -> DataFrame:
     """The records of the CSV files and workbooks that lie under `root`, in a folder per feed."""
-    feeds = [feed.name for feed in catalog]
-    return read_landing_folder(spark, root, feeds).unionByName(read_workbook_folder(spark, root, feeds))
+    workbooks = read_workbook_folder(spark, root, [feed.name for feed in catalog])
+    return read_csv_files(spark, root, catalog).unionByName(workbooks, allowMissingColumns=True)
+
+
+def read_csv_files(spark: SparkSession, root: str, catalog: Sequence[Feed]) -> DataFrame:
+    """The records of the CSV files alone, each read with its feed's encoding and separator."""
+    return read_landing_folder(spark, root, {feed.name: feed.dialect for feed in catalog})
 
 
 def inspect_files(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
-    """One row per file of the catalog's feeds, with its normalised `columns`, its `status` and its counts.
+    """One row per file of the catalog's feeds, with its normalised `columns`, their drift, its `status` and counts.
 
     A record is bad if its quoting is broken or it has more fields than the header. A file is skipped for a
     bad record or the lack of a readable header, and fails if two header fields give the same column name.
+
+    Records that were read from raw bytes have a `fault` column. Such a file is also skipped if it has a fault, or
+    if its header names no declared column, which is what a wrong encoding or separator looks like.
     """
+    from_bytes = "fault" in records.columns
+    text, outlined = F.col("text"), F.col("outlined")
     by_width = (
         _texts(records, catalog)
-        .groupBy(*FILE, F.array_size(split_record(F.col("text"))).alias("width"))
-        .agg(F.count("text").alias("records"), F.min(F.struct(F.isnull("text"), "record_no", "text")).alias("first"))
+        .withColumn("outlined", outline(text))
+        .groupBy(*FILE, field_count(outlined).alias("width"))
+        .agg(
+            F.count(text).alias("records"),
+            F.sum(field_bytes(text, outlined)).alias("bytes"),
+            F.min(F.struct(text.isNull(), "record_no", text)).alias("first"),
+            F.max("fault" if from_bytes else F.lit(None).cast("string")).alias("fault"),
+        )
     )
     files = by_width.groupBy(*FILE).agg(
         F.min("first").alias("header"),
         (F.sum("records") - 1).alias("records"),
-        F.collect_list(F.struct("width", "records")).alias("widths"),
+        F.collect_list(F.struct("width", "records", "bytes")).alias("widths"),
+        F.max("fault").alias("fault"),
+    )
+    declared = F.create_map(*(F.lit(part) for feed in catalog for part in (feed.name, feed.columns)))[F.col("feed")]
+    files = (
+        files.withColumn("titles", F.transform(split_record(F.col("header.text")), unquote))
+        .withColumns({"columns": F.transform("titles", column_name), "declared": declared})
+        .selectExpr(
+            "*",
+            "aggregate(widths, 0L, (sum, w) -> sum + if(w.width <= array_size(columns), 0, w.records)) AS bad",
+            "aggregate(widths, 0L, (sum, w) -> sum + if(w.width <= array_size(columns), w.bytes, 0)) AS bytes",
+        )
     )
-    columns = F.transform(split_record(F.col("header.text")), lambda field: column_name(unquote(field)))
-    bad = F.expr("aggregate(widths, 0L, (bad, w) -> bad + if(w.width <= array_size(columns), 0, w.records))")
-    files = files.withColumn("columns", columns).withColumn("bad", bad)
 
-    unreadable = F.isnull("columns")
+    listed = F.array_join("columns", ", ")
+    foreign = F.lit(from_bytes) & ~F.arrays_overlap("columns", "declared")
     spoiled = (F.col("bad") > 0) & _is_of([feed for feed in catalog if not feed.drops_bad_records])
-    colliding = F.size(F.array_distinct("columns")) < F.size("columns")
-    status = F.when(unreadable | spoiled, SKIPPED).when(colliding, FAILED).otherwise(SUCCESS)
-    error = (
-        F.when(unreadable, F.concat_ws(": ", F.lit("no readable header"), "header.text"))
+    skip = (
+        F.when(F.isnotnull("fault"), F.col("fault"))
+        .when(F.isnull("columns"), F.concat_ws(": ", F.lit("no readable header"), "header.text"))
+        .when(foreign, F.concat(F.lit("no declared column among: "), listed))
         .when(spoiled, F.format_string("%d record(s) with broken quoting or too many fields", "bad"))
-        .when(colliding, F.concat(F.lit("column names collide: "), F.array_join("columns", ", ")))
     )
+    colliding = F.size(F.array_distinct("columns")) < F.size("columns")
+    status = F.when(F.isnotnull("skip"), SKIPPED).when(colliding, FAILED).otherwise(SUCCESS)
     loads = F.col("status") == SUCCESS
-    return files.withColumn("status", status).select(
+    return files.withColumn("skip", skip).withColumn("status", status).select(
         *FILE,
         F.col("header.record_no").alias("header_no"),
         "columns",
+        F.array_except("columns", "declared").alias("unknown_columns"),
+        F.array_except("declared", "columns").alias("absent_columns"),
         "status",
-        error.alias("error_message"),
+        F.coalesce("skip", F.when(colliding, F.concat(F.lit("column names collide: "), listed))).alias("error_message"),
         F.when(loads, F.col("records") - F.col("bad")).otherwise(0).alias("rows_loaded"),
         F.when(loads, F.col("bad")).otherwise(0).alias("dropped_records"),
+        F.when(loads, F.col("bytes") - F.octet_length(F.array_join("titles", ""))).otherwise(0).alias("text_bytes"),
     )
 
 
-def typed_rows(records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
+def stored_name(column: str) -> str:
+    """The name under which a delivered column is stored."""
+    return _RESERVED_NAMES.get(column, column)
+
+
+def typed_rows(records: DataFrame, files: DataFrame, feed: Feed, unknown_columns: Sequence[str] = ()) -> DataFrame:
     """The feed's loading records in its declared schema, with `_source_file` and a count of `_unreadable_numbers`.
 
-    Fields go to columns by each file's own header. Unknown columns are left out and absent ones are null.
+    Fields go to columns by each file's own header, and absent ones are null. `unknown_columns` are kept as text.
     """
     schema = StructType.fromDDL(feed.schema)
+    for name in unknown_columns:
+        schema.add(name, StringType())
     places = F.transform(F.lit(schema.names), lambda name: (F.array_position("columns", name) - 1).cast("int"))
     data = _data_records(records, files.withColumn("places", places), [feed])
     if feed.drops_bad_records:
@@ -92,7 +140,7 @@ def typed_rows(records: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
         values |= {name: f"{typed}[{index}]" for index, name in enumerate(names)}
         unreadable += F.size(F.array_compact(texts)) - F.size(F.array_compact(typed))
     return rows.select(
-        *(F.expr(value).alias(name) for name, value in values.items()),
+        *(F.expr(value).alias(stored_name(name)) for name, value in values.items()),
         F.col("file_name").alias("_source_file"),
         unreadable.alias("_unreadable_numbers"),
     )
@@ -148,7 +196,7 @@ def _data_records(records: DataFrame, files: DataFrame, catalog: Sequence[Feed])
 def _texts(records: DataFrame, catalog: Sequence[Feed]) -> DataFrame:
     """The catalog's records with their `text`, which is null for an empty record."""
     text = F.nullif(without_byte_order_mark("record_text"), F.lit(""))
-    return spread(records.where(_is_of(catalog))).select(*FILE, "record_no", text.alias("text"))
+    return spread(records.where(_is_of(catalog))).withColumn("text", text).drop("record_text")
 
 
 def _is_of(feeds: Sequence[Feed]) -> Column:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 RAW = "raw"
 LOG_TABLE = "ingestion_log"
+# A feed whose files bring more undeclared columns than this fails, since those cannot be headers.
+MOST_UNKNOWN_COLUMNS = 1_000
 
 _ATTEMPT = "table_name string, source_file string, rows_loaded bigint, status string, error_message string"
 
@@ -35,17 +37,19 @@ class IngestRun:
     attempts: DataFrame
     tables: dict[str, DataFrame]
     store_errors: dict[str, str]
+    unknown_columns: dict[str, list[str]]
     status_counts: Counter
     rows_loaded: int
     files_not_loaded: int
 
     @classmethod
-    def of(cls, attempts: DataFrame, tables: dict[str, DataFrame], store_errors: dict[str, str]) -> Self:
+    def of(cls, attempts: DataFrame, tables: dict, store_errors: dict, unknown_columns: dict) -> Self:
         totals = attempts.groupBy("status").agg(F.count("*"), F.count_if("is_file"), F.sum("rows_loaded")).collect()
         return cls(
             attempts,
             tables,
             store_errors,
+            {name: columns for name, columns in unknown_columns.items() if name in tables},
             status_counts=Counter({status: entries for status, entries, _, _ in totals}),
             rows_loaded=sum(rows for _, _, _, rows in totals),
             files_not_loaded=sum(files for status, _, files, _ in totals if status != SUCCESS),
@@ -78,16 +82,22 @@ def ingest(
 ) -> IngestRun:
     """Load the catalog's feeds from landing records, going on past skipped and failed files and tables.
 
-    A feed none of whose files loads keeps its old table. A new run adds rows to the log, while a run that is
-    repeated under the same `run_id` replaces its own.
+    A raw table has its feed's declared columns and every other that a loaded file delivers; the log names each
+    file's unknown and absent ones. A feed none of whose files loads keeps its old table. A new run adds rows to the
+    log, while a run that is repeated under the same `run_id` replaces its own.
     """
     spark = warehouse.spark
     run_id = run_id or uuid.uuid4().hex
     loaded_at = datetime.now(timezone.utc)
     files = materialize(inspect_files(records, catalog))
-    loads = dict(files.groupBy("feed").agg(F.bool_or(F.col("status") == SUCCESS)).collect())
+    loads, unknown = _survey_feeds(files)
 
-    contents = {feed.name: partial(typed_rows, records, files, feed) for feed in catalog if loads.get(feed.name)}
+    def rows_of(feed: Feed) -> DataFrame:
+        if len(unknown[feed.name]) > MOST_UNKNOWN_COLUMNS:
+            raise ValueError(f"the files have over {MOST_UNKNOWN_COLUMNS} undeclared columns")
+        return typed_rows(records, files, feed, unknown[feed.name])
+
+    contents = {feed.name: partial(rows_of, feed) for feed in catalog if loads.get(feed.name)}
     fileless = [(feed.name, feed.name, 0, SKIPPED, "no files") for feed in catalog if feed.name not in loads]
     if with_risk_table:
         risks = [(*risk, RISK_SOURCE) for risk in RISKS]
@@ -99,7 +109,7 @@ def ingest(
         literal_rows(spark, fileless, _ATTEMPT).withColumn("is_file", F.lit(False)), allowMissingColumns=True
     )
     entries = _log_entries(attempts, tables, errors, run_id).withColumn("loaded_at", F.lit(loaded_at))
-    run = IngestRun.of(warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id), tables, errors)
+    run = IngestRun.of(warehouse.table(RAW, LOG_TABLE).append(entries, batch=run_id), tables, errors, unknown)
 
     seconds = (datetime.now(timezone.utc) - loaded_at).total_seconds()
     summary = {"run_id": run_id, "failed": run.failed, "attempts": dict(run.status_counts), "seconds": seconds}
@@ -114,16 +124,16 @@ def ingest_summaries(warehouse: Warehouse) -> Journal:
 
 
 def read_raw(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's current raw table, which is empty until one of its files has loaded."""
-    table = warehouse.table(RAW, feed.name)
-    return table.read() if table.exists() else _no_rows(warehouse.spark, feed)
+    """The declared columns and the lineage of a feed's raw table, which is empty until one of its files has loaded."""
+    table, declared = warehouse.table(RAW, feed.name), _no_rows(warehouse.spark, feed)
+    return table.read().select(*declared.columns) if table.exists() else declared
 
 
 def load_feeds(records: DataFrame, warehouse: Warehouse, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
-    """Ingest just these feeds, and return each one's stored rows with their `source_file`."""
+    """Ingest just these feeds, and return the declared columns of each one's stored rows, with `source_file`."""
     run = ingest(records, warehouse, feeds, with_risk_table=False).require_stored()
-    stored = {feed.name: run.rows(feed).drop("_unreadable_numbers", "_loaded_at") for feed in feeds}
-    return {name: rows.withColumnRenamed("_source_file", "source_file") for name, rows in stored.items()}
+    source_file = F.col("_source_file").alias("source_file")
+    return {feed.name: run.rows(feed).select(*feed.columns, source_file) for feed in feeds}
 
 
 def load_annexes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -140,6 +150,15 @@ def _no_rows(spark: SparkSession, feed: Feed) -> DataFrame:
     return literal_rows(spark, [], f"{feed.schema}, _source_file string, _unreadable_numbers int, _loaded_at timestamp")
 
 
+def _survey_feeds(files: DataFrame) -> tuple[dict[str, bool], dict[str, list[str]]]:
+    """Per feed that has files: whether any of them loads, and the undeclared columns of those that do."""
+    loads = F.col("status") == SUCCESS
+    names = F.slice(F.sort_array(F.collect_set("name")), 1, MOST_UNKNOWN_COLUMNS + 1)
+    listed = files.withColumn("name", F.explode_outer(F.when(loads, F.col("unknown_columns"))))
+    feeds = listed.groupBy("feed").agg(F.bool_or(loads), names).collect()
+    return {feed: any_loads for feed, any_loads, _ in feeds}, {feed: unknown for feed, _, unknown in feeds}
+
+
 def _replace_tables(
     warehouse: Warehouse, contents: dict[str, Callable[[], DataFrame]], loaded_at: datetime
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
@@ -184,6 +203,9 @@ def _log_entries(attempts: DataFrame, tables: dict[str, DataFrame], errors: dict
             F.when(lost, FAILED).otherwise(F.col("status")).alias("status"),
             F.coalesce("error_message", "store_error").alias("error_message"),
             F.zeroifnull("dropped_records").alias("dropped_records"),
+            F.when(lost, 0).otherwise(F.zeroifnull("text_bytes")).alias("text_bytes"),
             F.zeroifnull("numbers").alias("unreadable_numbers"),
+            "unknown_columns",
+            "absent_columns",
         )
     )

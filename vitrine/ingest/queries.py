@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.ingest import catalog, monitoring
+from vitrine.ingest.drift import column_drift
 from vitrine.ingest.files import infer_schemas
 from vitrine.ingest.loader import ingest, load_annexes, load_feeds
 from vitrine.plans.inputs import load
@@ -15,6 +16,12 @@ def raw_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.attempts.select("table_name", "source_file", "rows_loaded", "status", "error_message")
 
 
+def raw_all_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landing files with every delivered column, and report each file's unknown and absent ones."""
+    run = ingest(load(spark, data_dir, "landing_records"), Warehouse.scratch(spark), with_risk_table=False)
+    return column_drift(run.require_stored())
+
+
 def sales_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files, whose headers drift, and return the raw table."""
     return _load_feed(spark, data_dir, catalog.SALES)

@@ -14,6 +14,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER_FORMATS = {LongType(): r"\A-?[0-9]{1,18}\z", DoubleType(): r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"}
 
 
@@ -23,12 +24,28 @@ def without_byte_order_mark(record: Column | str) -> Column:
 
 def split_record(record: Column) -> Column:
     """The record's fields, still in their quotes; null if its quoting is broken."""
-    well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        well_formed, F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+        record.rlike(_RECORD), F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     )
 
 
+def outline(record: Column) -> Column:
+    """The record with a lone quote for each quoted field, from which it can be measured; null if it is broken."""
+    return F.when(~record.contains('"'), record).when(
+        record.rlike(_RECORD), F.regexp_replace(record, f'"{QUOTED_TEXT}"', '"')
+    )
+
+
+def field_count(outlined: Column) -> Column:
+    return _occurrences(outlined, ",") + 1
+
+
+def field_bytes(record: Column, outlined: Column) -> Column:
+    """The UTF-8 length of all fields once unquoted: each loses its outer quotes and half of its inner ones."""
+    quotes = F.shiftright(_occurrences(record, '"'), 1) + _occurrences(outlined, '"')
+    return F.octet_length(record) - _occurrences(outlined, ",") - quotes
+
+
 def unquote(field: Column) -> Column:
     inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
@@ -44,3 +61,7 @@ def typed_values(texts: Column, data_type: DataType) -> Column:
     """An array of texts as `data_type`, or null. Numbers must be plain digits: no blanks, plus signs or exponents."""
     accepted = _NUMBER_FORMATS.get(data_type, "")
     return F.transform(texts, lambda text: F.when(text.rlike(accepted), text.try_cast(data_type)))
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

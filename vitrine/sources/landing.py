@@ -1,51 +1,72 @@
 """Reading a landing folder of CSV files as one row per record.
 
-A quoted field may hold line breaks, and Spark's `multiLine` option answers that by giving each file to a
-single task. Here files are split into blocks as usual, and the lines of such records are joined afterwards.
+A quoted field may hold line breaks, and Spark's `multiLine` option answers that by giving each file to a single
+task. Here files are split as usual, and each split into chunks of whole lines. A first pass notes what each chunk
+does to open quotes, which tells every chunk the state that it starts in. The second pass cuts the chunks into
+records. Only the few records that cross a chunk's edge are shuffled.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import literal_rows, stack
-from vitrine.operators.joins import lookup_join
-from vitrine.operators.sequences import running_max, running_sum
-from vitrine.sources.csv_records import QUOTED_TEXT, without_byte_order_mark
+from vitrine.sources.csv_chunks import Chunk, Dialect
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage.folder import Folder
 from vitrine.storage.scratch import materialize
 
 FILE = ["feed", "file_name"]
-CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2}"
+RECORDS = f"{SCHEMAS['landing_records']}, fault string"
 
-# A quote opens a field only at the field's start, so a stray one spoils its own record and no other.
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+Dialects = Mapping[str, Dialect]
 
+# A chunk's number is twice its split's offset plus its offset in the split, which leaves room to number its records.
+_CHUNK = "feed string, file_name string, chunk_no long"
+_SUMMARY = f"{_CHUNK}, from_outside boolean, from_inside boolean, closes boolean, fault string"
+_CONTEXT = f"{_CHUNK}, starts_open boolean, closes_later boolean, first_seam long, last_seam long, fault string"
 
-def read_landing_folder(spark: SparkSession, root: str, feeds: Iterable[str]) -> DataFrame:
-    """The records of all `<root>/<feed>/*.csv` files, which may be compressed (`*.csv.gz`).
 
-    `record_no` rises through a file but has gaps. An empty file shows as one empty record.
+def read_landing_folder(spark: SparkSession, root: str, dialects: Dialects) -> DataFrame:
+    """The records of all `<root>/<feed>/*.csv` files, in either case and perhaps compressed (`*.csv.gz`).
+
+    Whatever a feed's dialect, its records come out as RFC 4180 text. `record_no` rises through a file but has gaps.
+    An empty file shows as one empty record, and so does one that cannot be decoded, with the reason as `fault`.
     """
-    folders = feed_folders(spark, root, feeds)
-    if not folders:
-        return literal_rows(spark, [], SCHEMAS["landing_records"])
     reader = spark.read.options(lineSep="\n", pathGlobFilter=CSV_FILES)
-    scans = {feed: reader.text(folder.path) for feed, folder in folders.items()}
-    lines = materialize(stack(_read_lines(feed, scan) for feed, scan in scans.items()))
-    blocks = materialize(_describe_blocks(lines))
-    # A block has at most one line more than it has bytes, so twice its offset leaves room for all earlier lines.
-    line_no = 2 * F.col("block") + F.col("row_id") - F.col("first_id") + 1
-    records = lookup_join(lines, blocks, [*FILE, "block"]).withColumn("line_no", line_no)
-    if not blocks.where("has_line_breaks").isEmpty():
-        records = _join_lines(records)
+    scans = {feed: reader.text(folder.path) for feed, folder in feed_folders(spark, root, dialects).items()}
+    if not scans:
+        return literal_rows(spark, [], RECORDS)
+    line = ["_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")]
+    chunks = (
+        stack(scan.select(F.lit(feed).alias("feed"), *line) for feed, scan in scans.items())
+        .mapInArrow(_gather_chunks, f"{_CHUNK}, content binary")
+        .withColumn("file_name", file_name("file_name"))
+    )
+    summaries = chunks.mapInPandas(partial(_summarize, dialects), _SUMMARY)
+    contexts = materialize(summaries.groupBy(*FILE).applyInPandas(_trace_quotes, _CONTEXT))
+
+    unusual = contexts.where("starts_open OR closes_later OR fault IS NOT NULL")
+    placed = chunks.join(unusual, [*FILE, "chunk_no"], "left").where("fault IS NULL").fillna(False).fillna(0)
+    pieces = materialize(placed.mapInArrow(partial(_cut_chunks, dialects), f"{SCHEMAS['landing_records']}, seam long"))
+    crossing = pieces.where("seam IS NOT NULL").groupBy(*FILE, "seam")
+    joined = crossing.applyInPandas(lambda parts: _join_pieces(dialects, parts), SCHEMAS["landing_records"])
+
     # A scan passes over files of no bytes, which the ingestion log should still mention.
-    empty = stack(_listed_files(feed, scan) for feed, scan in scans.items()).join(blocks, FILE, "left_anti")
-    without_line_end = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
-    filled = records.selectExpr(*FILE, "line_no", without_line_end)
-    return filled.union(empty.select(*FILE, F.lit(1), F.lit(""))).toDF(*FILE, "record_no", "record_text")
+    listed = stack(_listed_files(feed, scan) for feed, scan in scans.items())
+    verdicts = contexts.select(*FILE, "fault", F.isnull("fault").alias("was_read")).distinct()
+    unread = listed.join(verdicts, FILE, "left").where("was_read IS NOT TRUE")
+    unread = unread.selectExpr(*FILE, "1L AS record_no", "'' AS record_text", "fault")
+    others = materialize(unread.unionByName(joined, allowMissingColumns=True))
+    return pieces.where("seam IS NULL").drop("seam").unionByName(others, allowMissingColumns=True)
 
 
 def feed_folders(spark: SparkSession, root: str, feeds: Iterable[str]) -> dict[str, Folder]:
@@ -58,77 +79,75 @@ def file_name(url: str = "_metadata.file_path") -> Column:
     return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _read_lines(feed: str, scan: DataFrame) -> DataFrame:
-    text = F.col("value")
-    has_quote = text.contains('"')
-    return scan.select(
-        F.lit(feed).alias("feed"),
-        file_name(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row_id"),
-        text.alias("text"),
-        (has_quote & without_byte_order_mark(text).rlike(_ENDS_IN_QUOTES)).alias("open_from_outside"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)).alias("open_from_inside"),
-    )
-
-
 def _listed_files(feed: str, scan: DataFrame) -> DataFrame:
     urls = literal_rows(scan.sparkSession, zip(scan.inputFiles()), "url string")
     return urls.select(F.lit(feed).alias("feed"), file_name("url"))
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Each block's first row, and whether its file `has_line_breaks` inside quotes."""
-    blocks = lines.groupBy(*FILE, "block").agg(
-        F.min("row_id").alias("first_id"), F.bool_or("open_from_outside").alias("opens")
-    )
-    return blocks.withColumn("has_line_breaks", F.bool_or("opens").over(Window.partitionBy(*FILE)))
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together under its first `line_no`. Records of one line are left alone."""
-    line = [*FILE, "line_no"]
-    owners = materialize(_owners(lines.where("has_line_breaks")))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    # A quote that never closes runs to the end of the file. Its first line is enough to show that it is broken.
-    joined = (
-        lookup_join(lines, owners.where("closed OR line_no = record_no"), line)
-        .groupBy(*FILE, "record_no")
-        .agg(F.array_join(in_order, "\n").alias("text"))
+def _gather_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make a chunk of the lines that one Arrow batch has from one split."""
+    previous, number = None, 0
+    for batch in batches:
+        paths, starts = batch["file_path"].dictionary_encode().indices.to_numpy(), batch["file_block_start"].to_numpy()
+        for first, stop in pairwise([0, *np.flatnonzero(np.diff(paths) | np.diff(starts)) + 1, len(batch)]):
+            feed, path, start = split = [column[first].as_py() for column in batch.columns[:3]]
+            if split != previous:
+                previous, number = split, 2 * start + 1
+            lines = pa.ListArray.from_arrays([first, stop], batch["value"])
+            content = pc.binary_join(lines, pa.scalar(b"\n", lines.type.value_type))[0].as_py() + b"\n"
+            yield pa.record_batch({"feed": [feed], "file_name": [path], "chunk_no": [number], "content": [content]})
+            number += len(content)
+
+
+def _summarize(dialects: Dialects, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summary(feed: str, content: bytes) -> tuple:
+        try:
+            chunk = Chunk(content, dialects[feed])
+        except UnicodeDecodeError:
+            return False, False, None, f"not valid {dialects[feed].encoding}"
+        return chunk.ends_open(False), chunk.ends_open(True), chunk.closes_well(), None
+
+    for batch in batches:
+        yield pd.DataFrame([(*row[:3], *summary(row.feed, row.content)) for row in batch.itertuples(index=False)])
+
+
+def _trace_quotes(chunks: pd.DataFrame) -> pd.DataFrame:
+    """From one file's summaries, how each chunk meets its neighbours. The pieces of one record share a seam number."""
+    chunks = chunks.sort_values("chunk_no")
+    steps = zip(chunks.from_outside, chunks.from_inside)
+    states = np.array(list(accumulate(steps, lambda is_open, step: step[is_open], initial=False)))
+    closes = chunks.closes.astype("boolean")
+    stops = closes.notna().cumsum()
+    return chunks[[*FILE, "chunk_no"]].assign(
+        starts_open=states[:-1],
+        closes_later=states[1:] & closes.shift(-1).bfill().fillna(False),
+        first_seam=stops - closes.notna(),
+        last_seam=stops,
+        fault=next(iter(chunks.fault.dropna()), None),
     )
-    return lookup_join(lines.select(*line, "text"), owners, line, "left_anti").union(materialize(joined))
 
 
-def _owners(lines: DataFrame) -> DataFrame:
-    """For each line of a record that spans lines: that record's `record_no`, and whether it is ever `closed`."""
-    block, order = F.col("block"), ["line_no"]
-    spanning = materialize(_with_quote_state(lines).where("starts_open OR ends_open"))
-    started = running_max(spanning, FILE, block, order, F.when(~F.col("starts_open"), F.col("line_no")))
-    endings = spanning.groupBy(*FILE).agg(F.max_by("ends_open", "line_no").alias("cut_off"))
-    return lookup_join(started, endings, FILE).selectExpr(
-        *FILE, "line_no", "running AS record_no", "running < overall OR NOT cut_off AS closed"
-    )
-
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Whether each line `starts_open` and `ends_open`, that is, inside quotes. The text is not shuffled.
-
-    A line keeps the state, flips it, or settles it whatever it was. So a line starts in the state that was
-    last settled, flipped once for each flipping line since.
-    """
-    block, order = F.col("block"), ["line_no"]
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    flips = (from_outside & ~from_inside).cast("int")
-    narrow = lines.select(*FILE, "block", "line_no", from_outside, from_inside)
-    counted = materialize(running_sum(narrow, FILE, block, order, flips).withColumnRenamed("running", "flips"))
-    settled = F.when(
-        from_outside == from_inside, F.struct("line_no", (from_outside.cast("int") + F.col("flips")).alias("parity"))
-    )
-    starts_open = (F.coalesce("running.parity", F.lit(0)) + F.col("flips") - flips) % 2 == 1
-    return running_max(counted, FILE, block, order, settled, inclusive=False).select(
-        *FILE,
-        "block",
-        "line_no",
-        starts_open.alias("starts_open"),
-        F.when(starts_open, from_inside).otherwise(from_outside).alias("ends_open"),
-    )
+def _cut_chunks(dialects: Dialects, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        chunk = Chunk(row["content"], dialects[row["feed"]])
+        texts, began_earlier, ends_later = chunk.pieces(row["starts_open"], row["closes_later"])
+        seams = np.full(len(texts), -1)
+        if began_earlier:
+            seams[0] = row["first_seam"]
+        if ends_later:
+            seams[-1] = row["last_seam"]
+        texts = pc.replace_with_mask(texts, seams < 0, chunk.standardized(texts.filter(seams < 0)))
+        yield pa.record_batch(
+            {
+                **{name: pa.repeat(row[name], len(texts)) for name in FILE},
+                "record_no": row["chunk_no"] + np.arange(len(texts)),
+                "record_text": texts.cast(pa.string()),
+                "seam": pa.array(seams, mask=seams < 0),
+            }
+        )
+
+
+def _join_pieces(dialects: Dialects, pieces: pd.DataFrame) -> pd.DataFrame:
+    pieces = pieces.sort_values("record_no").drop(columns="seam")
+    chunk = Chunk("".join(pieces.record_text).encode(), Dialect(separator=dialects[pieces.feed.iloc[0]].separator))
+    return pieces.head(1).assign(record_text=chunk.standardized(chunk.pieces(False, False)[0]).to_pylist())

@@ -39,6 +39,7 @@ def workbook_records(workbooks: DataFrame) -> DataFrame:
     """Unpack rows of `feed`, `file_name` and binary `content` once, into stored landing records.
 
     An unreadable workbook ends in a broken record, so that the ingest skips and logs it and goes on.
+    A missing package is no fault of the file, and fails the job.
     """
     unpacked = workbooks.select("feed", "file_name", "content").mapInPandas(_to_records, SCHEMAS["landing_records"])
     return materialize(unpacked)
@@ -57,6 +58,8 @@ def _csv_records(content: bytes) -> Iterator[str]:
         for cells in _xlsx_rows(content) if content.startswith(b"PK") else _xls_rows(content):
             # Only filled cells are quoted, so stripping commas removes just the empty cells at the row's end.
             yield ",".join(cell and '"' + cell.replace('"', '""') + '"' for cell in cells).rstrip(",")
+    except ImportError:
+        raise
     except Exception as error:
         yield f'"unreadable workbook: {type(error).__name__}'
 
