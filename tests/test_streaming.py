@@ -41,7 +41,8 @@ def test_a_job_may_start_before_its_first_delivery(warehouse):
     job.catch_up()
     deliver(job, [sale()])
     job.catch_up()
-    assert job.result().count() == 1
+    warehouse.publish("live", "early_live")
+    assert job.table.read().count() == warehouse.spark.table("early_live.mart_sales").count() == 1
 
 
 def test_jobs_on_one_source_share_one_backfill(spark, warehouse):
@@ -71,7 +72,11 @@ def test_a_suppressed_arrival_still_suppresses_and_old_sales_are_forgotten(wareh
         (START + timedelta(hours=2160.001),),
     ]
     deliver(job, arrivals(2200))
-    assert job.catch_up().lastProgress.stateOperators[0].numRowsTotal <= 4
+    job.catch_up()
+    assert job.recent.read().count() == 2
+    deliver(job, arrivals(2920.001))
+    job.catch_up()
+    assert job.recent.read().count() == 1 and job.result().where("boxes_shipped = 2").count() == 3
 
 
 def test_daily_totals_and_late_sales_survive_a_crash_between_their_commits(warehouse):
@@ -98,6 +103,19 @@ def test_a_price_alert_is_raised_once_if_the_job_dies_before_storing_the_price(w
     assert rows_of(job.result().select("old_price", "new_price")) == [(Decimal("10.99"), Decimal("9.89"))]
 
 
+def test_a_batch_stores_only_its_own_prices_until_the_table_is_compacted(warehouse):
+    job = PriceAlerts(warehouse)
+    job.batches_per_compaction = 3
+    stored = []
+    for day, urls in enumerate(["abcdef", "a", "a", "b"]):
+        deliver(job, [{"product_url": url, "price": str(2**day), "loaded_at": START + timedelta(day)} for url in urls])
+        job.catch_up()
+        stored.append((job.last_prices.read().count(), len(job.last_prices.superseded())))
+    assert stored == [(6, 0), (7, 0), (6, 2), (7, 2)]
+    alerts = job.result().select("product_url", "old_price", "new_price")
+    assert rows_of(alerts) == [("a", 1, 2), ("a", 2, 4), ("b", 1, 8)]
+
+
 def test_a_prohibited_substance_is_reported_once(spark, warehouse):
     entries = [{"annex": "II", "inci_name": name} for name in ("LEAD", "Lead.", "Tar")]
     annexes = frame(spark, "ingredient_annexes", entries)

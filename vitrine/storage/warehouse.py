@@ -6,6 +6,7 @@ it was. Nothing is overwritten or deleted; one job at a time may write a table.
 """
 
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vitrine.sources.descriptions import Description
 from vitrine.storage.folder import Folder
 from vitrine.storage.journal import Journal
 from vitrine.storage.scratch import scratch_folder
@@ -68,9 +70,16 @@ class Table:
         self._commit(manifest, rows.schema, batch)
         return self._scan(rows.schema, *manifest.parts.values())
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, batch: Batch | None = None) -> None:
-        """Replace the partitions that occur in `rows` and leave the others untouched."""
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        partition_by: str,
+        batch: Batch | None = None,
+        keep: Callable[[str], bool] = lambda value: True,
+    ) -> None:
+        """Replace the partitions that occur in `rows`. The others stay untouched if `keep` accepts their value."""
         manifest = self._current()
+        manifest.parts = {name: part for name, part in manifest.parts.items() if keep(name.partition("=")[2])}
         manifest.parts.update(self._write_partitions(rows, partition_by))
         self._commit(manifest, rows.schema, batch)
 
@@ -150,12 +159,21 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.root / layer / name)
 
-    def publish(self, layer: str, database: str) -> None:
+    def publish(self, layer: str, database: str, descriptions: Mapping[str, Description] | None = None) -> None:
         """Point views in a database of Spark's catalog at a layer's current tables, for SQL and BI tools."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        home = self.root / "databases" / database
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home.path!r}")
         for name in (self.root / layer).names():
             if (table := self.table(layer, name)).exists():
-                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {table.as_sql()}")
+                description = (descriptions or {}).get(name)
+                comments = _comments(table.read().columns, description) if description else ""
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` {comments} AS {table.as_sql()}")
+
+
+def _comments(columns: Sequence[str], description: Description) -> str:
+    """The clauses of CREATE VIEW that describe the view and its columns."""
+    described = (f"`{name}` COMMENT {description.column(name)!r}" for name in columns)
+    return f"({', '.join(described)}) COMMENT {description.table!r}"
 
 
 def _select(schema: StructType, constants: dict[str, str]) -> str:

@@ -7,8 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.functions.lists import raw_ingredients
 from vitrine.functions.numbers import parse_price
 from vitrine.models.ingredients import prohibited_substances
+from vitrine.operators.joins import lookup_join
+from vitrine.storage.scratch import cached
 from vitrine.storage.warehouse import Warehouse
-from vitrine.streaming.job import LIVE, StreamJob, when_first_seen
+from vitrine.streaming.job import LIVE, StreamJob
 
 
 class ProhibitedAlerts(StreamJob):
@@ -22,25 +24,31 @@ class ProhibitedAlerts(StreamJob):
         self.annexes = annexes
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        hits = (
-            arrivals.dropna(subset=["brand", "name"])
-            .select("brand", "name", "loaded_at", F.explode(raw_ingredients("ingredients")).alias("ingredient"))
-            .join(prohibited_substances(self.annexes), "ingredient")
-        )
-        first_seen = F.min("loaded_at").alias("first_seen_at")
-        return self._append_updates(when_first_seen(hits, ["brand", "name", "ingredient"], F.lit(True), first_seen))
+        ingredient = F.explode(raw_ingredients("ingredients")).alias("ingredient")
+        listed = arrivals.dropna(subset=["brand", "name"]).select("brand", "name", "loaded_at", ingredient)
+        return listed.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, listed: DataFrame, batch: int) -> None:
+        if self.table.has_applied(batch):
+            return
+        alert = ["brand", "name", "ingredient"]
+        hits = lookup_join(listed, prohibited_substances(self.annexes), ["ingredient"])
+        hits = hits.groupBy(*alert).agg(F.min("loaded_at").alias("first_seen_at"))
+        self.table.append(hits.join(self.table.read(), alert, "left_anti") if self.table.exists() else hits, batch)
 
 
 class PriceAlerts(StreamJob):
     """Raise an alert when a shop listing's price moves by a tenth or more from its last known price.
 
-    The last prices are a table of their own, which analysts can query too. A batch is first reduced to the
-    lowest price per listing and delivery, so a listing that repeats very often burdens no single task.
+    A batch is first reduced to the lowest price per listing and delivery, so a listing that repeats very often
+    burdens no single task. It looks up only its own listings in `last_prices`, and appends only their new prices.
+    Now and then that table is rewritten without the prices that have been superseded.
     """
 
     name = "price_alerts"
     source = "skincare_products"
     change_percent = 10
+    batches_per_compaction = 100
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -53,18 +61,26 @@ class PriceAlerts(StreamJob):
     def _apply(self, prices: DataFrame, batch: int) -> None:
         if self.last_prices.has_applied(batch):
             return
-        if self.last_prices.exists():
-            prices = prices.unionByName(self.last_prices.read())
-        observed = prices.groupBy("product_url", "loaded_at").agg(F.min("price").alias("price"))
-        timeline = Window.partitionBy("product_url").orderBy("loaded_at")
-        moves = observed.select(
-            "product_url",
-            "loaded_at",
-            F.lag("loaded_at").over(timeline).alias("previous_loaded_at"),
-            F.lag("price").over(timeline).alias("old_price"),
-            F.col("price").alias("new_price"),
-        )
-        latest = observed.groupBy("product_url").agg(F.max(F.struct("loaded_at", "price")).alias("latest"))
-        # Alerts go first. After a crash in between, the old prices give the same alerts again, which replace these.
-        self.table.append(moves.where(f"abs(new_price - old_price) * 100 >= old_price * {self.change_percent}"), batch)
-        self.last_prices.replace(latest.select("product_url", "latest.*"), batch=batch)
+        with cached(prices.groupBy("product_url", "loaded_at").agg(F.min("price").alias("price"))) as observed:
+            stored = self.last_prices.read() if self.last_prices.exists() else observed.limit(0)
+            known = _latest(stored.join(observed, "product_url", "left_semi"))
+            timeline = Window.partitionBy("product_url").orderBy("loaded_at")
+            moves = observed.unionByName(known).select(
+                "product_url",
+                "loaded_at",
+                F.lag("loaded_at").over(timeline).alias("previous_loaded_at"),
+                F.lag("price").over(timeline).alias("old_price"),
+                F.col("price").alias("new_price"),
+            )
+            alerts = moves.where(f"abs(new_price - old_price) * 100 >= old_price * {self.change_percent}")
+            # Alerts go first. After a crash in between, the old prices give the same alerts again, which replace these.
+            self.table.append(alerts, batch)
+            if (batch + 1) % self.batches_per_compaction:
+                self.last_prices.append(_latest(observed), batch)
+            else:
+                self.last_prices.replace(_latest(observed.unionByName(stored)), batch=batch)
+
+
+def _latest(prices: DataFrame) -> DataFrame:
+    latest = prices.groupBy("product_url").agg(F.max(F.struct("loaded_at", "price")).alias("latest"))
+    return latest.select("product_url", "latest.*")

@@ -1,6 +1,8 @@
 """Streams of arriving sales."""
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,22 +10,19 @@ from vitrine.functions.dates import MICROS_PER_HOUR, micros_between, parse_day,
 from vitrine.incremental.merges import merge_totals
 from vitrine.models.sales import money_sum, sale_month, summed_totals, valid_sales
 from vitrine.session import run_together
-from vitrine.streaming.job import LIVE, StreamJob, when_first_seen
+from vitrine.storage.warehouse import Warehouse
+from vitrine.streaming.job import LIVE, StreamJob
 
 
 class SalesMart(StreamJob):
-    """Append every arriving sale to the mart. The file sink's log shows readers whole batches only."""
+    """Append every arriving sale to the mart. A batch that is repeated after a crash replaces itself."""
 
     name = "mart_sales"
     source = "sales_data"
-    schema = "country string, product string, date string, price double, boxes_shipped bigint, source_file string"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         mart = arrivals.selectExpr("country", "product", "date", "amount AS price", "boxes_shipped", "source_file")
-        return mart.writeStream.format("parquet").option("path", self.table.folder.path)
-
-    def result(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.schema).parquet(self.table.folder.path)
+        return mart.writeStream.foreachBatch(self.table.append)
 
 
 class DailySales(StreamJob):
@@ -69,31 +68,46 @@ class DailySales(StreamJob):
 class UniqueSales(StreamJob):
     """Pass a sale on unless it last arrived, passed on or not, within the 30 days before.
 
-    Time is cut into periods of that length. Only a sale's first arrival in a period can pass, and only its
-    last arrival in the period before can hold it back. So a window over each two periods keeps just two
-    timestamps per sale, and the watermark removes them when the window ends.
+    The arrivals of the last 30 days are a table, partitioned by load day. A batch writes only its own days and the
+    day at the horizon, and lets go of all before. Time is the load time of the rows, never the clock.
     """
 
     name = "unique_sales"
     source = "sales_data"
     quiet_hours = 720
+    sale = ("sales_person", "country", "product", "date", "amount", "boxes_shipped")
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.recent = warehouse.table(LIVE, "recent_arrivals")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        sale = ["sales_person", "country", "product", "date", "amount", "boxes_shipped"]
-        period, loaded_at = self.quiet_hours * MICROS_PER_HOUR, F.col("loaded_at")
-        windowed = arrivals.withWatermark("loaded_at", "0 seconds").withColumn(
-            "window", F.window(loaded_at, f"{2 * self.quiet_hours} hours", f"{self.quiet_hours} hours")
-        )
-        in_second = micros_between("window.start", loaded_at) >= period
-        firsts = when_first_seen(
-            windowed,
-            ["window", *sale],
-            in_second,
-            F.max(F.when(~in_second, loaded_at)).alias("before"),
-            F.min(F.when(in_second, loaded_at)).alias("loaded_at"),
+        dated = arrivals.select(*self.sale, "loaded_at", utc_day("loaded_at").alias("load_day"))
+        return dated.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, arrivals: DataFrame, batch: int) -> None:
+        if self.recent.has_applied(batch):
+            return
+        recent = self.recent.read() if self.recent.exists() else arrivals.limit(0)
+        quiet, instant = self.quiet_hours * MICROS_PER_HOUR, F.unix_micros("loaded_at")
+        gap = micros_between(F.lag("loaded_at").over(Window.partitionBy(*self.sale).orderBy("loaded_at")), "loaded_at")
+        passed = (
+            arrivals.withColumn("is_new", F.lit(True))
+            .unionByName(recent.withColumn("is_new", F.lit(False)))
+            .groupBy(*self.sale, "loaded_at")
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .withColumn("gap", gap)
+            .where(f"is_new AND (gap IS NULL OR gap > {quiet})")
         )
-        passed = firsts.where(F.isnull("before") | (micros_between("before", loaded_at) > period))
-        return self._append_updates(passed.select(*sale, "loaded_at"))
+        # Sales go first. After a crash in between, the old arrivals pass the same sales again, which replace these.
+        self.table.append(passed.select(*self.sale, "loaded_at"), batch)
+
+        first_day, latest = arrivals.select(F.min("load_day"), F.max(instant)).first()
+        if latest is not None:
+            last_expiring = date(1970, 1, 1) + timedelta(microseconds=latest - quiet)
+            touched = recent.where((F.col("load_day") >= first_day) | (F.col("load_day") == last_expiring))
+            kept = arrivals.unionByName(touched).where(instant >= latest - quiet).distinct()
+            self.recent.replace_partitions(kept, "load_day", batch, keep=lambda day: day > last_expiring.isoformat())
 
 
 class DeliveryScorecard(StreamJob):
