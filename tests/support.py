@@ -21,7 +21,9 @@ from vitrine.storage.journal import Journal
 
 
 def data_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(root) / scale)
 
 
 def utc(text: str) -> datetime:

@@ -15,7 +15,7 @@ FILES = {
         "product_name,product_type,clean_ingreds,price\nVela Mist,Mist,\"['a', 'b']\",£4\n"
     ),
     "landing/sales_data/1.csv": "Country,Product,Date,Amount ($),Boxes Shipped\nUK,aloe gel,2023-01-05,30,3\n",
-    "landing/annex_ii/1.csv": "Entry No.,INCI name\n1,LEAD\n",
+    "landing/annex_ii/1.csv": "Entry No.;INCI name\n1;LEAD\n",
     **{
         f"lookups/{name}.csv": ",".join(column.split()[0] for column in schema.split(",")) + "\n"
         for name, schema in LOOKUP_SCHEMAS.items()
@@ -41,6 +41,8 @@ def test_from_files_to_answers(spark, tmp_path: Path):
         ("Acme", "Water,Lead,Aloe"),
         ("Vela", "a,b"),
     ]
+    assert spark.table("shop_marts.mart_sales").schema["price"].metadata["comment"].startswith("Dollars")
+    assert len(list((tmp_path / "docs" / "dictionary").glob("*.json"))) == 1
     assert rows_of(spark.read.parquet(recall).select("product", "substances", "boxes")) == [("aloe gel", "lead", 3)]
     assert file_schema_inference(spark, root).where("feed = 'sales_data'").count() == 5
 

@@ -1,17 +1,16 @@
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, crash_before_commit, rows_of, run_sql
+from tests.support import assert_same_rows, crash_before_commit, rows_of
 from vitrine.ingest.catalog import VALIDATED_FEEDS
 from vitrine.ingest.loader import load_feeds
 from vitrine.plans import queries
 from vitrine.plans.build import BuildError, Project
 from vitrine.plans.graph import MODELS, derive, select
 from vitrine.plans.refresh import DailyRefresh
-from vitrine.sources.tables import SCHEMAS, parquet_sources
-from vitrine.specs import Specs
+from vitrine.sources.descriptions import UNDECLARED
+from vitrine.sources.tables import parquet_sources
 from vitrine.storage.journal import Journal
 from vitrine.storage.warehouse import MissingTableError, Warehouse
 
@@ -73,21 +72,15 @@ def test_a_refresh_survives_crashes_and_repeats_no_finished_stage(spark, small_d
         assert_same_rows(rows_of(refresh().project.read(name)), rows_of(uninterrupted))
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_a_refresh_stopped_between_the_marts_reports_what_sql_expects(spark, request, tmp_path, folder):
-    data_dir, specs = request.getfixturevalue(folder), Specs()
-    loads = {feed.name: f"{feed.name.partition('_')[0]}_files_load" for feed in VALIDATED_FEEDS}
-    for name in SCHEMAS:
-        sql = f"SELECT *, now() AS loaded_at FROM ({specs.sql(loads[name])})" if name in loads else f"FROM {name}"
-        pq.write_table(run_sql(sql, data_dir), tmp_path / f"{name}.parquet")
-    feeds = run_sql(specs.sql("ingest_and_validate"), data_dir).to_pandas().sum()
-    layers = run_sql(specs.sql("model_build_all"), str(tmp_path)).to_pandas().groupby("layer").row_count.sum()
-    tests = run_sql(specs.sql("model_test_suite"), str(tmp_path)).to_pandas()
-
-    assert queries.daily_refresh_resume(spark, data_dir).collect() == [
-        ("ingest", 1, 1, feeds.rows_loaded, feeds.files_skipped + feeds.files_failed),
-        ("validate", 1, 1, 8, feeds.checks_failed),
-        ("intermediate", 1, 1, layers["intermediate"], 0),
-        ("marts", 2, 2, layers["marts"], 0),
-        ("test", 2, 1, 15, (tests.status != "pass").sum()),
-    ]
+def test_the_dictionary_describes_every_published_column(spark, small_dir):
+    dictionary = queries.warehouse_data_dictionary(spark, small_dir)
+    entries = {(row.relation, row.column_name): row for row in dictionary.collect()}
+    sources = parquet_sources(spark, small_dir)
+    relations = {name: derive(sources, name) for name in [*MODELS, *(feed.name for feed in VALIDATED_FEEDS)]}
+    assert entries.keys() == {(name, column) for name, rows in relations.items() for column in rows.columns}
+    assert all(row.relation_description and row.column_description not in ("", UNDECLARED) for row in entries.values())
+    assert sum(row.tests for row in entries.values()) == 16 and entries["mart_unified_products", "brand"].tests == 3
+    price = entries["stg_sales_data", "price"]
+    assert price.layer == "staging"
+    assert (price.upstream, price.downstream) == ("sales_data", "int_sales_enrichment,mart_sales")
+    assert price.row_count == sources("sales_data").count() and price.column_description.startswith("Dollars")

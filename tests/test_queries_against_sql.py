@@ -20,4 +20,5 @@ def test_query_equals_its_sql_far_from_utc(spark, request, configure, name, fold
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECS])
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).count() == (5 if name == "daily_refresh_resume" else 0)
+    result = QUERIES[name](spark, empty_dir)
+    assert (result.where("row_count > 0") if name == "warehouse_data_dictionary" else result).count() == 0

@@ -11,6 +11,7 @@ from vitrine.ingest.catalog import CATALOG, VALIDATED_FEEDS
 from vitrine.ingest.files import read_landing
 from vitrine.ingest.lookups import load_lookups
 from vitrine.plans.build import Project
+from vitrine.plans.dictionary import publish_project, write_dictionary
 from vitrine.plans.graph import MODELS, select
 from vitrine.plans.inputs import warehouse_sources
 from vitrine.plans.intake import run_intake
@@ -21,7 +22,6 @@ from vitrine.session import get_session
 from vitrine.storage.warehouse import Warehouse
 
 ROWS_SHOWN = 50
-PUBLISHED_LAYERS = ("raw", "lookups", "intermediate", "marts", "quality")
 
 
 def ingest(warehouse: str, landing: str, run_date: date) -> int:
@@ -66,9 +66,9 @@ def refresh(warehouse: str, landing: str, run_date: date) -> int:
 
 
 def publish(warehouse: str, prefix: str) -> int:
-    """Show the current tables in Spark's catalog, as one database per layer."""
-    for layer in PUBLISHED_LAYERS:
-        _open(warehouse).publish(layer, prefix + layer)
+    """Show the current tables in Spark's catalog, as one database per layer, and write the data dictionary."""
+    project = _project(warehouse)
+    write_dictionary(project, publish_project(project, prefix))
     return 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from vitrine.models.intermediate import enrich_cosmetics, enrich_sales, enrich_skincare, map_labels
 from vitrine.models.marts import publish_sales, unify_products
 from vitrine.models.staging import stage_cosmetics, stage_sales, stage_skincare
+from vitrine.sources.descriptions import Description
 from vitrine.sources.tables import Sources
 
 
@@ -27,6 +28,7 @@ class Model:
     layer: Layer
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    description: Description
 
     @property
     def is_view(self) -> bool:
@@ -37,39 +39,82 @@ STAGING = Layer("staging", "view")
 INTERMEDIATE = Layer("intermediate", "table", ("silver", "transformed"))
 MARTS = Layer("marts", "table", ("gold", "BI_ready"))
 
+_SHIPMENT_PRICE = {"price": "Dollars paid for the whole shipment: the raw amount."}
+_INFERRED_BRAND = {"brand": "Brand name. For a shop listing it is inferred from the title, or 'unknown'."}
+
 MODELS = {
     model.name: model
     for model in (
-        Model("stg_cosmetics_products", STAGING, stage_cosmetics, ("cosmetics_products",)),
-        Model("stg_skincare_products", STAGING, stage_skincare, ("skincare_products",)),
-        Model("stg_sales_data", STAGING, stage_sales, ("sales_data",)),
+        Model(
+            "stg_cosmetics_products",
+            STAGING,
+            stage_cosmetics,
+            ("cosmetics_products",),
+            Description("Cosmetics listings that have a real ingredient list, with that list cleaned."),
+        ),
+        Model(
+            "stg_skincare_products",
+            STAGING,
+            stage_skincare,
+            ("skincare_products",),
+            Description("Skincare listings that have a real ingredient list, with list and price cleaned."),
+        ),
+        Model(
+            "stg_sales_data",
+            STAGING,
+            stage_sales,
+            ("sales_data",),
+            Description("Every delivered sale, valid or not, under the models' column names.", _SHIPMENT_PRICE),
+        ),
         Model(
             "int_cosmetics_enrichment",
             INTERMEDIATE,
             enrich_cosmetics,
             ("stg_cosmetics_products", "cosmetics_enrichment"),
+            Description("Staged and hand-kept cosmetics in the common product layout."),
         ),
         Model(
             "int_skincare_enrichment",
             INTERMEDIATE,
             enrich_skincare,
             ("stg_skincare_products", "skincare_enrichment", "brand_mapping"),
+            Description("Staged and hand-kept skincare; a title repeats per matching brand pattern.", _INFERRED_BRAND),
+        ),
+        Model(
+            "int_sales_enrichment",
+            INTERMEDIATE,
+            enrich_sales,
+            ("stg_sales_data", "sales_enrichment"),
+            Description("Delivered and hand-kept sales together. A sale in both appears twice.", _SHIPMENT_PRICE),
         ),
-        Model("int_sales_enrichment", INTERMEDIATE, enrich_sales, ("stg_sales_data", "sales_enrichment")),
         Model(
             "int_cosmetics_pre_mart",
             INTERMEDIATE,
             partial(map_labels, source="cosmetics"),
             ("int_cosmetics_enrichment", "label_mapping"),
+            Description("Cosmetics with their harmonised product type."),
         ),
         Model(
             "int_skincare_pre_mart",
             INTERMEDIATE,
             partial(map_labels, source="skincare"),
             ("int_skincare_enrichment", "label_mapping"),
+            Description("Skincare with its harmonised product type, a row per matching mapping.", _INFERRED_BRAND),
+        ),
+        Model(
+            "mart_unified_products",
+            MARTS,
+            unify_products,
+            ("int_cosmetics_enrichment", "int_skincare_enrichment"),
+            Description("The listings of both catalogs. Compare prices only within one source.", _INFERRED_BRAND),
+        ),
+        Model(
+            "mart_sales",
+            MARTS,
+            publish_sales,
+            ("stg_sales_data",),
+            Description("Delivered sales for the dashboard, valid or not, without the seller.", _SHIPMENT_PRICE),
         ),
-        Model("mart_unified_products", MARTS, unify_products, ("int_cosmetics_enrichment", "int_skincare_enrichment")),
-        Model("mart_sales", MARTS, publish_sales, ("stg_sales_data",)),
     )
 }
 

@@ -1,6 +1,6 @@
 """Whole runs over a folder of source tables, each into a scratch warehouse of its own."""
 
-from contextlib import suppress
+import uuid
 from datetime import date
 from functools import partial
 
@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.ingest.catalog import VALIDATED_FEEDS
+from vitrine.ingest.loader import RAW
 from vitrine.operators.frames import stack
 from vitrine.plans.build import Project
+from vitrine.plans.dictionary import publish_project, write_dictionary
 from vitrine.plans.graph import select
 from vitrine.plans.inputs import load
 from vitrine.plans.intake import run_intake
-from vitrine.plans.refresh import DailyRefresh, RefreshStopped
 from vitrine.quality.suites import DEFAULT_RUN_DATE
+from vitrine.session import run_together
 from vitrine.storage.warehouse import Warehouse
 
 SELECTIONS = ("+tag:gold", "tag:silver", "int_skincare_enrichment+")
@@ -43,12 +45,10 @@ def model_build_by_tag(spark: SparkSession, data_dir: str, selectors: tuple[str,
     return stack(reports)
 
 
-def daily_refresh_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Refresh in two attempts: the first ends once the sales mart is stored, and the second resumes from there."""
-    sources = partial(load, spark, data_dir)
-    refresh = partial(DailyRefresh, partial(sources, "landing_records"), sources, Warehouse.scratch(spark), run_date)
-    first, second = refresh(), refresh()
-    with suppress(RefreshStopped):
-        first.run(should_stop=first.project.table("mart_sales").exists)
-    second.run()
-    return second.report()
+def warehouse_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sources and models with their descriptions, and list every column with its lineage and tests."""
+    project = Project(partial(load, spark, data_dir), Warehouse.scratch(spark))
+    tables = {feed.name: project.warehouse.table(RAW, feed.name) for feed in VALIDATED_FEEDS}
+    copies = [partial(table.replace, project.read(name)) for name, table in tables.items()]
+    run_together(spark, [project.build, *copies])
+    return write_dictionary(project, publish_project(project, prefix=f"scratch_{uuid.uuid4().hex}_"))
