@@ -77,4 +77,18 @@ def test_a_limit_caps_the_ingredients_behind_it(spark):
     rows = estimate_concentrations(products, annexes, decay=1).orderBy("position").collect()
     assert [row.estimated_percent for row in rows] == pytest.approx([98.3 * 2 / 3, 98.3 / 3, 0.5, 0.2, 1])
     assert [row.ingredient for row in rows if row.token_claim] == ["aloe"]
-    assert [row.ingredient for row in rows if row.likely_breach] == ["keeper", "aloe", "lead"]
+    assert [row.ingredient for row in rows if row.prohibited] == ["lead"]
+    assert [row.limit_breach for row in rows] == [None, None, "possible", "possible", None]
+
+
+def test_list_order_alone_can_prove_or_exclude_a_breach(spark):
+    schema = "source string, brand string, product_name string, ingredients_list string"
+    rules = [("III", name, limit) for name, limit in zip("abcd", [24.0, 50.0, 33.0, 0.0])]
+    annexes = literal_rows(spark, rules, "annex string, inci_name string, max_percent double")
+    estimates = estimate_concentrations(frame(spark, schema, [{"ingredients_list": "a,b,c,d"}]), annexes)
+    assert rows_of(estimates.select("position", "min_percent", "max_percent", "limit_breach")) == [
+        (1, 25.0, 100.0, "certain"),
+        (2, 0.0, 50.0, "excluded"),
+        (3, 0.0, 100 / 3, "possible"),
+        (4, 0.0, 25.0, "certain"),
+    ]

@@ -26,8 +26,11 @@ def estimate_concentrations(products: DataFrame, annexes: DataFrame, decay: floa
     limit caps its ingredient and, down to 1%, all later ones, and what is cut off goes to the others in
     proportion. Both add up to 100. Where no lawful formula fits the order, the two are the same.
 
-    `token_claim` marks an advertised ingredient estimated below 1%. `likely_breach` marks a prohibited one, and
-    one whose position suggests more than its limit.
+    `token_claim` marks an advertised ingredient estimated below 1%.
+
+    The other columns owe nothing to the model. `prohibited` is a fact of the annexes. `min_percent` and `max_percent`
+    are what the order implies: place k holds at most 100/k percent, and the first place at least an equal share.
+    By those bounds, a `limit_breach` is `certain`, `possible` or `excluded`; it is null where there is no limit.
     """
     rules = (
         by_substance(annexes)
@@ -45,11 +48,17 @@ def estimate_concentrations(products: DataFrame, annexes: DataFrame, decay: floa
         .withColumn("weight", F.pow("position", -decay))
     )
     estimated = _fill_to_hundred(_with_ceilings(lookup_join(listed, rules, ["ingredient"], "left")))
-    return estimated.withColumn("advertised", is_advertised(F.lower("product_name"))).selectExpr(
+    length = F.count("*").over(Window.partitionBy("formula_key"))
+    return estimated.withColumns({"advertised": is_advertised(F.lower("product_name")), "length": length}).selectExpr(
         *PRODUCT,
         "formula_key", "ingredient", "position", "order_percent", "limit_percent", "estimated_percent", "advertised",
         f"advertised AND estimated_percent < {FREE_ORDER_PERCENT} AS token_claim",
-        "coalesce(prohibited OR order_percent > limit_percent, false) AS likely_breach",
+        "coalesce(prohibited, false) AS prohibited",
+        f"if(position = 1 AND 100 / length > {FREE_ORDER_PERCENT}, 100 / length, 0) AS min_percent",
+        f"greatest(100 / position, {FREE_ORDER_PERCENT}) AS max_percent",
+        """CASE WHEN limit_percent = 0 OR limit_percent < min_percent THEN 'certain'
+                WHEN limit_percent < max_percent THEN 'possible'
+                WHEN limit_percent >= max_percent THEN 'excluded' END AS limit_breach""",
     )
 
 

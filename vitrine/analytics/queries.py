@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.analytics import claims, concentration, pricing, regulation, sales, sketches, skin
+from vitrine.analytics import claims, concentration, launches, pricing, regulation, sales, sketches, skin
+from vitrine.incremental.history import reformulations
 from vitrine.operators.frames import stack
 from vitrine.plans.inputs import load, load_named_lists, load_products, load_sales
 from vitrine.storage.warehouse import Warehouse
@@ -145,3 +146,23 @@ def approx_box_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogs = (load(spark, data_dir, model) for model in ("int_cosmetics_pre_mart", "int_skincare_pre_mart"))
     return stack(rows.select("source", "brand", "label_mapped", "price") for rows in catalogs)
+
+
+def ingredient_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which ingredients gain or lose share among newly listed products from half-year to half-year."""
+    return launches.ingredient_trends(*_catalogs(spark, data_dir))
+
+
+def launch_cohort_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's newly listed products through the months after their launch."""
+    return launches.cohort_sales(*_catalogs(spark, data_dir), load_sales(spark, data_dir))
+
+
+def reformulation_sales_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how a product sold after its formula changed, against the rest of the market."""
+    changes = reformulations(load(spark, data_dir, "cosmetics_products"))
+    return launches.reformulation_impact(changes, load_sales(spark, data_dir))
+
+
+def _catalogs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "cosmetics_products"), load(spark, data_dir, "skincare_products")

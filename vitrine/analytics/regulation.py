@@ -14,6 +14,7 @@ from vitrine.models.sales import sales_totals, summed_totals
 from vitrine.operators.joins import lookup_join
 
 PRODUCT = ("source", "brand", "product_name")
+UNLINKED = "unlinked"
 PERMITTING_ANNEX = {"colorant": "IV", "preservative": "V"}
 
 
@@ -38,7 +39,10 @@ def risk_flags(products: DataFrame) -> DataFrame:
 
 
 def revenue_at_risk(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales of catalog products per country and worst risk level; the level is null for products without a term."""
+    """All sales per country and worst risk level, with each level's share of the country's revenue.
+
+    The level is null for products without a risk term, and `UNLINKED` for those that no catalog names.
+    """
     text = F.lower("ingredients_list")
     levels = (F.when(text.contains(risk.term), RISK_LEVELS.index(risk.level)) for risk in RISKS)
     worst = products.groupBy(link_name("product_name").alias("product")).agg(
@@ -46,7 +50,9 @@ def revenue_at_risk(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     sold = sales.groupBy(link_name("product").alias("product"), "country").agg(*sales_totals())
     in_country = F.sum("revenue").over(Window.partitionBy("country"))
-    totals = sold.join(worst, "product").groupBy("country", "highest_risk").agg(*summed_totals())
+    level = F.when(F.col("linked"), F.col("highest_risk")).otherwise(UNLINKED).alias("highest_risk")
+    linked = sold.join(worst.withColumn("linked", F.lit(True)), "product", "left")
+    totals = linked.groupBy("country", level).agg(*summed_totals())
     return totals.withColumn("revenue_share", F.try_divide(F.col("revenue").cast("double"), in_country))
 
 

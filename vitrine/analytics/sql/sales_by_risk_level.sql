@@ -5,8 +5,8 @@ WITH worst AS (
     FROM product_risk_flags
     GROUP BY name
 )
-SELECT country, highest_risk, count(*) AS sale_count, sum(boxes_shipped)::BIGINT AS boxes,
-       sum(amount)::DECIMAL(24, 2) AS revenue,
+SELECT country, if(name IS NULL, 'unlinked', highest_risk) AS highest_risk, count(*) AS sale_count,
+       sum(boxes_shipped)::BIGINT AS boxes, sum(amount)::DECIMAL(24, 2) AS revenue,
        revenue::DOUBLE / nullif(sum(revenue) OVER (PARTITION BY country), 0) AS revenue_share
-FROM valid_sales JOIN worst ON name = lower(trim(product, E' \t\n\x0b\f\r'))
-GROUP BY country, highest_risk
+FROM valid_sales LEFT JOIN worst ON name = lower(trim(product, E' \t\n\x0b\f\r'))
+GROUP BY 1, 2
