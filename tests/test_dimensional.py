@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 
 from tests.support import frame, rows_of, sale
+from tests.test_analytics import products_of, sales_of
 from vitrine.dimensional.integrity import IntegrityError, check_keys
+from vitrine.dimensional.links import build_linked_star, revenue_by_ingredient
 from vitrine.dimensional.products import store_product_dimension
 from vitrine.dimensional.star import build_star, read_star
 from vitrine.models.sales import valid_sales
@@ -40,3 +42,22 @@ def test_every_mart_row_is_in_the_dimension_or_in_quarantine(spark, odd_dir, war
     mart = load_products(spark, odd_dir)
     kept = sum(row.mart_rows for row in store_product_dimension(mart, warehouse).collect())
     assert 0 < warehouse.table("quarantine", "products").read().count() == mart.count() - kept
+
+
+def test_a_sale_counts_once_per_ingredient_however_many_products_it_links_to(spark, warehouse):
+    mart = products_of(
+        spark,
+        {"product_name": "Gel", "ingredients_list": "water,aloe"},
+        {"product_name": "GEL ", "brand": "Other", "ingredients_list": "Water,mint"},
+        {"product_name": "Oil", "ingredients_list": "mint,mint"},
+    )
+    sales = sales_of(spark, sale(), sale(), sale(product="oil", amount=5.0), sale(product="Mystery", amount=25.0))
+    build_linked_star(sales, mart, warehouse)
+    assert rows_of(revenue_by_ingredient(warehouse)) == [
+        (2023, None, 1, 1, 2, 25, 0.5),
+        (2023, "aloe", 1, 2, 4, 20, 0.4),
+        (2023, "mint", 2, 3, 6, 25, 0.5),
+        (2023, "water", 1, 2, 4, 20, 0.4),
+    ]
+    unclear = warehouse.table("quality", "unclear_product_links").read()
+    assert rows_of(unclear.select("product", "links")) == [("Gel", 2), ("Mystery", 0)]

@@ -13,6 +13,9 @@ from vitrine.session import run_together
 from vitrine.storage.warehouse import Warehouse
 
 PRODUCT = ["product_name", "brand"]
+BRIDGE = "bridge_product_ingredient"
+# Other tables refer to `dim_catalog_product` by this name, since `product_key` is a sold product's in the sales star.
+CATALOG_KEY = "catalog_product_key"
 
 
 def product_dimension(mart: DataFrame) -> DataFrame:
@@ -60,6 +63,12 @@ def ingredient_bridge(mart: DataFrame) -> DataFrame:
     )
 
 
+def store_ingredient_bridge(mart: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the bridge table, in which each row also has its product's key."""
+    keyed = ingredient_bridge(mart).withColumn(CATALOG_KEY, surrogate_key(*PRODUCT))
+    return warehouse.table(LAYER, BRIDGE).replace(keyed)
+
+
 def ingredient_dimension(mart: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every ingredient in use, with its reach and its most recently updated entry in the substance register."""
     reach = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.dimensional import products
+from vitrine.dimensional import links, products
 from vitrine.dimensional.star import LAYER, build_star, read_star
 from vitrine.plans.inputs import load, load_products, load_sales
 from vitrine.storage.warehouse import Warehouse
@@ -22,8 +22,8 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_ingredient_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the mart's ingredient text into a table that the dashboard can join and filter."""
-    bridge = products.ingredient_bridge(load_products(spark, data_dir))
-    return Warehouse.scratch(spark).table(LAYER, "bridge_product_ingredient").replace(bridge)
+    bridge = products.store_ingredient_bridge(load_products(spark, data_dir), Warehouse.scratch(spark))
+    return bridge.drop(products.CATALOG_KEY)
 
 
 def ingredient_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,10 @@ def ingredient_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     inventory = load(spark, data_dir, "ingredient_inventory")
     dimension = products.ingredient_dimension(load_products(spark, data_dir), inventory)
     return Warehouse.scratch(spark).table(LAYER, "dim_ingredient").replace(dimension)
+
+
+def ingredient_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the sales facts to the catalog by stored keys, and report the yearly revenue behind each ingredient."""
+    warehouse = Warehouse.scratch(spark)
+    links.build_linked_star(load_sales(spark, data_dir), load_products(spark, data_dir), warehouse)
+    return links.revenue_by_ingredient(warehouse)

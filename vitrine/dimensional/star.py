@@ -19,39 +19,48 @@ from vitrine.storage.warehouse import Warehouse
 
 LAYER = "marts"
 FACT = "fact_sales"
+# How many fact rows each key of each dimension has, so that no join needs a pass of its own to find the hot ones.
+KEY_COUNTS = "fact_sales_key_counts"
 MEASURES = ("sale_count", "boxes", "revenue")
 NATURAL_COLUMNS = {"date": "sale_date", "country": "country", "product": "product", "sales_person": "sales_person"}
 
 
 def build_star(sales: DataFrame, warehouse: Warehouse) -> None:
-    """Replace `fact_sales` and the `dim_` tables from typed sales, and check the stored keys."""
-    keys = map(_key, NATURAL_COLUMNS)
-    fact = sales.groupBy(*NATURAL_COLUMNS.values()).agg(*sales_totals()).select(*keys, *MEASURES)
-    jobs = [partial(_store_dimensions, sales, warehouse), partial(warehouse.table(LAYER, FACT).replace, fact)]
-    check_keys(*run_together(warehouse.spark, jobs))
+    """Replace `fact_sales`, partitioned by month, and the `dim_` tables in one scan of the sales; check the keys."""
+    grain = materialize(sales.groupBy(*NATURAL_COLUMNS.values()).agg(*sales_totals()))
+    month_key = F.expr("year(sale_date) * 100 + month(sale_date) AS month_key")
+    fact = grain.select(*map(_key, NATURAL_COLUMNS), *MEASURES, month_key)
+    store_fact = partial(warehouse.table(LAYER, FACT).replace, fact, partition_by="month_key")
+    check_keys(*run_together(warehouse.spark, [partial(_store_dimensions, grain, warehouse), store_fact]))
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
     """The fact rows with their natural values looked up in the dimensions."""
-    rows = warehouse.table(LAYER, FACT).read()
+    rows = warehouse.table(LAYER, FACT).read().drop("month_key")
     fact_columns = rows.columns
     for name, column in NATURAL_COLUMNS.items():
-        key = f"{name}_key"
-        rows = lookup_join(rows, warehouse.table(LAYER, f"dim_{name}").read().select(key, column), [key])
+        rows = with_dimension(rows, warehouse, name, column)
     return rows.select(*NATURAL_COLUMNS.values(), *fact_columns)
 
 
-def _store_dimensions(sales: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Find the members of all dimensions in one scan, and return the stored dimensions by key column."""
+def with_dimension(facts: DataFrame, warehouse: Warehouse, name: str, *columns: str) -> DataFrame:
+    """Add columns of one stored dimension to fact rows."""
+    key = f"{name}_key"
+    counts = warehouse.table(LAYER, KEY_COUNTS).read().where(F.col("dimension") == name).select(_key(name), "fact_rows")
+    return lookup_join(facts, warehouse.table(LAYER, f"dim_{name}").read().select(key, *columns), [key], counts=counts)
+
+
+def _store_dimensions(grain: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Find the members of all dimensions in one aggregation, and return the stored dimensions by key column."""
     naturals = NATURAL_COLUMNS.values()
-    members = materialize(
-        sales.groupingSets([[column] for column in naturals], *naturals).agg(
-            *((F.grouping(column) == 0).alias(f"is_{column}") for column in naturals)
-        )
+    dimension = F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in NATURAL_COLUMNS.items()))
+    counted = grain.groupingSets([[column] for column in naturals], *naturals).agg(
+        dimension.alias("dimension"), F.count("*").alias("fact_rows")
     )
+    members = warehouse.table(LAYER, KEY_COUNTS).replace(counted)
 
     def store(name: str, column: str) -> tuple[str, DataFrame]:
-        values = members.where(f"is_{column}").select(column)
+        values = members.where(F.col("dimension") == name).select(column)
         rows = _calendar(values) if name == "date" else values
         return f"{name}_key", warehouse.table(LAYER, f"dim_{name}").replace(rows.select(_key(name), "*"))
 
