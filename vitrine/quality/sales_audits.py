@@ -41,10 +41,11 @@ def box_price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -
         "product", "country", "sale_date", "amount", "boxes_shipped",
         (cents * F.expr("0.01")).cast(AMOUNT).alias("box_price"),
     )
-    values = priced.selectExpr("product", "box_price AS value", "1 AS frequency")
-    medians = discrete_quantile(values, ["product"], Fraction(1, 2), "usual_price")
+    values = histogram(priced, ["product"], "box_price")
+    medians = materialize(discrete_quantile(values, ["product"], Fraction(1, 2), "usual_price"))
+    usable = medians.where(F.col("n") >= min_sales).drop("n")
     price, usual = F.col("box_price"), F.col("usual_price")
-    return lookup_join(priced, medians.where(F.col("n") >= min_sales).drop("n"), ["product"]).where(
+    return lookup_join(priced, usable, ["product"], counts=medians.select("product", "n")).where(
         (price > usual * factor) | (price * factor < usual)
     )
 
@@ -52,9 +53,9 @@ def box_price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -
 def double_counted(delivered: DataFrame, by_hand: DataFrame) -> DataFrame:
     """Hand-kept sales that were also delivered, so that the enriched sales hold them twice, with both counts."""
     sale = by_hand.columns
-    added = by_hand.groupBy(*sale).agg(F.count("*").alias("hand_kept_rows"))
-    matches = lookup_join(delivered.select(*sale), added, sale, nulls_match=True)
-    return matches.groupBy(*added.columns).agg(F.count("*").alias("delivered_rows"))
+    tagged = by_hand.withColumn("by_hand", F.lit(True)).union(delivered.select(*sale, F.lit(False)))
+    counts = F.count_if("by_hand").alias("hand_kept_rows"), F.count_if(~F.col("by_hand")).alias("delivered_rows")
+    return tagged.groupBy(*sale).agg(*counts).where("hand_kept_rows > 0 AND delivered_rows > 0")
 
 
 def arrival_delays(sales: DataFrame) -> DataFrame:
