@@ -50,3 +50,16 @@ def test_many_copies_of_one_formula(spark):
     assert families == {("p00", 40, 38): 30, ("p00", 40, 39): 9, ("p00", 40, 9): 1, ("p40", 1, 0): 1}
     offered = formulas.alternatives(products).where("product_name = 'p02'").orderBy("place")
     assert [row.neighbour for row in offered.collect()] == ["p00", "p01", "p03", "p04", "p05"]
+
+
+def test_a_cloud_of_one_ingredient_variants_is_compared_as_one_formula(spark, monkeypatch):
+    compared, join = [], formulas.similar_pairs
+    monkeypatch.setattr(formulas, "similar_pairs", lambda *given: compared.append(given[0].count()) or join(*given))
+    cloud = [(f"p{number:04}", f"a,b,c,d,e,f,g,h,own{number}") for number in range(2_000)]
+    others = [("base", "a,b,c,d,e,f,g,h"), ("q1", "a,b,q1,r1,s1"), ("q2", "a,b,q2,r2,s2")]
+    products = literal_rows(spark, cloud + others, "product_name string, ingredients_list string")
+    families = Counter(row[1:] for row in formulas.families(products).collect())
+    assert families == {("base", 2_001, 2_000): 2_001, ("q1", 1, 0): 1, ("q2", 1, 0): 1}
+    offered = formulas.alternatives(products).where("product_name = 'p0001'").orderBy("place").collect()
+    assert [row[1:3] for row in offered] == [("base", 8 / 9), *((f"p000{number}", 0.8) for number in (0, 2, 3, 4))]
+    assert compared == [3, 3]

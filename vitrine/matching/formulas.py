@@ -1,7 +1,8 @@
 """Similar formulas and common ingredient combinations.
 
 A product is a name, and holds the ingredients of all its rows. Products with the same ingredients share one
-formula, and only distinct formulas are compared, so a million copies cost as much as one.
+formula, and only distinct formulas are compared, so a million copies cost as much as one. Where the answer is not
+itself a list of pairs, formulas that differ only in ingredients of their own are merged as well.
 """
 
 import math
@@ -16,7 +17,7 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.set_similarity import similar_pairs
+from vitrine.operators.set_similarity import interchangeable_sets, similar_pairs
 from vitrine.storage.scratch import materialize
 
 NEAR_COPY = Fraction(4, 5)
@@ -42,12 +43,44 @@ class _Formulas:
         numbered = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
         return cls(keyed.drop("ingredients"), numbered)
 
+    def describe_products(self, per_formula: DataFrame) -> DataFrame:
+        """Each product with the columns of the stored `per_formula`."""
+        return lookup_join(self.names, per_formula, ["formula"], counts=self.distinct.select("formula", "copies"))
+
     def with_own_pairs(self, pairs: DataFrame) -> DataFrame:
         """`pairs`, and each formula that several products share paired with itself."""
         own = F.struct(*self.distinct.drop("items").columns)
         return pairs.union(self.distinct.where("copies > 1").select(own, own, F.size("items"), F.lit(1.0)))
 
 
+@dataclass(frozen=True)
+class _Kinds:
+    """Each `formula` with its `kind` of interchangeable formulas, and each kind with one formula's `items`.
+
+    A kind also has its `copies` in all, and as `inner` the similarity of any two of its formulas, if that is enough.
+    """
+
+    members: DataFrame
+    distinct: DataFrame
+
+    @classmethod
+    def of(cls, formulas: _Formulas, threshold: Fraction) -> "_Kinds":
+        members = materialize(formulas.distinct.join(interchangeable_sets(formulas.distinct), "set_id"))
+        core, either = F.col("core"), 2 * F.col("size") - F.col("core")
+        alike = (F.count("*") > 1) & (core * threshold.denominator >= either * threshold.numerator)
+        kinds = members.groupBy("kind", "size", "core").agg(
+            F.min("set_id").alias("set_id"),
+            F.min_by("items", "set_id").alias("items"),
+            F.sum("copies").alias("copies"),
+            F.when(alike, core / either).alias("inner"),
+        )
+        return cls(members.drop("items", "set_id"), materialize(kinds))
+
+    def describe(self, rows: DataFrame, per_kind: DataFrame) -> DataFrame:
+        """Add the columns of `per_kind` to rows of formulas or of products."""
+        return lookup_join(rows, materialize(per_kind), ["kind"], counts=self.distinct.select("kind", "copies"))
+
+
 def near_copies(
     products: DataFrame, threshold: Fraction = NEAR_COPY, names_per_block: int = NAMES_PER_BLOCK
 ) -> DataFrame:
@@ -81,19 +114,24 @@ def near_copies(
 def families(products: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFrame:
     """Group products that are linked through chains of near copies. A family is named after its least product."""
     formulas = _Formulas.of(products)
-    links = materialize(similar_pairs(formulas.distinct.select("set_id", "items", "copies"), threshold))
+    kinds = _Kinds.of(formulas, threshold)
+    links = materialize(similar_pairs(kinds.distinct.select("set_id", "items", "copies"), threshold))
     components = connected_components(links.selectExpr("a.set_id AS a", "b.set_id AS b")).toDF("set_id", "component")
     linked = _both_ways(links).groupBy("a.set_id").agg(F.sum("b.copies").alias("linked"))
-    members = (
-        formulas.distinct.drop("items")
-        .join(components, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
+    per_kind = kinds.distinct.join(components, "set_id", "left").join(linked, "set_id", "left").selectExpr(
+        "kind",
+        "coalesce(component, if(inner IS NULL, NULL, set_id)) AS component",
+        "if(inner IS NULL, NULL, copies) AS alike",
+        "zeroifnull(linked) AS linked",
     )
+    # In a kind without any link, each formula is a family of its own.
+    members = kinds.describe(kinds.members, per_kind).withColumn("component", F.expr("nvl(string(component), formula)"))
+    members = materialize(members)
     named = members.groupBy("component").agg(F.min("first_name").alias("family"), F.sum("copies").alias("family_size"))
-    described = lookup_join(members.join(linked, "set_id", "left"), named, ["component"]).selectExpr(
-        "formula", "family", "family_size", "copies - 1 + zeroifnull(linked) AS direct_copies"
+    described = lookup_join(members, named, ["component"]).selectExpr(
+        "formula", "family", "family_size", "coalesce(alike, copies) - 1 + linked AS direct_copies"
     )
-    return lookup_join(formulas.names, described, ["formula"]).drop("formula")
+    return formulas.describe_products(materialize(described)).drop("formula")
 
 
 def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERNATIVE) -> DataFrame:
@@ -103,16 +141,28 @@ def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERN
     base formula, since it cannot tell common ingredients from telling ones.
     """
     formulas = _Formulas.of(products)
-    pairs = formulas.with_own_pairs(_both_ways(similar_pairs(formulas.distinct, threshold)))
-    # Ties go to the least name, so only a formula's first names can be chosen; one more makes up for oneself.
-    first_names = top_per_group(formulas.names, ["formula"], ["product_name"], top + 1)
-    offered = pairs.selectExpr("a.formula", "b.formula AS other", "similarity").join(
-        first_names.selectExpr("formula AS other", "product_name AS neighbour"), "other"
-    )
+    kinds = _Kinds.of(formulas, threshold)
+    names = materialize(formulas.describe_products(kinds.members.select("formula", "kind")))
     closest_first = [F.desc("similarity"), "neighbour"]
-    shortlists = top_per_group(offered, ["formula"], closest_first, top + 1).drop("other", "place")
-    others = lookup_join(formulas.names, shortlists, ["formula"]).where("product_name <> neighbour")
-    return top_per_group(others.select("product_name", "neighbour", "similarity"), ["product_name"], closest_first, top)
+
+    def first_names(group: str) -> DataFrame:
+        """Ties go to the least name, so only a group's first names can be chosen; one more makes up for oneself."""
+        return top_per_group(names, [group], ["product_name"], top + 1).selectExpr(group, "product_name AS neighbour")
+
+    pairs = _both_ways(similar_pairs(kinds.distinct.select("set_id", "items", "kind"), threshold))
+    pairs = pairs.selectExpr("a.kind", "b.kind AS other", "similarity")
+    pairs = pairs.union(kinds.distinct.select("kind", "kind", "inner").dropna(subset="inner"))
+    offered = pairs.join(first_names("kind").toDF("other", "neighbour"), "other")
+    shortlists = top_per_group(offered, ["kind"], closest_first, top + 1).select("kind", "neighbour", "similarity")
+    copies = formulas.describe_products(materialize(first_names("formula"))).withColumn("similarity", F.lit(1.0))
+    others = (
+        kinds.describe(names, shortlists)
+        .unionByName(copies, allowMissingColumns=True)
+        .where("product_name <> neighbour")
+        .groupBy("product_name", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return top_per_group(others, ["product_name"], closest_first, top)
 
 
 def common_combinations(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.matching import formulas, names
+from vitrine.matching import formulas, names, substitutes
 from vitrine.plans.inputs import load, load_named_lists, load_products
 
 
@@ -41,3 +41,9 @@ def cross_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link shop titles to the same product in the cosmetics catalog."""
     cosmetics, skincare = load(spark, data_dir, "cosmetics_products"), load(spark, data_dir, "skincare_products")
     return names.catalog_matches(cosmetics, skincare)
+
+
+def ingredient_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest unregulated replacements for each prohibited or restricted ingredient."""
+    inventory, annexes = load(spark, data_dir, "ingredient_inventory"), load(spark, data_dir, "ingredient_annexes")
+    return substitutes.substitutes(load_named_lists(spark, data_dir), inventory, annexes)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.lists import distinct_items, list_items, substance_name
 
-PROHIBITED_ANNEX = "II"
+PROHIBITED_ANNEX, RESTRICTED_ANNEX = "II", "III"
 
 
 def ingredient_rows(products: DataFrame, *keep: Column | str) -> DataFrame:

@@ -33,7 +33,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
         counted = extended.groupBy(*codes).agg(F.sum("copies").alias("together"))
         frequent = materialize(counted.where(F.col("together") >= min_count))
         found.append(frequent.select(F.array(*codes).alias("itemset"), "together"))
-        held = lookup_join(extended, frequent, codes, "left_semi")
+        if size < max_size:
+            held = lookup_join(extended, frequent, codes, "left_semi")
 
     return (
         lookup_join(stack(found).withColumn("code", F.explode("itemset")), items, ["code"])

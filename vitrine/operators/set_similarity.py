@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import spread
-from vitrine.operators.joins import salted_join
+from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.operators.vocabulary import encode_by_rarity
 from vitrine.storage.scratch import materialize
 
@@ -28,18 +28,29 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not Fraction(1, 32) <= threshold <= 1:
         raise ValueError(f"the threshold must be from 1/32 to 1, not {threshold}")
-    coded = materialize(encode_by_rarity(sets)[1])
-    pairs = _candidates(coded, threshold)
+    described = sets.select("set_id", F.struct(*sets.drop("items").columns).alias("about"))
+    coded = materialize(encode_by_rarity(sets)[1].join(described, "set_id"))
+    pairs = _candidates(coded.drop("about"), threshold)
     for side in "ab":
-        pairs = pairs.join(coded.toDF(f"{side}_id", f"{side}_codes"), f"{side}_id")
+        pairs = pairs.join(coded.toDF(f"{side}_id", f"{side}_codes", side), f"{side}_id")
     shared = F.size(F.array_intersect("a_codes", "b_codes"))
     both_sizes = F.size("a_codes") + F.size("b_codes")
     pairs = pairs.where(shared >= _least_shared(both_sizes, threshold))
-    pairs = pairs.select("a_id", "b_id", shared.alias("shared"), both_sizes.alias("both_sizes"))
-    described = sets.select("set_id", F.struct(*sets.drop("items").columns))
-    for side in "ab":
-        pairs = pairs.join(described.toDF(f"{side}_id", side), f"{side}_id")
-    return pairs.selectExpr("a", "b", "shared", "shared / (both_sizes - shared) AS similarity")
+    return pairs.select("a", "b", shared.alias("shared"), (shared / (both_sizes - shared)).alias("similarity"))
+
+
+def interchangeable_sets(sets: DataFrame) -> DataFrame:
+    """Per `set_id`: its `kind`, its `size`, and its `core`, the number of its items that another set holds too.
+
+    An item of one set alone adds to no overlap. So sets of one kind, which have the same size and the same other
+    items, are equally similar to every set, and any two of them share exactly their core. One can stand for all.
+    """
+    members = spread(sets).select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    shared = materialize(members.groupBy("item").count().where("count > 1"))
+    core = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.col("item"))))
+    marked = lookup_join(members, shared, ["item"], "left", counts=shared)
+    cores = marked.groupBy("set_id", "size").agg(core.alias("core"))
+    return cores.selectExpr("set_id", "sha2(to_json(struct(size, core)), 256) AS kind", "size", "size(core) AS core")
 
 
 def _candidates(coded: DataFrame, threshold: Fraction) -> DataFrame:
