@@ -114,9 +114,9 @@ def test_sectioned_windows_equal_plain_windows(spark, rng):
     arguments = (rows, ["key"], F.floor(F.col("step") / 20), ["step"])
     window, value = Window.partitionBy("key").orderBy("step"), F.col("value")
     sparse = F.when(value > 6, value)
-    for operator, aggregate in ((sequences.running_sum, F.sum), (sequences.running_max, F.max)):
-        plain = rows.select("*", aggregate(sparse).over(window), aggregate(sparse).over(Window.partitionBy("key")))
-        assert rows_of(operator(*arguments, sparse).select(*rows.columns, "running", "overall")) == rows_of(plain)
+    for given in (rows, rows.union(rows)):
+        plain = given.select("*", F.sum(sparse).over(window), F.sum(sparse).over(Window.partitionBy("key")))
+        assert rows_of(sequences.running_sum(given, *arguments[1:], sparse)) == rows_of(plain)
     plain = rows.select("*", F.collect_list(value).over(window.rowsBetween(-4, -1)))
     assert rows_of(sequences.with_preceding(*arguments, value, 4)) == rows_of(plain)
 

@@ -47,15 +47,18 @@ def with_patterns(
 def phrase_join(rows: DataFrame, phrases: DataFrame) -> DataFrame:
     """Inner join of `rows.words` to each `phrases.phrase` that it holds consecutively; both are word arrays.
 
-    `start` is the place of the phrase's first word, from 1. Rows meet phrases on that word.
+    `start` is the place of the phrase's first word, from 1. Rows meet a phrase on the word that it shares with
+    the fewest other phrases.
     """
-    openings = rows.select("*", F.posexplode_outer("words").alias("_offset", "_word"))
-    indexed = phrases.withColumn("_word", F.get("phrase", 0))
+    listed = phrases.select("phrase").distinct().select("phrase", F.posexplode("phrase").alias("_anchor", "_word"))
+    rarity = F.struct("count", -F.length("_word"), "_anchor", "_word")
+    anchors = listed.join(listed.groupBy("_word").count(), "_word").groupBy("phrase").agg(F.min(rarity).alias("rarest"))
+    indexed = phrases.join(anchors, "phrase").select(*phrases.columns, "rarest._anchor", "rarest._word")
     return (
-        lookup_join(openings, indexed, ["_word"])
-        .withColumn("start", F.col("_offset") + 1)
-        .where(F.slice("words", "start", F.size("phrase")) == F.col("phrase"))
-        .drop("_offset", "_word")
+        lookup_join(rows.select("*", F.posexplode_outer("words").alias("_offset", "_word")), indexed, ["_word"])
+        .withColumn("start", F.col("_offset") - F.col("_anchor") + 1)
+        .where("CASE WHEN start >= 1 THEN slice(words, start, size(phrase)) = phrase END")
+        .drop("_offset", "_anchor", "_word")
     )
 
 

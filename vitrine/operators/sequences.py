@@ -5,7 +5,7 @@ what earlier sections contribute comes from a second window that sees only one s
 The input is read twice, so materialize it first if it is expensive.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,15 +16,23 @@ Order = Sequence[Column | str]
 
 
 def running_sum(rows: DataFrame, groups: Sequence[str], section: Column, order: Order, value: Column) -> DataFrame:
-    """Add `running`, the sum of `value` up to this row and its ties, and `overall`, the sum in the whole group."""
-    return _running(rows, groups, section, order, value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    """Add `running`, the sum of `value` up to this row and its ties, and `overall`, the sum in the whole group.
 
-
-def running_max(
-    rows: DataFrame, groups: Sequence[str], section: Column, order: Order, value: Column, inclusive: bool = True
-) -> DataFrame:
-    """Add `running`, the greatest `value` so far, with or without this row's, and `overall`, the group's greatest."""
-    return _running(rows, groups, section, order, value, F.max, F.greatest, inclusive)
+    Ties are added up before any window, so a value that very many rows share is a single row there.
+    """
+    keys = [*groups, "_section"]
+    placed = rows.withColumns({"_section": section, "_step": F.struct(*order)})
+    steps = placed.groupBy(*keys, "_step").agg(F.sum(value).alias("_value"))
+    total, in_group = F.sum("_value"), Window.partitionBy(*groups)
+    earlier = in_group.orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = steps.groupBy(*keys).agg(total.alias("_value"))
+    carried = sections.select(*keys, total.over(earlier).alias("_carried"), total.over(in_group).alias("overall"))
+    summed = (
+        equi_join(steps, carried, keys, nulls_match=True)
+        .withColumn("_local", total.over(Window.partitionBy(*keys).orderBy("_step")))
+        .selectExpr(*keys, "_step", "coalesce(_carried + _local, _carried, _local) AS running", "overall")
+    )
+    return equi_join(placed, summed, [*keys, "_step"], nulls_match=True).drop("_section", "_step")
 
 
 def with_preceding(
@@ -48,36 +56,3 @@ def with_preceding(
         .withColumn("preceding", newest(F.concat("_carried", "_local")))
         .drop("_section", "_local", "_carried")
     )
-
-
-def _running(
-    rows: DataFrame,
-    groups: Sequence[str],
-    section: Column,
-    order: Order,
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-    inclusive: bool = True,
-) -> DataFrame:
-    keys = [*groups, "_section"]
-    sectioned = rows.withColumns({"_section": section, "_value": value}).drop("running", "overall")
-    in_group = Window.partitionBy(*groups)
-    earlier = in_group.orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sectioned.groupBy(*keys)
-        .agg(aggregate("_value").alias("_summary"))
-        .select(
-            *keys,
-            aggregate("_summary").over(earlier).alias("_carried"),
-            aggregate("_summary").over(in_group).alias("overall"),
-        )
-    )
-    in_section = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_section if inclusive else in_section.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        equi_join(sectioned, carried, keys, nulls_match=True)
-        .withColumn("_local", aggregate("_value").over(so_far))
-        .withColumn("running", combine(F.col("_carried"), F.col("_local")))
-        .drop("_section", "_value", "_carried", "_local")
-    )
