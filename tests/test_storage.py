@@ -53,6 +53,14 @@ def test_a_stream_batch_repeated_after_compaction_is_not_doubled(spark, warehous
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
+def test_a_streams_appends_are_merged_now_and_then_and_only_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("vitrine.storage.warehouse.MOST_LOOSE_BATCHES", 2)
+    table = warehouse.table("live", "alerts")
+    for batch in (0, 1, 2, 3, 4, 4):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert rows_of(table.read()) == list(zip(range(5))) and len(table.superseded()) == 6
+
+
 def test_a_journal_finds_its_latest_entry(warehouse):
     journal = Journal(warehouse.root / "journal")
     assert journal.latest() is None

@@ -19,6 +19,9 @@ from vitrine.storage.folder import Folder
 from vitrine.storage.journal import Journal
 from vitrine.storage.scratch import scratch_folder
 
+# A stream's appends are merged once there are this many, so that neither its files nor its manifest pile up.
+MOST_LOOSE_BATCHES = 200
+
 Batch = str | int
 """A batch's name, or its number in a stream. Numbers only rise, so a table remembers just the last one."""
 
@@ -88,6 +91,8 @@ class Table:
 
         Once those have been compacted with others, they stay and the repeat is left out.
         """
+        if isinstance(batch, int) and batch > 0 and batch % MOST_LOOSE_BATCHES == 0:
+            self.compact()
         manifest, part = self._current(), self._write(rows)
         if str(batch) in manifest.parts or not manifest.has_applied(batch):
             manifest.parts[str(batch)] = part
@@ -95,8 +100,13 @@ class Table:
         return self._scan(rows.schema, part)
 
     def compact(self) -> None:
-        """Rewrite the many small folders of a table that is appended to as one, in files of a good size."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the folders appended since the last compaction as one, in files of a good size."""
+        manifest = self._current()
+        if loose := [name for name in manifest.parts if name and "=" not in name]:
+            rows = self._scan(StructType.fromJson(manifest.schema), *map(manifest.parts.pop, loose))
+            merged = self._write(rows.hint("rebalance"))
+            manifest.parts[merged] = merged
+            self._commit(manifest, rows.schema, None)
 
     def declare(self, schema: StructType) -> None:
         """Record the columns without storing any rows."""
