@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. All but the last return documents, with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from vitrine.llm.jaccard_join import JaccardJoin
 from vitrine.llm.queries import pack_for_training, toxicity_model
 from vitrine.llm.tables import read_table
 from vitrine.llm.toxicity import drop_toxic
+from vitrine.session import get_session
 from vitrine.storage.scratch import materialize
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(get_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
