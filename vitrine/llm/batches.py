@@ -18,6 +18,8 @@ from vitrine.llm import ragged
 
 BATCH_BYTES = 2 << 20
 LAST_ID = 2**63 - 1
+# A screen has a 64-bit word for every two keys, but no more words than can be broadcast.
+MOST_SCREEN_WORDS = 1 << 22
 
 Columns = Mapping[str, Any]
 
@@ -33,6 +35,19 @@ def document_key() -> Column:
     return F.struct(F.coalesce(doc_id, F.lit(LAST_ID)).alias("id"), F.xxhash64(doc_id, "text").alias("hash"))
 
 
+def screen(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part `rows` without a shuffle: those whose `document` key may be in the stored `wanted`, and all the others.
+
+    It is a Bloom filter of bounded size, which spares a join the texts that cannot match.
+    """
+    n_words = min(wanted.count() // 2 + 1, MOST_SCREEN_WORDS)
+    word = F.pmod(F.shiftright("document.hash", 6), F.lit(n_words))
+    bit = F.expr("shiftleft(1L, int(document.hash & 63))")
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(words, is_set, "left_semi"), rows.join(words, is_set, "left_anti")
+
+
 def map_batches(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

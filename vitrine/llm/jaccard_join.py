@@ -15,18 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import ragged
-from vitrine.llm.batches import Columns, annotate, document_key
+from vitrine.llm.batches import Columns, annotate, document_key, screen
 from vitrine.llm.shingles import SIZE_CLASSES, Shingling
 from vitrine.llm.signature_tree import similar_sets
 from vitrine.operators.components import connected_components, merge_roots
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize, releasing_shuffles
 
+# About how much a block holds at most. The first round of `classes` needs no large blocks to do linear work.
 BLOCK_SHINGLES = 250_000
-# A set counts for this many shingles more than it has, which also bounds the number of sets in a block.
-SET_OVERHEAD = 64
-# The first round of `classes` does linear work whatever the block size, so it uses smaller blocks.
-FIRST_ROUND_SHARE = 8
+BLOCK_SETS, FIRST_ROUND_SETS = 2_000, 150
 
 
 class JaccardJoin:
@@ -59,7 +57,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different shingle sets, named by their representatives: `doc_a`, `doc_b`, `jaccard`."""
-        tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), self._block_shingles)
+        tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), BLOCK_SETS)
         links = self._join_tiles(tiles, _links, "a long, b long, jaccard double").distinct()
         names = self._sets.select("set_id", "least_id")
         for end in "ab":
@@ -81,11 +79,11 @@ class JaccardJoin:
 
         Among equal ids a hash of the text decides, and of a repeated row one stays.
         """
-        rows = self._rows_with(self._classes())
-        kept = materialize(rows.where("keeper IS NULL OR keeper = document").select("document"))
+        linked = materialize(self._rows_with(self._classes()).where("component_size > 1").select("document", "keeper"))
         whole = self._docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-        first = F.row_number().over(Window.partitionBy("document").orderBy("document")) == 1
-        return whole.join(kept, "document", "left_semi").withColumn("first", first).where("first").select("row.*")
+        doubtful, alone = screen(whole, linked)
+        kept = doubtful.join(linked.where("keeper <> document"), "document", "left_anti").dropDuplicates(["document"])
+        return alone.union(kept).select("row.*")
 
     def _distinct_sets(self) -> DataFrame:
         merged = self._rows.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
@@ -115,12 +113,13 @@ class JaccardJoin:
             .where("needed")
             .select("set_id", "group")
             .distinct()
-            .join(self._sets.select("set_id", (F.col("n_shingles") + SET_OVERHEAD).alias("weight")), "set_id")
+            .join(self._sets.select("set_id", "n_shingles"), "set_id")
         )
 
     def _member_shingles(self, keyed: DataFrame) -> DataFrame:
         wanted = materialize(self._sets.select("set_id", "document").join(self._members, "set_id", "left_semi"))
-        texts = keyed.join(wanted, "document").select("document", "set_id", "text").dropDuplicates(["document"])
+        possible, _ = screen(keyed.drop("doc_id"), wanted)
+        texts = possible.join(wanted, "document").dropDuplicates(["document"])
         return annotate(texts, partial(_shingle, self._shingling), "shingles binary", ["set_id"])
 
     def _classes(self) -> DataFrame:
@@ -129,12 +128,11 @@ class JaccardJoin:
         The first round joins each block of a group with itself and the next. In a group of more blocks, the members
         of the largest class are then settled, and the second round skips the pairs of two settled members.
         """
-        small_blocks = max(1, self._block_shingles // FIRST_ROUND_SHARE)
         with releasing_shuffles(self._docs.sparkSession):
-            tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), small_blocks, reach=1)
+            tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), FIRST_ROUND_SETS, reach=1)
             labels = connected_components(self._join_tiles(tiles, _spanning_links, "a long, b long"))
-            if not (crowded := materialize(self._settle(labels, 2 * small_blocks))).isEmpty():
-                links = self._join_tiles(self._tiles(crowded, self._block_shingles), _spanning_links, "a long, b long")
+            if not (crowded := materialize(self._settle(labels))).isEmpty():
+                links = self._join_tiles(self._tiles(crowded, BLOCK_SETS), _spanning_links, "a long, b long")
                 labels = connected_components(links.union(labels))
             sets = self._sets.drop("keys").join(labels.toDF("set_id", "component"), "set_id", "left")
             sets = materialize(sets.withColumn("component", F.coalesce("component", "set_id")))
@@ -149,28 +147,32 @@ class JaccardJoin:
             counts = classes.select("component", "n_sets")
             return materialize(lookup_join(sets.select("digest", "component"), classes, ["component"], counts=counts))
 
-    def _settle(self, labels: DataFrame, covered_weight: int) -> DataFrame:
-        """The members of the groups that are heavier than `covered_weight` and still hold several classes."""
+    def _settle(self, labels: DataFrame) -> DataFrame:
+        """The members of the groups that had over two blocks in the first round, and still hold several classes."""
         members = self._members.join(labels.toDF("set_id", "component"), "set_id", "left")
         members = members.withColumn("component", F.coalesce("component", "set_id"))
-        shares = members.groupBy("group", "component").agg(F.sum("weight").alias("share"), F.count("*").alias("n"))
+        shares = members.groupBy("group", "component").agg(F.sum("n_shingles").alias("share"), F.count("*").alias("n"))
+        n_blocks = self._n_blocks(F.sum("n"), F.sum("share"), FIRST_ROUND_SETS)
         groups = shares.groupBy("group").agg(
             F.sum("n").alias("n"),
             F.max_by("component", "share").alias("largest"),
-            ((F.sum("share") > covered_weight) & (F.count("*") > 1)).alias("unfinished"),
+            ((n_blocks > 2) & (F.count("*") > 1)).alias("unfinished"),
         )
         groups = materialize(groups.where("unfinished"))
         crowded = lookup_join(members, groups, ["group"], counts=groups.select("group", "n"))
-        return crowded.selectExpr("set_id", "group", "weight", "component = largest AS settled")
+        return crowded.selectExpr("set_id", "group", "n_shingles", "component = largest AS settled")
 
-    def _tiles(self, members: DataFrame, block_shingles: int, reach: int | None = None) -> DataFrame:
+    def _n_blocks(self, n_sets: Column, n_shingles: Column, block_sets: int) -> Column:
+        return F.ceil(F.greatest(n_sets / block_sets, n_shingles / self._block_shingles))
+
+    def _tiles(self, members: DataFrame, block_sets: int, reach: int | None = None) -> DataFrame:
         """Send each member to the tiles (`group`, `low`, `high`) of its block and each block within `reach`.
 
         Settled members fill the last blocks of a group, and two such blocks make no tile.
         """
 
         def blocks_for(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_shingles)
+            return self._n_blocks(F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles"))), block_sets)
 
         settled, n_open, n_settled, block = map(F.col, ("settled", "n_open", "n_settled", "block"))
         groups = members.groupBy("group").agg(
