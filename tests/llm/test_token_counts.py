@@ -28,7 +28,7 @@ def library_ids(file: str, texts: list[str | None]) -> list[list[int]]:
 @pytest.mark.parametrize("file", FILES)
 def test_cutting_into_pretokens_changes_no_id(file):
     rng = random.Random(8)
-    spaces = [" ", " ", " ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u180e", "\u3000", "▁", " " * 17]
+    spaces = [*"   \n\t\r\x0b\x1c\x85\xa0\u2003\u180e\u3000▁", " " * 17]
     others = ["the", "é", "数", "🧴", "'s", "'", "12", ".", "\x00", "�", "<s>", "<0x41>", "<|endoftext|>"]
     encoder = CachedEncoder(load_vocabulary(file), max_bytes=60_000)
     for _ in range(4):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine.llm import ragged
-from vitrine.llm.batches import Columns, annotate, document_key, map_batches, whole_text
+from vitrine.llm.batches import Columns, annotate, document_key, map_batches, screen, whole_text
 from vitrine.llm.wand import BlockMaxIndex
 from vitrine.llm.words import Words, hash_strings, split_terms
 from vitrine.operators.frames import stack
@@ -89,8 +89,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, search: LeakSearch =
 def decontaminate(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of `docs`, with all their columns, into which no item has leaked."""
     leaky = materialize(_leaks(docs, items, search, SHARD_WORDS).select("document").distinct())
-    whole = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return whole.join(leaky, "document", "left_anti").select("row.*")
+    doubtful, clean = screen(docs.select(document_key().alias("document"), F.struct("*").alias("row")), leaky)
+    return clean.union(doubtful.join(leaky, "document", "left_anti")).select("row.*")
 
 
 def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch, shard_words: int) -> DataFrame:
