@@ -15,7 +15,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """`doc_id`, `label` and `text` of at most `max_rows` labelled ids, chosen by a hash of the id.
 
     `labels` has `doc_id` and `label`. Labels other than 0 and 1 are ignored, as are ids that have both.
-    Only the chosen ids are broadcast, so the texts are not shuffled.
+    Of several texts with one id, the least is taken. The chosen ids are broadcast, so no other text is shuffled.
     """
     agreed = (
         labels.select("doc_id", F.col("label").cast("int"))
@@ -25,4 +25,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .where("label = highest")
     )
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", "label")
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", whole_text())
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min(whole_text()).alias("text"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,19 @@ from vitrine.llm import ragged
 from vitrine.llm.batches import Columns, annotate, map_batches
 from vitrine.llm.labels import labelled_sample
 from vitrine.llm.toxicity_grammar import INSULT, Grammar, look_up, split_clause_words, word_forms
-from vitrine.llm.words import python_strings
+from vitrine.llm.words import gram_hashes, python_strings
 from vitrine.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
-# Training chooses among so many of the most telling words and stems, and reads so many of those per document.
+# Training chooses among so many of the most telling words and stems, and reads so many uses of them per document.
 CANDIDATES = 20_000
-CANDIDATES_PER_DOCUMENT = 128
-# So many insults account for a toxic label. A new entry must add LEAST_GAIN of them, net of its uses in clean texts.
+USES_PER_DOCUMENT = 256
+# So many insults account for a toxic label.
 INSULTS_PER_LABEL = 3
-LEAST_GAIN = 4
+# An insult is taken to have this share of its uses in toxic texts. A word or stem is learned if that explains its uses
+# better than chance does, by this log-likelihood ratio.
+INSULT_PRECISION = 0.8
+LEAST_EVIDENCE = 7.0
 # The log-odds of toxicity before any label is seen: a constant, then the weights of the two `_features`.
 PRIOR_CALIBRATION = (-4.0, 2.0, 1.5)
 PRIOR_STRENGTH = 0.3
@@ -78,7 +82,7 @@ def fit_toxicity(
 
     `labels` has `doc_id` and `label`, 1 for toxic. Without any label, the result is the default model.
     """
-    sample = materialize(labelled_sample(docs, labels, max_rows).dropDuplicates(["doc_id"]))
+    sample = materialize(labelled_sample(docs, labels, max_rows))
     grammar = grammar or Grammar()
     grammar = replace(grammar, learned={**grammar.learned, **_learn_insults(sample, grammar)})
     scored = score_toxicity(sample, ToxicityModel(grammar), ["label"]).select("label", "clause_weight", "n_words")
@@ -87,18 +91,17 @@ def fit_toxicity(
 
 
 def _learn_insults(sample: DataFrame, grammar: Grammar) -> dict[str, float]:
-    """Choose few words and stems that account for the toxic labels which the known insults leave unexplained."""
+    """Screen all words and stems of the sample by their counts, then choose among the candidates by their uses."""
     counted = map_batches(sample, partial(map, _count_forms), "form string, toxic long, clean long", 8 << 20)
     totals = counted.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = totals.where("toxic >= 3 AND toxic > clean").orderBy(F.expr("clean - toxic"), F.length("form"), "form")
+    excess = 2 * F.col("toxic") - F.col("clean")
+    telling = totals.where((F.col("toxic") >= 3) & (excess > 0)).orderBy(-excess, -F.length("form"), "form")
     known = grammar.lexicon.get(INSULT, "").split()
     forms = list(dict.fromkeys([*known, *telling.limit(CANDIDATES).toArrow()["form"].to_pylist()]))
 
-    find = partial(_find_forms, {form: number for number, form in enumerate(forms)})
-    found = annotate(sample, find, "forms array<long>, uses array<long>", ["label"]).toArrow()
-    (form, offsets), (uses, _) = ragged.from_lists(found["forms"]), ragged.from_lists(found["uses"])
-    chosen = _cover(form, ragged.owners(offsets), uses, found["label"].to_numpy() == 1, len(set(known)))
-    return {forms[number]: weight for number, weight in chosen.items()}
+    find = partial(_find_uses, {form: number for number, form in enumerate(forms)})
+    found = annotate(sample, find, "forms array<long>, contexts array<long>", ["doc_id", "label"]).toArrow()
+    return {forms[number]: weight for number, weight in _choose(found.sort_by("doc_id"), len(set(known))).items()}
 
 
 def _count_forms(batch: pa.RecordBatch) -> Columns:
@@ -116,41 +119,46 @@ def _count_forms(batch: pa.RecordBatch) -> Columns:
     return {"form": forms.dictionary, "toxic": count(is_toxic), "clean": count(~is_toxic)}
 
 
-def _find_forms(numbers: Mapping[str, int], texts: pa.Array) -> Columns:
-    """The lowest-numbered candidates in each text, and how often it uses them."""
+def _find_uses(numbers: Mapping[str, int], texts: pa.Array) -> Columns:
+    """Each text's uses of its lowest-numbered candidates, with a hash of the word and its two neighbours."""
     words = split_clause_words(texts)
     owners, forms = word_forms(words.vocabulary)
     form = look_up(forms, numbers, -1)
     by_word = np.sort(owners[form >= 0] << 32 | form[form >= 0])
-    offsets = np.searchsorted(by_word, np.arange(len(words.vocabulary) + 1) << 32)
-    per_word = np.diff(offsets)[words.ids]
-    used = by_word[ragged.ranges(offsets[words.ids], per_word)] & 0xFFFFFFFF
-    pairs, uses = ragged.tally(np.repeat(ragged.owners(words.offsets), per_word) << 32 | used)
-    starts = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-    taken = np.minimum(np.diff(starts), CANDIDATES_PER_DOCUMENT)
-    at, offsets = ragged.ranges(starts[:-1], taken), ragged.offsets_of(taken)
-    return {"forms": ragged.as_lists(pairs[at] & 0xFFFFFFFF, offsets), "uses": ragged.as_lists(uses[at], offsets)}
+    word_offsets = np.searchsorted(by_word, np.arange(len(words.vocabulary) + 1) << 32)
+    form, per_place = ragged.take(by_word & 0xFFFFFFFF, word_offsets, words.ids)
+    per_text = per_place[words.offsets]
+    taken = np.minimum(np.diff(per_text), USES_PER_DOCUMENT)
+    at = np.lexsort((form, ragged.owners(per_text)))[ragged.ranges(per_text[:-1], taken)]
+    contexts, _ = gram_hashes(np.pad(words.hashes(), 1), np.array([0, len(words.ids) + 2]), 3)
+    uses = {"forms": form[at], "contexts": contexts.view(np.int64)[ragged.owners(per_place)[at]]}
+    return {name: ragged.as_lists(values, ragged.offsets_of(taken)) for name, values in uses.items()}
 
 
-def _cover(form: np.ndarray, text: np.ndarray, uses: np.ndarray, toxic: np.ndarray, n_known: int) -> dict[int, float]:
-    """Greedy set cover. It passes over the ordinary words of a much-copied toxic text, since insults explain it better.
+def _choose(found: pa.Table, n_known: int) -> dict[int, float]:
+    """Greedily take the form with the most evidence in the uses that no earlier one matches, and give its precision.
 
-    A chosen form weighs the smoothed share of its uses that are in toxic texts.
+    A context counts once, and a text at most `INSULTS_PER_LABEL` times, so neither copies nor one text's topic make
+    an ordinary word look abusive. Uses in a text whose label is already accounted for count half.
     """
-    uses = np.minimum(uses, INSULTS_PER_LABEL)
-    in_toxic, in_clean = (np.bincount(form, uses * chosen[text], 1) for chosen in (toxic, ~toxic))
-    explained = np.bincount(text, uses * (form < n_known), len(toxic))
-    unexplained = np.maximum(INSULTS_PER_LABEL * toxic - explained, 0)
-    chosen: dict[int, float] = {}
-    remaining = form >= n_known
+    (form, offsets), (context, _) = ragged.from_lists(found["forms"]), ragged.from_lists(found["contexts"])
+    labels, text = found["label"].to_numpy(), ragged.owners(offsets)
+    uses = pd.DataFrame({"form": form, "context": context, "text": text, "toxic": labels[text] == 1})
+    uses = uses.drop_duplicates(["form", "context", "toxic"])
+    uses = uses.assign(share=(INSULTS_PER_LABEL / uses.groupby(["form", "text"]).form.transform("size")).clip(upper=1))
+    by_chance = min((labels.sum() + 1) / (len(labels) + 2), INSULT_PRECISION)
+    in_favour, against = math.log(INSULT_PRECISION / by_chance), math.log((1 - INSULT_PRECISION) / (1 - by_chance))
+
+    chosen, matched, n_insults = {}, uses[uses.form < n_known], np.zeros(len(labels))
     while True:
-        form, text, uses = (column[remaining & (unexplained[text] > 0)] for column in (form, text, uses))
-        gains = np.bincount(form, np.minimum(uses, unexplained[text]), len(in_clean)) - in_clean
-        if gains[best := int(gains.argmax())] < LEAST_GAIN:
+        n_insults += np.bincount(matched.text, minlength=len(labels))
+        uses = uses[~uses.context.isin(matched.context)]
+        if_toxic = np.where(n_insults[uses.text] < INSULTS_PER_LABEL, in_favour, in_favour / 2)
+        evidence = np.bincount(uses.form, uses.share * np.where(uses.toxic, if_toxic, against), 1)
+        if evidence.max() < LEAST_EVIDENCE:
             return chosen
-        chosen[best] = float(in_toxic[best] / (in_toxic[best] + in_clean[best] + 1))
-        remaining = form != best
-        unexplained[text[~remaining]] -= uses[~remaining]
+        matched = uses[uses.form == evidence.argmax()]
+        chosen[int(evidence.argmax())] = float(matched.toxic.sum() / (len(matched) + 1))
 
 
 def _features(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
