@@ -36,14 +36,11 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(spark):
         assert row.doc_id % 2 or row.key_passage == row.doc_id % 30 and row.key_attention > 0.3
 
 
-def test_odd_rows_all_get_a_score_and_training_keeps_to_its_bound(spark, monkeypatch):
-    trained_on, train = [], attention.train
-    monkeypatch.setattr(attention, "train", lambda *bags: trained_on.append(len(bags[0])) or train(*bags))
+def test_odd_rows_all_get_a_score_and_training_keeps_to_its_bound(spark):
     labels = literal_rows(spark, [(1, 0), (2, 0), (4, 1), (5, 1), (8, 0), (2**62, 1), (None, 1)], LABELS)
     model = fit_quality(corpus(spark, ODD_ROWS), labels, max_passages=500)
-    monkeypatch.undo()
     scored = score_quality(corpus(spark, ODD_ROWS), model).toPandas()
-    assert trained_on == [473] and len(scored) == len(ODD_ROWS) and scored.score.between(0, 1).all()
+    assert model.training_passages == 473 and len(scored) == len(ODD_ROWS) and scored.score.between(0, 1).all()
     assert scored.n_passages.max() == 625 and np.ptp(scored.score[scored.doc_id.isin([1, 2, 3])]) < 1e-12
 
 

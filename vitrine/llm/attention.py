@@ -91,7 +91,7 @@ def train(rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, tolerance:
     weights = initial_weights(rows.shape[1], random)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     sizes, step, losses = np.diff(offsets), 0, [np.inf]
-    while len(labels) and (len(losses) < 3 or losses[-1] < losses[-2] - tolerance):
+    while len(losses) < 3 or losses[-1] < losses[-2] - tolerance:
         losses.append(0.0)
         for bags in random.integers(len(labels), size=(STEPS_PER_ROUND, BAGS_PER_STEP)):
             batch = rows[ragged.ranges(offsets[bags], sizes[bags])].astype(float)

@@ -4,6 +4,7 @@ A mean over the whole text would let one page of junk vanish in a long document.
 passages, and gated attention (see `attention`) learns from document labels alone which passages to look at.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,6 +36,7 @@ N_FEATURES = sum(_BINS) + 1
 class QualityModel:
     weights: attention.Weights
     passage_words: int
+    training_passages: int = 0
 
     def measure(self, texts: pa.Array) -> Columns:
         passages, offsets = encode_passages(texts, self.passage_words)
@@ -66,18 +68,19 @@ def fit_quality(
 ) -> QualityModel:
     """Train on a random sample of whole labelled documents: at most `max_rows`, with at most `max_passages` in all.
 
-    `labels` has `doc_id` and `label`, 1 for good. Executors encode the passages, and the small network is fitted
-    on their features in one process. Without any label, every text scores one half.
+    `labels` has `doc_id` and `label`, 1 for good. All executors encode passages, and one task fits the small network
+    on their features. Without any label, every text scores one half.
     """
-    sample = labelled_sample(docs, labels, max_rows).dropDuplicates(["doc_id"]).withColumn("draw", F.xxhash64("doc_id"))
-    encode = partial(_encode_bags, passage_words)
-    bags = materialize(annotate(sample, encode, "n_passages long, passages binary", ["draw", "label"]))
-    sizes = bags.where(F.col("n_passages") <= max_passages).select("draw", "n_passages").toArrow().sort_by("draw")
-    fitting = sizes.filter(np.cumsum(sizes["n_passages"].to_numpy()) <= max_passages).select(["draw"])
-    chosen = bags.join(F.broadcast(docs.sparkSession.createDataFrame(fitting)), "draw").toArrow().sort_by("draw")
-    passages = np.frombuffer(b"".join(chosen["passages"].to_pylist()), np.float16).reshape(-1, N_FEATURES)
-    offsets = ragged.offsets_of(chosen["n_passages"].to_numpy())
-    return QualityModel(attention.train(passages, offsets, chosen["label"].to_numpy()), passage_words)
+    sample = labelled_sample(docs, labels, max_rows).withColumn("draw", F.xxhash64("doc_id"))
+    bags = annotate(sample, partial(_encode_bags, passage_words), "n_passages long, passages binary", ["draw", "label"])
+    bags = materialize(bags.where(F.col("n_passages") <= max_passages))
+    draws, sizes = (column.to_numpy() for column in bags.select("draw", "n_passages").toArrow().sort_by("draw"))
+    if not len(draws):
+        return QualityModel(attention.initial_weights(N_FEATURES, np.random.default_rng(0)), passage_words)
+    chosen = bags.where(F.col("draw") <= int(draws[np.cumsum(sizes) <= max_passages][-1]))
+    ddl = "weights binary, n_passages long"
+    weights, n_passages = chosen.groupBy().applyInArrow(_fit, ddl).first()
+    return QualityModel(attention.Weights(**np.load(io.BytesIO(weights))), passage_words, n_passages)
 
 
 def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,3 +125,11 @@ def _encode_bags(passage_words: int, texts: pa.Array) -> Columns:
     passages, offsets = encode_passages(texts, passage_words)
     bags = np.split(passages.astype(np.float16), offsets[1:-1])
     return {"n_passages": np.diff(offsets), "passages": [bag.tobytes() for bag in bags]}
+
+
+def _fit(bags: pa.Table) -> pa.Table:
+    bags = bags.sort_by("draw")
+    passages = np.frombuffer(b"".join(bags["passages"].to_pylist()), np.float16).reshape(-1, N_FEATURES)
+    weights = attention.train(passages, ragged.offsets_of(bags["n_passages"].to_numpy()), bags["label"].to_numpy())
+    np.savez(saved := io.BytesIO(), **weights._asdict())
+    return pa.table({"weights": [saved.getvalue()], "n_passages": [len(passages)]})
