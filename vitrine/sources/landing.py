@@ -54,7 +54,7 @@ def read_landing_folder(spark: SparkSession, root: str, dialects: Dialects) -> D
     summaries = chunks.mapInPandas(partial(_summarize, dialects), _SUMMARY)
     contexts = materialize(summaries.groupBy(*FILE).applyInPandas(_trace_quotes, _CONTEXT))
 
-    unusual = contexts.where("starts_open OR closes_later OR fault IS NOT NULL")
+    unusual = materialize(contexts.where("starts_open OR closes_later OR fault IS NOT NULL"))
     placed = chunks.join(unusual, [*FILE, "chunk_no"], "left").where("fault IS NULL").fillna(False).fillna(0)
     pieces = materialize(placed.mapInArrow(partial(_cut_chunks, dialects), f"{SCHEMAS['landing_records']}, seam long"))
     crossing = pieces.where("seam IS NOT NULL").groupBy(*FILE, "seam")
