@@ -11,7 +11,8 @@ import numpy as np
 from vitrine.llm import ragged
 
 EMBEDDING_SIZE, GATE_SIZE = 32, 16
-BAGS_PER_STEP = 32
+# A step takes fewer bags once it has this many rows.
+BAGS_PER_STEP, ROWS_PER_STEP = 32, 1_024
 STEPS_PER_ROUND = 200
 LEARNING_RATE, WEIGHT_DECAY = 3e-3, 1e-3
 
@@ -94,8 +95,9 @@ def train(rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, tolerance:
     while len(losses) < 3 or losses[-1] < losses[-2] - tolerance:
         losses.append(0.0)
         for bags in random.integers(len(labels), size=(STEPS_PER_ROUND, BAGS_PER_STEP)):
-            batch = rows[ragged.ranges(offsets[bags], sizes[bags])].astype(float)
-            loss, gradient = loss_and_gradient(weights, batch, ragged.offsets_of(sizes[bags]), labels[bags])
+            bags = bags[ragged.offsets_of(sizes[bags])[:-1] < ROWS_PER_STEP]
+            batch, batch_offsets = ragged.take(rows, offsets, bags)
+            loss, gradient = loss_and_gradient(weights, batch.astype(float), batch_offsets, labels[bags])
             losses[-1] += loss / STEPS_PER_ROUND
             step += 1
             for part, slope, mean, square in zip(weights, gradient, means, squares):

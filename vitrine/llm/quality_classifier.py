@@ -24,6 +24,7 @@ from vitrine.storage.scratch import materialize
 PASSAGE_WORDS = 64
 MAX_TRAINING_ROWS = 8_000
 MAX_TRAINING_PASSAGES = 80_000
+MAX_PASSAGES_PER_ROW = 1_000
 
 # A passage is encoded as histograms of its words: by hashed spelling, by last character, by length, by shape,
 # and by whether the word repeats an earlier one.
@@ -64,16 +65,18 @@ def fit_quality(
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
     max_passages: int = MAX_TRAINING_PASSAGES,
+    max_passages_per_row: int = MAX_PASSAGES_PER_ROW,
     passage_words: int = PASSAGE_WORDS,
 ) -> QualityModel:
     """Train on a random sample of whole labelled documents: at most `max_rows`, with at most `max_passages` in all.
 
     `labels` has `doc_id` and `label`, 1 for good. All executors encode passages, and one task fits the small network
-    on their features. Without any label, every text scores one half.
+    on their features. A document of over `max_passages_per_row` would crowd the others out, so it is not drawn;
+    it is scored whole all the same. Without any label, every text scores one half.
     """
     sample = labelled_sample(docs, labels, max_rows).withColumn("draw", F.xxhash64("doc_id"))
     bags = annotate(sample, partial(_encode_bags, passage_words), "n_passages long, passages binary", ["draw", "label"])
-    bags = materialize(bags.where(F.col("n_passages") <= max_passages))
+    bags = materialize(bags.where(F.col("n_passages") <= min(max_passages, max_passages_per_row)))
     draws, sizes = (column.to_numpy() for column in bags.select("draw", "n_passages").toArrow().sort_by("draw"))
     if not len(draws):
         return QualityModel(attention.initial_weights(N_FEATURES, np.random.default_rng(0)), passage_words)
