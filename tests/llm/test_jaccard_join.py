@@ -72,9 +72,24 @@ def test_pairs_and_classes_equal_brute_force_when_groups_span_many_blocks(spark)
         component = [merged[0] if each == merged[1] else each for each in component]
     join = JaccardJoin(corpus(spark, enumerate(texts)), n_words=3, threshold=0.9, block_shingles=1_500)
     assert_same_rows(rows_of(join.pairs()), [(*pair, float(index)) for pair, index in links.items()])
+    degrees = Counter(end for pair in links for end in pair)
+    assert rows_of(join.link_counts()) == [(key, degrees[key]) for key in range(250)]
     assert rows_of(join.classes().select("doc_id", "component_id")) == list(enumerate(component))
 
 
+def test_a_crowd_of_near_copies_is_connected_in_bounded_tiles_and_linear_work(spark, monkeypatch):
+    base, sizes, join_tiles = prose(3, 100), [], JaccardJoin._join_tiles
+
+    def measured(join: JaccardJoin, tiles, *rest):
+        sizes.extend(row[-1] for row in tiles.groupBy("group", "low", "high").count().collect())
+        return join_tiles(join, tiles, *rest)
+
+    monkeypatch.setattr(JaccardJoin, "_join_tiles", measured)
+    docs = corpus(spark, [(key, f"{base} {min(key, 10_000)}") for key in range(15_000)])
+    assert rows_of(JaccardJoin(docs).classes().select("component_id", "component_size").distinct()) == [(0, 15_000)]
+    assert max(sizes) < 400 and sum(sizes) < 10 * 10_000
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (30, "two words"), (31, "A text without an ID"), (32, ODD_ROWS[-1][1] + " more")]
     docs = corpus(spark, rows)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import ragged
 from vitrine.llm.batches import Columns, annotate, document_key, screen
 from vitrine.llm.shingles import SIZE_CLASSES, Shingling
-from vitrine.llm.signature_tree import similar_sets
+from vitrine.llm.signature_tree import shared_bitmaps, similar_sets
 from vitrine.operators.components import connected_components, merge_roots
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize, releasing_shuffles
@@ -57,14 +57,20 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between different shingle sets, named by their representatives: `doc_a`, `doc_b`, `jaccard`."""
-        tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), BLOCK_SETS)
-        links = self._join_tiles(tiles, _links, "a long, b long, jaccard double").distinct()
+        links = self._join_tiles(self._all_tiles(), _links, "a long, b long, jaccard double")
         names = self._sets.select("set_id", "least_id")
         for end in "ab":
             links = lookup_join(materialize(links), names.toDF(end, f"{end}_id"), [end])
         ends = F.array_sort(F.array("a_id", "b_id"))
         return links.select(ends[0].alias("doc_a"), ends[1].alias("doc_b"), "jaccard")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: `doc_id`, and as `n_links` the other rows that it is linked with. No pair leaves its tile."""
+        shares = self._join_tiles(self._all_tiles(), _count_links, "set_id long, linked long")
+        sets = self._sets.join(shares.groupBy("set_id").agg(F.sum("linked").alias("linked")), "set_id", "left")
+        counted = materialize(sets.selectExpr("digest", "copies - 1 + zeroifnull(linked) AS n_links"))
+        return self._rows_with(counted).selectExpr("doc_id", "zeroifnull(n_links) AS n_links")
+
     def classes(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `component_size`."""
         return self._rows_with(self._classes()).select(
@@ -162,6 +168,12 @@ class JaccardJoin:
         crowded = lookup_join(members, groups, ["group"], counts=groups.select("group", "n"))
         return crowded.selectExpr("set_id", "group", "n_shingles", "component = largest AS settled")
 
+    def _all_tiles(self) -> DataFrame:
+        """Tiles for all pairs of blocks. Each member brings its `copies` and the list of its `groups`."""
+        groups = self._members.groupBy("set_id").agg(F.collect_list("group").alias("groups"))
+        tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), BLOCK_SETS)
+        return tiles.join(groups, "set_id").join(self._sets.select("set_id", "copies"), "set_id")
+
     def _n_blocks(self, n_sets: Column, n_shingles: Column, block_sets: int) -> Column:
         return F.ceil(F.greatest(n_sets / block_sets, n_shingles / self._block_shingles))
 
@@ -227,9 +239,26 @@ def _walk_tile(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray
         yield a, b, overlap / (sizes[a] + sizes[b] - overlap)
 
 
+def _own_links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A pair may meet in several groups, and belongs to the least of them."""
+    groups, offsets = ragged.from_lists(tile["groups"])
+    is_earlier = groups < tile["group"][0].as_py()
+    earlier = shared_bitmaps(groups[is_earlier], ragged.offsets_of(ragged.sums(is_earlier, offsets)))
+    for a, b, jaccard in _walk_tile(tile, threshold):
+        is_own = ~(earlier[a] & earlier[b]).any(axis=1)
+        yield a[is_own], b[is_own], jaccard[is_own]
+
+
+def _count_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    copies, linked = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for a, b, _ in _own_links(tile, threshold):
+        np.add.at(linked, np.append(a, b), copies[np.append(b, a)])
+    return pa.table({"set_id": tile["set_id"], "linked": linked})
+
+
 def _links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     ids = tile["set_id"].to_numpy()
-    a, b, jaccard = map(np.concatenate, zip((ids[:0], ids[:0], np.zeros(0)), *_walk_tile(tile, threshold)))
+    a, b, jaccard = map(np.concatenate, zip((ids[:0], ids[:0], np.zeros(0)), *_own_links(tile, threshold)))
     return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "jaccard": jaccard})
 
 

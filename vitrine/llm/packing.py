@@ -1,7 +1,7 @@
 """Tokenizes documents and packs them into training sequences of several context sizes, without a shuffle.
 
 Each task gathers its documents into pools of bounded size and packs each pool by itself (see `packing_plan`).
-That leaves at most one sequence per pool short, out of thousands.
+That leaves at most one sequence per pool short, out of thousands, and one step per tier.
 """
 
 from collections.abc import Iterator

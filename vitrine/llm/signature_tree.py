@@ -39,7 +39,7 @@ def similar_sets(
     unmarked set are sought.
     """
     sizes = np.diff(offsets)
-    bitmaps = _bitmaps(tokens, offsets)
+    bitmaps = shared_bitmaps(tokens, offsets)
     # Tokens are hashes, so alike sets mostly have the same least token, and this order puts them under one node.
     order = np.lexsort((sizes, tokens[offsets[:-1]]))
     sides = [order] if on_right is None else [order[~on_right[order]], order[on_right[order]]]
@@ -51,7 +51,8 @@ def similar_sets(
             yield sides[0][a], sides[-1][b], overlap
 
 
-def _bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def shared_bitmaps(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A row of 64-bit words per set, with a bit for each token that another set holds too."""
     tokens = ragged.renumber(tokens)
     is_shared = np.bincount(tokens) > 1
     held = is_shared[tokens]
