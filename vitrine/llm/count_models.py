@@ -19,7 +19,7 @@ from vitrine.llm import ragged
 from vitrine.llm.batches import Columns, annotate, map_batches, whole_text
 from vitrine.storage.scratch import materialize, releasing_shuffles
 
-COMMON_KEYS = 1_000_000
+COMMON_KEYS = 250_000
 KEYS_PER_TASK = 2_000_000
 
 KeyFunction = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
