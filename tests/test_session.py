@@ -7,7 +7,7 @@ def test_defaults_fill_gaps_and_leave_given_settings_alone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     session = get_session()
     assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
-    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
 def test_a_failing_job_lets_the_others_finish(spark):
