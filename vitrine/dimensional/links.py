@@ -34,7 +34,7 @@ def build_linked_star(sales: DataFrame, mart: DataFrame, warehouse: Warehouse) -
     link = warehouse.table(LAYER, LINK).replace(lookup_join(catalog, sold, ["link"]).select("product_key", CATALOG_KEY))
 
     per_product = link.groupBy("product_key").agg(F.count("*").alias("links"))
-    unclear = sold.drop("link").join(per_product, "product_key", "left").fillna(0).where("links <> 1")
+    unclear = sold.drop("link", "fact_rows").join(per_product, "product_key", "left").fillna(0).where("links <> 1")
     run_together(
         warehouse.spark,
         [

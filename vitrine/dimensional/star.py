@@ -19,8 +19,6 @@ from vitrine.storage.warehouse import Warehouse
 
 LAYER = "marts"
 FACT = "fact_sales"
-# How many fact rows each key of each dimension has, so that no join needs a pass of its own to find the hot ones.
-KEY_COUNTS = "fact_sales_key_counts"
 MEASURES = ("sale_count", "boxes", "revenue")
 NATURAL_COLUMNS = {"date": "sale_date", "country": "country", "product": "product", "sales_person": "sales_person"}
 
@@ -31,7 +29,9 @@ def build_star(sales: DataFrame, warehouse: Warehouse) -> None:
     month_key = F.expr("year(sale_date) * 100 + month(sale_date) AS month_key")
     fact = grain.select(*map(_key, NATURAL_COLUMNS), *MEASURES, month_key)
     store_fact = partial(warehouse.table(LAYER, FACT).replace, fact, partition_by="month_key")
-    check_keys(*run_together(warehouse.spark, [partial(_store_dimensions, grain, warehouse), store_fact]))
+    jobs = [store_fact, *(partial(_store_dimension, grain, warehouse, name) for name in NATURAL_COLUMNS)]
+    stored, *dimensions = run_together(warehouse.spark, jobs)
+    check_keys({f"{name}_key": rows for name, rows in zip(NATURAL_COLUMNS, dimensions)}, stored)
 
 
 def read_star(warehouse: Warehouse) -> DataFrame:
@@ -45,26 +45,16 @@ def read_star(warehouse: Warehouse) -> DataFrame:
 
 def with_dimension(facts: DataFrame, warehouse: Warehouse, name: str, *columns: str) -> DataFrame:
     """Add columns of one stored dimension to fact rows."""
-    key = f"{name}_key"
-    counts = warehouse.table(LAYER, KEY_COUNTS).read().where(F.col("dimension") == name).select(_key(name), "fact_rows")
-    return lookup_join(facts, warehouse.table(LAYER, f"dim_{name}").read().select(key, *columns), [key], counts=counts)
+    key, dimension = f"{name}_key", warehouse.table(LAYER, f"dim_{name}").read()
+    counts = None if name == "date" else dimension.select(key, "fact_rows")
+    return lookup_join(facts, dimension.select(key, *columns), [key], counts=counts)
 
 
-def _store_dimensions(grain: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Find the members of all dimensions in one aggregation, and return the stored dimensions by key column."""
-    naturals = NATURAL_COLUMNS.values()
-    dimension = F.coalesce(*(F.when(F.grouping(column) == 0, name) for name, column in NATURAL_COLUMNS.items()))
-    counted = grain.groupingSets([[column] for column in naturals], *naturals).agg(
-        dimension.alias("dimension"), F.count("*").alias("fact_rows")
-    )
-    members = warehouse.table(LAYER, KEY_COUNTS).replace(counted)
-
-    def store(name: str, column: str) -> tuple[str, DataFrame]:
-        values = members.where(F.col("dimension") == name).select(column)
-        rows = _calendar(values) if name == "date" else values
-        return f"{name}_key", warehouse.table(LAYER, f"dim_{name}").replace(rows.select(_key(name), "*"))
-
-    return dict(run_together(warehouse.spark, [partial(store, *dimension) for dimension in NATURAL_COLUMNS.items()]))
+def _store_dimension(grain: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Members other than days keep their number of `fact_rows`, which tells later joins the hot keys."""
+    members = grain.select(NATURAL_COLUMNS[name])
+    rows = _calendar(members) if name == "date" else members.groupBy(name).agg(F.count("*").alias("fact_rows"))
+    return warehouse.table(LAYER, f"dim_{name}").replace(rows.select(_key(name), "*"))
 
 
 def _key(dimension: str) -> Column:

@@ -15,8 +15,8 @@ from vitrine.ml import metrics
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize
 
-# Tokens are hashed into this many buckets each. Beyond MOST_BUCKETS, more tokens share a bucket.
-BUCKETS_PER_TOKEN = 8
+# Tokens are hashed into at least this many buckets each. Beyond MOST_BUCKETS, more tokens share a bucket.
+BUCKETS_PER_TOKEN = 4
 MOST_BUCKETS = 1 << 22
 # Coefficients are pulled towards zero as if each token had been seen in about this many unremarkable rows more.
 PRIOR_ROWS = 20
