@@ -13,7 +13,7 @@ from vitrine.llm import ragged
 EMBEDDING_SIZE, GATE_SIZE = 32, 16
 # A step takes fewer bags once it has this many rows.
 BAGS_PER_STEP, ROWS_PER_STEP = 32, 1_024
-STEPS_PER_ROUND = 200
+STEPS_PER_EPOCH = 200
 LEARNING_RATE, WEIGHT_DECAY = 3e-3, 1e-3
 
 
@@ -87,18 +87,18 @@ def initial_weights(n_features: int, random: np.random.Generator) -> Weights:
 
 
 def train(rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, tolerance: float = 1e-3, seed: int = 0) -> Weights:
-    """Adam on random batches of bags, until a round of steps lowers the mean loss by less than `tolerance`."""
+    """Adam on random batches of bags, until an epoch lowers the mean loss by less than `tolerance`."""
     random = np.random.default_rng(seed)
     weights = initial_weights(rows.shape[1], random)
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     sizes, step, losses = np.diff(offsets), 0, [np.inf]
     while len(losses) < 3 or losses[-1] < losses[-2] - tolerance:
         losses.append(0.0)
-        for bags in random.integers(len(labels), size=(STEPS_PER_ROUND, BAGS_PER_STEP)):
+        for bags in random.integers(len(labels), size=(STEPS_PER_EPOCH, BAGS_PER_STEP)):
             bags = bags[ragged.offsets_of(sizes[bags])[:-1] < ROWS_PER_STEP]
             batch, batch_offsets = ragged.take(rows, offsets, bags)
             loss, gradient = loss_and_gradient(weights, batch.astype(float), batch_offsets, labels[bags])
-            losses[-1] += loss / STEPS_PER_ROUND
+            losses[-1] += loss / STEPS_PER_EPOCH
             step += 1
             for part, slope, mean, square in zip(weights, gradient, means, squares):
                 slope = slope + WEIGHT_DECAY * part

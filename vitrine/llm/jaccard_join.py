@@ -22,9 +22,9 @@ from vitrine.operators.components import connected_components, merge_roots
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize, releasing_shuffles
 
-# About how much a block holds at most. The first round of `classes` needs no large blocks to do linear work.
+# About how much a block holds at most. The first sweep of `classes` needs no large blocks to do linear work.
 BLOCK_SHINGLES = 250_000
-BLOCK_SETS, FIRST_ROUND_SETS = 2_000, 150
+BLOCK_SETS, FIRST_SWEEP_SETS = 2_000, 150
 
 
 class JaccardJoin:
@@ -131,11 +131,11 @@ class JaccardJoin:
     def _classes(self) -> DataFrame:
         """Per distinct set, its class. A crowd of near copies is connected without comparing all its pairs.
 
-        The first round joins each block of a group with itself and the next. In a group of more blocks, the members
-        of the largest class are then settled, and the second round skips the pairs of two settled members.
+        The first sweep joins each block of a group with itself and the next. In a group of more blocks, the members
+        of the largest class are then settled, and the second sweep skips the pairs of two settled members.
         """
         with releasing_shuffles(self._docs.sparkSession):
-            tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), FIRST_ROUND_SETS, reach=1)
+            tiles = self._tiles(self._members.withColumn("settled", F.lit(False)), FIRST_SWEEP_SETS, reach=1)
             labels = connected_components(self._join_tiles(tiles, _spanning_links, "a long, b long"))
             if not (crowded := materialize(self._settle(labels))).isEmpty():
                 links = self._join_tiles(self._tiles(crowded, BLOCK_SETS), _spanning_links, "a long, b long")
@@ -154,11 +154,11 @@ class JaccardJoin:
             return materialize(lookup_join(sets.select("digest", "component"), classes, ["component"], counts=counts))
 
     def _settle(self, labels: DataFrame) -> DataFrame:
-        """The members of the groups that had over two blocks in the first round, and still hold several classes."""
+        """The members of the groups that had over two blocks in the first sweep, and still hold several classes."""
         members = self._members.join(labels.toDF("set_id", "component"), "set_id", "left")
         members = members.withColumn("component", F.coalesce("component", "set_id"))
         shares = members.groupBy("group", "component").agg(F.sum("n_shingles").alias("share"), F.count("*").alias("n"))
-        n_blocks = self._n_blocks(F.sum("n"), F.sum("share"), FIRST_ROUND_SETS)
+        n_blocks = self._n_blocks(F.sum("n"), F.sum("share"), FIRST_SWEEP_SETS)
         groups = shares.groupBy("group").agg(
             F.sum("n").alias("n"),
             F.max_by("component", "share").alias("largest"),
