@@ -90,7 +90,7 @@ def ingest(
     run_id = run_id or uuid.uuid4().hex
     loaded_at = datetime.now(timezone.utc)
     files = materialize(inspect_files(records, catalog))
-    loads, unknown = _survey_feeds(files)
+    loads, unknown = _summarize_feeds(files)
 
     def rows_of(feed: Feed) -> DataFrame:
         if len(unknown[feed.name]) > MOST_UNKNOWN_COLUMNS:
@@ -150,7 +150,7 @@ def _no_rows(spark: SparkSession, feed: Feed) -> DataFrame:
     return literal_rows(spark, [], f"{feed.schema}, _source_file string, _unreadable_numbers int, _loaded_at timestamp")
 
 
-def _survey_feeds(files: DataFrame) -> tuple[dict[str, bool], dict[str, list[str]]]:
+def _summarize_feeds(files: DataFrame) -> tuple[dict[str, bool], dict[str, list[str]]]:
     """Per feed that has files: whether any of them loads, and the undeclared columns of those that do."""
     loads = F.col("status") == SUCCESS
     names = F.slice(F.sort_array(F.collect_set("name")), 1, MOST_UNKNOWN_COLUMNS + 1)
