@@ -1,8 +1,8 @@
 """Counting and scoring for language models whose tables grow with the corpus.
 
 Such a model turns a text into integer keys, and its scores are sums of values per key. The values of the commonest
-keys travel to the executors, and settle nearly everything in the scan. The rest is summed through a shuffle join,
-in which no key can be hot, since the hot ones have been taken out. No key is dropped at any size.
+keys travel to the executors, and settle nearly everything in the scan. The rest is summed through a join, which
+salts any key that was rare in training and is frequent now. No key is dropped at any size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import ragged
 from vitrine.llm.batches import Columns, annotate, map_batches, whole_text
+from vitrine.operators.joins import lookup_join
 from vitrine.storage.scratch import materialize, releasing_shuffles
 
 COMMON_KEYS = 250_000
@@ -85,13 +86,13 @@ def _commonest(counts: DataFrame, most: int) -> DataFrame:
 
 
 def _rare_sums(scanned: DataFrame, column: str, model: CountModel) -> DataFrame:
-    """Per `row`, the sums over its keys that were not sent to the executors.
-
-    Keys that training never saw can be frequent all the same. Adaptive execution splits those in the join.
-    """
+    """Per `row`, the sums over its keys that were not sent to the executors."""
     uses = scanned.select("row", F.explode(column).alias("key"))
-    values = materialize(model.values(uses.select("key").distinct().join(model.counts, "key", "left").fillna(0)))
-    return uses.join(values, "key").groupBy("row").agg(*(F.sum(name).alias(name) for name in values.columns[1:]))
+    keys = uses.groupBy("key").agg(F.count("*").alias("uses")).join(model.counts, "key", "left")
+    keys = materialize(keys.fillna(0))
+    values = materialize(model.values(keys.drop("uses")))
+    valued = lookup_join(uses, values, ["key"], counts=keys.select("key", "uses"))
+    return valued.groupBy("row").agg(*(F.sum(name).alias(name) for name in values.columns[1:]))
 
 
 class _Scorer:
