@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, statement_result
 from tests.support import ordered, rows_of
-from vitrine.llm import queries
+from vitrine.llm import queries, warc_splits
 from vitrine.llm.warc import read_archives, resolve_revisits, write_archives
-from vitrine.llm.warc_format import DICTIONARY_MAGIC, FRAME_MAGIC, read_records, skippable_frame
+from vitrine.llm.warc_format import DICTIONARY_MAGIC, FRAME_MAGIC, dictionary_frame, read_records, skippable_frame
 from vitrine.operators.frames import literal_rows
 
 PAGES = "page_id long, url string, html string"
@@ -65,6 +66,40 @@ def test_a_cut_archive_fails_a_strict_read(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def awkward_archive() -> bytes:
+    """Two archives end to end, each with its own dictionary, and with damage and frames hidden within frames."""
+    rng, archive = random.Random(5), b""
+    for first in (0, 100):
+        samples = [RECORD + prose(seed, 40).encode() for seed in range(first, first + 100)]
+        dictionary = zstandard.train_dictionary(2_000, samples)
+        frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
+        odd = [skippable_frame(FRAME * 12), zstandard.compress(rng.randbytes(900) + FRAME), FRAME[:-1] + b"?", b"stray"]
+        archive += dictionary_frame(dictionary) + b"".join(frame * rng.randint(1, 9) + each for each in odd * 2) + frame
+    return archive + FRAME[:30]
+
+
+@pytest.mark.parametrize("split_bytes", [700, 5_000])
+def test_a_split_archive_gives_the_records_of_a_whole_one(spark, tmp_path, split_bytes):
+    archives = {"large [1] 100%.warc.zst": awkward_archive(), "small.warc.zst": FRAME * 2}
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    records = read_archives(spark, str(tmp_path), strict=False, split_bytes=split_bytes)
+    found = records.select("archive", "offset", "length", "payload", "error", F.spark_partition_id()).collect()
+    assert ordered(row[:5] for row in found) == ordered(
+        (f"file:{tmp_path / name}", each.offset, each.length, each.payload, each.error)
+        for name, content in archives.items()
+        for each in read_records(content)
+    )
+    assert len({row[5] for row in found}) > 3
+
+
+def test_a_file_read_through_a_small_window_equals_its_bytes(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_splits, "WINDOW_BYTES", 200)
+    (file := tmp_path / "crawl.warc.zst").write_bytes(content := awkward_archive())
+    with warc_splits.open_archive(file.as_uri()) as archive:
+        assert list(read_records(archive)) == list(read_records(content))
+
+
 def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\n\x00"
     pages = [(1, None, None), (2, "a b\r\nX: y", ""), (3, "u", tricky), (4, "u", tricky), (4, "u", tricky)]

@@ -1,4 +1,4 @@
-"""Reads and writes folders of Zstandard web archives (`.warc.zst`), on any file system that Spark can reach."""
+"""Reads and writes folders of Zstandard web archives (`.warc.zst`)."""
 
 import hashlib
 import string
@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from vitrine.llm import warc_format
 from vitrine.llm.batches import whole_text
-from vitrine.llm.warc_format import MAX_RECORD_BYTES, WarcError
+from vitrine.llm.warc_format import MAX_RECORD_BYTES, Cursor, Record, WarcError
+from vitrine.llm.warc_splits import open_archive, split_archives
 from vitrine.operators.joins import lookup_join
 from vitrine.storage.folder import Folder
 from vitrine.storage.scratch import materialize
 
 ARCHIVE_BYTES = 16 << 20
+SPLIT_BYTES = 128 << 20
 DICTIONARY_BYTES = 110 << 10
 # A task trains its dictionary on the openings of its first records. That only affects the size of the files.
 DICTIONARY_RECORDS, DICTIONARY_RECORD_BYTES = 300, 16 << 10
@@ -62,17 +64,27 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """A row per record of the `.warc.zst` files under `path`, with its common headers as columns.
 
     `archive`, `offset` and `length` locate the frame, and `payload_digest` is the base32 SHA-1 of the payload that
-    was read. A damaged record fails the job; if not `strict`, it gives a row with only an `error`. A task holds one
-    compressed archive at a time, and Spark limits that to 2 GB.
+    was read. A damaged record fails the job; if not `strict`, it gives a row with only an `error`.
+
+    Spark reads an archive of up to `split_bytes` whole. A larger one, of any size, is streamed by a task for each
+    `split_bytes` (see `warc_splits`) and gives the same rows; it must lie on a file system that PyArrow can open.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True).load(path)
+    is_large = F.col("length") > split_bytes
+    parts = files.where(~is_large).select("path", "content")
+    if not (large := files.where(is_large).selectExpr("path", "_metadata.file_path AS url", "length")).isEmpty():
+        parts = parts.unionByName(split_archives(large, split_bytes, max_record_bytes), allowMissingColumns=True)
     unpack = partial(_unpack_archives, to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA)), strict, max_record_bytes)
-    return files.select("path", "content").mapInArrow(unpack, RECORD_SCHEMA).select(
+    return parts.mapInArrow(unpack, RECORD_SCHEMA).select(
         _header("WARC-Record-ID").alias("record_id"),
         _header("WARC-Type").alias("record_type"),
         _header("WARC-Target-URI").alias("url"),
@@ -184,12 +196,22 @@ def _target_uri(page: dict) -> str:
     return quote(page["url"], safe=string.punctuation) or "about:blank"
 
 
+def _read_part(part: dict, max_record_bytes: int) -> Iterator[Record]:
+    """The records of a whole archive that came with its `content`, or of a split."""
+    if part["content"] is not None:
+        yield from warc_format.read_records(part["content"], max_record_bytes)
+    else:
+        with open_archive(part["url"]) as archive:
+            yield from warc_format.read_records(archive, max_record_bytes, Cursor(*part["start"]), part["stop"])
+
+
 def _unpack_archives(
     schema: pa.Schema, strict: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path, content in chain.from_iterable(zip(batch["path"].to_pylist(), batch["content"]) for batch in batches):
-        for record in warc_format.read_records(content.as_py(), max_record_bytes):
+    for (part,) in (batch.slice(at, 1).to_pylist() for batch in batches for at in range(len(batch))):
+        path = part["path"]
+        for record in _read_part(part, max_record_bytes):
             if record.error and strict:
                 raise WarcError(f"{path} at byte {record.offset}: {record.error}")
             digest = None if record.error else warc_format.digest_label(hashlib.sha1(record.payload).digest())

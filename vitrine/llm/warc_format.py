@@ -9,7 +9,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import zstandard
 
@@ -36,6 +36,32 @@ class WarcError(ValueError):
     """An archive breaks the format."""
 
 
+class Archive(Protocol):
+    """`bytes`, or a file that offers these of its methods."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, part: slice, /) -> bytes: ...
+
+    def find(self, wanted: bytes, start: int, /) -> int: ...
+
+
+class Cursor(NamedTuple):
+    """All that a reader needs in order to resume: where its next frame starts, and where to look for a dictionary."""
+
+    offset: int = 0
+    dictionary_at: int = 0
+
+
+class Frame(NamedTuple):
+    """A skippable frame has neither `content` nor an `error`."""
+
+    offset: int
+    after: Cursor
+    content: bytes | None
+    error: str | None
+
+
 class Record(NamedTuple):
     """What lies at `offset`. Header names are in lower case. Of a damaged stretch, only the `error` is known."""
 
@@ -65,38 +91,70 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def read_records(archive: bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """Decode and validate every frame. After a damaged one, reading resumes at the next frame's magic number."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    while offset < len(archive):
-        end = None
+def read_records(
+    archive: Archive, max_record_bytes: int = MAX_RECORD_BYTES, start: Cursor = Cursor(), stop: int | None = None
+) -> Iterator[Record]:
+    """Decode and validate the records that begin from `start` on and before `stop`, by default all of them."""
+    for offset, after, content, error in read_frames(archive, max_record_bytes, start, stop):
+        if content is None and error is None:
+            continue
+        try:
+            headers, payload = (None, None) if error else _parse(content)
+        except WarcError as fault:
+            headers, payload, error = None, None, str(fault)
+        yield Record(offset, after.offset - offset, headers, payload, error)
+
+
+def read_frames(archive: Archive, max_bytes: int, start: Cursor, stop: int | None) -> Iterator[Frame]:
+    """Inflate frame after frame. After a damaged one, reading resumes at the next frame's magic number."""
+    offset, dictionary_at = start
+    try:
+        decompressor = _decompressor(archive, dictionary_at, max_bytes)
+    except (WarcError, zstandard.ZstdError):
+        # The reader that passes the damaged frame reports it.
+        decompressor = zstandard.ZstdDecompressor()
+    while offset < (len(archive) if stop is None else stop):
+        end = content = error = None
         try:
-            if len(archive) < offset + 8:
-                raise WarcError("truncated frame")
-            magic, size = struct.unpack_from("<II", archive, offset)
-            if magic & ~0xF != SKIPPABLE_MAGIC:
-                content, end = _inflate(decompressor, archive, offset, max_record_bytes)
-                yield Record(offset, end - offset, *_parse(content), None)
-            elif len(archive) < offset + 8 + size:
-                raise WarcError("truncated skippable frame")
-            else:
-                end = offset + 8 + size
-                if magic == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(archive[offset + 8 : end], max_record_bytes)
-        except (WarcError, zstandard.ZstdError) as error:
+            magic, end = _frame_header(archive, offset)
+            if end is None:
+                content, end = _inflate(decompressor, archive, offset, max_bytes)
+            elif magic == DICTIONARY_MAGIC:
+                decompressor, dictionary_at = _decompressor(archive, offset, max_bytes), offset
+        except (WarcError, zstandard.ZstdError) as fault:
+            error = str(fault)
             if end is None:
                 end = following if (following := archive.find(FRAME_MAGIC, offset + 1)) > 0 else len(archive)
-            yield Record(offset, end - offset, None, None, str(error))
+        yield Frame(offset, Cursor(end, dictionary_at), content, error)
         offset = end
 
 
-def _with_dictionary(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _frame_header(archive: Archive, offset: int) -> tuple[int, int | None]:
+    """The magic number of the frame at `offset`, and its end if it is skippable."""
+    if len(archive) < offset + 8:
+        raise WarcError("truncated frame")
+    magic, size = struct.unpack("<II", archive[offset : offset + 8])
+    if magic & ~0xF != SKIPPABLE_MAGIC:
+        return magic, None
+    if len(archive) < offset + 8 + size:
+        raise WarcError("truncated skippable frame")
+    return magic, offset + 8 + size
+
+
+def _decompressor(archive: Archive, offset: int, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """With the dictionary of the frame at `offset`, if that frame holds one."""
+    magic, end = _frame_header(archive, offset)
+    if magic != DICTIONARY_MAGIC:
+        return zstandard.ZstdDecompressor()
+    if end - offset - 8 > max_bytes:
+        raise WarcError(f"dictionary holds more than {max_bytes} bytes")
+    content = archive[offset + 8 : end]
     if content.startswith(FRAME_MAGIC):
         content, _ = _inflate(zstandard.ZstdDecompressor(), content, 0, max_bytes)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, data: bytes, offset: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(decompressor: zstandard.ZstdDecompressor, data: Archive, offset: int, max_bytes: int) -> tuple[bytes, int]:
     """The content of the frame at `offset`, and where the frame ends."""
     stream, parts, size = decompressor.decompressobj(), [], 0
     while not stream.eof:
