@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, corpus, prose
 from tests.support import rows_of
-from vitrine.llm import queries, ragged
+from vitrine.llm import queries, ragged, toxicity
 from vitrine.llm.tables import read_table
 from vitrine.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from vitrine.llm.transducers import Transducer, compose, tabulate
@@ -72,6 +72,17 @@ def test_insults_of_an_unknown_language_are_learned_by_their_stem(spark):
     assert rows_of(scored) == [(1, True, "zorgish zorgoid ."), (2, False, None)]
 
 
+def test_no_candidate_and_no_use_is_left_out_of_training(spark, monkeypatch):
+    def tirade(key: int) -> str:
+        return " idiot" * 400 + "".join(f" {stem}{prose(key, 1)} {stem}{prose(-key, 1)}" for stem in ("zorg", "vrix"))
+
+    rows = [(key, prose(key, 60) + tirade(key) * (key < 15)) for key in range(150)]
+    docs, labels = corpus(spark, rows), literal_rows(spark, [(key, int(key < 15)) for key, _ in rows], LABELS)
+    learned = fit_toxicity(docs, labels).grammar.learned
+    monkeypatch.setattr(toxicity, "FORMS_PER_PASS", 10)
+    assert set(learned) == {"zorg*", "vrix*"} and fit_toxicity(docs.repartition(5), labels).grammar.learned == learned
+
+
 def test_odd_rows_are_kept_with_all_their_columns(spark):
     docs = corpus(spark, [*ODD_ROWS, (9, "You stupid clown."), (None, prose(1, 9_000) + " You worthless idiot." * 40)])
     model = fit_toxicity(docs, literal_rows(spark, [(1, 0), (2, 0), (5, 0), (8, 0), (9, 1), (None, 1)], LABELS))

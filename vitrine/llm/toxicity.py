@@ -1,27 +1,28 @@
 """Toxicity scores from the clauses that the grammar matches, with insults and a calibration learned from labels."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm import ragged
 from vitrine.llm.batches import Columns, annotate, map_batches
 from vitrine.llm.labels import labelled_sample
-from vitrine.llm.toxicity_grammar import INSULT, Grammar, look_up, split_clause_words, word_forms
+from vitrine.llm.toxicity_grammar import INSULT, Grammar, split_clause_words, word_forms
 from vitrine.llm.words import gram_hashes, python_strings
+from vitrine.operators.frames import stack
 from vitrine.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
-# Training chooses among so many of the most telling words and stems, and reads so many uses of them per document.
-CANDIDATES = 20_000
-USES_PER_DOCUMENT = 256
+# About so many candidate words and stems go to the executors at once. More take further passes over the sample.
+FORMS_PER_PASS = 200_000
 # So many insults account for a toxic label.
 INSULTS_PER_LABEL = 3
 # An insult is taken to have this share of its uses in toxic texts. A word or stem is learned if that explains its uses
@@ -91,17 +92,41 @@ def fit_toxicity(
 
 
 def _learn_insults(sample: DataFrame, grammar: Grammar) -> dict[str, float]:
-    """Screen all words and stems of the sample by their counts, then choose among the candidates by their uses."""
+    """Weigh every use of every candidate in Spark, then choose among the forms with enough evidence of their own."""
+    n_texts, n_toxic = sample.selectExpr("count(*)", "count_if(label = 1)").first()
+    by_chance = min((n_toxic + 1) / (n_texts + 2), INSULT_PRECISION)
+    in_favour, against = math.log(INSULT_PRECISION / by_chance), math.log((1 - INSULT_PRECISION) / (1 - by_chance))
+
+    is_known = F.col("form").isin(grammar.lexicon.get(INSULT, "").split())
     counted = map_batches(sample, partial(map, _count_forms), "form string, toxic long, clean long", 8 << 20)
     totals = counted.groupBy("form").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    excess = 2 * F.col("toxic") - F.col("clean")
-    telling = totals.where((F.col("toxic") >= 3) & (excess > 0)).orderBy(-excess, -F.length("form"), "form")
-    known = grammar.lexicon.get(INSULT, "").split()
-    forms = list(dict.fromkeys([*known, *telling.limit(CANDIDATES).toArrow()["form"].to_pylist()]))
+    candidates = materialize(totals.where(is_known | F.expr("toxic >= 3 AND 2 * toxic > clean")).select("form"))
+
+    uses = materialize(_weighed_uses(sample, candidates))
+    evidence = F.sum(F.col("share") * F.when(F.col("toxic"), in_favour).otherwise(against)).alias("evidence")
+    telling = uses.groupBy("form").agg(evidence).where(is_known | (F.col("evidence") >= LEAST_EVIDENCE))
+    found = uses.join(telling, "form", "left_semi").withColumn("known", is_known).toArrow().to_pandas()
+    return _choose(found, in_favour, against)
+
+
+def _weighed_uses(sample: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per `form`, `word` and `doc_id`: whether the text is `toxic`, the `n` uses there, and their `share` of evidence.
+
+    A context counts once, and a text at most `INSULTS_PER_LABEL` times, so neither copies nor one text's topic make
+    an ordinary word look abusive.
+    """
+    n_passes = candidates.count() // FORMS_PER_PASS + 1
 
-    find = partial(_find_uses, {form: number for number, form in enumerate(forms)})
-    found = annotate(sample, find, "forms array<long>, contexts array<long>", ["doc_id", "label"]).toArrow()
-    return {forms[number]: weight for number, weight in _choose(found.sort_by("doc_id"), len(set(known))).items()}
+    def find(number: int) -> DataFrame:
+        forms = candidates.where(F.pmod(F.xxhash64("form"), F.lit(n_passes)) == number).toArrow()["form"]
+        ddl = "form string, word long, context long, toxic boolean, doc_id long"
+        return map_batches(sample, partial(map, partial(_find_uses, forms.combine_chunks())), ddl)
+
+    found = stack(map(find, range(n_passes)))
+    contexts = found.groupBy("form", "word", "context", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    uses = contexts.groupBy("form", "word", "doc_id", "toxic").agg(F.count("*").alias("n"))
+    in_text = F.sum("n").over(Window.partitionBy("form", "doc_id"))
+    return uses.withColumn("share", F.col("n") * F.least(F.lit(1), INSULTS_PER_LABEL / in_text))
 
 
 def _count_forms(batch: pa.RecordBatch) -> Columns:
@@ -119,46 +144,45 @@ def _count_forms(batch: pa.RecordBatch) -> Columns:
     return {"form": forms.dictionary, "toxic": count(is_toxic), "clean": count(~is_toxic)}
 
 
-def _find_uses(numbers: Mapping[str, int], texts: pa.Array) -> Columns:
-    """Each text's uses of its lowest-numbered candidates, with a hash of the word and its two neighbours."""
-    words = split_clause_words(texts)
+def _find_uses(candidates: pa.Array, batch: pa.RecordBatch) -> Columns:
+    """Every use of a candidate, with a hash of the word, and one of the word and its two neighbours in the text."""
+    words = split_clause_words(batch["text"])
     owners, forms = word_forms(words.vocabulary)
-    form = look_up(forms, numbers, -1)
+    form = pc.index_in(forms, candidates).fill_null(-1).to_numpy()
     by_word = np.sort(owners[form >= 0] << 32 | form[form >= 0])
     word_offsets = np.searchsorted(by_word, np.arange(len(words.vocabulary) + 1) << 32)
     form, per_place = ragged.take(by_word & 0xFFFFFFFF, word_offsets, words.ids)
-    per_text = per_place[words.offsets]
-    taken = np.minimum(np.diff(per_text), USES_PER_DOCUMENT)
-    at = np.lexsort((form, ragged.owners(per_text)))[ragged.ranges(per_text[:-1], taken)]
-    contexts, _ = gram_hashes(np.pad(words.hashes(), 1), np.array([0, len(words.ids) + 2]), 3)
-    uses = {"forms": form[at], "contexts": contexts.view(np.int64)[ragged.owners(per_place)[at]]}
-    return {name: ragged.as_lists(values, ragged.offsets_of(taken)) for name, values in uses.items()}
-
-
-def _choose(found: pa.Table, n_known: int) -> dict[int, float]:
-    """Greedily take the form with the most evidence in the uses that no earlier one matches, and give its precision.
-
-    A context counts once, and a text at most `INSULTS_PER_LABEL` times, so neither copies nor one text's topic make
-    an ordinary word look abusive. Uses in a text whose label is already accounted for count half.
+    place, hashes = ragged.owners(per_place), words.hashes()
+    text = ragged.owners(words.offsets)[place]
+    parted = np.insert(hashes, words.offsets, 0)
+    contexts, _ = gram_hashes(parted, np.array([0, len(parted)]), 3)
+    return {
+        "form": candidates.take(form),
+        "word": hashes.view(np.int64)[place],
+        "context": contexts.view(np.int64)[place + text],
+        "toxic": batch["label"].to_numpy()[text] == 1,
+        "doc_id": batch["doc_id"].take(text),
+    }
+
+
+def _choose(uses: pd.DataFrame, in_favour: float, against: float) -> dict[str, float]:
+    """Greedily take the form with the most evidence in the words that no earlier one matches, and give its precision.
+
+    Uses in a text whose label is already accounted for count half. Of forms that tie, the longest is the most careful.
     """
-    (form, offsets), (context, _) = ragged.from_lists(found["forms"]), ragged.from_lists(found["contexts"])
-    labels, text = found["label"].to_numpy(), ragged.owners(offsets)
-    uses = pd.DataFrame({"form": form, "context": context, "text": text, "toxic": labels[text] == 1})
-    uses = uses.drop_duplicates(["form", "context", "toxic"])
-    uses = uses.assign(share=(INSULTS_PER_LABEL / uses.groupby(["form", "text"]).form.transform("size")).clip(upper=1))
-    by_chance = min((labels.sum() + 1) / (len(labels) + 2), INSULT_PRECISION)
-    in_favour, against = math.log(INSULT_PRECISION / by_chance), math.log((1 - INSULT_PRECISION) / (1 - by_chance))
-
-    chosen, matched, n_insults = {}, uses[uses.form < n_known], np.zeros(len(labels))
+    names = sorted(set(uses.form), key=lambda name: (-len(name), name))
+    text, doc_ids = pd.factorize(uses.doc_id)
+    uses = uses.assign(form=pd.Index(names).get_indexer(uses.form), text=text)
+    chosen, matched, n_insults = {}, uses[uses.known], np.zeros(len(doc_ids))
     while True:
-        n_insults += np.bincount(matched.text, minlength=len(labels))
-        uses = uses[~uses.context.isin(matched.context)]
+        n_insults += np.bincount(matched.text, matched.n, len(doc_ids))
+        uses = uses[~uses.word.isin(matched.word)]
         if_toxic = np.where(n_insults[uses.text] < INSULTS_PER_LABEL, in_favour, in_favour / 2)
-        evidence = np.bincount(uses.form, uses.share * np.where(uses.toxic, if_toxic, against), 1)
+        evidence = np.bincount(uses.form, uses.share * np.where(uses.toxic, if_toxic, against), 1).round(6)
         if evidence.max() < LEAST_EVIDENCE:
             return chosen
         matched = uses[uses.form == evidence.argmax()]
-        chosen[int(evidence.argmax())] = float(matched.toxic.sum() / (len(matched) + 1))
+        chosen[names[evidence.argmax()]] = float(matched.n[matched.toxic].sum() / (matched.n.sum() + 1))
 
 
 def _features(weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
