@@ -87,7 +87,7 @@ def _confirm(max_bytes: int, guesses: pa.Table) -> pa.Table:
     with open_archive(guesses["url"][0].as_py()) as archive:
         for row in guesses.sort_by("stop").to_pylist():
             if cursor.offset < row["stop"]:
-                start, end = Cursor(*row["start"]), Cursor(*row.pop("end"))
+                start, end = Cursor(*row["start"]), Cursor(*row["end"])
                 splits.append({**row, "start": cursor})
                 cursor = end if start == cursor else _walk(archive, max_bytes, cursor, row["stop"])[1]
-    return pa.Table.from_pylist(splits)
+    return pa.Table.from_pylist(splits, guesses.drop_columns("end").schema)
