@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import edit_distance, formulas_of, items_of, ordered, rows_of
 from vitrine.matching import formulas, queries
+from vitrine.operators import set_similarity
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load, load_products
 
@@ -53,8 +54,8 @@ def test_many_copies_of_one_formula(spark):
 
 
 def test_a_cloud_of_one_ingredient_variants_is_compared_as_one_formula(spark, monkeypatch):
-    compared, join = [], formulas.similar_pairs
-    monkeypatch.setattr(formulas, "similar_pairs", lambda *given: compared.append(given[0].count()) or join(*given))
+    compared, encode = [], set_similarity.encode_by_rarity
+    monkeypatch.setattr(set_similarity, "encode_by_rarity", lambda sets: compared.append(sets.count()) or encode(sets))
     cloud = [(f"p{number:04}", f"a,b,c,d,e,f,g,h,own{number}") for number in range(2_000)]
     others = [("base", "a,b,c,d,e,f,g,h"), ("q1", "a,b,q1,r1,s1"), ("q2", "a,b,q2,r2,s2")]
     products = literal_rows(spark, cloud + others, "product_name string, ingredients_list string")

@@ -2,7 +2,8 @@
 
 A product is a name, and holds the ingredients of all its rows. Products with the same ingredients share one
 formula, and only distinct formulas are compared, so a million copies cost as much as one. Where the answer is not
-itself a list of pairs, formulas that differ only in ingredients of their own are merged as well.
+itself a list of pairs, formulas that differ only in ingredients of their own are merged as well, and the links
+within a crowd of alike formulas are summed up in the task that finds them.
 """
 
 import math
@@ -17,7 +18,7 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.set_similarity import interchangeable_sets, similar_pairs
+from vitrine.operators.set_similarity import closest_sets, interchangeable_sets, linked_sets, similar_pairs
 from vitrine.storage.scratch import materialize
 
 NEAR_COPY = Fraction(4, 5)
@@ -57,7 +58,8 @@ class _Formulas:
 class _Kinds:
     """Each `formula` with its `kind` of interchangeable formulas, and each kind with one formula's `items`.
 
-    A kind also has its `copies` in all, and as `inner` the similarity of any two of its formulas, if that is enough.
+    A kind also has its `copies` in all, its `first_name`, and as `inner` the similarity of any two of its formulas,
+    if that is enough.
     """
 
     members: DataFrame
@@ -72,6 +74,7 @@ class _Kinds:
             F.min("set_id").alias("set_id"),
             F.min_by("items", "set_id").alias("items"),
             F.sum("copies").alias("copies"),
+            F.min("first_name").alias("first_name"),
             F.when(alike, core / either).alias("inner"),
         )
         return cls(members.drop("items", "set_id"), materialize(kinds))
@@ -115,9 +118,9 @@ def families(products: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFrame:
     """Group products that are linked through chains of near copies. A family is named after its least product."""
     formulas = _Formulas.of(products)
     kinds = _Kinds.of(formulas, threshold)
-    links = materialize(similar_pairs(kinds.distinct.select("set_id", "items", "copies"), threshold))
-    components = connected_components(links.selectExpr("a.set_id AS a", "b.set_id AS b")).toDF("set_id", "component")
-    linked = _both_ways(links).groupBy("a.set_id").agg(F.sum("b.copies").alias("linked"))
+    edges = materialize(linked_sets(kinds.distinct.select("set_id", "items", "copies"), threshold, "copies"))
+    components = connected_components(edges.select("a", "b")).toDF("set_id", "component")
+    linked = edges.groupBy(F.col("a").alias("set_id")).agg(F.sum("linked").alias("linked"))
     per_kind = kinds.distinct.join(components, "set_id", "left").join(linked, "set_id", "left").selectExpr(
         "kind",
         "coalesce(component, if(inner IS NULL, NULL, set_id)) AS component",
@@ -149,10 +152,11 @@ def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERN
         """Ties go to the least name, so only a group's first names can be chosen; one more makes up for oneself."""
         return top_per_group(names, [group], ["product_name"], top + 1).selectExpr(group, "product_name AS neighbour")
 
-    pairs = _both_ways(similar_pairs(kinds.distinct.select("set_id", "items", "kind"), threshold))
-    pairs = pairs.selectExpr("a.kind", "b.kind AS other", "similarity")
-    pairs = pairs.union(kinds.distinct.select("kind", "kind", "inner").dropna(subset="inner"))
-    offered = pairs.join(first_names("kind").toDF("other", "neighbour"), "other")
+    pairs = closest_sets(kinds.distinct.select("set_id", "items", "first_name"), threshold, top, "first_name")
+    pairs = pairs.union(kinds.distinct.select("set_id", "set_id", "inner").dropna(subset="inner"))
+    ids = kinds.distinct.select("set_id", "kind")
+    neighbours = first_names("kind").join(ids.toDF("b", "kind"), "kind").drop("kind")
+    offered = pairs.join(neighbours, "b").join(ids.toDF("a", "kind"), "a")
     shortlists = top_per_group(offered, ["kind"], closest_first, top + 1).select("kind", "neighbour", "similarity")
     copies = formulas.describe_products(materialize(first_names("formula"))).withColumn("similarity", F.lit(1.0))
     others = (
@@ -180,7 +184,3 @@ def common_combinations(
         support.alias("support"),
         (support / by_chance).alias("lift"),
     )
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (one, other)", "shared", "similarity").toDF(*pairs.columns)

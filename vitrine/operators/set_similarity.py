@@ -4,13 +4,18 @@ With items sorted rarest first, two similar sets must have two items in common a
 signatures are pairs of rare items (Wang, Li and Feng, 2012). Items that very many sets share come last and
 bring no sets together. A long set splits its items into m classes and pairs them only within a class, since two
 of the first m + 1 common items share one. That keeps its signatures in proportion to its length.
+
+Where the answer is not itself a list of pairs, the holders of a frequent signature are not paired by the join.
+They form a crowd, whose links are summed up where they are found (see `crowds`).
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators.crowds import closest_partners, compare_crowds, link_totals
 from vitrine.operators.frames import spread
 from vitrine.operators.joins import lookup_join, salted_join
 from vitrine.operators.vocabulary import encode_by_rarity
@@ -26,17 +31,31 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` is materialized, and has a unique `set_id` and distinct `items`; its other columns come back in the
     structs `a` and `b`. Merge identical sets first, since they share every signature.
     """
-    if not Fraction(1, 32) <= threshold <= 1:
-        raise ValueError(f"the threshold must be from 1/32 to 1, not {threshold}")
-    described = sets.select("set_id", F.struct(*sets.drop("items").columns).alias("about"))
-    coded = materialize(encode_by_rarity(sets)[1].join(described, "set_id"))
-    pairs = _candidates(coded.drop("about"), threshold)
-    for side in "ab":
-        pairs = pairs.join(coded.toDF(f"{side}_id", f"{side}_codes", side), f"{side}_id")
-    shared = F.size(F.array_intersect("a_codes", "b_codes"))
-    both_sizes = F.size("a_codes") + F.size("b_codes")
-    pairs = pairs.where(shared >= _least_shared(both_sizes, threshold))
-    return pairs.select("a", "b", shared.alias("shared"), (shared / (both_sizes - shared)).alias("similarity"))
+    coded = _coded(sets)
+    smaller, larger = _sides(coded, threshold)
+    meetings = salted_join(smaller, larger, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a_id"))
+    return _verified(_candidates(meetings, threshold), coded, threshold).select("a", "b", "shared", "similarity")
+
+
+def closest_sets(sets: DataFrame, threshold: Fraction, top: int, tie_break: str) -> DataFrame:
+    """Links from a set id `a` to an id `b`, with their `similarity`, among which are the `top` closest of each `a`.
+
+    `sets` is as for `similar_pairs`. Of equally similar sets, that with the least `tie_break` counts as closer.
+    """
+    links, members = _links_and_crowds(sets, threshold)
+    closest = partial(closest_partners, top, tie_break)
+    in_crowds = compare_crowds(members, threshold, closest, "a long, b long, similarity double")
+    return in_crowds.union(links.select("a.set_id", "b.set_id", "similarity"))
+
+
+def linked_sets(sets: DataFrame, threshold: Fraction, weight: str) -> DataFrame:
+    """Edges between set ids (`a`, `b`) that connect exactly what the pairs of `similar_pairs` connect.
+
+    For each `a`, the column `linked` adds up to the total `weight` of the sets that are similar to it.
+    """
+    links, members = _links_and_crowds(sets, threshold)
+    in_crowds = compare_crowds(members, threshold, partial(link_totals, weight), "a long, b long, linked long")
+    return in_crowds.union(links.select("a.set_id", "b.set_id", f"b.{weight}"))
 
 
 def interchangeable_sets(sets: DataFrame) -> DataFrame:
@@ -53,21 +72,63 @@ def interchangeable_sets(sets: DataFrame) -> DataFrame:
     return cores.selectExpr("set_id", "sha2(to_json(struct(size, core)), 256) AS kind", "size", "size(core) AS core")
 
 
-def _candidates(coded: DataFrame, threshold: Fraction) -> DataFrame:
-    size = F.size("codes")
+def _coded(sets: DataFrame) -> DataFrame:
+    described = sets.select("set_id", F.struct(*sets.drop("items").columns).alias("about"))
+    return materialize(encode_by_rarity(sets)[1].join(described, "set_id"))
+
+
+def _links_and_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The links, in both directions, between sets that share no crowd; and the sets that are in `crowds`.
+
+    A crowd is named after its least set. Alike sets share many signatures, and so still join only a few crowds.
+    """
+    coded = _coded(sets)
+    smaller, larger = _sides(coded, threshold)
+    holders = smaller.groupBy("signature").agg(F.count("*").alias("holders"), F.min("a_id").alias("crowd"))
+    frequent = materialize(holders.where(F.col("holders") > SETS_PER_TASK))
+    match = partial(lookup_join, lookup=frequent, keys=["signature"], counts=frequent.drop("crowd"))
+    crowds = match(larger).groupBy(F.col("b_id").alias("set_id")).agg(F.collect_set("crowd").alias("crowds"))
+    coded = materialize(coded.join(crowds, "set_id", "left"))
+
+    meetings = match(smaller, how="left_anti").join(match(larger, how="left_anti").hint("merge"), "signature")
+    pairs = _verified(_candidates(meetings, threshold), coded, threshold)
+    links = pairs.where("arrays_overlap(a_crowds, b_crowds) IS NOT TRUE")
+    links = links.selectExpr("stack(2, a, b, b, a) AS (one, other)", "similarity").toDF("a", "b", "similarity")
+    return links, coded.where("crowds IS NOT NULL").select("about.*", "codes", "crowds")
+
+
+def _sides(coded: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each set's signatures as the smaller of a pair (`a`), and as the larger (`b`), which include the former."""
+    if not Fraction(1, 32) <= threshold <= 1:
+        raise ValueError(f"the threshold must be from 1/32 to 1, not {threshold}")
+    coded, size = coded.select("set_id", "codes"), F.size("codes")
     smallest_partner = _ceiling(size, threshold)
     # The smaller set of a pair decides the number of classes, so the larger one tries each that it may meet.
     smaller = _signatures(coded, "a", F.array(_class_bits(size)), _least_shared(2 * size, threshold))
     larger = _signatures(coded, "b", F.sequence(_class_bits(smallest_partner), _class_bits(size)), smallest_partner)
+    return smaller, larger
+
+
+def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     return (
-        salted_join(smaller, larger, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a_id"))
-        .where("a_size < b_size OR a_size = b_size AND a_id < b_id")
+        meetings.where("a_size < b_size OR a_size = b_size AND a_id < b_id")
         .where(F.least("a_reach", "b_reach") >= _least_shared(F.col("a_size") + F.col("b_size"), threshold))
         .select("a_id", "b_id")
         .distinct()
     )
 
 
+def _verified(pairs: DataFrame, coded: DataFrame, threshold: Fraction) -> DataFrame:
+    for side in "ab":
+        named = coded.toDF(*(f"{side}_{name}" for name in coded.columns))
+        named = named.withColumnsRenamed({f"{side}_set_id": f"{side}_id", f"{side}_about": side})
+        pairs = pairs.join(named, f"{side}_id")
+    shared = F.size(F.array_intersect("a_codes", "b_codes"))
+    both_sizes = F.size("a_codes") + F.size("b_codes")
+    pairs = pairs.where(shared >= _least_shared(both_sizes, threshold))
+    return pairs.withColumns({"shared": shared, "similarity": shared / (both_sizes - shared)})
+
+
 def _signatures(coded: DataFrame, side: str, class_bits: Column, least_shared: Column) -> DataFrame:
     """A signature's `reach` is the most items that its set can share with a set that it first meets there."""
     # All sets end in the same filler, so that a single common item makes a pair too.
