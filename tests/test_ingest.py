@@ -125,15 +125,20 @@ def test_a_failed_file_fails_the_intake_before_any_check(spark, warehouse):
     assert ingest_summaries(warehouse).latest()["failed"] and json_reports(warehouse, RAW_GATE).latest() is None
 
 
-def test_lookup_files_lose_no_character(spark, tmp_path):
+@pytest.mark.parametrize("unsplit_bytes", [0, 1_000], ids=["split", "whole"])
+def test_lookup_files_lose_no_character(spark, tmp_path, configure, unsplit_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "12"})
     file = tmp_path / "brands.csv"
     file.write_bytes('Pattern,BRAND\r\n a ,NA\r\n"x,""y""\r\nz\\",""\r\n#é,\r\n'.encode())
-    loaded = read_lookup(spark, str(file), "pattern string, brand string")
+    loaded = read_lookup(spark, str(file), "pattern string, brand string", unsplit_bytes)
     assert rows_of(loaded) == [(" a ", "NA"), ("#é", None), ('x,"y"\r\nz\\', None)]
 
 
-@pytest.mark.parametrize("content", ["Price,Name\n1,2\n", "Name,Price\na,much\n"], ids=["header", "number"])
-def test_a_malformed_lookup_file_fails_loudly(spark, tmp_path, content):
+@pytest.mark.parametrize("unsplit_bytes", [0, 1_000], ids=["split", "whole"])
+@pytest.mark.parametrize(
+    "content", ["Price,Name\n1,2\n", "Name,Price\na,much\n", "Name,Price\na,1,2\n"], ids=["header", "number", "length"]
+)
+def test_a_malformed_lookup_file_fails_loudly(spark, tmp_path, content, unsplit_bytes):
     (tmp_path / "prices.csv").write_text(content)
     with pytest.raises(Exception, match="prices.csv"):
-        read_lookup(spark, str(tmp_path / "prices.csv"), "name string, price double").collect()
+        read_lookup(spark, str(tmp_path / "prices.csv"), "name string, price double", unsplit_bytes).collect()

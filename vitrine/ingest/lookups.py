@@ -4,9 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vitrine.operators.frames import stack
+from vitrine.operators.frames import planned_bytes, stack
 from vitrine.session import run_together
+from vitrine.sources.csv_chunks import Dialect
+from vitrine.sources.csv_records import split_record, unquote
+from vitrine.sources.landing import gather_records
 from vitrine.sources.tables import SCHEMAS
 from vitrine.storage.warehouse import Warehouse
 
@@ -22,15 +26,20 @@ LOOKUP_SCHEMAS = {
 
 # RFC 4180 quoting, with outer white space kept. Only empty text is null here: `NA` may be a real value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+UNSPLIT_BYTES = 128 << 20
 
 
-def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, schema: str, unsplit_bytes: int = UNSPLIT_BYTES) -> DataFrame:
     """Read a CSV file or folder. A header that differs by more than case, or a malformed row, fails the job.
 
-    Each file is read by one task, so keep a large data set as a folder of files.
+    Spark's reader gives each file to one task, so it serves only up to `unsplit_bytes` in all. More is cut into
+    records by many tasks, as landing files are.
     """
+    lines = spark.read.text(path, lineSep="\n")
+    if planned_bytes(lines) > unsplit_bytes:
+        return _typed_rows(gather_records({LOOKUPS: lines}, {LOOKUPS: Dialect()}), StructType.fromDDL(schema))
     # Unless Spark is told how lines end, it rewrites the line breaks inside quotes.
-    header = spark.read.text(path, lineSep="\n").first()
+    header = lines.first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     strict = {"enforceSchema": False, "mode": "FAILFAST"}
     return spark.read.csv(path, schema, multiLine=True, lineSep=line_end, **strict, **CSV_DIALECT)
@@ -53,3 +62,17 @@ def read_stored_lookup(warehouse: Warehouse, name: str) -> DataFrame:
     return stack(
         read_stored_lookup(warehouse, file).withColumn("source", F.lit(source)) for file, source in LABEL_FILES.items()
     )
+
+
+def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    fields = F.transform(split_record(F.col("record_text")), lambda field: F.nullif(unquote(field), F.lit("")))
+    split = records.where("record_text <> '' OR fault IS NOT NULL").withColumn("fields", F.explode(F.array(fields)))
+    texts = [F.get("fields", place) for place in range(len(schema))]
+    values = [text.try_cast(column.dataType).alias(column.name) for text, column in zip(texts, schema)]
+
+    is_header = F.col("record_no") == 1
+    has_names = F.transform("fields", lambda name: F.lower(name)) == F.lit(schema.names)
+    has_types = F.size(F.array_compact("fields")) == sum(value.isNotNull().cast("int") for value in values)
+    is_sound = (F.size("fields") == len(schema)) & F.when(is_header, has_names).otherwise(has_types)
+    failure = F.raise_error(F.format_string("malformed CSV in %s: %s", "file_name", F.coalesce("fault", "record_text")))
+    return split.where(F.when(is_sound, ~is_header).otherwise(failure)).select(values)

@@ -43,8 +43,11 @@ def read_landing_folder(spark: SparkSession, root: str, dialects: Dialects) -> D
     """
     reader = spark.read.options(lineSep="\n", pathGlobFilter=CSV_FILES)
     scans = {feed: reader.text(folder.path) for feed, folder in feed_folders(spark, root, dialects).items()}
-    if not scans:
-        return literal_rows(spark, [], RECORDS)
+    return gather_records(scans, dialects) if scans else literal_rows(spark, [], RECORDS)
+
+
+def gather_records(scans: Mapping[str, DataFrame], dialects: Dialects) -> DataFrame:
+    """The records in each feed's text scan, which must end its lines at LF alone."""
     line = ["_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")]
     chunks = (
         stack(scan.select(F.lit(feed).alias("feed"), *line) for feed, scan in scans.items())
