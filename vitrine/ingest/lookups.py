@@ -26,17 +26,17 @@ LOOKUP_SCHEMAS = {
 
 # RFC 4180 quoting, with outer white space kept. Only empty text is null here: `NA` may be a real value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-UNSPLIT_BYTES = 128 << 20
+UNSPLIT_BYTES = 1 << 30
 
 
 def read_lookup(spark: SparkSession, path: str, schema: str, unsplit_bytes: int = UNSPLIT_BYTES) -> DataFrame:
     """Read a CSV file or folder. A header that differs by more than case, or a malformed row, fails the job.
 
-    Spark's reader gives each file to one task, so it serves only up to `unsplit_bytes` in all. More is cut into
-    records by many tasks, as landing files are.
+    Spark's reader gives each file to one task. If a file has over `unsplit_bytes`, many tasks cut the data into
+    records instead, as with landing files. That is far more work in all, so prefer a folder of smaller files.
     """
     lines = spark.read.text(path, lineSep="\n")
-    if planned_bytes(lines) > unsplit_bytes:
+    if planned_bytes(lines) > unsplit_bytes and _largest_file(spark, path) > unsplit_bytes:
         return _typed_rows(gather_records({LOOKUPS: lines}, {LOOKUPS: Dialect()}), StructType.fromDDL(schema))
     # Unless Spark is told how lines end, it rewrites the line breaks inside quotes.
     header = lines.first()
@@ -64,6 +64,10 @@ def read_stored_lookup(warehouse: Warehouse, name: str) -> DataFrame:
     )
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+
+
 def _typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     fields = F.transform(split_record(F.col("record_text")), lambda field: F.nullif(unquote(field), F.lit("")))
     split = records.where("record_text <> '' OR fault IS NOT NULL").withColumn("fields", F.explode(F.array(fields)))
