@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, ordered, rows_of
 from vitrine.llm import queries, ragged, wand
-from vitrine.llm.decontamination import contamination_report, decontaminate, find_leaks, split_items
+from vitrine.llm.decontamination import LeakSearch, contamination_report, decontaminate, find_leaks, split_items
 from vitrine.llm.tables import read_table
 from vitrine.operators.frames import literal_rows
 
@@ -60,6 +60,25 @@ def test_leaks_are_found_anywhere_and_verified_by_part(spark):
     assert leaks.where("doc_id = 2").first().bm25 == pytest.approx(1 - weights["freezes"] / sum(weights.values()), 1e-5)
 
 
+def test_a_long_item_does_not_loosen_the_search_for_short_ones(spark):
+    essay, words = prose(7, 3_000), QUESTION.split()
+    scattered = " ".join(f"{' '.join(words[at : at + 4])} {prose(at, 200)}" for at in range(0, 16, 4))
+    docs = corpus(spark, [(1, scattered), (2, f"{prose(20, 9_000)} {essay} {QUESTION} {prose(21, 9_000)}")])
+    items = literal_rows(spark, [(1, QUESTION, None), (2, essay, None)], ITEMS)
+    assert rows_of(find_leaks(docs, items).select("doc_id", "item_id", "overlap")) == [(2, 1, 1.0), (2, 2, 1.0)]
+
+
+def test_an_item_of_a_word_or_two_condemns_no_document(spark):
+    docs, items = corpus(spark, [(1, "Why, yes, it is.")]), literal_rows(spark, [(1, "Why?", "Yes")], ITEMS)
+    assert find_leaks(docs, items).isEmpty() and find_leaks(docs, items, LeakSearch(min_words=1)).count() == 1
+
+
+def test_an_item_without_spaces_is_found_inside_a_sentence(spark):
+    items = literal_rows(spark, [(1, "冬天哪条河最先结冰？", "北方的慢河")], ITEMS)
+    docs = corpus(spark, [(1, "老师问冬天哪条河最先结冰答案是北方的慢河吧"), (2, "冬天北方的河很冷")])
+    assert rows_of(find_leaks(docs, items).select("doc_id", "overlap")) == [(1, 1.0)]
+
+
 def test_odd_rows_and_odd_items(spark):
     odd_items = [(None, QUESTION, None), (2, None, None), (3, "?!", ""), (4, "the same id with", "another text")]
     items, rows = literal_rows(spark, odd_items * 2, ITEMS), [*ODD_ROWS, (None, QUESTION), (None, QUESTION)]

@@ -3,9 +3,12 @@
 The items are indexed with BM25 weights. Every passage of every document is a query, and block-max WAND retrieves
 all items that score above a threshold. BM25 ignores word order, so each hit is then verified: how much of the
 item's question and of its answer does the passage hold in runs of consecutive words?
+
+Passages are cut to suit an item's own length, so a long item does not loosen the search for the short ones.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,7 +30,8 @@ from vitrine.storage.scratch import materialize
 SHARD_WORDS = 1_000_000
 # Impacts are integers, and those of an item add up to this.
 FULL_SCORE = 1 << 24
-SHORTEST_STRIDE = 32
+# An item's stride is its length rounded up to a power of two, and at least this.
+SHORTEST_STRIDE = 64
 
 _EVIDENCE = "bm25 double, overlap double, question_overlap double, answer_overlap double"
 
@@ -36,8 +40,9 @@ _EVIDENCE = "bm25 double, overlap double, question_overlap double, answer_overla
 class LeakSearch:
     """An item is retrieved if a passage gives it `min_bm25` of the score that its own text would.
 
-    It has leaked if `min_overlap` of its words are verified. A word is verified if it lies in a run of `run_words`
-    words of the question or the answer, or in the whole of a shorter one, that the passage holds too.
+    It has leaked if `min_overlap` of its words are verified, and no fewer than `min_words`, since clean texts hold
+    an item like "Yes" by chance. A word is verified if it lies in a run of `run_words` words of the question or the
+    answer, or in the whole of a shorter one, that the passage holds too.
     """
 
     min_bm25: float = 0.4
@@ -45,6 +50,7 @@ class LeakSearch:
     run_words: int = 4
     k1: float = 1.2
     b: float = 0.75
+    min_words: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.min_bm25 <= 1 or self.run_words < 1:
@@ -95,15 +101,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSe
 
 def _leaks(docs: DataFrame, items: DataFrame, search: LeakSearch, shard_words: int) -> DataFrame:
     items = materialize(_tokenized(items))
-    count, total, longest = items.selectExpr("count(*)", "nvl(sum(length), 0)", "nvl(max(length), 0)").first()
+    count, total = items.selectExpr("count(*)", "nvl(sum(length), 0)").first()
     weighted = materialize(_with_impacts(items, count, max(total, 1) / max(count, 1), search))
     texts = docs.select("doc_id", document_key().alias("document"), whole_text())
     schema = StructType([*texts.drop("text").schema, items.schema["item_id"], *StructType.fromDDL(_EVIDENCE)])
 
     def search_shard(number: int, of: int) -> DataFrame:
         rows = weighted.where(F.pmod(F.xxhash64("item"), F.lit(of)) == number).toArrow()
-        shard = _Shard(rows, search, max(SHORTEST_STRIDE, longest))
-        return materialize(map_batches(texts, partial(map, shard.leaks), schema))
+        return materialize(map_batches(texts, partial(_search, _tiers(rows, search)), schema))
 
     n_shards = max(1, math.ceil(total / shard_words))
     return stack(search_shard(number, n_shards) for number in range(n_shards))
@@ -136,8 +141,8 @@ def _with_impacts(items: DataFrame, n_items: int, mean_length: float, search: Le
     return items.join(lookup_join(postings, spread, ["term"]).groupBy("item").agg(listed), "item")
 
 
-class _Shard:
-    """Some of the items, with their index.
+class _Tier:
+    """A shard's items of like length, with their index.
 
     Passages are `2 * stride` words long and start every `stride` words, so no item is cut in all of them.
     """
@@ -154,16 +159,15 @@ class _Shard:
         impacts = np.ceil(FULL_SCORE * weights / np.bincount(item, weights)[item]).astype(np.int64)
         self._index = BlockMaxIndex(terms, item, impacts)
 
-    def leaks(self, batch: pa.RecordBatch) -> Columns:
-        words = split_terms(batch["text"])
-        hashes = hash_strings(words.vocabulary).view(np.int64)
+    def leaks(self, batch: pa.RecordBatch, words: Words, hashes: np.ndarray) -> Columns:
+        """`words` are the terms of the batch's texts, and `hashes` those of their vocabulary."""
         owners, starts, stops = self._passages(words)
         queries = self._queries(ragged.find(self._index.terms, hashes)[words.ids], starts, stops)
         best: dict[tuple[int, int], tuple] = {}
         for hits in self._index.search(*queries, math.ceil(self._search.min_bm25 * FULL_SCORE)):
             for passage, item, score in zip(*hits):
-                overlap, *by_part = self._verify(item, hashes[words.ids[starts[passage] : stops[passage]]])
-                if overlap >= self._search.min_overlap:
+                n_words, overlap, *by_part = self._verify(item, hashes[words.ids[starts[passage] : stops[passage]]])
+                if overlap >= self._search.min_overlap and n_words >= self._search.min_words:
                     evidence = (overlap, min(score / FULL_SCORE, 1.0), *by_part)
                     best[owners[passage], item] = max(evidence, best.get((owners[passage], item), evidence))
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
@@ -191,12 +195,24 @@ class _Shard:
         distinct, _ = ragged.tally(np.repeat(passages[:-1], stops - starts) | held)
         return distinct & 0xFFFFFFFF, np.searchsorted(distinct, passages)
 
-    def _verify(self, item: int, passage: np.ndarray) -> tuple[float, float | None, float | None]:
-        """The verified share of the item's words, of its question's and of its answer's."""
+    def _verify(self, item: int, passage: np.ndarray) -> tuple[int, float, float | None, float | None]:
+        """How many of the item's words are verified, and what share of the item, its question and its answer."""
         parts = [terms[offsets[item] : offsets[item + 1]] for terms, offsets in self._parts]
         verified = [_verified_words(part, passage, self._search.run_words) for part in parts]
         shares = (count / len(part) if len(part) else None for count, part in zip(verified, parts))
-        return sum(verified) / sum(map(len, parts)), *shares
+        return sum(verified), sum(verified) / sum(map(len, parts)), *shares
+
+
+def _tiers(items: pa.Table, search: LeakSearch) -> list[_Tier]:
+    strides = 1 << np.ceil(np.log2(np.maximum(items["length"].to_numpy(), SHORTEST_STRIDE))).astype(np.int64)
+    return [_Tier(items.filter(strides == stride), search, stride) for stride in np.unique(strides).tolist()]
+
+
+def _search(tiers: list[_Tier], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        words = split_terms(batch["text"])
+        hashes = hash_strings(words.vocabulary).view(np.int64)
+        yield from (tier.leaks(batch, words, hashes) for tier in tiers)
 
 
 def _verified_words(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:

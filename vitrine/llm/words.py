@@ -10,6 +10,8 @@ from vitrine.llm import ragged
 
 # Keeps ASCII letters and digits and all other scripts, and turns the rest of ASCII into spaces.
 _PUNCTUATION_TO_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _GRAM_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
@@ -38,8 +40,12 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits, so that case and punctuation hide no match."""
-    data, offsets = utf8_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " "))
+    """The lower-cased runs of letters and digits, so that case and punctuation hide no match.
+
+    In a script without spaces, each character is a term.
+    """
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    data, offsets = utf8_bytes(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
     return split_words(as_strings(_PUNCTUATION_TO_SPACE[data], offsets))
 
 
