@@ -17,7 +17,7 @@ from vitrine.operators.components import connected_components
 from vitrine.operators.edit_distance import edit_distance_join
 from vitrine.operators.frames import literal_rows
 from vitrine.operators.itemsets import frequent_itemsets
-from vitrine.operators.joins import equi_join, lookup_join, salted_join
+from vitrine.operators.joins import equi_join, fits_broadcast, lookup_join, salted_join
 from vitrine.operators.patterns import with_patterns
 from vitrine.storage.scratch import materialize
 
@@ -82,6 +82,13 @@ def test_lookup_join_broadcasts_only_within_the_limit(spark, skewed, configure):
     assert "SortMergeJoin" in final_plan(lookup_join(skewed, lookup, ["key"]))
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    lookup = materialize(spark.range(120_000).selectExpr("id AS key", "repeat('aqua,', 200) AS value"))
+    assert frames.planned_bytes(lookup) < 1 << 20 and frames.decoded_bytes(lookup) == 120_000 * 1_016
+    assert "SortMergeJoin" in final_plan(lookup_join(spark.range(5).toDF("key"), lookup, ["key"]))
+    assert fits_broadcast(lookup.withColumn("value", F.left("value", F.lit(4))))
+
+
 def test_spread_shuffles_only_a_small_input_with_few_files(spark, monkeypatch):
     rows = materialize(spark.range(40_000, numPartitions=1).selectExpr("md5(string(id)) AS text"))
     assert "RoundRobin" in final_plan(frames.spread(rows))

@@ -5,8 +5,9 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 SPREAD_BELOW_BYTES = 256 << 20
 SPREAD_BYTES_PER_TASK = 128 << 10
@@ -29,6 +30,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """Measure about what `rows` take in memory: eight bytes a value, plus the length as text of all but numbers."""
+    texts = (rows[at].cast("string") for at, one in enumerate(rows.schema) if not isinstance(one.dataType, NumericType))
+    width = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(8 * len(rows.columns)).cast("long"))
+    return rows.select(F.sum(width)).collect()[0][0] or 0
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores ahead of heavy per-row work.
 

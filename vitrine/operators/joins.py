@@ -7,12 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.frames import planned_bytes
+from vitrine.operators.frames import decoded_bytes, planned_bytes
 from vitrine.storage.scratch import materialize
 
 ROWS_PER_TASK = 2_000_000
 MOST_BROADCAST_KEYS = 10_000
 MOST_SLICES = 4_096
+# Decoded, a broadcast lookup may take this many times the threshold. One that is tiny on disk is not measured.
+MOST_EXPANSION = 10
+TINY_BYTES = 256 << 10
 
 
 def lookup_join(
@@ -25,13 +28,13 @@ def lookup_join(
 ) -> DataFrame:
     """Join (inner, left, semi or anti) without sending all rows of a frequent key to one task.
 
-    The lookup is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. If its plan does not
-    show that, it is stored and measured; if it is still too large, the join is shuffled with salted hot keys.
+    The lookup is broadcast only if it `fits_broadcast`. If its plan shows too large a size, it is stored and
+    measured; if it is still too large, the join is shuffled with salted hot keys.
 
     Finding those keys takes a pass over `rows`. A caller that has stored the lookup and counted the keys already
     saves that pass by giving `counts`: the key columns, then each key's number of rows.
     """
-    if not fits_broadcast(lookup) and counts is None:
+    if counts is None and planned_bytes(lookup) > _broadcast_threshold(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, how, nulls_match)
@@ -39,7 +42,12 @@ def lookup_join(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return planned_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold` on disk, and stay small once decoded.
+
+    Parquet stores a repeated value once, so a file of a few megabytes can hold gigabytes.
+    """
+    planned, threshold = planned_bytes(rows), _broadcast_threshold(rows)
+    return planned <= threshold and (planned <= TINY_BYTES or decoded_bytes(rows) <= MOST_EXPANSION * threshold)
 
 
 def salted_join(
@@ -84,6 +92,10 @@ def equi_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _take_turns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number each partition's rows in an order fixed by their content, so that a retried task deals them alike."""
     hashed = rows.withColumn("_slice", F.xxhash64(F.struct("*").cast("string")))
