@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, rows_of
 from vitrine.llm import count_models, queries
 from vitrine.llm.context_trie import Level, code_lengths
 from vitrine.llm.count_models import score_texts
-from vitrine.llm.language_models import PpmModel, UnigramModel
+from vitrine.llm.language_models import PpmModel, UnigramModel, score_adaptively
 
 
 def coded_bytes(text: str | None, order: int) -> list[tuple[bytes, int]]:
@@ -17,24 +17,40 @@ def coded_bytes(text: str | None, order: int) -> list[tuple[bytes, int]]:
     return [(data[at - order : at], data[at]) for at in range(order, len(data))]
 
 
-def textbook_bits(training: list[str | None], texts: list[str | None], order: int) -> list[float]:
+class TextbookPpm:
     """PPM with escape method C and full exclusion, one byte at a time."""
-    seen = defaultdict(Counter)
-    for (context, byte), count in Counter(pair for text in training for pair in coded_bytes(text, order)).items():
-        for cut in range(order + 1):
-            seen[context[cut:]][byte] += count
 
-    def bits(context: bytes, byte: int) -> float:
+    def __init__(self) -> None:
+        self.seen = defaultdict(Counter)
+
+    def learn(self, context: bytes, byte: int, count: int = 1) -> None:
+        for cut in range(len(context) + 1):
+            self.seen[context[cut:]][byte] += count
+
+    def bits(self, context: bytes, byte: int) -> float:
         chance, excluded = 1.0, set()
-        for cut in range(order + 1):
-            if offered := {each: count for each, count in seen[context[cut:]].items() if each not in excluded}:
+        for cut in range(len(context) + 1):
+            if offered := {each: count for each, count in self.seen[context[cut:]].items() if each not in excluded}:
                 chance *= offered.get(byte, len(offered)) / (sum(offered.values()) + len(offered))
                 if byte in offered:
                     return -math.log2(chance)
                 excluded |= offered.keys()
         return -math.log2(chance / (256 - len(excluded)))
 
-    return [sum(count * bits(*pair) for pair, count in Counter(coded_bytes(text, order)).items()) for text in texts]
+
+def textbook_bits(training: list[str | None], texts: list[str | None], order: int) -> list[float]:
+    model = TextbookPpm()
+    for pair, count in Counter(pair for text in training for pair in coded_bytes(text, order)).items():
+        model.learn(*pair, count)
+    return [sum(n * model.bits(*pair) for pair, n in Counter(coded_bytes(text, order)).items()) for text in texts]
+
+
+def textbook_adaptive_bits(text: str | None, order: int) -> float:
+    model, bits = TextbookPpm(), 0.0
+    for pair in coded_bytes(text, order):
+        bits += model.bits(*pair)
+        model.learn(*pair)
+    return bits
 
 
 def test_the_probabilities_of_all_bytes_add_up_to_one_in_every_context():
@@ -59,6 +75,13 @@ def test_scores_equal_the_textbook_however_many_keys_are_sent_to_the_executors(s
     assert_same_rows(rows_of(score_texts(corpus(spark, ODD_ROWS), models, common_keys)), expected)
 
 
+@pytest.mark.parametrize("order", [1, 4, 6])
+def test_adaptive_scores_equal_those_of_a_trie_grown_byte_by_byte(spark, order):
+    expected = [(key, textbook_adaptive_bits(text, order), len((text or "").encode()) + 1) for key, text in ODD_ROWS]
+    assert_same_rows(rows_of(score_adaptively(corpus(spark, ODD_ROWS), order)), expected)
+    assert (1, 8.0, 1) in expected and score_adaptively(corpus(spark, []), order).isEmpty()
+
+
 def test_a_model_of_nothing_is_uniform(spark):
     models = UnigramModel(corpus(spark, [])), PpmModel(corpus(spark, []))
     assert rows_of(score_texts(corpus(spark, [(1, "a b")]), models)) == [(1, 3, 0, 0.0, 32.0, 4)]

@@ -1,8 +1,10 @@
 """Language models that are trained on a whole corpus and scored with `count_models.score_texts`.
 
 Both read a null text as empty, and count a repeated row each time. Trained on nothing, they are uniform.
+`score_adaptively` needs no training, since it learns from each text while coding it.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm import ragged
+from vitrine.llm.adaptive_trie import adaptive_code_lengths
+from vitrine.llm.batches import Columns, annotate
 from vitrine.llm.context_trie import Level, code_lengths
 from vitrine.llm.count_models import count_keys
 from vitrine.llm.words import split_words, utf8_bytes
@@ -71,6 +75,23 @@ class UnigramModel:
         )
 
 
+def score_adaptively(docs: DataFrame, order: int = 4, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row: the `carry` columns, and `bits` and `n_symbols` as in `PpmModel`, under a trie of that text alone.
+
+    Few bits per symbol mark a text that repeats itself, and many mark noise. Nothing is shuffled. A null or empty
+    text costs the eight bits of its end. Null ids and repeated rows pass through, and an empty table gives no rows.
+    """
+    if not 1 <= order <= 6:
+        raise ValueError("the order must be from 1 to 6")
+    return annotate(docs, partial(_code_adaptively, order), "bits double, n_symbols long", carry, batch_bytes=256 << 10)
+
+
+def _code_adaptively(order: int, texts: pa.Array) -> Columns:
+    grams, offsets = _byte_grams(order, texts)
+    bits = adaptive_code_lengths(grams, offsets, order)
+    return {"bits": ragged.sums(bits, offsets, float), "n_symbols": np.diff(offsets)}
+
+
 def _byte_grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(texts)
     padded = np.insert(data, np.append(np.zeros(8 - order, int), np.repeat(offsets, order)), BOUNDARY)
