@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import prose, statement_result
 from tests.support import ordered, rows_of
-from vitrine.llm import queries, warc_splits
+from vitrine.llm import queries, warc_format, warc_splits
 from vitrine.llm.warc import read_archives, resolve_revisits, write_archives
 from vitrine.llm.warc_format import DICTIONARY_MAGIC, FRAME_MAGIC, dictionary_frame, read_records, skippable_frame
 from vitrine.operators.frames import literal_rows
@@ -66,6 +66,25 @@ def test_a_cut_archive_fails_a_strict_read(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_the_http_head_is_kept_whatever_ends_its_lines(spark, tmp_path):
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": "<urn:x:2>",
+        "WARC-Date": "2024-01-01T00:00:00Z",
+        "WARC-Target-URI": "http://example.com/",
+        "Content-Type": "Application/HTTP; msgtype=response",
+    }
+    blocks = {
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n\n\nhi": (200, "text/html", b"\n\nhi"),
+        b"HTTP/1.0 404 Gone\ncontent-type:text/plain\n\nno\r\n\r\npage": (404, "text/plain", b"no\r\n\r\npage"),
+        b"HTTP/2 304\r\nServer: caf\xe9\r\n": (304, None, b""),
+    }
+    frames = [zstandard.compress(warc_format.format_record(headers, block)) for block in blocks]
+    (tmp_path / "crawl.warc.zst").write_bytes(b"".join([*frames, FRAME]))
+    records = read_archives(spark, str(tmp_path)).select("http_status", "content_type", "payload")
+    assert rows_of(records) == ordered([*blocks.values(), (None, None, b"hello")])
+
+
 def awkward_archive() -> bytes:
     """Two archives end to end, each with its own dictionary, and with damage and frames hidden within frames."""
     rng, archive = random.Random(5), b""

@@ -35,7 +35,7 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "archive string, offset long, length long, headers map<string, string>, "
-    "payload binary, payload_digest string, error string"
+    "http_head string, payload binary, payload_digest string, error string"
 )
 
 
@@ -73,7 +73,8 @@ def read_archives(
     """A row per record of the `.warc.zst` files under `path`, with its common headers as columns.
 
     `archive`, `offset` and `length` locate the frame, and `payload_digest` is the base32 SHA-1 of the payload that
-    was read. A damaged record fails the job; if not `strict`, it gives a row with only an `error`.
+    was read. `http_status` and `content_type` come from the `http_head`, and are null without one. A damaged record
+    fails the job; if not `strict`, it gives a row with only an `error`.
 
     Spark reads an archive of up to `split_bytes` whole. A larger one, of any size, is streamed by a task for each
     `split_bytes` (see `warc_splits`) and gives the same rows; it must lie on a file system that PyArrow can open.
@@ -91,6 +92,8 @@ def read_archives(
         _header("WARC-Date").try_cast("timestamp").alias("captured_at"),
         _header("WARC-Refers-To").alias("refers_to_record"),
         _header(PAGE_ID_HEADER).try_cast("long").alias("page_id"),
+        _from_http_head(r"^HTTP/\S+ +([0-9]{3})").cast("int").alias("http_status"),
+        _from_http_head(r"(?i)\ncontent-type:[ \t]*([^\r\n]*)").alias("content_type"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         "*",
     )
@@ -120,6 +123,10 @@ def _header(name: str) -> Column:
     return F.col("headers")[name.lower()]
 
 
+def _from_http_head(pattern: str) -> Column:
+    return F.nullif(F.regexp_extract("http_head", pattern, 1), F.lit(""))
+
+
 def _plan_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Tell each revisit its `original`. Only digests are aggregated, and only repeated ones are looked up."""
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), whole_text("url"))

@@ -63,11 +63,15 @@ class Frame(NamedTuple):
 
 
 class Record(NamedTuple):
-    """What lies at `offset`. Header names are in lower case. Of a damaged stretch, only the `error` is known."""
+    """What lies at `offset`. Header names are in lower case. Of a damaged stretch, only the `error` is known.
+
+    `http_head` is the start line and the headers of an HTTP message, which precede its payload.
+    """
 
     offset: int
     length: int
     headers: Mapping[str, str] | None
+    http_head: str | None
     payload: bytes | None
     error: str | None
 
@@ -99,10 +103,10 @@ def read_records(
         if content is None and error is None:
             continue
         try:
-            headers, payload = (None, None) if error else _parse(content)
+            parts = (None, None, None) if error else _parse(content)
         except WarcError as fault:
-            headers, payload, error = None, None, str(fault)
-        yield Record(offset, after.offset - offset, headers, payload, error)
+            parts, error = (None, None, None), str(fault)
+        yield Record(offset, after.offset - offset, *parts, error)
 
 
 def read_frames(archive: Archive, max_bytes: int, start: Cursor, stop: int | None) -> Iterator[Frame]:
@@ -167,8 +171,8 @@ def _inflate(decompressor: zstandard.ZstdDecompressor, data: Archive, offset: in
     return b"".join(parts), offset - len(stream.unused_data)
 
 
-def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers and the payload, which is the block without any HTTP headers."""
+def _parse(record: bytes) -> tuple[dict[str, str], str | None, bytes]:
+    """The headers, the HTTP head if there is one, and the payload, which is the rest of the block."""
     head, _, rest = record.partition(BLANK_LINE)
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if version not in VERSIONS:
@@ -183,12 +187,18 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     block, length = rest[: -len(BLANK_LINE)], headers["content-length"]
     if not rest.endswith(BLANK_LINE) or not re.fullmatch(r"[0-9]{1,18}", length) or int(length) != len(block):
         raise WarcError("content-length does not match the block")
-    is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(BLANK_LINE)[2] if is_http else block
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    http_head, payload = _split_http(block) if is_http else (None, block)
     _verify(headers, "warc-block-digest", block)
     if headers["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & headers.keys():
         _verify(headers, "warc-payload-digest", payload)
-    return headers, payload
+    return headers, http_head, payload
+
+
+def _split_http(block: bytes) -> tuple[str, bytes]:
+    """A crawler stores what the server sent, and some servers end their header lines with a bare line feed."""
+    head, *payload = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
+    return head.decode("latin-1"), b"".join(payload)
 
 
 def _verify(headers: Mapping[str, str], name: str, content: bytes) -> None:
