@@ -93,6 +93,23 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def plan_metrics(rows: DataFrame, metric: str, operator: str = "") -> list[int]:
+    """Run `rows`, and give a metric of each step in the plan that has it and whose name holds `operator`."""
+    rows.collect()
+    values, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        if operator in name and step.metrics().contains(metric):
+            values.append(step.metrics().apply(metric).value())
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        steps.extend(children.apply(at) for at in range(children.size()))
+    return values
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, letter in enumerate(one, 1):

@@ -3,11 +3,15 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from vitrine.operators import crowds, set_similarity
+from tests.support import ordered, plan_metrics, rows_of
+from vitrine.operators import coded_sets, crowds, set_similarity
 from vitrine.operators.frames import literal_rows
 from vitrine.storage.scratch import materialize
 
@@ -60,3 +64,33 @@ def test_a_crowd_gives_a_few_rows_per_set_and_not_its_pairs(spark):
     edges = set_similarity.linked_sets(rows, THRESHOLD, "copies").collect()
     assert len(edges) == 900 and sum(edge.linked for edge in edges) == 899 * 1_800
     assert set_similarity.closest_sets(rows, THRESHOLD, 5, "name").count() == 5 * 900
+
+
+def test_sets_that_only_share_signatures_are_not_shuffled_as_pairs(spark, monkeypatch):
+    rng, steps = random.Random(4), []
+    rows = stored(spark, [set(rng.sample(range(80), 20)) for _ in range(1_500)])
+    monkeypatch.setattr(set_similarity, "materialize", lambda step: steps.append(step) or materialize(step))
+    steps.append(set_similarity.closest_sets(rows, THRESHOLD, 5, "name"))
+    assert sum(sum(plan_metrics(step, "shuffleRecordsWritten")) for step in steps) < 20 * 1_500
+
+
+def test_buckets_that_are_cut_into_tiles_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(set_similarity, "SETS_PER_BUCKET", 500)
+    monkeypatch.setattr(set_similarity, "CODES_PER_BLOCK", 2_000)
+    rng = random.Random(5)
+    bases = [rng.sample(range(300), size) for size in (3, 6, 20, 62, 70, 130)]
+    sets = [set(rng.sample(base, rng.randint(len(base) * 2 // 3, len(base)))) for base in bases * 30]
+    expected = [
+        (i, j, len(a & b), len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if len(a & b) >= THRESHOLD * len(a | b)
+    ]
+    pairs = set_similarity.similar_pairs(stored(spark, sets), THRESHOLD)
+    found = pairs.selectExpr("least(a.set_id, b.set_id)", "greatest(a.set_id, b.set_id)", "shared", "similarity")
+    assert rows_of(found) == ordered(expected)
+
+
+def test_packed_sets_keep_codes_of_any_width():
+    sets = [[300], [0, 127, 255, 2**33, 2**63 - 1], [5, 2**14 + 5]]
+    codes = coded_sets.unpack(coded_sets.pack(pa.array(sets)), np.array([1, 5, 2]))
+    assert codes.tolist() == [code for items in sets for code in items]

@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.components import merge_roots
@@ -28,20 +28,33 @@ def compare_crowds(members: DataFrame, threshold: Fraction, summarize: Summary,
 
     Each link between two sets that share a crowd is shown to `summarize` exactly once, in both directions.
     """
-    placed = members.withColumn("crowd", F.explode("crowds"))
-    sizes = materialize(placed.groupBy("crowd").count())
-    n_blocks = F.ceil(F.col("count") / SETS_PER_BLOCK)
+    tiles = in_tiles(members.withColumn("crowd", F.explode("crowds")), "crowd", F.lit(1), SETS_PER_BLOCK)
+    grouped = tiles.groupBy("crowd", "low", "high")
+    return grouped.applyInArrow(lambda tile: summarize(tile, _similarities(tile, threshold)), ddl)
+
+
+def in_tiles(sets: DataFrame, group: str, weight: Column, weight_per_block: int) -> DataFrame:
+    """Give each set a `block` of its group, and a row for each tile of blocks `low` and `high` that this one is in."""
+    n_blocks = F.ceil(F.sum(weight) / weight_per_block).alias("n_blocks")
+    sizes = materialize(sets.groupBy(group).agg(F.count("*").alias("count"), n_blocks))
     return (
-        lookup_join(placed, sizes, ["crowd"], counts=sizes)
-        .withColumn("block", F.pmod(F.xxhash64("crowd", "set_id"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        lookup_join(sets, sizes.drop("count"), [group], counts=sizes.drop("n_blocks"))
+        .withColumn("block", F.pmod(F.xxhash64(group, "set_id"), "n_blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("count", "other")
-        .groupBy("crowd", "low", "high")
-        .applyInArrow(lambda tile: summarize(tile, _similarities(tile, threshold)), ddl)
+        .drop("n_blocks", "other")
     )
 
 
+def all_links(tile: pa.Table, similarities: np.ndarray) -> pa.Table:
+    """Each link between sets `a` and `b`, once, with their number of `shared` items."""
+    ids, sizes = tile["set_id"].to_numpy(), tile["codes"].combine_chunks().value_lengths().to_numpy()
+    a, b = np.nonzero(np.triu(similarities))
+    similarity = similarities[a, b]
+    shared = np.rint((sizes[a] + sizes[b]) * similarity / (1 + similarity)).astype(np.int32)
+    return pa.table({"a": ids[a], "b": ids[b], "shared": shared, "similarity": similarity})
+
+
 def closest_partners(top: int, tie_break: str, tile: pa.Table, similarities: np.ndarray) -> pa.Table:
     """Each set `a` with its `top` most similar sets `b`. Of equally similar ones, the least `tie_break` goes first."""
     order = tile[tie_break].combine_chunks().to_numpy(zero_copy_only=False).argsort()

@@ -1,28 +1,33 @@
 """An exact self-join of sets by Jaccard similarity, in which sets meet only on equal signatures.
 
-With items sorted rarest first, two similar sets must have two items in common among their first few, so the
-signatures are pairs of rare items (Wang, Li and Feng, 2012). Items that very many sets share come last and
-bring no sets together. A long set splits its items into m classes and pairs them only within a class, since two
-of the first m + 1 common items share one. That keeps its signatures in proportion to its length.
+A set is sent, packed, to the bucket of each of its rarest items. A task takes one tile of a bucket, pairs its sets
+by their `signatures` and verifies them on the spot. Sets that merely share two rare items grow with the square of
+the input, so such candidates are never shuffled or stored.
 
-Where the answer is not itself a list of pairs, the holders of a frequent signature are not paired by the join.
-They form a crowd, whose links are summed up where they are found (see `crowds`).
+Very many alike holders of a signature are not paired there. They form a crowd, whose links can be summed up where
+they are found (see `crowds`).
 """
 
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.crowds import closest_partners, compare_crowds, link_totals
+from vitrine.operators.coded_sets import pack
+from vitrine.operators.crowds import all_links, closest_partners, compare_crowds, in_tiles, link_totals
 from vitrine.operators.frames import spread
-from vitrine.operators.joins import lookup_join, salted_join
+from vitrine.operators.joins import lookup_join
+from vitrine.operators.signatures import FEWEST_ITEMS_PER_CLASS, search_tile
 from vitrine.operators.vocabulary import encode_by_rarity
 from vitrine.storage.scratch import materialize
 
-# The work on one signature grows with the square of its sets, so even a modest crowd is split over tasks.
+# The work on one signature grows with the square of its alike sets, so even a modest crowd is split over tasks.
 SETS_PER_TASK = 200
+SETS_PER_BUCKET = 20_000
+BUCKETS_PER_TASK = 8
+CODES_PER_BLOCK = 4_000_000
+LINKS = "a long, b long, shared int, similarity double"
 
 
 def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -31,10 +36,13 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` is materialized, and has a unique `set_id` and distinct `items`; its other columns come back in the
     structs `a` and `b`. Merge identical sets first, since they share every signature.
     """
-    coded = _coded(sets)
-    smaller, larger = _sides(coded, threshold)
-    meetings = salted_join(smaller, larger, ["signature"], rows_per_task=SETS_PER_TASK, salt=F.xxhash64("a_id"))
-    return _verified(_candidates(meetings, threshold), coded, threshold).select("a", "b", "shared", "similarity")
+    links, members = _links_and_crowds(sets, threshold)
+    pairs = links.union(compare_crowds(members, threshold, all_links, LINKS))
+    about = sets.select("set_id", F.struct(*sets.drop("items").columns).alias("about")).hint("merge")
+    for side in "ab":
+        pairs = pairs.withColumnRenamed(side, "set_id").join(about, "set_id")
+        pairs = pairs.drop("set_id").withColumnRenamed("about", side)
+    return pairs.select("a", "b", "shared", "similarity")
 
 
 def closest_sets(sets: DataFrame, threshold: Fraction, top: int, tie_break: str) -> DataFrame:
@@ -45,7 +53,7 @@ def closest_sets(sets: DataFrame, threshold: Fraction, top: int, tie_break: str)
     links, members = _links_and_crowds(sets, threshold)
     closest = partial(closest_partners, top, tie_break)
     in_crowds = compare_crowds(members, threshold, closest, "a long, b long, similarity double")
-    return in_crowds.union(links.select("a.set_id", "b.set_id", "similarity"))
+    return in_crowds.union(_both_ways(links))
 
 
 def linked_sets(sets: DataFrame, threshold: Fraction, weight: str) -> DataFrame:
@@ -55,7 +63,8 @@ def linked_sets(sets: DataFrame, threshold: Fraction, weight: str) -> DataFrame:
     """
     links, members = _links_and_crowds(sets, threshold)
     in_crowds = compare_crowds(members, threshold, partial(link_totals, weight), "a long, b long, linked long")
-    return in_crowds.union(links.select("a.set_id", "b.set_id", f"b.{weight}"))
+    weights = sets.select(F.col("set_id").alias("b"), weight).hint("merge")
+    return in_crowds.union(_both_ways(links).join(weights, "b").select("a", "b", weight))
 
 
 def interchangeable_sets(sets: DataFrame) -> DataFrame:
@@ -72,104 +81,42 @@ def interchangeable_sets(sets: DataFrame) -> DataFrame:
     return cores.selectExpr("set_id", "sha2(to_json(struct(size, core)), 256) AS kind", "size", "size(core) AS core")
 
 
-def _coded(sets: DataFrame) -> DataFrame:
-    described = sets.select("set_id", F.struct(*sets.drop("items").columns).alias("about"))
-    return materialize(encode_by_rarity(sets)[1].join(described, "set_id"))
-
-
 def _links_and_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The links, in both directions, between sets that share no crowd; and the sets that are in `crowds`.
+    """Each link between sets that share no crowd, once; and the sets that are in `crowds`, with their `codes`.
 
     A crowd is named after its least set. Alike sets share many signatures, and so still join only a few crowds.
     """
-    coded = _coded(sets)
-    smaller, larger = _sides(coded, threshold)
-    holders = smaller.groupBy("signature").agg(F.count("*").alias("holders"), F.min("a_id").alias("crowd"))
-    frequent = materialize(holders.where(F.col("holders") > SETS_PER_TASK))
-    match = partial(lookup_join, lookup=frequent, keys=["signature"], counts=frequent.drop("crowd"))
-    crowds = match(larger).groupBy(F.col("b_id").alias("set_id")).agg(F.collect_set("crowd").alias("crowds"))
-    coded = materialize(coded.join(crowds, "set_id", "left"))
-
-    meetings = match(smaller, how="left_anti").join(match(larger, how="left_anti").hint("merge"), "signature")
-    pairs = _verified(_candidates(meetings, threshold), coded, threshold)
-    links = pairs.where("arrays_overlap(a_crowds, b_crowds) IS NOT TRUE")
-    links = links.selectExpr("stack(2, a, b, b, a) AS (one, other)", "similarity").toDF("a", "b", "similarity")
-    return links, coded.where("crowds IS NOT NULL").select("about.*", "codes", "crowds")
-
-
-def _sides(coded: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Each set's signatures as the smaller of a pair (`a`), and as the larger (`b`), which include the former."""
-    if not Fraction(1, 32) <= threshold <= 1:
-        raise ValueError(f"the threshold must be from 1/32 to 1, not {threshold}")
-    coded, size = coded.select("set_id", "codes"), F.size("codes")
-    smallest_partner = _ceiling(size, threshold)
-    # The smaller set of a pair decides the number of classes, so the larger one tries each that it may meet.
-    smaller = _signatures(coded, "a", F.array(_class_bits(size)), _least_shared(2 * size, threshold))
-    larger = _signatures(coded, "b", F.sequence(_class_bits(smallest_partner), _class_bits(size)), smallest_partner)
-    return smaller, larger
-
-
-def _candidates(meetings: DataFrame, threshold: Fraction) -> DataFrame:
-    return (
-        meetings.where("a_size < b_size OR a_size = b_size AND a_id < b_id")
-        .where(F.least("a_reach", "b_reach") >= _least_shared(F.col("a_size") + F.col("b_size"), threshold))
-        .select("a_id", "b_id")
-        .distinct()
-    )
-
-
-def _verified(pairs: DataFrame, coded: DataFrame, threshold: Fraction) -> DataFrame:
+    if not Fraction(1, FEWEST_ITEMS_PER_CLASS) <= threshold <= 1:
+        raise ValueError(f"the threshold must be from 1/{FEWEST_ITEMS_PER_CLASS} to 1, not {threshold}")
+    coded = materialize(encode_by_rarity(sets)[1])
+    found = materialize(_search(coded, threshold).distinct())
+    crowds = found.where("shared IS NULL").groupBy(F.col("a").alias("set_id"))
+    crowds = materialize(crowds.agg(F.collect_set("b").alias("crowds")))
+    links = found.where("shared IS NOT NULL")
     for side in "ab":
-        named = coded.toDF(*(f"{side}_{name}" for name in coded.columns))
-        named = named.withColumnsRenamed({f"{side}_set_id": f"{side}_id", f"{side}_about": side})
-        pairs = pairs.join(named, f"{side}_id")
-    shared = F.size(F.array_intersect("a_codes", "b_codes"))
-    both_sizes = F.size("a_codes") + F.size("b_codes")
-    pairs = pairs.where(shared >= _least_shared(both_sizes, threshold))
-    return pairs.withColumns({"shared": shared, "similarity": shared / (both_sizes - shared)})
-
-
-def _signatures(coded: DataFrame, side: str, class_bits: Column, least_shared: Column) -> DataFrame:
-    """A signature's `reach` is the most items that its set can share with a set that it first meets there."""
-    # All sets end in the same filler, so that a single common item makes a pair too.
-    padded = F.expr("array_append(codes, -1L)")
-    prefixes = (
+        links = lookup_join(links, crowds.toDF(side, f"{side}_crowds"), [side], "left")
+    links = links.where("arrays_overlap(a_crowds, b_crowds) IS NOT TRUE").select(*found.columns)
+    return links, lookup_join(coded, crowds, ["set_id"]).join(sets.drop("items").hint("merge"), "set_id")
+
+
+def _search(coded: DataFrame, threshold: Fraction) -> DataFrame:
+    """What `search_tile` finds in all tiles. A link comes once or more."""
+    size = F.size("codes")
+    smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator)
+    # A signature's rarer item is among this many.
+    leading = size - smallest_partner + F.greatest(F.floor(size / FEWEST_ITEMS_PER_CLASS), F.lit(1))
+    n_buckets = (coded.select(F.sum(leading)).first()[0] or 0) // SETS_PER_BUCKET + 1
+    buckets = F.array_distinct(F.transform(F.slice("codes", 1, leading.cast("int")), lambda code: code % n_buckets))
+    placed = (
         spread(coded)
-        .withColumn("bits", F.explode(class_bits))
-        .withColumn("classes", F.expr("shiftleft(1, bits)"))
-        .withColumn("prefix", F.slice(padded, 1, F.size("codes") - least_shared + F.col("classes") + 1))
-        .selectExpr("set_id", "size(codes) AS size", "classes", "prefix")
-    )
-    return (
-        _by_class(prefixes)
-        .selectExpr("*", "posexplode(places) AS (preceding, later)")
-        .selectExpr("*", "explode(slice(places, 1, preceding)) AS earlier")
-        .selectExpr("xxhash64(prefix[earlier], prefix[later])", "set_id", "size", "size - later + classes")
-        .toDF("signature", f"{side}_id", f"{side}_size", f"{side}_reach")
+        .withColumns({"size": size, "packed": F.arrow_udf(pack, "binary")("codes")})
+        .select("set_id", "size", "packed", F.explode(buckets).alias("bucket"))
     )
+    tasks = max(n_buckets // BUCKETS_PER_TASK, min(n_buckets, coded.sparkSession.sparkContext.defaultParallelism))
+    tile, search = ["bucket", "low", "high"], partial(search_tile, threshold, n_buckets, SETS_PER_TASK)
+    tiles = in_tiles(placed, "bucket", F.col("size"), CODES_PER_BLOCK).repartition(tasks, *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda sets: search(sets), LINKS)
 
 
-def _by_class(prefixes: DataFrame) -> DataFrame:
-    """One row per class in a prefix, with the rising `places` of its items, found by sorting within the row."""
-    by_class = "sort_array(transform(prefix, (code, place) -> struct(pmod(code, classes) AS class, place)))"
-    run_ends = "filter(sequence(1, array_size(sorted)), n -> sorted[n - 1].class IS DISTINCT FROM get(sorted, n).class)"
-    one_run = "transform(sequence(coalesce(get(ends, run - 1), 0), last - 1), n -> sorted[n].place)"
-    return (
-        prefixes.withColumn("sorted", F.when(F.col("classes") > 1, F.expr(by_class)))
-        .withColumn("ends", F.expr(run_ends))
-        .withColumn("runs", F.expr(f"transform(ends, (last, run) -> {one_run})"))
-        .selectExpr(*prefixes.columns, "explode(coalesce(runs, array(sequence(0, size(prefix) - 1)))) AS places")
-    )
-
-
-def _class_bits(size: Column) -> Column:
-    """One class below 64 items, and twice as many for each doubling from there."""
-    return F.greatest(F.length(F.bin(size)) - 6, F.lit(0))
-
-
-def _least_shared(both_sizes: Column, threshold: Fraction) -> Column:
-    return _ceiling(both_sizes, threshold / (1 + threshold))
-
-
-def _ceiling(number: Column, factor: Fraction) -> Column:
-    return F.ceil(number * factor.numerator / factor.denominator).cast("int")
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, a, b, b, a) AS (one, other)", "similarity").toDF("a", "b", "similarity")
