@@ -1,3 +1,4 @@
+import random
 import re
 import string
 from collections import Counter
@@ -5,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import edit_distance, formulas_of, items_of, ordered, rows_of
+from tests.support import edit_distance, formulas_of, items_of, ordered, plan_metrics, rows_of
 from vitrine.matching import formulas, queries
 from vitrine.operators import set_similarity
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load, load_products
+from vitrine.storage.scratch import materialize
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -64,3 +66,13 @@ def test_a_cloud_of_one_ingredient_variants_is_compared_as_one_formula(spark, mo
     offered = formulas.alternatives(products).where("product_name = 'p0001'").orderBy("place").collect()
     assert [row[1:3] for row in offered] == [("base", 8 / 9), *((f"p000{number}", 0.8) for number in (0, 2, 3, 4))]
     assert compared == [3, 3]
+
+
+def test_families_shuffle_no_lists_of_ingredient_names(spark, monkeypatch):
+    rng, steps = random.Random(6), []
+    lists = [",".join(f"{item:0500}" for item in rng.sample(range(60), 20)) for _ in range(1_000)]
+    named = [(f"p{number}", items) for number, items in enumerate(lists)]
+    products = literal_rows(spark, named, "product_name string, ingredients_list string")
+    monkeypatch.setattr(formulas, "materialize", lambda step: steps.append(step) or materialize(step))
+    assert formulas.families(materialize(products)).count() == 1_000
+    assert sum(sum(plan_metrics(step, "shuffleBytesWritten")) for step in steps) < 1_000 * 600

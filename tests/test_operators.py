@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, edit_distance, final_plan, ordered, rows_of
-from vitrine.operators import frames, quantiles, ranking, sequences, set_similarity
+from tests.support import assert_same_rows, edit_distance, final_plan, ordered, plan_metrics, rows_of
+from vitrine.operators import frames, quantiles, ranking, sequences, set_similarity, vocabulary
 from vitrine.operators.components import connected_components
 from vitrine.operators.edit_distance import edit_distance_join
 from vitrine.operators.frames import literal_rows
@@ -214,3 +214,13 @@ def test_frequent_itemsets(spark, rng):
     counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(basket, size))
     found = frequent_itemsets(literal_rows(spark, enumerate(baskets), "set_id int, items array<string>"), 6, 4)
     assert rows_of(found.select("members.item", "count")) == ordered(([*s], n) for s, n in counts.items() if n >= 6)
+
+
+def test_a_large_vocabulary_shuffles_only_the_uses_of_rare_items(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    monkeypatch.setattr(vocabulary, "COMMONEST_ITEMS", 40)
+    items = "array_append(transform(sequence(1, 30), n -> string(n)), md5(string(id))) AS items"
+    words, coded = vocabulary.encode_by_rarity(materialize(spark.range(3_000).selectExpr("id AS set_id", items)))
+    assert sum(plan_metrics(coded, "shuffleRecordsWritten")) < 3_000 * 10
+    uses = coded.select(F.explode("codes").alias("code")).groupBy("code").count()
+    assert rows_of(uses) == rows_of(words.select("code", "count"))

@@ -13,12 +13,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.lists import distinct_items
 from vitrine.models.ingredients import product_formulas
 from vitrine.operators.components import connected_components
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.set_similarity import closest_sets, interchangeable_sets, linked_sets, similar_pairs
+from vitrine.operators.vocabulary import encode_by_rarity
 from vitrine.storage.scratch import materialize
 
 NEAR_COPY = Fraction(4, 5)
@@ -29,15 +31,20 @@ NAMES_PER_BLOCK = 200
 
 @dataclass(frozen=True)
 class _Formulas:
-    """Each `product_name` with its `formula`, and each formula with its `items`, `copies` and `first_name`."""
+    """Each `product_name` with its `formula`, and each formula with its `items`, `copies` and `first_name`.
+
+    The items are numbers from the start, so that no shuffle carries whole lists of ingredient names.
+    """
 
     names: DataFrame
     distinct: DataFrame
 
     @classmethod
     def of(cls, products: DataFrame) -> "_Formulas":
-        comparable = product_formulas(products).where(F.size("ingredients") >= FEWEST_INGREDIENTS)
-        keyed = materialize(comparable.withColumn("formula", F.sha2(F.array_join("ingredients", ","), 256)))
+        lists = products.where("product_name IS NOT NULL").select("product_name", distinct_items("ingredients_list"))
+        coded = encode_by_rarity(materialize(lists.toDF("set_id", "items")))[1].toDF("product_name", "ingredients")
+        comparable = coded.where(F.size("ingredients") >= FEWEST_INGREDIENTS)
+        keyed = materialize(comparable.withColumn("formula", F.unhex(F.sha2(F.to_json("ingredients"), 256))))
         distinct = keyed.groupBy("formula", F.col("ingredients").alias("items")).agg(
             F.count("*").alias("copies"), F.min("product_name").alias("first_name")
         )
@@ -67,17 +74,22 @@ class _Kinds:
 
     @classmethod
     def of(cls, formulas: _Formulas, threshold: Fraction) -> "_Kinds":
-        members = materialize(formulas.distinct.join(interchangeable_sets(formulas.distinct), "set_id"))
+        twins = materialize(interchangeable_sets(formulas.distinct))
         core, either = F.col("core"), 2 * F.col("size") - F.col("core")
-        alike = (F.count("*") > 1) & (core * threshold.denominator >= either * threshold.numerator)
-        kinds = members.groupBy("kind", "size", "core").agg(
-            F.min("set_id").alias("set_id"),
-            F.min_by("items", "set_id").alias("items"),
-            F.sum("copies").alias("copies"),
-            F.min("first_name").alias("first_name"),
-            F.when(alike, core / either).alias("inner"),
+        totals = twins.groupBy(F.col("kind").alias("set_id"), "size", "core").agg(
+            F.sum("copies").alias("all_copies"),
+            F.min("first_name").alias("least_name"),
+            F.when(core * threshold.denominator >= either * threshold.numerator, core / either).alias("inner"),
+        )
+        marks = twins.select("set_id", "kind").join(totals, "set_id", "left")
+        members = lookup_join(formulas.distinct, marks, ["set_id"], "left")
+        members = materialize(members.withColumn("kind", F.coalesce("kind", "set_id")))
+        kinds = members.where("kind = set_id").selectExpr(
+            *("kind", "set_id", "items", "inner"),
+            "coalesce(all_copies, copies) AS copies",
+            "coalesce(least_name, first_name) AS first_name",
         )
-        return cls(members.drop("items", "set_id"), materialize(kinds))
+        return cls(members.select("formula", "set_id", "kind", "copies", "first_name"), kinds)
 
     def describe(self, rows: DataFrame, per_kind: DataFrame) -> DataFrame:
         """Add the columns of `per_kind` to rows of formulas or of products."""
@@ -128,7 +140,7 @@ def families(products: DataFrame, threshold: Fraction = NEAR_COPY) -> DataFrame:
         "zeroifnull(linked) AS linked",
     )
     # In a kind without any link, each formula is a family of its own.
-    members = kinds.describe(kinds.members, per_kind).withColumn("component", F.expr("nvl(string(component), formula)"))
+    members = kinds.describe(kinds.members, per_kind).withColumn("component", F.coalesce("component", "set_id"))
     members = materialize(members)
     named = members.groupBy("component").agg(F.min("first_name").alias("family"), F.sum("copies").alias("family_size"))
     described = lookup_join(members, named, ["component"]).selectExpr(
@@ -145,23 +157,22 @@ def alternatives(products: DataFrame, top: int = 5, threshold: Fraction = ALTERN
     """
     formulas = _Formulas.of(products)
     kinds = _Kinds.of(formulas, threshold)
-    names = materialize(formulas.describe_products(kinds.members.select("formula", "kind")))
+    names = materialize(formulas.describe_products(kinds.members.select("formula", "kind", "copies")))
     closest_first = [F.desc("similarity"), "neighbour"]
 
-    def first_names(group: str) -> DataFrame:
+    def first_names(rows: DataFrame, group: str) -> DataFrame:
         """Ties go to the least name, so only a group's first names can be chosen; one more makes up for oneself."""
-        return top_per_group(names, [group], ["product_name"], top + 1).selectExpr(group, "product_name AS neighbour")
+        return top_per_group(rows, [group], ["product_name"], top + 1).selectExpr(group, "product_name AS neighbour")
 
     pairs = closest_sets(kinds.distinct.select("set_id", "items", "first_name"), threshold, top, "first_name")
     pairs = pairs.union(kinds.distinct.select("set_id", "set_id", "inner").dropna(subset="inner"))
-    ids = kinds.distinct.select("set_id", "kind")
-    neighbours = first_names("kind").join(ids.toDF("b", "kind"), "kind").drop("kind")
-    offered = pairs.join(neighbours, "b").join(ids.toDF("a", "kind"), "a")
+    neighbours = first_names(names, "kind").toDF("b", "neighbour").hint("merge")
+    offered = pairs.join(neighbours, "b").withColumnRenamed("a", "kind")
     shortlists = top_per_group(offered, ["kind"], closest_first, top + 1).select("kind", "neighbour", "similarity")
-    copies = formulas.describe_products(materialize(first_names("formula"))).withColumn("similarity", F.lit(1.0))
+    copies = formulas.describe_products(materialize(first_names(names.where("copies > 1"), "formula")))
     others = (
         kinds.describe(names, shortlists)
-        .unionByName(copies, allowMissingColumns=True)
+        .unionByName(copies.withColumn("similarity", F.lit(1.0)), allowMissingColumns=True)
         .where("product_name <> neighbour")
         .groupBy("product_name", "neighbour")
         .agg(F.max("similarity").alias("similarity"))

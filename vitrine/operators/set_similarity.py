@@ -68,17 +68,26 @@ def linked_sets(sets: DataFrame, threshold: Fraction, weight: str) -> DataFrame:
 
 
 def interchangeable_sets(sets: DataFrame) -> DataFrame:
-    """Per `set_id`: its `kind`, its `size`, and its `core`, the number of its items that another set holds too.
+    """The sets that share a `kind` with another, with their `size` and `core` in place of their `items`.
 
-    An item of one set alone adds to no overlap. So sets of one kind, which have the same size and the same other
-    items, are equally similar to every set, and any two of them share exactly their core. One can stand for all.
+    The core is the number of a set's items that another set holds too. An item of one set alone adds to no overlap.
+    So sets of one kind, which have the same size and the same other items, are equally similar to every set, and any
+    two of them share exactly their core. A kind is named by its least `set_id`, which can stand for all.
+
+    `sets` is as for `similar_pairs`, and no two are identical, so only those with items of their own are regrouped.
     """
-    members = spread(sets).select("set_id", F.size("items").alias("size"), F.explode("items").alias("item"))
-    shared = materialize(members.groupBy("item").count().where("count > 1"))
-    core = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.col("item"))))
-    marked = lookup_join(members, shared, ["item"], "left", counts=shared)
-    cores = marked.groupBy("set_id", "size").agg(core.alias("core"))
-    return cores.selectExpr("set_id", "sha2(to_json(struct(size, core)), 256) AS kind", "size", "size(core) AS core")
+    members = spread(sets).select("set_id", F.explode("items").alias("item"))
+    holders = members.groupBy("item").agg(F.count("*").alias("count"), F.min("set_id").alias("set_id"))
+    own = materialize(holders.where("count = 1").groupBy("set_id").agg(F.collect_list("item").alias("own")))
+    cores = lookup_join(sets, own, ["set_id"]).selectExpr(
+        *sets.drop("items").columns,
+        "size(items) AS size",
+        "size(items) - size(own) AS core",
+        "unhex(sha2(to_json(struct(size(items), sort_array(array_except(items, own)))), 256)) AS shape",
+    )
+    cores = materialize(cores)
+    kinds = cores.groupBy("shape").agg(F.count("*").alias("count"), F.min("set_id").alias("kind"))
+    return lookup_join(cores, kinds.where("count > 1").drop("count"), ["shape"]).drop("shape")
 
 
 def _links_and_crowds(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:

@@ -4,18 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.frames import spread
-from vitrine.operators.joins import lookup_join
+from vitrine.operators.joins import fits_broadcast, lookup_join
 from vitrine.storage.scratch import materialize
 
+COMMONEST_ITEMS = 50_000
+
 
 def encode_by_rarity(sets: DataFrame, min_count: int = 1) -> tuple[DataFrame, DataFrame]:
-    """From rows with a unique `set_id` and distinct `items`: the vocabulary, and each set's sorted `codes`.
+    """From rows with a `set_id` and distinct `items`: the vocabulary, and the sorted `codes` of all rows of each set.
 
-    The vocabulary has each `item` that at least `min_count` sets hold, with that `count` and a `code` that rises
+    The vocabulary has each `item` that at least `min_count` rows hold, with that `count` and a `code` that rises
     with it. Codes are unique but have gaps, which lets every task number its own range.
     """
     members = spread(sets).select("set_id", F.explode("items").alias("item"))
     counted = members.groupBy("item").count().where(F.col("count") >= min_count)
     vocabulary = materialize(counted.orderBy("count", "item").withColumn("code", F.monotonically_increasing_id()))
-    coded = lookup_join(members, vocabulary, ["item"]).groupBy("set_id")
-    return vocabulary, coded.agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    coded = _with_codes(members, vocabulary).groupBy("set_id")
+    return vocabulary, coded.agg(F.sort_array(F.collect_set("code")).alias("codes"))
+
+
+def _with_codes(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Of a vocabulary too large to broadcast, the commonest items still are, so only the others' uses are shuffled."""
+    if fits_broadcast(vocabulary):
+        return members.join(F.broadcast(vocabulary), "item")
+    common = F.broadcast(materialize(vocabulary.orderBy(F.desc("code")).limit(COMMONEST_ITEMS)))
+    if not fits_broadcast(common):
+        return lookup_join(members, vocabulary, ["item"], counts=vocabulary.drop("code"))
+    uses, rare = (rows.join(common, "item", "left_anti") for rows in (members, vocabulary))
+    return members.join(common, "item").unionByName(lookup_join(uses, rare, ["item"], counts=rare.drop("code")))
