@@ -1,12 +1,12 @@
 """The reports on a few made-up rows, against results worked out by hand at the edges of their rules."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, frame, rows_of, sale, utc
+from tests.support import assert_same_rows, frame, plan_metrics, rows_of, sale, utc
 from vitrine.analytics import claims, launches, pricing, queries, regulation, sales, skin
 from vitrine.incremental.history import reformulations
 from vitrine.models.sales import valid_sales
@@ -190,3 +190,13 @@ def test_the_windows_around_a_reformulation_leave_out_its_day(spark):
     market = [sale(product="Oil", date=f"2023-01-0{day}") for day in (3, 5, 6)]
     impact = launches.reformulation_impact(changes, sales_of(spark, *own, *market), days=2)
     assert rows_of(impact.drop("brand", "name", "loaded_at")) == [(2, 1, 1, 6, 2, 4, True, 3.0)]
+
+
+def test_a_reformulation_is_not_broadcast_once_for_every_day_around_it(spark):
+    days = [str(date(2022, 1, 1) + timedelta(number)) for number in range(240)]
+    versions = [("Gel", day, f"a,b{number}") for number, day in enumerate(days[55:180])]
+    sales = sales_of(spark, *(sale(date=day) for day in days))
+    impact = launches.reformulation_impact(reformulations(listings_of(spark, *versions)), sales)
+    assert max(plan_metrics(impact, "numOutputRows", "BroadcastExchange")) <= 2 * 124
+    assert not plan_metrics(impact, "numOutputRows", "Generate")
+    assert [(row.boxes_before, row.boxes_after) for row in impact.collect()] == [(112, 112)] * 124

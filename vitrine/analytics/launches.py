@@ -87,12 +87,17 @@ def reformulation_impact(changes: DataFrame, sales: DataFrame, days: int = 56) -
     daily = materialize(daily)
     overall = materialize(daily.groupBy("sale_date").agg(F.sum("boxes").alias("boxes")))
 
+    def period(day: Column) -> Column:
+        """Periods are as long as both windows together, so these touch at most two."""
+        return F.floor(F.unix_date(day) / (2 * days + 1))
+
     def around(totals: DataFrame, keys: list[str], name: str) -> DataFrame:
+        touched = F.explode(F.sequence(period(F.date_sub("day", days)), period(F.date_add("day", days))))
+        # The optimizer overlooks the rows that an explode adds, and would broadcast any number. Stored, they count.
+        windows = materialize(events.select(*keys, "day").distinct().withColumn("period", touched))
         return (
-            events.select(*keys, "day")
-            .distinct()
-            .withColumn("sale_date", F.expr(f"explode(sequence(day - {days}, day + {days}))"))
-            .join(totals, [*keys, "sale_date"])
+            lookup_join(totals.withColumn("period", period(F.col("sale_date"))), windows, [*keys, "period"])
+            .where(F.abs(F.datediff("sale_date", "day")) <= days)
             .groupBy(*keys, "day")
             .agg(
                 F.expr(f"sum(boxes) FILTER (WHERE sale_date < day) AS {name}_before"),
