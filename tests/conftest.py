@@ -44,6 +44,13 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """Deal rows out in shares so small that a few thousand rows need several tasks."""
+    monkeypatch.setattr("vitrine.operators.frames.MOST_DEALT_ROWS", 500, raising=False)
+    return 500
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_folder("sf0.001")

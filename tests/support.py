@@ -3,7 +3,7 @@
 import math
 import os
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -110,6 +110,11 @@ def plan_metrics(rows: DataFrame, metric: str, operator: str = "") -> list[int]:
     return values
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task gives."""
+    return max(Counter(row[-1] for row in rows.selectExpr("*", "spark_partition_id()").collect()).values())
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, letter in enumerate(one, 1):

@@ -2,11 +2,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, rows_of, sale
+from tests.support import frame, largest_task, plan_metrics, rows_of, sale
 from tests.test_analytics import products_of, sales_of
 from vitrine.dimensional.integrity import IntegrityError, check_keys
 from vitrine.dimensional.links import build_linked_star, revenue_by_ingredient
-from vitrine.dimensional.products import store_product_dimension
+from vitrine.dimensional.products import ingredient_bridge, store_product_dimension
 from vitrine.dimensional.star import build_star, read_star
 from vitrine.models.sales import valid_sales
 from vitrine.operators.frames import literal_rows
@@ -61,3 +61,26 @@ def test_a_sale_counts_once_per_ingredient_however_many_products_it_links_to(spa
     ]
     unclear = warehouse.table("quality", "unclear_product_links").read()
     assert rows_of(unclear.select("product", "links")) == [("Gel", 2), ("Mystery", 0)]
+
+
+def many_products(spark, count: int):
+    items = ",".join(f"item{number}" for number in range(20))
+    return products_of(spark, *({"product_name": f"p{number}", "ingredients_list": items} for number in range(count)))
+
+
+def test_the_bridge_takes_lists_apart_in_tasks_of_bounded_size(spark, small_tasks):
+    bridge = ingredient_bridge(many_products(spark, 200))
+    assert sum(plan_metrics(bridge, "shuffleRecordsWritten")) == 200
+    assert bridge.count() == 4_000 and largest_task(bridge) < 2 * small_tasks
+
+
+def test_a_product_with_very_many_rows_gets_the_same_bridge_rows(spark, monkeypatch):
+    monkeypatch.setattr("vitrine.dimensional.products.MOST_ROWS_TOGETHER", 2)
+    lists = [("Gel", "a,b"), ("Gel", "a,b"), ("Gel", "b"), ("Oil", "c,a"), ("Oil", "a")]
+    mart = products_of(spark, *({"product_name": name, "ingredients_list": items} for name, items in lists))
+    assert rows_of(ingredient_bridge(mart).drop("brand")) == [
+        ("Gel", "a", 1, 2, False),
+        ("Gel", "b", 1, 3, True),
+        ("Oil", "a", 1, 2, True),
+        ("Oil", "c", 1, 1, False),
+    ]

@@ -1,21 +1,24 @@
 """The product and ingredient dimensions, and the bridge between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.dimensional.integrity import check_keys
 from vitrine.dimensional.star import LAYER
 from vitrine.functions.dates import parse_day_first
 from vitrine.functions.keys import nulls_last, surrogate_key
-from vitrine.models.ingredients import by_substance, ingredient_rows, positioned_ingredients
+from vitrine.models.ingredients import by_substance, ingredient_rows, most_ingredient_rows, positioned_ingredients
+from vitrine.operators.frames import deal
 from vitrine.operators.joins import lookup_join
 from vitrine.session import run_together
+from vitrine.storage.scratch import materialize
 from vitrine.storage.warehouse import Warehouse
 
 PRODUCT = ["product_name", "brand"]
 BRIDGE = "bridge_product_ingredient"
 # Other tables refer to `dim_catalog_product` by this name, since `product_key` is a sold product's in the sales star.
 CATALOG_KEY = "catalog_product_key"
+MOST_ROWS_TOGETHER = 10_000
 
 
 def product_dimension(mart: DataFrame) -> DataFrame:
@@ -52,9 +55,20 @@ def store_product_dimension(mart: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def ingredient_bridge(mart: DataFrame) -> DataFrame:
-    """One row per product and ingredient: its best position, and in how many of the product's rows it is listed."""
-    keyed = mart.dropna(subset=PRODUCT)
-    sized = lookup_join(keyed, keyed.groupBy(*PRODUCT).agg(F.count("*").alias("mart_rows")), PRODUCT)
+    """One row per product and ingredient: its best position, and in how many of the product's rows it is listed.
+
+    A product's lists are brought together before they are taken apart. Only those of a product with very many rows
+    are summed up where they lie, so that it burdens no single task.
+    """
+    keyed = materialize(mart.dropna(subset=PRODUCT).select(*PRODUCT, "ingredients_list"))
+    sizes = keyed.groupBy(*PRODUCT).agg(F.count("*").alias("mart_rows"))
+    frequent = materialize(sizes.where(F.col("mart_rows") > MOST_ROWS_TOGETHER))
+    usual = deal(lookup_join(keyed, frequent, PRODUCT, "left_anti"), PRODUCT, most_ingredient_rows(keyed))
+    usual = usual.withColumn("mart_rows", F.count("*").over(Window.partitionBy(*PRODUCT)))
+    return _bridge_rows(usual).union(_bridge_rows(lookup_join(keyed, frequent, PRODUCT)))
+
+
+def _bridge_rows(sized: DataFrame) -> DataFrame:
     listed = positioned_ingredients(sized, *PRODUCT, "mart_rows")
     return listed.groupBy(*PRODUCT, "ingredient").agg(
         F.min("position").alias("position"),

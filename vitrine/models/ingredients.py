@@ -24,6 +24,12 @@ def positioned_ingredients(products: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def most_ingredient_rows(products: DataFrame) -> int:
+    """A bound on the number of `ingredient_rows`, from the commas alone."""
+    commas = F.octet_length("ingredients_list") - F.octet_length(F.replace("ingredients_list", F.lit(",")))
+    return products.select(F.sum(F.zeroifnull(commas) + 1)).first()[0] or 0
+
+
 def ingredient_usage(products: DataFrame) -> DataFrame:
     """Per `ingredient`, the number of `products` rows that list it."""
     return ingredient_rows(products).groupBy("ingredient").agg(F.count("*").alias("products"))
