@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, frame, plan_metrics, rows_of, sale, utc
+from tests.support import assert_same_rows, frame, largest_task, plan_metrics, rows_of, sale, utc
 from vitrine.analytics import claims, launches, pricing, queries, regulation, sales, skin
+from vitrine.analytics.concentration import estimate_concentrations
 from vitrine.incremental.history import reformulations
 from vitrine.models.sales import valid_sales
 from vitrine.plans.inputs import load_sales
@@ -200,3 +201,11 @@ def test_a_reformulation_is_not_broadcast_once_for_every_day_around_it(spark):
     assert max(plan_metrics(impact, "numOutputRows", "BroadcastExchange")) <= 2 * 124
     assert not plan_metrics(impact, "numOutputRows", "Generate")
     assert [(row.boxes_before, row.boxes_after) for row in impact.collect()] == [(112, 112)] * 124
+
+
+def test_concentrations_are_estimated_in_tasks_of_bounded_size(spark, small_tasks):
+    items = ",".join(f"item{number}" for number in range(20))
+    products = products_of(spark, *({"product_name": f"p{n % 200}", "ingredients_list": items} for n in range(210)))
+    annexes = frame(spark, "ingredient_annexes", [{"annex": "III", "inci_name": "item3", "max_percent": 2.0}])
+    estimates = estimate_concentrations(products, annexes)
+    assert estimates.count() == 4_000 and largest_task(estimates) < 2 * small_tasks

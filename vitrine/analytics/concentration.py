@@ -11,8 +11,10 @@ from vitrine.analytics.claims import is_advertised
 from vitrine.analytics.regulation import PRODUCT
 from vitrine.functions.keys import surrogate_key
 from vitrine.functions.lists import distinct_items
-from vitrine.models.ingredients import PROHIBITED_ANNEX, by_substance
+from vitrine.models.ingredients import PROHIBITED_ANNEX, by_substance, most_ingredient_rows
+from vitrine.operators.frames import deal
 from vitrine.operators.joins import lookup_join
+from vitrine.storage.scratch import materialize
 
 DECAY = 1.65
 # Below this percentage, labelling rules let ingredients come in any order.
@@ -40,14 +42,17 @@ def estimate_concentrations(products: DataFrame, annexes: DataFrame, decay: floa
             F.bool_or(F.col("annex") == PROHIBITED_ANNEX).alias("prohibited"),
         )
     )
+    lists = materialize(products.select(*PRODUCT, "ingredients_list"))
+    keyed = lists.withColumn("formula_key", surrogate_key(*lists.columns))
+    # This one shuffle of whole lists also serves every window below.
     listed = (
-        products.select(*PRODUCT, "ingredients_list", surrogate_key(*PRODUCT, "ingredients_list").alias("formula_key"))
-        .dropDuplicates(["formula_key"])
+        deal(keyed, ["formula_key"], most_ingredient_rows(lists))
+        .distinct()
         .select(*PRODUCT, "formula_key", F.posexplode(distinct_items("ingredients_list")).alias("offset", "ingredient"))
         .withColumn("position", F.col("offset") + 1)
         .withColumn("weight", F.pow("position", -decay))
     )
-    estimated = _fill_to_hundred(_with_ceilings(lookup_join(listed, rules, ["ingredient"], "left")))
+    estimated = _fill_to_hundred(_with_ceilings(lookup_join(listed, materialize(rules), ["ingredient"], "left")))
     length = F.count("*").over(Window.partitionBy("formula_key"))
     return estimated.withColumns({"advertised": is_advertised(F.lower("product_name")), "length": length}).selectExpr(
         *PRODUCT,
