@@ -84,3 +84,12 @@ def test_a_product_with_very_many_rows_gets_the_same_bridge_rows(spark, monkeypa
         ("Oil", "a", 1, 2, True),
         ("Oil", "c", 1, 1, False),
     ]
+
+
+def test_revenue_joins_the_bridge_in_tasks_of_bounded_size(spark, warehouse, small_tasks):
+    sales = sales_of(spark, *(sale(product=f"p{number}") for number in range(300)))
+    build_linked_star(sales, many_products(spark, 300), warehouse)
+    revenue = revenue_by_ingredient(warehouse)
+    rows, tasks = (plan_metrics(revenue, name, "Exchange") for name in ("shuffleRecordsWritten", "numPartitions"))
+    assert max(rows) == 6_000 and all(size <= count * small_tasks for size, count in zip(rows, tasks, strict=True))
+    assert [row[2:] for row in revenue.collect()] == [(300, 300, 600, 3_000, 1.0)] * 20

@@ -13,6 +13,7 @@ from vitrine.dimensional.products import BRIDGE, CATALOG_KEY, store_ingredient_b
 from vitrine.dimensional.star import FACT, LAYER, build_star, with_dimension
 from vitrine.functions.text import link_name
 from vitrine.models.sales import summed_totals
+from vitrine.operators.frames import deal
 from vitrine.operators.joins import lookup_join
 from vitrine.session import run_together
 from vitrine.storage.scratch import materialize
@@ -54,9 +55,12 @@ def revenue_by_ingredient(warehouse: Warehouse) -> DataFrame:
     fact, link, bridge = (warehouse.table(LAYER, name).read() for name in (FACT, LINK, BRIDGE))
     dated = with_dimension(fact, warehouse, "date", "year")
     yearly = materialize(dated.groupBy("year", "product_key").agg(*summed_totals()))
-    held = link.join(bridge, CATALOG_KEY).select("product_key", "ingredient").distinct()
+    # The bridge is far larger in memory than on disk, so its rows and not its bytes decide the number of tasks.
+    size = bridge.count()
+    linked = deal(bridge.select(CATALOG_KEY, "ingredient"), [CATALOG_KEY], size).join(link.hint("merge"), CATALOG_KEY)
+    held = deal(linked.select("product_key", "ingredient"), ["product_key"], size).distinct()
     totals = (
-        yearly.join(held, "product_key", "left")
+        yearly.join(held.hint("merge"), "product_key", "left")
         .groupBy("year", "ingredient")
         .agg(F.count("*").alias("products_sold"), *summed_totals())
     )
