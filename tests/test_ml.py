@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, formulas_of, frame, items_of, rows_of
@@ -174,3 +175,12 @@ def test_one_bulk_order_barely_moves_the_forecast(spark):
     assert [row.forecast_boxes for row in forecast.forecast_boxes(daily, start, 7).collect()] == pytest.approx(
         [100] * 7, rel=0.15
     )
+
+
+def test_empty_hash_buckets_get_no_coefficient(spark, warehouse):
+    examples = spark.range(400, numPartitions=2).selectExpr(
+        "string(id) AS product_name", "array(string(id % 40)) AS tokens", "double(id % 2) AS target"
+    )
+    scored = learn_and_score("lean", Regression(0.0, 1.0), examples, warehouse)
+    assert PipelineModel.load(reports(warehouse, "lean").latest()["model_path"]).stages[-1].numFeatures <= 41
+    assert scored.stat.corr("target", "prediction") > 0.8

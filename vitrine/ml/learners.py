@@ -3,11 +3,12 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,6 +126,13 @@ class LabelClassifier(Learner):
         return metrics.accuracy(tested.withColumn("baseline", commonest.scalar()))
 
 
+class BucketNames(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that lists the filled places of the sparse vector `hashed` as the texts `buckets`."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("buckets", F.unwrap_udt("hashed")["indices"].cast("array<string>")).drop("hashed")
+
+
 def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
     """An estimator that minimises the mean squared error plus `penalty` times the sum of squared coefficients."""
     # MLlib divides its penalty by the target's standard deviation, so that is multiplied in beforehand.
@@ -133,10 +141,13 @@ def ridge_regression(training: DataFrame, penalty: float) -> LinearRegression:
 
 
 def _fit_hashed(training: DataFrame, estimator: LinearRegression | LogisticRegression, path: str) -> dict:
+    """Every step brings a dense gradient back from the executors, so only buckets in use get a coefficient."""
     tokens = training.select(F.explode("tokens").alias("token")).select(F.approx_count_distinct("token")).first()[0]
     buckets = min(1 << (BUCKETS_PER_TOKEN * tokens).bit_length(), MOST_BUCKETS)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
-    model = Pipeline(stages=[hashing, estimator.setTol(TOLERANCE).setMaxIter(MOST_STEPS)]).fit(training)
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=buckets, binary=True)
+    numbering = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=buckets, binary=True)
+    estimator = estimator.setTol(TOLERANCE).setMaxIter(MOST_STEPS)
+    model = Pipeline(stages=[hashing, BucketNames(), numbering, estimator]).fit(training)
     model.save(path)
     steps = model.stages[-1].summary.totalIterations
     return {"buckets": buckets, "steps": steps, "converged": steps < MOST_STEPS}
