@@ -3,11 +3,12 @@ import re
 import string
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import edit_distance, formulas_of, items_of, ordered, plan_metrics, rows_of
-from vitrine.matching import formulas, queries
+from tests.support import assert_same_rows, edit_distance, formulas_of, frame, items_of, ordered, plan_metrics, rows_of
+from vitrine.matching import formulas, queries, substitutes
 from vitrine.operators import set_similarity
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load, load_products
@@ -76,3 +77,27 @@ def test_families_shuffle_no_lists_of_ingredient_names(spark, monkeypatch):
     monkeypatch.setattr(formulas, "materialize", lambda step: steps.append(step) or materialize(step))
     assert formulas.families(materialize(products)).count() == 1_000
     assert sum(sum(plan_metrics(step, "shuffleBytesWritten")) for step in steps) < 1_000 * 600
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_substitutes_are_exact_without_a_row_per_pair_of_ingredients(spark, monkeypatch, in_pieces):
+    if in_pieces:
+        monkeypatch.setattr("vitrine.matching.profiles.PROFILES_PER_BLOCK", 4)
+    held, names = np.random.default_rng(1).random((100, 60)) < 0.4, np.array([f"i{number:02}" for number in range(60)])
+    lists = [(f"p{number}", ",".join(names[row])) for number, row in enumerate(held)]
+    products, steps = literal_rows(spark, lists, "product_name string, ingredients_list string"), []
+    inventory = frame(spark, "ingredient_inventory", [{"inci_name": name, "functions": "A, B"} for name in names])
+    annexes = frame(spark, "ingredient_annexes", [{"inci_name": name, "annex": "II"} for name in names[:6]])
+    monkeypatch.setattr(substitutes, "materialize", lambda step: steps.append(materialize(step)) or steps[-1])
+    found = rows_of(substitutes.substitutes(products, inventory, annexes))
+
+    together = held.T.astype(int) @ held
+    weights = np.log(np.maximum(100 * together / np.outer(*[together.diagonal()] * 2), 1)) * (1 - np.eye(60))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    expected = [
+        (name, place, names[6 + other], cosines[other])
+        for name, cosines in zip(names, weights[:6] @ weights[6:].T)
+        for place, other in enumerate(np.argsort(-cosines)[:5], 1)
+    ]
+    assert_same_rows(found, expected)
+    assert max(step.count() for step in steps) <= 2 * 60

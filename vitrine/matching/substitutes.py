@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.lists import list_items
 from vitrine.matching.formulas import FEWEST_INGREDIENTS
+from vitrine.matching.profiles import companion_profiles, profile_cosines
 from vitrine.models.ingredients import PROHIBITED_ANNEX, RESTRICTED_ANNEX, by_substance, product_formulas
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.ranking import top_per_group
@@ -17,8 +18,8 @@ def substitutes(
 ) -> DataFrame:
     """For each prohibited or restricted ingredient, the `top` unregulated ones that share a function with it.
 
-    They are ranked by the cosine of their profiles. Two profiles meet only on a function and a companion that both
-    have, and only registered substances get one, so the work is bounded by the register and not by the catalog.
+    They are ranked by the cosine of their profiles. Two profiles meet only on a function that both have, and only
+    registered substances get one, so the number of comparisons is bounded by the register and not by the catalog.
     """
     lists = product_formulas(products).where(F.size("ingredients") >= FEWEST_INGREDIENTS)
     lists = materialize(lists.toDF("set_id", "items"))
@@ -29,42 +30,9 @@ def substitutes(
     marks = limited.select("ingredient", F.lit(True).alias("regulated"))
     roles = materialize(registered.join(names, "ingredient").join(marks, "ingredient", "left").distinct())
 
-    profiles = _profiles(coded, vocabulary, roles.select("code"), lists.count())
+    profiles = companion_profiles(coded, vocabulary, roles.select("code"), lists.count())
     by_role = materialize(lookup_join(profiles, roles.drop("ingredient"), ["code"]))
-    offered = by_role.where("regulated IS NULL").selectExpr("function", "companion", "code AS other", "weight AS its")
-    cosines = (
-        lookup_join(_deal(offered, "other"), by_role.where("regulated"), ["function", "companion"])
-        .groupBy("code", "other", "function")
-        .agg(F.sum(F.col("weight") * F.col("its")).alias("similarity"))
-        .groupBy("code", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    cosines = profile_cosines(by_role.where("regulated"), by_role.where("regulated IS NULL"), "function")
     named = cosines.join(names.toDF("other", "substitute"), "other").join(names, "code")
     ranked = top_per_group(named, ["ingredient"], [F.round("similarity", 9).desc(), "substitute"], top)
     return ranked.select("ingredient", "place", "substitute", "similarity")
-
-
-def _profiles(coded: DataFrame, vocabulary: DataFrame, wanted: DataFrame, total: int) -> DataFrame:
-    """The positive pointwise mutual information of each wanted `code` with each `companion`, at unit length."""
-    formulas = materialize(coded.groupBy("codes").agg(F.count("*").alias("copies")))
-    usage = vocabulary.selectExpr("code", "CAST(count AS decimal(18)) AS n")
-    held = _deal(formulas, "codes").withColumn("code", F.explode("codes"))
-    together = (
-        lookup_join(held, usage.join(wanted, "code", "left_semi"), ["code"], counts=usage)
-        .withColumn("companion", F.explode("codes"))
-        .groupBy("code", "n", "companion")
-        .agg(F.sum("copies").cast("decimal(18)").alias("both"))
-    )
-    observed, by_chance = F.col("both") * total, F.col("n") * F.col("its_n")
-    weights = materialize(
-        lookup_join(together, usage.toDF("companion", "its_n"), ["companion"], counts=usage)
-        .where((F.col("code") != F.col("companion")) & (observed > by_chance))
-        .select("code", "companion", F.log(observed.cast("double") / by_chance).alias("weight"))
-    )
-    lengths = weights.groupBy("code").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    return lookup_join(weights, lengths, ["code"]).selectExpr("code", "companion", "weight / length AS weight")
-
-
-def _deal(rows: DataFrame, key: str) -> DataFrame:
-    """Few bytes go in and many come out, so the task count is fixed here and not left to adaptive planning."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
