@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import frame, largest_task, plan_metrics, rows_of, sale
+from tests.support import final_plan, frame, largest_task, plan_metrics, rows_of, sale
 from tests.test_analytics import products_of, sales_of
 from vitrine.dimensional.integrity import IntegrityError, check_keys
 from vitrine.dimensional.links import build_linked_star, revenue_by_ingredient
@@ -11,6 +11,7 @@ from vitrine.dimensional.star import build_star, read_star
 from vitrine.models.sales import valid_sales
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load_products
+from vitrine.storage.warehouse import Table
 
 
 def test_star_keys_stay_when_sales_are_added(spark, warehouse):
@@ -93,3 +94,19 @@ def test_revenue_joins_the_bridge_in_tasks_of_bounded_size(spark, warehouse, sma
     rows, tasks = (plan_metrics(revenue, name, "Exchange") for name in ("shuffleRecordsWritten", "numPartitions"))
     assert max(rows) == 6_000 and all(size <= count * small_tasks for size, count in zip(rows, tasks, strict=True))
     assert [row[2:] for row in revenue.collect()] == [(300, 300, 600, 3_000, 1.0)] * 20
+
+
+def test_the_fact_is_written_by_month_without_shuffling_its_keys(spark, warehouse, monkeypatch, small_tasks):
+    plans, write = {}, Table._write
+
+    def record(table: Table, rows, *partition_by):
+        plans[table.folder.path.rpartition("/")[2]] = final_plan(rows), largest_task(rows)
+        return write(table, rows, *partition_by)
+
+    monkeypatch.setattr(Table, "_write", record)
+    sales = [sale(date=f"2023-0{number % 2 + 1}-01", sales_person=f"s{number % 2_000}") for number in range(3_000)]
+    build_star(sales_of(spark, *sales), warehouse)
+    plan, rows = plans["fact_sales"]
+    assert "Exchange" not in plan.partition("md5(")[0] and rows < 2 * small_tasks
+    totals = warehouse.table("marts", "fact_sales").read().groupBy("month_key").sum("sale_count")
+    assert rows_of(totals) == [(202301, 1_500), (202302, 1_500)] and read_star(warehouse).count() == 2_000

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from vitrine.dimensional.integrity import check_keys
 from vitrine.functions.keys import surrogate_key
 from vitrine.models.sales import sales_totals
+from vitrine.operators.frames import tasks_for
 from vitrine.operators.joins import lookup_join
 from vitrine.session import run_together
-from vitrine.storage.scratch import materialize
+from vitrine.storage.scratch import cached
 from vitrine.storage.warehouse import Warehouse
 
 LAYER = "marts"
@@ -24,13 +25,19 @@ NATURAL_COLUMNS = {"date": "sale_date", "country": "country", "product": "produc
 
 
 def build_star(sales: DataFrame, warehouse: Warehouse) -> None:
-    """Replace `fact_sales`, partitioned by month, and the `dim_` tables in one scan of the sales; check the keys."""
-    grain = materialize(sales.groupBy(*NATURAL_COLUMNS.values()).agg(*sales_totals()))
-    month_key = F.expr("year(sale_date) * 100 + month(sale_date) AS month_key")
-    fact = grain.select(*map(_key, NATURAL_COLUMNS), *MEASURES, month_key)
-    store_fact = partial(warehouse.table(LAYER, FACT).replace, fact, partition_by="month_key")
-    jobs = [store_fact, *(partial(_store_dimension, grain, warehouse, name) for name in NATURAL_COLUMNS)]
-    stored, *dimensions = run_together(warehouse.spark, jobs)
+    """Replace `fact_sales`, partitioned by month, and the `dim_` tables; check the keys.
+
+    The sales are shuffled once, before they get their long keys, into ranges of month and product. That serves both
+    the totals and the monthly files, and a product's rows lie side by side, where its key compresses well.
+    """
+    order = ["month_key", "product", "sale_date", "country", "sales_person"]
+    dated = sales.withColumn("month_key", F.expr("year(sale_date) * 100 + month(sale_date)"))
+    ranges = dated.repartitionByRange(tasks_for(warehouse.spark, sales.count()), *order)
+    with cached(ranges.groupBy(*order).agg(*sales_totals()).sortWithinPartitions(*order[:2])) as grain:
+        fact = grain.select(*map(_key, NATURAL_COLUMNS), *MEASURES, "month_key")
+        stored = warehouse.table(LAYER, FACT).replace_sorted(fact, "month_key")
+        jobs = [partial(_store_dimension, grain, warehouse, name) for name in NATURAL_COLUMNS]
+        dimensions = run_together(warehouse.spark, jobs)
     check_keys({f"{name}_key": rows for name, rows in zip(NATURAL_COLUMNS, dimensions)}, stored)
 
 
@@ -38,8 +45,9 @@ def read_star(warehouse: Warehouse) -> DataFrame:
     """The fact rows with their natural values looked up in the dimensions."""
     rows = warehouse.table(LAYER, FACT).read().drop("month_key")
     fact_columns = rows.columns
-    for name, column in NATURAL_COLUMNS.items():
-        rows = with_dimension(rows, warehouse, name, column)
+    # The dimensions that may be too large to broadcast go first, while the rows to shuffle are still narrow.
+    for name in ("product", "sales_person", "date", "country"):
+        rows = with_dimension(rows, warehouse, name, NATURAL_COLUMNS[name])
     return rows.select(*NATURAL_COLUMNS.values(), *fact_columns)
 
 
@@ -47,7 +55,7 @@ def with_dimension(facts: DataFrame, warehouse: Warehouse, name: str, *columns:
     """Add columns of one stored dimension to fact rows."""
     key, dimension = f"{name}_key", warehouse.table(LAYER, f"dim_{name}").read()
     counts = None if name == "date" else dimension.select(key, "fact_rows")
-    return lookup_join(facts, dimension.select(key, *columns), [key], counts=counts)
+    return lookup_join(facts, dimension.select(key, *columns), [key], counts=counts, salt=F.xxhash64(*facts.columns))
 
 
 def _store_dimension(grain: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
