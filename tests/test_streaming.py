@@ -6,8 +6,9 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_matches_sql, crash_before_commit, frame, rows_of, sale, utc
+from tests.support import assert_matches_sql, crash_before_commit, final_plan, frame, rows_of, sale, utc
 from vitrine.sources.tables import read_table
 from vitrine.specs import Specs
 from vitrine.streaming.backfill import backfill
@@ -126,3 +127,25 @@ def test_a_prohibited_substance_is_reported_once(spark, warehouse):
     ]
     crash_in_second_batch(job, job.name, listings[:1], listings[1:])
     assert rows_of(job.result().drop("brand", "name")) == [("lead", START), ("tar", START + timedelta(1))]
+
+
+def backfill_without_sorting(job: StreamJob, records: list[dict]) -> DataFrame:
+    """Backfill, and require that the history is staged by no write that sorts, as a partitioned one does."""
+    sorts, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        if "/backfill/" in path:
+            sorts.append(bool(options.get("partitionBy")) or "Sort" in final_plan(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        result = backfill(job, frame(job.warehouse.spark, job.source, records))
+    assert sorts and not any(sorts)
+    return result
+
+
+def test_daily_totals_are_backfilled_without_sorting_the_history(warehouse):
+    job = DailySales(warehouse)
+    totals = backfill_without_sorting(job, [sale(), sale(loaded_at=START), sale(loaded_at=START)])
+    assert rows_of(totals.select("sale_count", "late_count")) == [(2, 1)] and len(job.inbox.names()) == 2

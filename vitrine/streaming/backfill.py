@@ -44,7 +44,9 @@ def _cut(history: DataFrame, batches: int, staged: Folder) -> None:
     if not rows:
         history.write.parquet((staged / "empty").path)
         return
-    span = F.lpad(F.floor((instant - first) * batches / (last - first + 1)).cast("string"), 6, "0")
+    span = F.floor((instant - first) * batches / (last - first + 1))
     per_file = max(FEWEST_ROWS_PER_FILE, rows // (batches * staged.spark.sparkContext.defaultParallelism))
-    writer = history.withColumn("span", span).write.option("maxRecordsPerFile", per_file)
-    writer.parquet(staged.path, partitionBy="span")
+    # A partitioned write would sort each task's whole input in memory. A pass per span holds no rows.
+    for (number,) in history.select(span).distinct().collect():
+        writer = history.where(span.eqNullSafe(number)).write.option("maxRecordsPerFile", per_file)
+        writer.parquet((staged / f"span={batches if number is None else number:06}").path)
