@@ -149,3 +149,9 @@ def test_daily_totals_are_backfilled_without_sorting_the_history(warehouse):
     job = DailySales(warehouse)
     totals = backfill_without_sorting(job, [sale(), sale(loaded_at=START), sale(loaded_at=START)])
     assert rows_of(totals.select("sale_count", "late_count")) == [(2, 1)] and len(job.inbox.names()) == 2
+
+
+def test_a_file_that_spans_deliveries_is_scored_without_sorting_the_history(warehouse):
+    history = [sale(amount=None), sale(loaded_at=utc("2023-02-01")), sale(loaded_at=START)]
+    scorecard = backfill_without_sorting(DeliveryScorecard(warehouse), history)
+    assert rows_of(scorecard.select("row_count", "failing_rows")) == [(3, 1)]
