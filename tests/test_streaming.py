@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support import assert_matches_sql, crash_before_commit, final_plan, frame, rows_of, sale, utc
+from tests.support import assert_matches_sql, crash_before_commit, final_plan, frame, largest_task, rows_of, sale, utc
 from vitrine.sources.tables import read_table
 from vitrine.specs import Specs
 from vitrine.streaming.backfill import backfill
@@ -155,3 +155,11 @@ def test_a_file_that_spans_deliveries_is_scored_without_sorting_the_history(ware
     history = [sale(amount=None), sale(loaded_at=utc("2023-02-01")), sale(loaded_at=START)]
     scorecard = backfill_without_sorting(DeliveryScorecard(warehouse), history)
     assert rows_of(scorecard.select("row_count", "failing_rows")) == [(3, 1)]
+
+
+def test_a_large_delivery_is_deduplicated_in_tasks_of_bounded_size(warehouse, monkeypatch, small_tasks):
+    job, loads = UniqueSales(warehouse), []
+    append = job.table.append
+    monkeypatch.setattr(job.table, "append", lambda rows, at: loads.append(largest_task(rows)) or append(rows, at))
+    passed = backfill_without_sorting(job, [sale(boxes_shipped=number % 2_500) for number in range(3_000)])
+    assert passed.count() == 2_500 and max(loads) < 2 * small_tasks

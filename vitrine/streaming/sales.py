@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vitrine.functions.dates import MICROS_PER_HOUR, micros_between, parse_day, utc_day
 from vitrine.incremental.merges import merge_totals
 from vitrine.models.sales import money_sum, sale_month, summed_totals, valid_sales
+from vitrine.operators.frames import deal
 from vitrine.session import run_together
 from vitrine.storage.warehouse import Warehouse
 from vitrine.streaming.job import LIVE, StreamJob
@@ -90,11 +91,14 @@ class UniqueSales(StreamJob):
             return
         recent = self.recent.read() if self.recent.exists() else arrivals.limit(0)
         quiet, instant = self.quiet_hours * MICROS_PER_HOUR, F.unix_micros("loaded_at")
-        gap = micros_between(F.lag("loaded_at").over(Window.partitionBy(*self.sale).orderBy("loaded_at")), "loaded_at")
+        timeline = Window.partitionBy("sale_hash", *self.sale).orderBy("loaded_at")
+        gap = micros_between(F.lag("loaded_at").over(timeline), "loaded_at")
+        first_day, latest, size = arrivals.select(F.min("load_day"), F.max(instant), F.count("*")).first()
+        size += recent.count()
+        both = arrivals.withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
         passed = (
-            arrivals.withColumn("is_new", F.lit(True))
-            .unionByName(recent.withColumn("is_new", F.lit(False)))
-            .groupBy(*self.sale, "loaded_at")
+            deal(both.withColumn("sale_hash", F.hash(*self.sale)), ["sale_hash"], size)
+            .groupBy("sale_hash", *self.sale, "loaded_at")
             .agg(F.bool_and("is_new").alias("is_new"))
             .withColumn("gap", gap)
             .where(f"is_new AND (gap IS NULL OR gap > {quiet})")
@@ -102,11 +106,11 @@ class UniqueSales(StreamJob):
         # Sales go first. After a crash in between, the old arrivals pass the same sales again, which replace these.
         self.table.append(passed.select(*self.sale, "loaded_at"), batch)
 
-        first_day, latest = arrivals.select(F.min("load_day"), F.max(instant)).first()
         if latest is not None:
             last_expiring = date(1970, 1, 1) + timedelta(microseconds=latest - quiet)
             touched = recent.where((F.col("load_day") >= first_day) | (F.col("load_day") == last_expiring))
-            kept = arrivals.unionByName(touched).where(instant >= latest - quiet).distinct()
+            kept = arrivals.unionByName(touched).where(instant >= latest - quiet)
+            kept = deal(kept.withColumn("row_hash", F.hash("*")), ["row_hash"], size).distinct().drop("row_hash")
             self.recent.replace_partitions(kept, "load_day", batch, keep=lambda day: day > last_expiring.isoformat())
 
 
