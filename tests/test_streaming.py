@@ -163,3 +163,9 @@ def test_a_large_delivery_is_deduplicated_in_tasks_of_bounded_size(warehouse, mo
     monkeypatch.setattr(job.table, "append", lambda rows, at: loads.append(largest_task(rows)) or append(rows, at))
     passed = backfill_without_sorting(job, [sale(boxes_shipped=number % 2_500) for number in range(3_000)])
     assert passed.count() == 2_500 and max(loads) < 2 * small_tasks
+
+
+def test_the_mart_is_backfilled_whole_without_sorting_the_history(warehouse):
+    history = [sale(boxes_shipped=day // 2, loaded_at=START + timedelta(day)) for day in range(10)]
+    mart = backfill_without_sorting(SalesMart(warehouse), history)
+    assert rows_of(mart.select("boxes_shipped")) == [(day // 2,) for day in range(10)]
