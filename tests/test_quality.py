@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.sql.types import IntegerType, IntegralType
 
-from tests.support import final_plan, frame, rows_of, utc
+from tests.support import final_plan, frame, largest_task, rows_of, utc
 from vitrine.operators.frames import literal_rows
 from vitrine.plans.inputs import load
 from vitrine.quality import checks, queries, reports
 from vitrine.quality.runner import evaluate, failing_rows
+from vitrine.quality.sales_audits import double_counted
 from vitrine.quality.suites import SALES_MART_TESTS
 from vitrine.sources.tables import parquet_sources
 
@@ -82,3 +83,9 @@ def test_a_violation_keeps_the_whole_row(spark, warehouse):
 def test_a_warning_does_not_fail_a_run():
     run = reports.QualityRun(None, [{"status": "pass"}, {"status": "warn"}])
     assert run.problems == 1 and not run.failed
+
+
+def test_double_counted_sales_are_found_in_tasks_of_bounded_size(spark, small_tasks):
+    delivered = spark.range(4_000).selectExpr("double(nullif(id % 2000, 7)) AS amount")
+    found = double_counted(delivered, spark.range(3_000).selectExpr("double(nullif(id, 7)) AS amount"))
+    assert rows_of(found.drop("amount")) == [(1, 2)] * 2_000 and largest_task(found) < small_tasks

@@ -9,6 +9,7 @@ from vitrine.functions.dates import utc_day
 from vitrine.functions.numbers import AMOUNT
 from vitrine.functions.text import link_name
 from vitrine.models.sales import money_sum
+from vitrine.operators.frames import deal
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.quantiles import discrete_quantile, histogram, interpolated_quantiles
 from vitrine.storage.scratch import materialize
@@ -55,7 +56,8 @@ def double_counted(delivered: DataFrame, by_hand: DataFrame) -> DataFrame:
     sale = by_hand.columns
     tagged = by_hand.withColumn("by_hand", F.lit(True)).union(delivered.select(*sale, F.lit(False)))
     counts = F.count_if("by_hand").alias("hand_kept_rows"), F.count_if(~F.col("by_hand")).alias("delivered_rows")
-    return tagged.groupBy(*sale).agg(*counts).where("hand_kept_rows > 0 AND delivered_rows > 0")
+    dealt = deal(tagged.withColumn("_hash", F.hash(*sale)), ["_hash"], tagged.count())
+    return dealt.groupBy("_hash", *sale).agg(*counts).where("hand_kept_rows > 0 AND delivered_rows > 0").drop("_hash")
 
 
 def arrival_delays(sales: DataFrame) -> DataFrame:
